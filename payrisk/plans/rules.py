@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payrisk.functions.columns import account_drained, derived_features, ratio, rule_flag
+from payrisk.functions import columns as fc
+from payrisk.functions.columns import account_drained, ratio
 from payrisk.functions.metrics import metric_columns
 from payrisk.operators.evaluate import confusion_counts
 from payrisk.operators.quality import valid_transactions
@@ -18,15 +19,15 @@ from payrisk.plans.common import payments
 
 
 def with_predictors(df: DataFrame) -> DataFrame:
-    return df.withColumns({"rule": rule_flag(), "drained": account_drained()})
+    return df.withColumns({"rule": fc.rule_flag(), "drained": account_drained()})
 
 
 PREDICTORS = {"rule": "rule", "drained": "drained"}
 
 
-def rule_flags(spark: SparkSession, base: str) -> DataFrame:
+def rule_flag(spark: SparkSession, base: str) -> DataFrame:
     """seq, the rule's 0/1 flag and the stored legacy flag."""
-    return payments(spark, base).select("seq", rule_flag().alias("rule_flag"),
+    return payments(spark, base).select("seq", fc.rule_flag().alias("rule_flag"),
                                         F.col("isFlaggedFraud").alias("legacy_flag"))
 
 
@@ -39,9 +40,9 @@ FROM payments
 """
 
 
-def derived(spark: SparkSession, base: str) -> DataFrame:
+def derived_features(spark: SparkSession, base: str) -> DataFrame:
     """seq and the five derived risk features."""
-    return payments(spark, base).select("seq", *[v.alias(k) for k, v in derived_features().items()])
+    return payments(spark, base).select("seq", *[v.alias(k) for k, v in fc.derived_features().items()])
 
 
 DERIVED_FEATURES_SQL = """
@@ -57,7 +58,7 @@ FROM payments
 
 def rule_quality_by_type(spark: SparkSession, base: str) -> DataFrame:
     """Per transaction type among valid rows: fraud share and how well the rule catches it."""
-    df = valid_transactions(payments(spark, base)).withColumn("rule", rule_flag())
+    df = valid_transactions(payments(spark, base)).withColumn("rule", fc.rule_flag())
     counts = df.groupBy("type").agg(
         F.count(F.lit(1)).alias("total"),
         F.count_if(F.col("isFraud") == 1).alias("frauds"),
