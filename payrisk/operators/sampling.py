@@ -31,23 +31,27 @@ def stratified_split(df: DataFrame, label: str = "isFraud", key: str = "seq", te
     """
     u = unit_hash(seed, key)
     h = df.withColumn("_u", u).withColumn("_b", F.floor(F.col("_u") * buckets).cast("long"))
-    counts = h.groupBy(label, "_b").agg(F.count(F.lit(1)).alias("_c"))
-    per_class = Window.partitionBy(label)
-    running = Window.partitionBy(label).orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
+    # Per (class, bucket) counts: at most classes x buckets rows, whatever the table size.
+    counts = h.groupBy(F.col(label).alias("_lbl"), "_b").agg(F.count(F.lit(1)).alias("_c"))
+    per_class = Window.partitionBy("_lbl")
+    running = Window.partitionBy("_lbl").orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
     counts = (counts.withColumn("_n", F.sum("_c").over(per_class))
                     .withColumn("_cum", F.sum("_c").over(running))
-                    .withColumn("_k", F.round(F.col("_n") * F.lit(test_share), 0).cast("long")))
-    # The bucket where the running count first reaches k; one row per class.
+                    .withColumn("_k", F.floor(F.col("_n") * F.lit(test_share) + F.lit(0.5)).cast("long")))
+    # The bucket where the running count first reaches k: one row per class.
     cuts = (counts.filter((F.col("_cum") >= F.col("_k")) & (F.col("_cum") - F.col("_c") < F.col("_k")))
-                  .select(label, F.col("_b").alias("_cut"), (F.col("_k") - F.col("_cum") + F.col("_c")).alias("_need")))
-    edge_rows = h.join(F.broadcast(cuts), (h[label].eqNullSafe(cuts[label])) & (h["_b"] == cuts["_cut"])) \
-                 .select(h[label], "_u", h[key].alias("_key"), "_need")
-    order = Window.partitionBy(label).orderBy("_u", "_key")
+                  .select("_lbl", F.col("_b").alias("_cut"),
+                          (F.col("_k") - F.col("_cum") + F.col("_c")).alias("_need")))
+    # Only the rows of each class's cut bucket are ranked.
+    edge_rows = (h.select(F.col(label).alias("_l2"), "_b", "_u", F.col(key).alias("_key"))
+                  .join(F.broadcast(cuts), F.col("_l2").eqNullSafe(F.col("_lbl")) & (F.col("_b") == F.col("_cut")))
+                  .select("_lbl", "_u", "_key", "_need"))
+    order = Window.partitionBy("_lbl").orderBy("_u", "_key")
     edges = (edge_rows.withColumn("_rn", F.row_number().over(order))
                       .filter(F.col("_rn") == F.col("_need"))
-                      .select(label, F.struct("_u", "_key").alias("_edge")))
-    bounds = cuts.join(edges, label, "left")
-    out = h.join(F.broadcast(bounds), h[label].eqNullSafe(bounds[label]), "left").drop(bounds[label])
+                      .select(F.col("_lbl").alias("_lbl2"), F.struct("_u", "_key").alias("_edge")))
+    bounds = cuts.join(edges, F.col("_lbl").eqNullSafe(F.col("_lbl2")), "left").drop("_lbl2")
+    out = h.join(F.broadcast(bounds), h[label].eqNullSafe(F.col("_lbl")), "left").drop("_lbl")
     is_test = (F.col("_cut").isNotNull() & (
         (F.col("_b") < F.col("_cut"))
         | ((F.col("_b") == F.col("_cut")) & (F.struct(F.col("_u"), F.col(key).alias("_key")) <= F.col("_edge")))))
