@@ -126,10 +126,19 @@ def severity_breakdown(alerts: DataFrame) -> DataFrame:
         "dimension", "value", "alerts", "share", "high_risk")
 
 
+GRAIN_SECONDS = {"minute": 60, "hour": 3600, "day": 86400}
+
+
+def utc_floor(ts: Column, seconds: int) -> Column:
+    """The time truncated to a multiple of ``seconds`` since the epoch: UTC-aligned in any session zone."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / F.lit(seconds)) * F.lit(seconds))
+
+
 def time_buckets(df: DataFrame, ts: Column, grains: list[str] = ("minute", "hour", "day")) -> DataFrame:
-    """(grain, bucket_start, alerts): rows per truncated time for each grain, non-empty buckets only."""
+    """(grain, bucket_start, alerts): rows per UTC-truncated time for each grain, non-empty buckets only."""
     exploded = df.select(ts.alias("_ts")).filter(F.col("_ts").isNotNull()).select(F.inline(F.array(*[
-        F.struct(F.lit(g).alias("grain"), F.date_trunc(g, F.col("_ts")).alias("bucket_start")) for g in grains])))
+        F.struct(F.lit(g).alias("grain"), utc_floor(F.col("_ts"), GRAIN_SECONDS[g]).alias("bucket_start"))
+        for g in grains])))
     return exploded.groupBy("grain", "bucket_start").agg(F.count(F.lit(1)).alias("alerts"))
 
 

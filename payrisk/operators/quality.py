@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from payrisk.functions.columns import is_number, known_type
 from payrisk.schema import BALANCE_COLUMNS, DATA_COLUMNS, REQUIRED_NUMBERS, TRANSACTION_SCHEMA
+from payrisk.session import allow_duplicate_json_keys
 
 
 def valid_transactions(df: DataFrame) -> DataFrame:
@@ -190,6 +191,7 @@ def validate_json_features(df: DataFrame, body: str, required: list[str],
     empty when the body is not a JSON object) and valid. With duplicate keys
     the last one wins. Keeps the parsed variant as ``_v`` for later steps.
     """
+    allow_duplicate_json_keys(df.sparkSession)
     dummies = [k for k in required if k.startswith("type_")]
     v = F.try_parse_json(F.col(body))
     out = df.withColumn("_v", v)

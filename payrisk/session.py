@@ -65,3 +65,12 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new folder under the shared folder for one run of ``job``."""
     return os.path.join(shared_dir(spark), job, uuid.uuid4().hex)
+
+
+def allow_duplicate_json_keys(spark: SparkSession) -> None:
+    """JSON objects with a repeated key parse with the last value winning, as common JSON readers do.
+
+    Spark's variant parser rejects such objects unless this setting is on; the
+    request and message decoders turn it on for the session they run in.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from payrisk.schema import DATA_COLUMNS, STREAM_EVENT_SCHEMA
+from payrisk.session import allow_duplicate_json_keys
 
 EVENT_FIELDS = [f.name for f in STREAM_EVENT_SCHEMA.fields]
 TEXT_FIELDS = [f.name for f in STREAM_EVENT_SCHEMA.fields if isinstance(f.dataType, T.StringType)]
@@ -58,6 +59,7 @@ def decode_payload(text: Column, prefix: str = "") -> dict[str, Column]:
 def decode_messages(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """``keep`` columns, parse_ok, the thirteen event fields and event_time, one row per message."""
     keep = ["partition", "offset"] if keep is None else keep
+    allow_duplicate_json_keys(messages.sparkSession)
     fields = decode_payload(F.col("_text"))
     decoded = messages.select(*keep, payload_text("value").alias("_text")).select(
         *keep, *[c.alias(k) for k, c in fields.items()])
