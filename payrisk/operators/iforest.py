@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from payrisk.functions.columns import unit_hash
-from payrisk.operators.quantiles import quantiles
+from payrisk.operators.quantiles import low_quantiles
 
 EULER_GAMMA = 0.5772156649015329
 
@@ -203,8 +203,13 @@ def _candidates(train: DataFrame, features: list[str], key: str, trees: int, psi
 
 
 def fit_nodes(train: DataFrame, features: list[str], params: ForestParams, key: str = "seq",
-              n: int | None = None) -> tuple[DataFrame, int, int]:
-    """Grows the forest; returns (node table, psi, max depth)."""
+              n: int | None = None) -> tuple[pd.DataFrame, int, int]:
+    """Grows the forest; returns (node table on the driver, psi, max depth).
+
+    Every tree's root must hold psi rows. A tree that drew fewer candidates
+    than psi (a draw many standard deviations below its expectation) makes
+    the whole forest be redrawn with wider thresholds, so the result is exact.
+    """
     n = n if n is not None else train.count()
     if n == 0:
         raise ValueError("cannot fit an isolation forest on no rows")
@@ -214,14 +219,12 @@ def fit_nodes(train: DataFrame, features: list[str], params: ForestParams, key:
     slack = 8.0
     while True:
         cand = _candidates(train, features, key, params.n_estimators, psi, n, params.seed, slack)
-        per_tree = cand.groupBy("tree").count()
-        full = per_tree.filter(F.col("count") >= psi).count()
-        if full == params.n_estimators or slack > 1e6:
-            break
-        # Some tree drew fewer than psi candidates (a rare draw): widen every threshold and redraw.
+        # At most trees x (2 psi - 1) rows, whatever the table size.
+        nodes = cand.groupBy("tree").applyInPandas(grow, NODE_SCHEMA).toPandas()
+        roots = nodes[nodes["node"] == 0]
+        if (len(roots) == params.n_estimators and (roots["size"] == psi).all()) or slack > 1e6:
+            return nodes, psi, max_depth
         slack *= 8
-    nodes = cand.groupBy("tree").applyInPandas(grow, NODE_SCHEMA)
-    return nodes, psi, max_depth
 
 
 @dataclass
@@ -306,15 +309,20 @@ def raw_score(mean_path: Column, psi: int) -> Column:
     return -F.pow(F.lit(2.0), -mean_path / F.lit(c))
 
 
-def fit_forest(train: DataFrame, features: list[str], params: ForestParams, key: str = "seq") -> Forest:
+def forest_offset(train: DataFrame, forest: "Forest", contamination: float, n: int | None = None) -> float:
+    """The contamination quantile of the training rows' raw scores."""
+    k = forest.params.n_estimators
+    h = path_length_columns(train.sparkSession, forest, forest.features, [k])[f"h{k}"]
+    raw = train.select(raw_score(h, forest.psi).alias("raw"))
+    return float(low_quantiles(raw, "raw", [contamination], n)[contamination])
+
+
+def fit_forest(train: DataFrame, features: list[str], params: ForestParams, key: str = "seq") -> "Forest":
     """Fits the forest and its offset (the contamination quantile of training raw scores)."""
-    spark = train.sparkSession
     n = train.count()
     nodes, psi, depth = fit_nodes(train, features, params, key, n)
-    forest = Forest.from_nodes(nodes.toPandas(), params, features, psi, depth)
-    scored = train.select(raw_score(path_length_columns(spark, forest, features, [params.n_estimators])
-                                    [f"h{params.n_estimators}"], psi).alias("raw"))
-    forest.offset = float(quantiles(scored, ["raw"], [params.contamination]).first()["value"])
+    forest = Forest.from_nodes(nodes, params, features, psi, depth)
+    forest.offset = forest_offset(train, forest, params.contamination, n)
     return forest
 
 

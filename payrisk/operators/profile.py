@@ -171,23 +171,24 @@ def box_stats(df: DataFrame, column: str, by: str, accuracy: int = 100_000) -> D
 def correlation_long(df: DataFrame, columns: list[str]) -> DataFrame:
     """Pearson correlation of every ordered pair, over rows where both are numbers.
 
-    Null when fewer than two such rows or either side is constant there. One
-    aggregate pass computes all pairs.
+    Null when fewer than two such rows or either side is constant there. Each
+    row is expanded into one record per unordered pair with both values
+    present; a hash aggregate keyed by pair (a few dozen keys, combined
+    map-side) then computes the co-moments, so the work is one pass and the
+    shuffle is a few rows per task.
     """
     clean = df.select(*[nan_to_null(F.col(c).cast("double")).alias(c) for c in columns])
-    exprs = []
-    pairs = []
-    for i, a in enumerate(columns):
-        for b in columns[i:]:
-            both = F.col(a).isNotNull() & F.col(b).isNotNull()
-            xa, xb = F.when(both, F.col(a)), F.when(both, F.col(b))
-            name = f"c{len(pairs)}"
-            exprs.append(F.try_divide(F.covar_samp(xa, xb), F.stddev_samp(xa) * F.stddev_samp(xb)).alias(name))
-            pairs.append((a, b, name))
-    wide = clean.agg(*exprs)
-    structs = []
-    for a, b, name in pairs:
-        structs.append(F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.col(name).alias("correlation")))
-        if a != b:
-            structs.append(F.struct(F.lit(b).alias("a"), F.lit(a).alias("b"), F.col(name).alias("correlation")))
-    return wide.select(F.explode(F.array(*structs)).alias("_c")).select("_c.*")
+    pairs = [(a, b) for i, a in enumerate(columns) for b in columns[i:]]
+    recs = clean.select(F.inline(F.array(*[
+        F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.col(a).alias("x"), F.col(b).alias("y"))
+        for a, b in pairs]))).filter(F.col("x").isNotNull() & F.col("y").isNotNull())
+    moments = recs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"), F.covar_samp("x", "y").alias("cxy"),
+                                         F.var_samp("x").alias("vx"), F.var_samp("y").alias("vy"))
+    corr = F.when((F.col("n") >= 2) & (F.col("vx") > 0) & (F.col("vy") > 0),
+                  F.try_divide(F.col("cxy"), F.sqrt(F.col("vx") * F.col("vy"))))
+    found = moments.select("a", "b", corr.alias("correlation"))
+    # Pairs without any row where both are numbers still get a (null) row.
+    grid = df.sparkSession.createDataFrame(pairs, "a string, b string")
+    upper = grid.join(found, ["a", "b"], "left")
+    lower = upper.filter(F.col("a") != F.col("b")).select(F.col("b").alias("a"), F.col("a").alias("b"), "correlation")
+    return upper.unionByName(lower)

@@ -13,6 +13,8 @@ exact ``percentile``.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -107,3 +109,31 @@ def quantile_value(df: DataFrame, column: str, q: float, accuracy: int = 100_000
     """One exact quantile of one column, as a number on the driver."""
     rows = quantiles(df, [column], [q], accuracy=accuracy).collect()
     return rows[0]["value"] if rows else None
+
+
+# Below this many order statistics a low quantile is read from a distributed top-k.
+TOP_K_LIMIT = 100_000
+
+
+def low_quantiles(df: DataFrame, column: str, qs: list[float], n: int | None = None) -> dict[float, float | None]:
+    """Exact linear-interpolated quantiles for small q, in one pass when q x n is small.
+
+    The ceil(max(q) x (n - 1)) + 1 smallest values are taken with a top-k
+    (each task keeps k rows, the final merge holds k), so no task sorts the
+    column. When k is large the bracketed method of :func:`quantiles` is used.
+    """
+    vals = df.select(F.col(column).cast("double").alias("v")).filter(is_number("v"))
+    n = vals.count() if n is None else n
+    if n == 0:
+        return {q: None for q in qs}
+    k = int(math.ceil(max(qs) * (n - 1))) + 1
+    if k > TOP_K_LIMIT:
+        rows = quantiles(vals, ["v"], qs).collect()
+        return {r["q"]: r["value"] for r in rows}
+    smallest = [r["v"] for r in vals.orderBy("v").limit(k).collect()]
+    out = {}
+    for q in qs:
+        pos = q * (n - 1)
+        lo, hi = int(math.floor(pos)), int(math.ceil(pos))
+        out[q] = smallest[lo] + (pos - lo) * (smallest[hi] - smallest[lo])
+    return out

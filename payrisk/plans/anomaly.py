@@ -21,7 +21,7 @@ from payrisk.operators import features as fe
 from payrisk.operators import iforest as ifo
 from payrisk.operators import quality as qa
 from payrisk.operators import sampling as sa
-from payrisk.operators.quantiles import quantiles
+from payrisk.operators.quantiles import low_quantiles
 from payrisk.plans.common import load, payments
 from payrisk.schema import ANOMALY_FEATURES
 from payrisk.session import run_dir
@@ -42,11 +42,13 @@ PASS2_SAMPLES = ["auto", "10000", "50000"]
 PASS2_FEATURES = [1.0, 0.8, 0.6]
 
 
-def prepare(spark: SparkSession, base: str, out_dir: str, seed: int = 42) -> tuple[DataFrame, fe.Scaler]:
+def prepare(spark: SparkSession, base: str, out_dir: str, seed: int = 42,
+            write_splits: bool = False) -> tuple[DataFrame, fe.Scaler]:
     """Cleans, deduplicates, scales and splits payments; writes and returns the prepared table.
 
-    Also writes the four tables train/test features and labels, and the
-    scaler (means and scales with feature order) under ``out_dir``.
+    Also writes the scaler (means and scales with feature order) under
+    ``out_dir`` and, with ``write_splits``, the four tables of train and test
+    features and labels.
     """
     rows = qa.dedupe_records(qa.scorable(payments(spark, base)))
     feats = fe.anomaly_features(rows, keep=["seq", "isFraud"])
@@ -56,7 +58,7 @@ def prepare(spark: SparkSession, base: str, out_dir: str, seed: int = 42) -> tup
     path = os.path.join(out_dir, "prepared")
     split.write.mode("overwrite").partitionBy("split").parquet(path)
     prepared = spark.read.parquet(path).select(*PREPARED_COLUMNS)
-    for part in ("train", "test"):
+    for part in ("train", "test") if write_splits else ():
         rows = prepared.filter(F.col("split") == part)
         rows.select("seq", *SCALED).write.mode("overwrite").parquet(os.path.join(out_dir, f"{part}_features"))
         rows.select("seq", "isFraud").write.mode("overwrite").parquet(os.path.join(out_dir, f"{part}_labels"))
@@ -66,24 +68,23 @@ def prepare(spark: SparkSession, base: str, out_dir: str, seed: int = 42) -> tup
 
 def prepare_anomaly_training(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """seq, split, the ten scaled features and isFraud for every kept payment."""
-    prepared, _ = prepare(spark, base, out_dir or run_dir(spark, "prepare_anomaly_training"))
+    prepared, _ = prepare(spark, base, out_dir or run_dir(spark, "prepare_anomaly_training"), write_splits=True)
     return prepared
 
 
-def fit(prepared: DataFrame, params: ifo.ForestParams, out_dir: str, name: str) -> tuple[ifo.Forest, DataFrame]:
+def fit(prepared: DataFrame, params: ifo.ForestParams, out_dir: str, name: str,
+        with_offset: bool = True) -> tuple[ifo.Forest, DataFrame]:
     """Fits a forest on the prepared training rows; its node table is written under ``out_dir``."""
     spark = prepared.sparkSession
     train = prepared.filter(F.col("split") == "train")
     n = train.count()
     nodes, psi, depth = ifo.fit_nodes(train, SCALED, params, "seq", n)
     path = os.path.join(out_dir, "nodes", name)
-    nodes.write.mode("overwrite").parquet(path)
-    nodes = spark.read.parquet(path)
-    forest = ifo.Forest.from_nodes(nodes.toPandas(), params, SCALED, psi, depth)
-    raw = train.select(ifo.raw_score(ifo.path_length_columns(spark, forest, SCALED, [params.n_estimators])
-                                     [f"h{params.n_estimators}"], psi).alias("raw"))
-    forest.offset = float(quantiles(raw, ["raw"], [params.contamination]).first()["value"])
-    return forest, nodes
+    spark.createDataFrame(nodes, ifo.NODE_SCHEMA).write.mode("overwrite").parquet(path)
+    forest = ifo.Forest.from_nodes(nodes, params, SCALED, psi, depth)
+    if with_offset:
+        forest.offset = ifo.forest_offset(train, forest, params.contamination, n)
+    return forest, spark.read.parquet(path)
 
 
 def test_predictions(prepared: DataFrame, forest: ifo.Forest) -> DataFrame:
@@ -106,7 +107,7 @@ def isolation_forest_training(spark: SparkSession, base: str, out_dir: str | Non
     test rows identically, and writes the predictions table.
     """
     out_dir = out_dir or run_dir(spark, "isolation_forest_training")
-    prepared, scaler = prepare(spark, base, out_dir)
+    prepared, scaler = prepare(spark, base, out_dir, write_splits=True)
     forest, nodes = fit(prepared, BASELINE, out_dir, "baseline")
     path = os.path.join(out_dir, "predictions")
     test_predictions(prepared, forest).write.mode("overwrite").parquet(path)
@@ -153,15 +154,19 @@ def tuning_experiments(spark: SparkSession, base: str, out_dir: str) -> tuple[Da
     """
     prepared, _ = prepare(spark, base, out_dir)
     top = max(PASS1_TREES)
-    forest, _ = fit(prepared, replace(BASELINE, n_estimators=top), out_dir, "pass1")
+    forest, _ = fit(prepared, replace(BASELINE, n_estimators=top), out_dir, "pass1", with_offset=False)
     h = ifo.path_length_columns(spark, forest, SCALED, PASS1_TREES)
     walked = prepared.select("split", "isFraud", h.alias("_h")).select(
         "split", "isFraud", *[ifo.raw_score(F.col(f"_h.h{k}"), forest.psi).alias(f"raw{k}") for k in PASS1_TREES])
     path = os.path.join(out_dir, "pass1_scores")
     walked.write.mode("overwrite").parquet(path)
     walked = spark.read.parquet(path)
-    offsets = {(r["column"], r["q"]): r["value"] for r in quantiles(
-        walked.filter(F.col("split") == "train"), [f"raw{k}" for k in PASS1_TREES], PASS1_CONTAMINATION).collect()}
+    train = walked.filter(F.col("split") == "train")
+    n_train = train.count()
+    offsets = {}
+    for k in PASS1_TREES:
+        for q, v in low_quantiles(train, f"raw{k}", PASS1_CONTAMINATION, n_train).items():
+            offsets[(f"raw{k}", q)] = v
     configs, predictors, i = [], {}, 1
     for c in PASS1_CONTAMINATION:
         for k in PASS1_TREES:
@@ -222,12 +227,8 @@ def isolation_forest_tuning(spark: SparkSession, base: str, out_dir: str | None
 
 def _refit_from_nodes(prepared: DataFrame, nodes: DataFrame, params: ifo.ForestParams, forest: ifo.Forest) -> ifo.Forest:
     """The forest of the first ``params.n_estimators`` trees with its own offset."""
-    spark = prepared.sparkSession
     f = ifo.Forest.from_nodes(nodes.toPandas(), params, SCALED, forest.psi, forest.max_depth)
-    train = prepared.filter(F.col("split") == "train")
-    raw = train.select(ifo.raw_score(ifo.path_length_columns(spark, f, SCALED, [params.n_estimators])
-                                     [f"h{params.n_estimators}"], f.psi).alias("raw"))
-    f.offset = float(quantiles(raw, ["raw"], [params.contamination]).first()["value"])
+    f.offset = ifo.forest_offset(prepared.filter(F.col("split") == "train"), f, params.contamination)
     return f
 
 
@@ -278,7 +279,7 @@ def model_promotion(spark: SparkSession, base: str, out_dir: str | None = None)
     rows = metrics.collect()
     by = {r["predictor"]: r for r in rows}
     promote = by["challenger"]["recall"] >= by["baseline"]["recall"]
-    stability = _stability(prepared, CHALLENGER, [42, 42, 42], out_dir)
+    stability = _stability(prepared, CHALLENGER, [42, 42, 42], out_dir, known={CHALLENGER.seed: fc})
     winner, nodes, name = (fc, nc, "challenger") if promote else (fb, nb, "baseline")
     m = {k: by[name][k] for k in ("accuracy", "precision", "recall", "f1", "tp", "fp", "fn", "tn")}
     m["stable"] = bool(stability.filter(F.col("metric") == "recall").first()["stable"])
@@ -288,16 +289,18 @@ def model_promotion(spark: SparkSession, base: str, out_dir: str | None = None)
         ((F.col("predictor") == "challenger") == F.lit(promote)).alias("promoted"))
 
 
-def _stability(prepared: DataFrame, params: ifo.ForestParams, seeds: list[int], out_dir: str) -> DataFrame:
+def _stability(prepared: DataFrame, params: ifo.ForestParams, seeds: list[int], out_dir: str,
+               known: dict | None = None) -> DataFrame:
     """mean and population std of recall, precision and f1 over refits with the given seeds.
 
     A fit is a pure function of (data, parameters, seed), so each distinct
-    seed is fitted once and weighted by how often it occurs in ``seeds``.
+    seed is fitted once (or taken from ``known`` fits with those parameters)
+    and weighted by how often it occurs in ``seeds``.
     """
     spark = prepared.sparkSession
     runs = []
     for seed, times in Counter(seeds).items():
-        f, _ = fit(prepared, replace(params, seed=seed), out_dir, f"stability_{seed}")
+        f = (known or {}).get(seed) or fit(prepared, replace(params, seed=seed), out_dir, f"stability_{seed}")[0]
         m = metrics_dict(test_predictions(prepared, f))
         runs += [(m["recall"], m["precision"], m["f1"])] * times
     df = spark.createDataFrame(runs, "recall double, precision double, f1 double")
@@ -333,3 +336,25 @@ def model_registry(spark: SparkSession, base: str, out_dir: str | None = None) -
         if preds.join(again, "seq").filter(F.col("anomaly_score") != F.col("again")).limit(1).count():
             raise RuntimeError(f"version {version} scores differently after reloading")
     return registry.describe()
+
+
+ALERT_COLUMNS = ["transaction_id", "event_time", "detection_time", "type", "amount", "oldbalanceOrg",
+                 "newbalanceOrig", "oldbalanceDest", "newbalanceDest", "prediction", "anomaly_score", "severity"]
+
+
+def stream_scoring(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Scores the message topic as a stream with the production forest; returns the alert store.
+
+    The forest (300 trees, 50,000 samples, contamination 0.005) is fitted on
+    the prepared payments. The topic is read as a stream with a declared
+    schema and processed until caught up; alerts are upserted into the store
+    and each batch's counters are written to the progress table, all under
+    ``out_dir`` with the stream's checkpoint.
+    """
+    from payrisk.streaming import ingest, scoring
+    out_dir = out_dir or run_dir(spark, "stream_scoring")
+    prepared, scaler = prepare(spark, base, out_dir)
+    forest, _ = fit(prepared, CHALLENGER, out_dir, "production")
+    source = ingest.file_message_stream(spark, base, "payment_messages")
+    scoring.run_scoring(source, forest, scaler, out_dir)
+    return scoring.alerts(spark, out_dir).select(*ALERT_COLUMNS)
