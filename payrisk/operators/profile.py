@@ -171,24 +171,40 @@ def box_stats(df: DataFrame, column: str, by: str, accuracy: int = 100_000) -> D
 def correlation_long(df: DataFrame, columns: list[str]) -> DataFrame:
     """Pearson correlation of every ordered pair, over rows where both are numbers.
 
-    Null when fewer than two such rows or either side is constant there. Each
-    row is expanded into one record per unordered pair with both values
-    present; a hash aggregate keyed by pair (a few dozen keys, combined
-    map-side) then computes the co-moments, so the work is one pass and the
-    shuffle is a few rows per task.
+    Null when fewer than two such rows or either side is constant there.
+    Values are centred on their column means (one small aggregate), then each
+    row is exploded into one record per unordered pair with both values
+    present; a hash aggregate keyed by the pair number (a few dozen keys,
+    combined map-side) sums the centred co-moments. Centring keeps the sums
+    of squares well conditioned; min and max decide constancy exactly.
     """
     clean = df.select(*[nan_to_null(F.col(c).cast("double")).alias(c) for c in columns])
+    means = clean.agg(*[F.avg(c).alias(c) for c in columns]).first().asDict()
     pairs = [(a, b) for i, a in enumerate(columns) for b in columns[i:]]
-    recs = clean.select(F.inline(F.array(*[
-        F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.col(a).alias("x"), F.col(b).alias("y"))
-        for a, b in pairs]))).filter(F.col("x").isNotNull() & F.col("y").isNotNull())
-    moments = recs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"), F.covar_samp("x", "y").alias("cxy"),
-                                         F.var_samp("x").alias("vx"), F.var_samp("y").alias("vy"))
-    corr = F.when((F.col("n") >= 2) & (F.col("vx") > 0) & (F.col("vy") > 0),
-                  F.try_divide(F.col("cxy"), F.sqrt(F.col("vx") * F.col("vy"))))
-    found = moments.select("a", "b", corr.alias("correlation"))
-    # Pairs without any row where both are numbers still get a (null) row.
-    grid = df.sparkSession.createDataFrame(pairs, "a string, b string")
-    upper = grid.join(found, ["a", "b"], "left")
-    lower = upper.filter(F.col("a") != F.col("b")).select(F.col("b").alias("a"), F.col("a").alias("b"), "correlation")
-    return upper.unionByName(lower)
+    xs = F.array(*[F.col(a) for a, _ in pairs])
+    ys = F.array(*[F.col(b) for _, b in pairs])
+    # Plain column arrays keep the generator in generated code; centring happens per record.
+    mx = F.array(*[F.lit(float(means[a] or 0.0)) for a, _ in pairs])
+    my = F.array(*[F.lit(float(means[b] or 0.0)) for _, b in pairs])
+    recs = (clean.select(F.posexplode(F.arrays_zip(xs.alias("x"), ys.alias("y"))).alias("pair", "xy"))
+                 .select("pair", "xy.x", "xy.y").filter(F.col("x").isNotNull() & F.col("y").isNotNull())
+                 .select("pair", (F.col("x") - F.element_at(mx, F.col("pair") + 1)).alias("x"),
+                         (F.col("y") - F.element_at(my, F.col("pair") + 1)).alias("y")))
+    x, y = F.col("x"), F.col("y")
+    m = recs.groupBy("pair").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(x).alias("sx"), F.sum(y).alias("sy"), F.sum(x * y).alias("sxy"),
+        F.sum(x * x).alias("sxx"), F.sum(y * y).alias("syy"), F.min(x).alias("x0"), F.max(x).alias("x1"),
+        F.min(y).alias("y0"), F.max(y).alias("y1"))
+    n = F.col("n")
+    cov = F.col("sxy") - F.col("sx") * F.col("sy") / n
+    vx = F.col("sxx") - F.col("sx") * F.col("sx") / n
+    vy = F.col("syy") - F.col("sy") * F.col("sy") / n
+    ok = (n >= 2) & (F.col("x1") > F.col("x0")) & (F.col("y1") > F.col("y0"))
+    corr = F.when(ok, F.try_divide(cov, F.sqrt(F.greatest(vx, F.lit(0.0)) * F.greatest(vy, F.lit(0.0)))))
+    found = m.select("pair", corr.alias("correlation"))
+    # Every pair gets a row, also those without a single row where both are numbers.
+    grid = df.sparkSession.createDataFrame([(i, a, b) for i, (a, b) in enumerate(pairs)], "pair int, a string, b string")
+    named = grid.join(F.broadcast(found), "pair", "left")
+    return named.select(F.inline(F.array(
+        F.struct("a", "b", "correlation"),
+        F.struct(F.col("b").alias("a"), F.col("a").alias("b"), "correlation")))).dropDuplicates(["a", "b"])
