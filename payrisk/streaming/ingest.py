@@ -114,3 +114,23 @@ def watermarked_minute_counts(decoded_stream: DataFrame, lateness: str = "10 sec
             .groupBy(F.window("event_time", "1 minute").alias("w"))
             .agg(F.count(F.lit(1)).alias("rows"))
             .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "rows"))
+
+
+def run_watermarked_counts(messages_stream: DataFrame, out_dir: str, lateness: str = "10 seconds",
+                           available_now: bool = True, trigger: str = "5 seconds"):
+    """Per-minute event-time counts of a live message stream into a Parquet table under ``out_dir``.
+
+    Append mode: a minute is written once the watermark (latest event time
+    seen minus ``lateness``) has passed its end, and events behind the
+    watermark are dropped. The checkpoint sits beside the table.
+    """
+    decoded = msg.decode_messages(messages_stream, keep=["partition", "offset"])
+    counts = watermarked_minute_counts(decoded, lateness)
+    writer = (counts.writeStream.format("parquet").outputMode("append")
+              .option("path", os.path.join(out_dir, "minute_counts"))
+              .option("checkpointLocation", os.path.join(out_dir, "_checkpoint")))
+    if available_now:
+        q = writer.trigger(availableNow=True).start()
+        q.awaitTermination()
+        return q
+    return writer.trigger(processingTime=trigger).start()
