@@ -80,6 +80,9 @@ def grow_tree(X: np.ndarray, rng: np.random.Generator, max_depth: int, features:
     a leaf at ``max_depth``, with one row, or when its rows are identical in
     those features. Otherwise it splits on a random feature that varies in it,
     at a cut drawn uniformly in [min, max); rows with ``x <= cut`` go left.
+    Children are numbered consecutively (right = left + 1). Rows stay grouped
+    by node in one array; each level partitions every group stably into its
+    left and right rows with running counts, without sorting.
     Returns node arrays in breadth-first order: feature (-1 for a leaf), cut,
     left, right, size, depth and value (the leaf's path length).
     """
@@ -88,24 +91,18 @@ def grow_tree(X: np.ndarray, rng: np.random.Generator, max_depth: int, features:
     feature = np.full(cap, -1, dtype=np.int32)
     cut = np.zeros(cap)
     left = np.full(cap, -1, dtype=np.int32)
-    right = np.full(cap, -1, dtype=np.int32)
     size = np.zeros(cap, dtype=np.int64)
     depth_of = np.zeros(cap, dtype=np.int32)
     size[0] = n
-    Xf = X[:, features]
-    node_of_row = np.zeros(n, dtype=np.int64)
+    Xf = np.ascontiguousarray(X[:, features])
+    rows = np.arange(n)
     active = np.array([0]) if (n > 1 and max_depth > 0) else np.array([], dtype=np.int64)
+    seg_size = np.array([n]) if active.size else np.array([], dtype=np.int64)
     next_id = 1
     depth = 0
     while active.size:
-        # Position of each row's node among the active nodes (-1: the row sits in a finished leaf).
-        lookup = np.full(next_id, -1, dtype=np.int64)
-        lookup[active] = np.arange(active.size)
-        pos = lookup[node_of_row]
-        rows = np.flatnonzero(pos >= 0)
-        rows = rows[np.argsort(pos[rows], kind="stable")]
-        p = pos[rows]
-        starts = np.flatnonzero(np.r_[True, p[1:] != p[:-1]])
+        starts = np.r_[0, np.cumsum(seg_size)[:-1]]
+        seg = np.repeat(np.arange(active.size), seg_size)
         block = Xf[rows]
         mins = np.minimum.reduceat(block, starts, axis=0)
         maxs = np.maximum.reduceat(block, starts, axis=0)
@@ -125,25 +122,38 @@ def grow_tree(X: np.ndarray, rng: np.random.Generator, max_depth: int, features:
         cuts = lo + r_cut * (hi - lo)
         cuts = np.where(cuts >= hi, lo, cuts)
         rank = np.cumsum(split) - 1
-        left_id = next_id + 2 * rank
-        right_id = left_id + 1
         nodes = active[split]
         feature[nodes] = features[chosen[split]]
         cut[nodes] = cuts[split]
-        left[nodes] = left_id[split]
-        right[nodes] = right_id[split]
-        # Route the rows of the split nodes to their children.
-        moving = split[p]
-        r_rows, r_pos = rows[moving], p[moving]
-        goes_left = Xf[r_rows, chosen[r_pos]] <= cuts[r_pos]
-        node_of_row[r_rows] = np.where(goes_left, left_id[r_pos], right_id[r_pos])
+        left[nodes] = next_id + 2 * rank[split]
+        # Stable partition of each splitting group: left rows first, then right rows.
+        keep = split[seg]
+        rows, seg = rows[keep], seg[keep]
+        goes_left = block[keep, chosen[seg]] <= cuts[seg]
+        sizes = seg_size[split]
+        n_left = np.bincount(rank[seg], weights=goes_left, minlength=n_split).astype(np.int64)
+        new_start = np.r_[0, np.cumsum(sizes)[:-1]]
+        excl = np.cumsum(goes_left) - goes_left
+        seg_first = np.r_[0, np.cumsum(sizes)[:-1]]
+        left_rank = excl - excl[seg_first][rank[seg]]
+        in_seg = np.arange(rows.size) - seg_first[rank[seg]]
+        pos = new_start[rank[seg]] + np.where(goes_left, left_rank, n_left[rank[seg]] + in_seg - left_rank)
+        ordered = np.empty_like(rows)
+        ordered[pos] = rows
+        child_sizes = np.empty(2 * n_split, dtype=np.int64)
+        child_sizes[0::2] = n_left
+        child_sizes[1::2] = sizes - n_left
         children = np.arange(next_id, next_id + 2 * n_split)
-        size[children] = np.bincount(node_of_row[r_rows] - next_id, minlength=2 * n_split)
+        size[children] = child_sizes
         depth_of[children] = depth + 1
         next_id += 2 * n_split
         depth += 1
-        active = children[size[children] > 1] if depth < max_depth else np.array([], dtype=np.int64)
-    out = {"feature": feature[:next_id], "cut": cut[:next_id], "left": left[:next_id], "right": right[:next_id],
+        grow_on = (child_sizes > 1) if depth < max_depth else np.zeros(2 * n_split, dtype=bool)
+        rows = ordered[np.repeat(grow_on, child_sizes)]
+        active = children[grow_on]
+        seg_size = child_sizes[grow_on]
+    right = np.where(left[:next_id] >= 0, left[:next_id] + 1, -1).astype(np.int32)
+    out = {"feature": feature[:next_id], "cut": cut[:next_id], "left": left[:next_id], "right": right,
            "size": size[:next_id], "depth": depth_of[:next_id]}
     leaf = out["feature"] < 0
     out["value"] = np.where(leaf, out["depth"] + average_path_length(out["size"]), 0.0)
@@ -162,67 +172,132 @@ def tree_rng(seed: int, tree: int) -> np.random.Generator:
     return np.random.default_rng([int(seed), int(tree)])
 
 
-def grow_group(features: list[str], key: str, psi: int, max_depth: int, seed: int, max_features: float):
-    """The per-tree function for ``applyInPandas``: candidate rows in, node rows out."""
-    d = len(features)
+
+# Trees' samples are drawn from a shared pool of about this many samples' worth of rows, whatever the
+# number of trees, so a forest's first k trees are the forest of k trees.
+POOL_TREES = 512
+# A tree needing at least this share of the pool is grown from the whole pool shipped once per block of
+# trees (dense mode); below it each tree is sent only its own candidates (sparse mode).
+DENSE_SHARE = 0.02
+
+_MASK = np.uint64(0xFFFFFFFFFFFFFFFF)
+
+
+def _mix64(x: np.ndarray) -> np.ndarray:
+    """The splitmix64 finaliser on uint64 arrays (wrapping arithmetic)."""
+    x = x ^ (x >> np.uint64(30))
+    x = x * np.uint64(0xBF58476D1CE4E5B9)
+    x = x ^ (x >> np.uint64(27))
+    x = x * np.uint64(0x94D049BB133111EB)
+    return x ^ (x >> np.uint64(31))
+
+
+def tree_hash(seed: int, tree: int, keys: np.ndarray) -> np.ndarray:
+    """Uniform numbers in [0, 1) fixed by (seed, tree, key hash)."""
+    with np.errstate(over="ignore"):
+        base = _mix64(np.uint64(seed & 0xFFFFFFFF) * np.uint64(0x9E3779B97F4A7C15)
+                      ^ np.uint64(tree & 0xFFFFFFFF) * np.uint64(0xC2B2AE3D27D4EB4F) ^ np.uint64(0x5851F42D4C957F2D))
+        h = _mix64(keys.astype(np.int64).view(np.uint64) ^ base)
+    return (h >> np.uint64(11)).astype(np.float64) / float(1 << 53)
+
+
+def _node_frame(tree: int, t: dict) -> pd.DataFrame:
+    m = len(t["feature"])
+    return pd.DataFrame({
+        "tree": np.full(m, tree, dtype=np.int32), "node": np.arange(m, dtype=np.int32),
+        "feature": t["feature"].astype(np.int32), "cut": t["cut"].astype(np.float64),
+        "left": t["left"].astype(np.int32), "right": t["right"].astype(np.int32),
+        "size": t["size"].astype(np.int32), "depth": t["depth"].astype(np.int32),
+        "value": t["value"].astype(np.float64)})
+
+
+def _grow_one(X: np.ndarray, tree: int, seed: int, max_depth: int, max_features: float) -> pd.DataFrame:
+    rng = tree_rng(seed, tree)
+    feats = tree_features(rng, X.shape[1], max_features)
+    return _node_frame(tree, grow_tree(X, rng, max_depth, feats))
+
+
+def grow_sparse(features: list[str], psi: int, max_depth: int, seed: int, max_features: float):
+    """Per tree: its candidate rows in, node rows out. The psi smallest hashes form the sample."""
 
     def grow(pdf: pd.DataFrame) -> pd.DataFrame:
         tree = int(pdf["tree"].iloc[0])
-        # The psi candidates with the smallest hashes; ties broken by key.
-        pdf = pdf.sort_values(["_u", key], kind="mergesort").head(psi)
-        X = pdf[features].to_numpy(dtype=np.float64)
-        rng = tree_rng(seed, tree)
-        feats = tree_features(rng, d, max_features)
-        t = grow_tree(X, rng, max_depth, feats)
-        m = len(t["feature"])
-        return pd.DataFrame({
-            "tree": np.full(m, tree, dtype=np.int32), "node": np.arange(m, dtype=np.int32),
-            "feature": t["feature"].astype(np.int32), "cut": t["cut"].astype(np.float64),
-            "left": t["left"].astype(np.int32), "right": t["right"].astype(np.int32),
-            "size": t["size"].astype(np.int32), "depth": t["depth"].astype(np.int32),
-            "value": t["value"].astype(np.float64)})
+        pdf = pdf.sort_values(["_u", "_k"], kind="mergesort").head(psi)
+        return _grow_one(pdf[features].to_numpy(dtype=np.float64), tree, seed, max_depth, max_features)
 
     return grow
 
 
-def _candidates(train: DataFrame, features: list[str], key: str, trees: int, psi: int, n: int,
-                seed: int, slack: float) -> DataFrame:
-    """Per tree, rows whose hash of (seed, tree, key) is small enough to include its psi smallest.
+def grow_dense(features: list[str], psi: int, max_depth: int, seed: int, max_features: float, trees: int,
+               per_block: int):
+    """Per block of trees: the whole pool in, node rows of every tree of the block out."""
 
-    A shared pool (a hash of (seed, key)) first bounds the rows exploded per
-    tree to about trees x psi; then each tree keeps rows under a threshold that
-    expects ``slack`` standard deviations more than psi candidates.
-    """
-    want = psi + slack * math.sqrt(psi) + 16
-    pool_share = min(1.0, trees * want / n)
-    pool = train.filter(unit_hash(f"{seed}:pool", key) < F.lit(pool_share)) if pool_share < 1.0 else train
-    p = min(1.0, want / max(n * pool_share, 1.0))
-    exploded = pool.select(key, *features, F.explode(F.sequence(F.lit(0), F.lit(trees - 1))).alias("tree"))
-    exploded = exploded.withColumn("_u", unit_hash(seed, F.col("tree"), F.col(key)))
-    return exploded.filter(F.col("_u") < F.lit(p)) if p < 1.0 else exploded
+    def grow(pdf: pd.DataFrame) -> pd.DataFrame:
+        block = int(pdf["_block"].iloc[0])
+        keys = pdf["_k"].to_numpy(dtype=np.int64)
+        X = pdf[features].to_numpy(dtype=np.float64)
+        out = []
+        for tree in range(block * per_block, min(trees, (block + 1) * per_block)):
+            u = tree_hash(seed, tree, keys)
+            if psi < len(u):
+                # The psi smallest hashes (ties at the edge broken by key), without sorting the pool.
+                edge = np.partition(u, psi - 1)[psi - 1]
+                cand = np.flatnonzero(u <= edge)
+                take = cand[np.lexsort((keys[cand], u[cand]))][:psi]
+            else:
+                take = np.lexsort((keys, u))
+            out.append(_grow_one(X[take], tree, seed, max_depth, max_features))
+        return pd.concat(out, ignore_index=True)
+
+    return grow
 
 
 def fit_nodes(train: DataFrame, features: list[str], params: ForestParams, key: str = "seq",
-              n: int | None = None) -> tuple[pd.DataFrame, int, int]:
+              n: int | None = None, path: str | None = None) -> tuple[pd.DataFrame, int, int]:
     """Grows the forest; returns (node table on the driver, psi, max depth).
 
-    Every tree's root must hold psi rows. A tree that drew fewer candidates
-    than psi (a draw many standard deviations below its expectation) makes
-    the whole forest be redrawn with wider thresholds, so the result is exact.
+    Rows first pass a shared pool (a hash of (seed, key) below a share that
+    depends only on n and psi). Each tree's sample is then the psi pool rows
+    with the smallest hash of (seed, tree, key). In sparse mode Spark keeps
+    per tree only rows under a threshold expecting several standard
+    deviations more than psi candidates; should a tree still fall short, the
+    forest is redrawn with wider thresholds, so the sample is always exact.
+    In dense mode the pool is shipped once to each block of trees. The node
+    table has at most trees x (2 psi - 1) rows, whatever the table size. With
+    ``path`` the executors write it there as Parquet before it is read back.
     """
     n = n if n is not None else train.count()
     if n == 0:
         raise ValueError("cannot fit an isolation forest on no rows")
     psi = params.psi(n)
     max_depth = int(math.ceil(math.log2(max(psi, 2))))
-    grow = grow_group(features, key, psi, max_depth, params.seed, params.max_features)
+    trees = params.n_estimators
+    keyed = train.select(F.xxhash64(F.lit(str(params.seed)), F.col(key)).alias("_k"), *features)
     slack = 8.0
     while True:
-        cand = _candidates(train, features, key, params.n_estimators, psi, n, params.seed, slack)
-        # At most trees x (2 psi - 1) rows, whatever the table size.
-        nodes = cand.groupBy("tree").applyInPandas(grow, NODE_SCHEMA).toPandas()
+        want = psi + slack * math.sqrt(psi) + 16
+        pool_share = min(1.0, POOL_TREES * want / n)
+        pool = keyed.filter(unit_hash(f"{params.seed}:pool", "_k") < F.lit(pool_share)) if pool_share < 1.0 else keyed
+        p = min(1.0, want / max(n * pool_share, 1.0))
+        if p >= DENSE_SHARE:
+            parallel = train.sparkSession.sparkContext.defaultParallelism
+            blocks = max(1, min(trees, 2 * parallel, int(trees * p / 2) or 1))
+            per_block = -(-trees // blocks)
+            blocks = -(-trees // per_block)
+            shipped = pool.select("_k", *features, F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("_block"))
+            grow = grow_dense(features, psi, max_depth, params.seed, params.max_features, trees, per_block)
+            grown = shipped.groupBy("_block").applyInPandas(grow, NODE_SCHEMA)
+        else:
+            cand = pool.select("_k", *features, F.explode(F.sequence(F.lit(0), F.lit(trees - 1))).alias("tree"))
+            cand = cand.withColumn("_u", unit_hash(params.seed, F.col("tree"), F.col("_k"))).filter(F.col("_u") < F.lit(p))
+            grow = grow_sparse(features, psi, max_depth, params.seed, params.max_features)
+            grown = cand.groupBy("tree").applyInPandas(grow, NODE_SCHEMA)
+        if path:
+            grown.write.mode("overwrite").parquet(path)
+            grown = train.sparkSession.read.schema(NODE_SCHEMA).parquet(path)
+        nodes = grown.toPandas()
         roots = nodes[nodes["node"] == 0]
-        if (len(roots) == params.n_estimators and (roots["size"] == psi).all()) or slack > 1e6:
+        if (len(roots) == trees and (roots["size"] == psi).all()) or pool_share >= 1.0 and p >= 1.0:
             return nodes, psi, max_depth
         slack *= 8
 
@@ -241,41 +316,39 @@ class Forest:
     @classmethod
     def from_nodes(cls, nodes: pd.DataFrame, params: ForestParams, features: list[str], psi: int,
                    max_depth: int, offset: float | None = None) -> "Forest":
-        """Flattens a node table (tree, node, ...) into global arrays, trees in order."""
+        """Flattens a node table (tree, node, ...) into global arrays, trees in order.
+
+        A leaf points to itself with an infinite cut, so a walk needs no test
+        for leaves: each level moves every row to ``left + (x > cut)``.
+        """
         nodes = nodes.sort_values(["tree", "node"], kind="mergesort")
         trees = nodes["tree"].to_numpy()
-        local = nodes["node"].to_numpy()
+        local = nodes["node"].to_numpy().astype(np.int64)
         starts = np.flatnonzero(np.r_[True, trees[1:] != trees[:-1]])
         base = np.repeat(starts, np.diff(np.r_[starts, len(trees)]))
+        feat = nodes["feature"].to_numpy().astype(np.int64)
+        leaf = feat < 0
         left = nodes["left"].to_numpy().astype(np.int64)
-        right = nodes["right"].to_numpy().astype(np.int64)
         arrays = {
             "roots": starts.astype(np.int64),
-            "feature": nodes["feature"].to_numpy().astype(np.int64),
-            "cut": nodes["cut"].to_numpy().astype(np.float64),
-            "left": np.where(left >= 0, left + base, local + base),
-            "right": np.where(right >= 0, right + base, local + base),
+            "feature": np.where(leaf, 0, feat).astype(np.int32),
+            "cut": np.where(leaf, np.inf, nodes["cut"].to_numpy().astype(np.float64)),
+            "left": np.where(leaf, local, left) + base,
             "value": nodes["value"].to_numpy().astype(np.float64),
         }
+        arrays["left"] = arrays["left"].astype(np.int64)
         return cls(params, list(features), psi, max_depth, arrays, offset)
 
     def path_lengths(self, X: np.ndarray, checkpoints: list[int]) -> np.ndarray:
         """Sum of path lengths over the first k trees for each k in ``checkpoints`` (rows x checkpoints)."""
         a = self.arrays
         m = X.shape[0]
-        T_ = len(a["roots"])
-        node = np.broadcast_to(a["roots"], (m, T_)).copy()
+        node = np.broadcast_to(a["roots"], (m, len(a["roots"]))).copy()
         rows = np.arange(m)[:, None]
-        for _ in range(self.max_depth + 1):
-            f = a["feature"][node]
-            inner = f >= 0
-            if not inner.any():
-                break
-            x = X[rows, np.maximum(f, 0)]
-            step = np.where(x <= a["cut"][node], a["left"][node], a["right"][node])
-            node = np.where(inner, step, node)
-        h = a["value"][node]
-        csum = np.cumsum(h, axis=1)
+        for _ in range(self.max_depth):
+            x = X[rows, a["feature"][node]]
+            node = a["left"][node] + (x > a["cut"][node])
+        csum = np.cumsum(a["value"][node], axis=1)
         return np.stack([csum[:, k - 1] for k in checkpoints], axis=1)
 
 

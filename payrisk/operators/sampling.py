@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from payrisk.functions.columns import unit_hash
 
 # Hash buckets used to find each class's cut without ranking the whole class.
-SPLIT_BUCKETS = 1 << 20
+SPLIT_BUCKETS = 1 << 16
 
 
 def random_split(df: DataFrame, key: str = "seq", test_share: float = 0.2, seed: int = 42) -> DataFrame:

@@ -19,23 +19,20 @@ from payrisk.operators import quality as qa
 from payrisk.schema import DATA_COLUMNS, SUPERVISED_FEATURES
 
 
-def encoded_rows(payments: DataFrame, vocab: DataFrame) -> DataFrame:
-    """seq, the eight supervised features and isFraud for deduplicated, gap-filled payments.
+def filled_rows(payments: DataFrame) -> DataFrame:
+    """Payments without whole-record repeats, each gap filled from earlier rows in file order.
 
     Rows still holding a gap after filling (gaps before the first value) are dropped.
     """
     deduped = qa.dedupe_records(payments).select("seq", *DATA_COLUMNS)
-    filled = qa.forward_fill(deduped, "seq", [c for c in DATA_COLUMNS])
-    complete = filled.dropna(subset=DATA_COLUMNS)
-    coded = fe.label_encode(complete, vocab, "type", "type_code")
-    return coded.select("seq", *[F.col(c).cast("double").alias(c) for c in SUPERVISED_FEATURES],
-                        F.col("isFraud").cast("double").alias("label"))
+    return qa.forward_fill(deduped, "seq", list(DATA_COLUMNS)).dropna(subset=DATA_COLUMNS)
 
 
-def filled_types(payments: DataFrame) -> DataFrame:
-    """The type column after deduplication and gap filling, for fitting the vocabulary."""
-    deduped = qa.dedupe_records(payments).select("seq", *DATA_COLUMNS)
-    return qa.forward_fill(deduped, "seq", ["type"])
+def encoded_rows(filled: DataFrame, vocab: DataFrame) -> DataFrame:
+    """seq, the eight supervised features and the label for filled rows, type replaced by its code."""
+    coded = fe.label_encode(filled, vocab, "type", "type_code")
+    return coded.select("seq", *[F.col(c).cast("double").alias(c) for c in SUPERVISED_FEATURES],
+                        F.col("isFraud").cast("double").alias("label"))
 
 
 def assembler() -> VectorAssembler:

@@ -51,7 +51,11 @@ def prepare(spark: SparkSession, base: str, out_dir: str, seed: int = 42,
     features and labels.
     """
     rows = qa.dedupe_records(qa.scorable(payments(spark, base)))
-    feats = fe.anomaly_features(rows, keep=["seq", "isFraud"])
+    # The cleaned features are written once: the scaler and the split's passes all read them back
+    # instead of repeating the deduplication shuffle.
+    clean_path = os.path.join(out_dir, "clean_features")
+    fe.anomaly_features(rows, keep=["seq", "isFraud"]).write.mode("overwrite").parquet(clean_path)
+    feats = spark.read.parquet(clean_path)
     scaler = fe.fit_scaler(feats)
     scaled = scaler.apply(feats, keep=["seq", "isFraud"])
     split = sa.stratified_split(scaled, "isFraud", "seq", 0.2, seed).select(*PREPARED_COLUMNS)
@@ -78,9 +82,8 @@ def fit(prepared: DataFrame, params: ifo.ForestParams, out_dir: str, name: str,
     spark = prepared.sparkSession
     train = prepared.filter(F.col("split") == "train")
     n = train.count()
-    nodes, psi, depth = ifo.fit_nodes(train, SCALED, params, "seq", n)
     path = os.path.join(out_dir, "nodes", name)
-    spark.createDataFrame(nodes, ifo.NODE_SCHEMA).write.mode("overwrite").parquet(path)
+    nodes, psi, depth = ifo.fit_nodes(train, SCALED, params, "seq", n, path)
     forest = ifo.Forest.from_nodes(nodes, params, SCALED, psi, depth)
     if with_offset:
         forest.offset = ifo.forest_offset(train, forest, params.contamination, n)

@@ -21,11 +21,13 @@ from payrisk.sources import messages as msg
 
 def _prepare(spark: SparkSession, base: str, out_dir: str, seed: int = 42) -> tuple[DataFrame, DataFrame]:
     """Writes the type vocabulary and the encoded, split rows; returns (rows, vocabulary)."""
-    pay = payments(spark, base)
+    fpath = os.path.join(out_dir, "filled")
+    su.filled_rows(payments(spark, base)).write.mode("overwrite").parquet(fpath)
+    filled = spark.read.parquet(fpath)
     vpath = os.path.join(out_dir, "type_vocabulary")
-    fe.fit_vocabulary(su.filled_types(pay), "type").coalesce(1).write.mode("overwrite").parquet(vpath)
+    fe.fit_vocabulary(filled, "type").coalesce(1).write.mode("overwrite").parquet(vpath)
     vocab = spark.read.parquet(vpath)
-    rows = sa.random_split(su.encoded_rows(pay, vocab), "seq", 0.2, seed)
+    rows = sa.random_split(su.encoded_rows(filled, vocab), "seq", 0.2, seed)
     rpath = os.path.join(out_dir, "rows")
     su.assembler().transform(rows).write.mode("overwrite").partitionBy("split").parquet(rpath)
     return spark.read.parquet(rpath), vocab

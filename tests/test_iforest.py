@@ -53,19 +53,21 @@ def test_feature_share_limits_split_features(points):
 
 
 def test_score_matches_brute_force_walk(points):
-    forest = ifo.fit_forest(points, FEATURES, ifo.ForestParams(10, "auto", 1.0, 0.01, 4))
-    pdf = points.toPandas()
-    X = pdf[FEATURES].to_numpy()
-    a = forest.arrays
+    params = ifo.ForestParams(10, "auto", 1.0, 0.01, 4)
+    nodes, psi, depth = ifo.fit_nodes(points, FEATURES, params)
+    forest = ifo.Forest.from_nodes(nodes, params, FEATURES, psi, depth, 0.0)
+    table = {(int(r.tree), int(r.node)): r for r in nodes.itertuples()}
+    X = points.toPandas().sort_values("seq")[FEATURES].to_numpy()
+    c = ifo.average_path_length(np.array([psi]))[0]
     expected = []
     for x in X:
         total = 0.0
-        for root in a["roots"]:
-            node = root
-            while a["feature"][node] >= 0:
-                node = a["left"][node] if x[a["feature"][node]] <= a["cut"][node] else a["right"][node]
-            total += a["value"][node]
-        expected.append(-2.0 ** (-(total / 10) / ifo.average_path_length(np.array([forest.psi]))[0]))
+        for tree in range(10):
+            r = table[(tree, 0)]
+            while r.feature >= 0:
+                r = table[(tree, r.left if x[r.feature] <= r.cut else r.right)]
+            total += r.value
+        expected.append(-2.0 ** (-(total / 10) / c))
     got = ifo.score(points, forest).select("seq", "raw_score").toPandas().sort_values("seq")["raw_score"].to_numpy()
     np.testing.assert_allclose(got, np.array(expected), rtol=1e-12)
 
