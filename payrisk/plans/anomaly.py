@@ -22,7 +22,7 @@ from payrisk.operators import iforest as ifo
 from payrisk.operators import quality as qa
 from payrisk.operators import sampling as sa
 from payrisk.operators.quantiles import low_quantiles
-from payrisk.plans.common import load, payments
+from payrisk.plans.common import cached_table, input_identity, load, payments
 from payrisk.schema import ANOMALY_FEATURES
 from payrisk.session import run_dir
 from payrisk.sinks.models import ModelRegistry
@@ -236,7 +236,10 @@ def _refit_from_nodes(prepared: DataFrame, nodes: DataFrame, params: ifo.ForestP
 
 
 def _experiments(spark: SparkSession, base: str) -> DataFrame:
-    return tuning_experiments(spark, base, run_dir(spark, "tuning"))[0]
+    """The experiment table, computed once per input and search and kept in the shared folder."""
+    key = "|".join([input_identity(spark, base, ["payments"]), repr(BASELINE), repr(PASS1_CONTAMINATION),
+                    repr(PASS1_TREES), repr(PASS2_SAMPLES), repr(PASS2_FEATURES)])
+    return cached_table(spark, "tuning_experiments", key, lambda d: tuning_experiments(spark, base, d)[0])
 
 
 def best_experiment(spark: SparkSession, base: str) -> DataFrame:

@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
+import os
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
-from payrisk.sources.tables import read_table
+from payrisk.session import shared_dir
+from payrisk.sources.tables import read_table, table_path
 
 
 def load(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -15,6 +21,36 @@ def payments(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "payments")
 
 
+def input_identity(spark: SparkSession, base: str, names: list[str]) -> str:
+    """A digest of the named tables' file paths, sizes and modification times."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    parts = []
+    for name in names:
+        path = jvm.org.apache.hadoop.fs.Path(table_path(base, name))
+        fs = path.getFileSystem(conf)
+        statuses = fs.listStatus(path) if fs.exists(path) else []
+        for st in sorted(statuses, key=lambda x: x.getPath().toString()):
+            parts.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
+    return hashlib.sha1("|".join(parts).encode()).hexdigest()
+
+
+def cached_table(spark: SparkSession, name: str, key: str, build: Callable[[str], DataFrame]) -> DataFrame:
+    """A result table kept in the shared folder under (name, key); built once by ``build(folder)``.
+
+    ``build`` gets a fresh working folder and returns the result, which is
+    written beside it; later calls with the same key read the written table.
+    The key must change whenever the inputs or parameters do.
+    """
+    folder = os.path.join(shared_dir(spark), "results", name, hashlib.sha1(key.encode()).hexdigest())
+    table = os.path.join(folder, "table")
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(os.path.join(table, "_SUCCESS"))
+    if not marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker):
+        build(os.path.join(folder, "work", uuid.uuid4().hex)).write.mode("overwrite").parquet(table)
+    return spark.read.parquet(table)
+
+
 def nn_sql(c: str) -> str:
     """DuckDB: the column as a double with NaN turned into null."""
     return f"CASE WHEN isnan(CAST(CAST({c} AS VARCHAR) AS DOUBLE)) THEN NULL ELSE CAST({c} AS DOUBLE) END"
