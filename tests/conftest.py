@@ -9,7 +9,7 @@ from payrisk.session import build_session
 @pytest.fixture(scope="session")
 def spark():
     work = tempfile.mkdtemp(prefix="payrisk-tests-")
-    s = build_session("local[4]", "payrisk-tests", **{"spark.sql.shuffle.partitions": "8",
+    s = build_session("local[4]", "payrisk-tests", **{"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "8g",
                                                       "spark.checkpoint.dir": work})
     yield s
     s.stop()
