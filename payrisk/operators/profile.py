@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from payrisk.functions.columns import is_number, nan_to_null, ratio
+from payrisk.operators.partitioning import spread
 from payrisk.operators.quantiles import quantiles
 
 
@@ -128,7 +129,7 @@ def kernel_density(df: DataFrame, column: str, points: int = 200) -> DataFrame:
     aggregate pass over the values, so no row is repeated or shuffled.
     """
     spark = df.sparkSession
-    vals = df.select(F.col(column).cast("double").alias("v")).filter(is_number("v"))
+    vals = spread(df.select(F.col(column).cast("double").alias("v")).filter(is_number("v")))
     st = vals.agg(F.count(F.lit(1)).alias("n"), F.stddev_samp("v").alias("s"),
                   F.min("v").alias("mn"), F.max("v").alias("mx")).first()
     schema = "point int, x double, density double"
@@ -178,7 +179,7 @@ def correlation_long(df: DataFrame, columns: list[str]) -> DataFrame:
     combined map-side) sums the centred co-moments. Centring keeps the sums
     of squares well conditioned; min and max decide constancy exactly.
     """
-    clean = df.select(*[nan_to_null(F.col(c).cast("double")).alias(c) for c in columns])
+    clean = spread(df.select(*[nan_to_null(F.col(c).cast("double")).alias(c) for c in columns]))
     means = clean.agg(*[F.avg(c).alias(c) for c in columns]).first().asDict()
     pairs = [(a, b) for i, a in enumerate(columns) for b in columns[i:]]
     xs = F.array(*[F.col(a) for a, _ in pairs])

@@ -12,7 +12,7 @@ import os
 from collections import Counter
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from payrisk.functions.metrics import metric_columns
@@ -26,6 +26,7 @@ from payrisk.plans.common import cached_table, input_identity, load, payments
 from payrisk.schema import ANOMALY_FEATURES
 from payrisk.session import run_dir
 from payrisk.sinks.models import ModelRegistry
+from payrisk.streaming import ingest, scoring
 
 SCALED = [f"scaled_{f}" for f in ANOMALY_FEATURES]
 PREPARED_COLUMNS = ["seq", "split"] + SCALED + ["isFraud"]
@@ -217,14 +218,15 @@ def isolation_forest_tuning(spark: SparkSession, base: str, out_dir: str | None
     table, forests = tuning_experiments(spark, base, out_dir)
     best = _pick_best([r.asDict() for r in table.collect()])
     forest, trees, contamination = forests[best["model_id"]]
-    nodes = spark.read.parquet(os.path.join(out_dir, "nodes", "pass1" if best["model_id"] <= "M12" else best["model_id"]))
-    nodes = nodes.filter(F.col("tree") < trees)
-    prepared = spark.read.parquet(os.path.join(out_dir, "prepared")).select(*PREPARED_COLUMNS)
-    params = ifo.ForestParams(trees, best["max_samples"], best["max_features"], contamination, BASELINE.seed)
-    chosen, _ = (forest, None) if forest.params.n_estimators == trees and forest.params.contamination == contamination \
-        else (_refit_from_nodes(prepared, nodes, params, forest), None)
+    folder = "pass1" if best["model_id"] <= "M12" else best["model_id"]
+    nodes = spark.read.parquet(os.path.join(out_dir, "nodes", folder)).filter(F.col("tree") < trees)
+    if forest.params.n_estimators != trees or forest.params.contamination != contamination or forest.offset is None:
+        # A pass-1 model: the first ``trees`` trees of the shared forest, with its own offset.
+        prepared = spark.read.parquet(os.path.join(out_dir, "prepared")).select(*PREPARED_COLUMNS)
+        params = ifo.ForestParams(trees, best["max_samples"], best["max_features"], contamination, BASELINE.seed)
+        forest = _refit_from_nodes(prepared, nodes, params, forest)
     ModelRegistry(spark, os.path.join(out_dir, "models")).save_forest(
-        "isolation_forest", chosen, nodes, None, {k: best[k] for k in ("accuracy", "precision", "recall", "f1_score")})
+        "isolation_forest", forest, nodes, None, {k: best[k] for k in ("accuracy", "precision", "recall", "f1_score")})
     return table
 
 
@@ -252,7 +254,6 @@ def best_experiment(spark: SparkSession, base: str) -> DataFrame:
 
 def rank_experiments(spark: SparkSession, base: str) -> DataFrame:
     """Every experiment ranked by recall, ties by model id."""
-    from pyspark.sql import Window
     # Twenty rows: a window over one partition is fine here.
     w = Window.orderBy(F.desc("recall"), "model_id")
     return _experiments(spark, base).select("model_id", "recall", "f1_score",
@@ -357,7 +358,6 @@ def stream_scoring(spark: SparkSession, base: str, out_dir: str | None = None) -
     and each batch's counters are written to the progress table, all under
     ``out_dir`` with the stream's checkpoint.
     """
-    from payrisk.streaming import ingest, scoring
     out_dir = out_dir or run_dir(spark, "stream_scoring")
     prepared, scaler = prepare(spark, base, out_dir)
     forest, _ = fit(prepared, CHALLENGER, out_dir, "production")

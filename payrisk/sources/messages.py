@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from payrisk.schema import DATA_COLUMNS, STREAM_EVENT_SCHEMA
+from payrisk.operators.partitioning import spread
 from payrisk.session import allow_duplicate_json_keys
 
 EVENT_FIELDS = [f.name for f in STREAM_EVENT_SCHEMA.fields]
@@ -61,7 +62,10 @@ def decode_messages(messages: DataFrame, keep: list[str] | None = None) -> DataF
     keep = ["partition", "offset"] if keep is None else keep
     allow_duplicate_json_keys(messages.sparkSession)
     fields = decode_payload(F.col("_text"))
-    decoded = messages.select(*keep, payload_text("value").alias("_text")).select(
+    decoded = messages.select(*keep, payload_text("value").alias("_text"))
+    if not messages.isStreaming:
+        decoded = spread(decoded)
+    decoded = decoded.select(
         *keep, *[c.alias(k) for k, c in fields.items()])
     return decoded.withColumn("event_time", parse_event_time("timestamp"))
 
