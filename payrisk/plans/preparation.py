@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payrisk.functions import columns as fc
@@ -47,18 +47,17 @@ COMPLETE_SQL = " AND ".join(
     for c in ["step", "amount", "oldbalanceOrg", "newbalanceOrig", "oldbalanceDest", "newbalanceDest"])
 
 
-def incomplete_rejects(spark: SparkSession, base: str, observation: Observation | None = None) -> DataFrame:
+def incomplete_rejects(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """seq, kept and the first missing required number as the reason.
 
-    The rejected rows are counted per reason as the result is computed: pass an
-    ``Observation`` and read ``observation.get`` after the first action.
+    The rejected rows are also counted per reason (one small aggregate) and
+    the counts written as the table ``reject_counts`` under ``out_dir``
+    (by default a new folder in the shared folder).
     """
     marked = qa.mark_incomplete(payments(spark, base)).select("seq", "kept", "reason")
-    observation = observation or Observation("incomplete_rejects")
-    return marked.observe(observation, F.count_if(~F.col("kept")).alias("rejected"),
-                          *[F.count_if(F.col("reason") == c).alias(f"rejected_{c}") for c in
-                            ["step", "amount", "oldbalanceOrg", "newbalanceOrig", "oldbalanceDest",
-                             "newbalanceDest"]])
+    out_dir = out_dir or run_dir(spark, "incomplete_rejects")
+    qa.reject_counts(marked).coalesce(1).write.mode("overwrite").parquet(os.path.join(out_dir, "reject_counts"))
+    return marked
 
 
 INCOMPLETE_REJECTS_SQL = "SELECT seq, reason IS NULL AS kept, reason FROM (SELECT seq, CASE " + " ".join(
