@@ -408,3 +408,24 @@ def score(df: DataFrame, forest: Forest) -> DataFrame:
     return df.withColumns({"raw_score": raw}).withColumns({
         "anomaly_score": F.col("raw_score") - F.lit(forest.offset),
         "prediction": F.when(F.col("raw_score") - F.lit(forest.offset) < 0, 1).otherwise(0)})
+
+
+def register_sql_function(spark: SparkSession, forest: Forest, name: str = "anomaly_score"):
+    """Registers ``name(f1, ..., fd)`` for SQL: the forest's anomaly score (raw score minus offset).
+
+    The arguments are the forest's features in order, already scaled.
+    """
+    k = forest.params.n_estimators
+    c = float(average_path_length(np.array([forest.psi]))[0]) or 1.0
+    bc = spark.sparkContext.broadcast((forest.arrays, forest.max_depth))
+    offset = float(forest.offset or 0.0)
+
+    @F.pandas_udf(T.DoubleType())
+    def anomaly(*cols: pd.Series) -> pd.Series:
+        arrays, depth = bc.value
+        f = Forest(ForestParams(), [], 0, depth, arrays)
+        X = np.column_stack([col.to_numpy(dtype=np.float64) for col in cols])
+        mean = f.path_lengths(X, [k])[:, 0] / k
+        return pd.Series(-np.power(2.0, -mean / c) - offset)
+
+    return spark.udf.register(name, anomaly)

@@ -203,10 +203,8 @@ SELECT instance, name, healthy, last_check, bool_and(healthy) OVER (PARTITION BY
 def alert_label_match(spark: SparkSession, base: str) -> DataFrame:
     """Stored alerts against the stream's labels: real frauds among alerts and frauds with no alert."""
     decoded = msg.decode_messages(messages(spark, base), keep=["partition", "offset", "kafka_ts"])
-    first = arrival_counts(decoded).select("partition", "offset")
-    labels = (decoded.join(first, ["partition", "offset"], "left_semi")
-                     .filter(F.col("transaction_id").isNotNull() & F.col("isFraud").isNotNull())
-                     .select("transaction_id", "isFraud").dropDuplicates(["transaction_id"]))
+    labels = (arrival_counts(decoded, carry=["isFraud"]).filter(F.col("isFraud").isNotNull())
+              .select("transaction_id", "isFraud"))
     alerts = (merged_alerts(spark, base).filter(F.col("transaction_id") != "unknown")
               .select("transaction_id", F.lit(True).alias("_alert")))
     j = alerts.join(labels, "transaction_id", "full_outer")

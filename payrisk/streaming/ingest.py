@@ -80,12 +80,19 @@ def run_ingest(source: DataFrame, out_dir: str, available_now: bool = True, trig
     return writer.trigger(processingTime=trigger).start()
 
 
-def arrival_counts(decoded: DataFrame) -> DataFrame:
-    """Per transaction id: the first arrival (kafka_ts, partition, offset) and the number of copies."""
-    first = F.min(F.struct("kafka_ts", "partition", "offset")).alias("_first")
+def arrival_counts(decoded: DataFrame, carry: list[str] | None = None) -> DataFrame:
+    """Per transaction id: the first arrival (kafka_ts, partition, offset) and the number of copies.
+
+    ``carry`` columns are taken from the first arrival too. Copies of one id
+    are combined map-side, so even a hot id reaches the final merge as one
+    partial row per task.
+    """
+    carry = carry or []
+    first = F.min(F.struct("kafka_ts", "partition", "offset", *carry)).alias("_first")
     return (decoded.filter(F.col("transaction_id").isNotNull())
                    .groupBy("transaction_id").agg(first, F.count(F.lit(1)).alias("copies"))
-                   .select("transaction_id", "_first.partition", "_first.offset", "copies"))
+                   .select("transaction_id", "_first.partition", "_first.offset",
+                           *[f"_first.{c}" for c in carry], "copies"))
 
 
 def first_arrivals(decoded_stream: DataFrame, replay_horizon: str = "1 hour") -> DataFrame:

@@ -91,3 +91,13 @@ def test_average_path_length():
     c = ifo.average_path_length(np.array([0, 1, 2, 256]))
     assert c[0] == 0 and c[1] == 0 and c[2] == 1
     assert abs(c[3] - (2 * (np.log(255) + 0.5772156649) - 2 * 255 / 256)) < 1e-9
+
+
+def test_sql_function_matches_score(spark, points):
+    forest = ifo.fit_forest(points, FEATURES, ifo.ForestParams(10, "auto", 1.0, 0.01, 4))
+    ifo.register_sql_function(spark, forest, "forest_score")
+    points.createOrReplaceTempView("points")
+    via_sql = spark.sql("SELECT seq, forest_score(a, b, c) AS s FROM points")
+    direct = ifo.score(points, forest).select("seq", "anomaly_score")
+    diff = via_sql.join(direct, "seq").select(F.max(F.abs(F.col("s") - F.col("anomaly_score")))).first()[0]
+    assert diff < 1e-12
