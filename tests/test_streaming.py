@@ -69,3 +69,23 @@ def test_stream_alerts_equal_batch_scoring(spark, landed, tmp_path):
     assert got.count() == want.count() and got.exceptAll(want).count() == 0
     progress = scoring.progress(spark, out)
     assert progress.agg(F.sum("input_rows")).first()[0] == m.count()
+
+
+def test_progress_recorder_counts_every_row(spark, sf001, tmp_path):
+    from payrisk.operators.monitoring import batch_progress_running
+    from payrisk.streaming.progress import record_progress
+    m = spark.read.parquet(os.path.join(sf001, "payment_messages.parquet"))
+    folder = str(tmp_path / "topic")
+    topic = os.path.join(folder, "payment_messages.parquet")
+    for i in range(3):
+        m.filter(F.col("offset") % 3 == i).coalesce(1).write.mode("append").parquet(topic)
+    recorder = record_progress(spark)
+    try:
+        q = ingest.run_ingest(ingest.file_message_stream(spark, folder, "payment_messages", 1), str(tmp_path / "out"))
+        assert recorder.wait_for(q)
+    finally:
+        spark.streams.removeListener(recorder)
+    table = recorder.table(spark)
+    assert table.agg(F.sum("input_rows")).first()[0] == m.count()
+    running = batch_progress_running(table).agg(F.max("cumulative_rows")).first()[0]
+    assert running == m.count()
