@@ -40,9 +40,15 @@ def assembler() -> VectorAssembler:
 
 
 def random_forest(num_trees: int = 50, seed: int = 42, max_depth: int = 16, max_bins: int = 128):
-    """A random forest close to a fully grown one: sqrt(d) features per split, deep trees, fine bins."""
+    """A random forest close to a fully grown one: sqrt(d) features per split, deep trees, fine bins.
+
+    Node ids are cached between levels, which deep trees need to avoid
+    re-walking every tree per level, and a larger statistics budget lets each
+    pass over the data split more nodes at once.
+    """
     return RandomForestClassifier(numTrees=num_trees, seed=seed, maxDepth=max_depth, maxBins=max_bins,
-                                  featureSubsetStrategy="sqrt", labelCol="label", featuresCol="features")
+                                  featureSubsetStrategy="sqrt", cacheNodeIds=True, maxMemoryInMB=1024,
+                                  labelCol="label", featuresCol="features")
 
 
 def logistic_regression(n: int, c: float = 1.0, max_iter: int = 1000):
