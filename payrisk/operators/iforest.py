@@ -295,7 +295,7 @@ def fit_nodes(train: DataFrame, features: list[str], params: ForestParams, key:
         if path:
             grown.write.mode("overwrite").parquet(path)
             grown = train.sparkSession.read.schema(NODE_SCHEMA).parquet(path)
-        nodes = grown.toPandas()
+        nodes = grown.toArrow().to_pandas()
         roots = nodes[nodes["node"] == 0]
         if (len(roots) == trees and (roots["size"] == psi).all()) or pool_share >= 1.0 and p >= 1.0:
             return nodes, psi, max_depth

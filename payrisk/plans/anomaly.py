@@ -232,7 +232,7 @@ def isolation_forest_tuning(spark: SparkSession, base: str, out_dir: str | None
 
 def _refit_from_nodes(prepared: DataFrame, nodes: DataFrame, params: ifo.ForestParams, forest: ifo.Forest) -> ifo.Forest:
     """The forest of the first ``params.n_estimators`` trees with its own offset."""
-    f = ifo.Forest.from_nodes(nodes.toPandas(), params, SCALED, forest.psi, forest.max_depth)
+    f = ifo.Forest.from_nodes(nodes.toArrow().to_pandas(), params, SCALED, forest.psi, forest.max_depth)
     f.offset = ifo.forest_offset(prepared.filter(F.col("split") == "train"), f, params.contamination)
     return f
 

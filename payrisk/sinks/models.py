@@ -68,7 +68,7 @@ class ModelRegistry:
 
     def load_forest(self, name: str, version: int | None = None) -> tuple[Forest, Scaler | None, dict]:
         m = self.manifest(name, version)
-        nodes = self.spark.read.parquet(os.path.join(self.root, name, f"v{m['version']}", "nodes")).toPandas()
+        nodes = self.spark.read.parquet(os.path.join(self.root, name, f"v{m['version']}", "nodes")).toArrow().to_pandas()
         forest = Forest.from_nodes(nodes, ForestParams(**m["params"]), m["features"], m["psi"], m["max_depth"],
                                    m["offset"])
         sc = m.get("scaler")
