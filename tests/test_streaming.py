@@ -2,7 +2,6 @@
 
 import os
 
-import pytest
 from pyspark.sql import functions as F
 
 from payrisk.operators import iforest as ifo
@@ -11,16 +10,6 @@ from payrisk.sources import messages as msg
 from payrisk.streaming import ingest, scoring
 
 
-@pytest.fixture(scope="module")
-def landed(spark, sf001, tmp_path_factory):
-    """The sf0.01 topic landed as three Parquet files under one folder, in arrival order."""
-    folder = str(tmp_path_factory.mktemp("topic") / "payment_messages.parquet")
-    m = spark.read.parquet(os.path.join(sf001, "payment_messages.parquet"))
-    for i in range(3):
-        m.filter(F.col("offset") % 3 == i).coalesce(1).write.mode("append").parquet(folder)
-    return os.path.dirname(folder), m
-
-
 def test_ingest_stream_equals_batch_across_restart(spark, sf001, tmp_path):
     m = spark.read.parquet(os.path.join(sf001, "payment_messages.parquet"))
     folder = str(tmp_path / "topic")
@@ -51,8 +40,10 @@ def test_alert_store_upsert_is_idempotent(spark, sf001, tmp_path):
     assert again.agg(F.sum("copies")).first()[0] == docs.count()
 
 
-def test_stream_alerts_equal_batch_scoring(spark, landed, tmp_path):
-    folder, m = landed
+def test_stream_alerts_equal_batch_scoring_across_restart(spark, sf001, tmp_path):
+    m = spark.read.parquet(os.path.join(sf001, "payment_messages.parquet"))
+    folder = str(tmp_path / "topic")
+    topic = os.path.join(folder, "payment_messages.parquet")
     decoded = msg.decode_messages(m, keep=["partition", "offset", "kafka_ts"])
     train = decoded.filter(F.col("amount").isNotNull()).select(
         F.monotonically_increasing_id().alias("seq"),
@@ -61,6 +52,11 @@ def test_stream_alerts_equal_batch_scoring(spark, landed, tmp_path):
     scaler = Scaler(["step", "amount"], [0.0, 0.0], [1.0, 1.0])
     forest = ifo.fit_forest(train.dropna(), ["scaled_step", "scaled_amount"], ifo.ForestParams(20, "auto", 1.0, 0.01, 1))
     out = str(tmp_path / "scoring")
+    # Two files, a stop, one more file, a restart from the checkpoint.
+    for i in range(2):
+        m.filter(F.col("offset") % 3 == i).coalesce(1).write.mode("append").parquet(topic)
+    scoring.run_scoring(ingest.file_message_stream(spark, folder, "payment_messages", 1), forest, scaler, out)
+    m.filter(F.col("offset") % 3 == 2).coalesce(1).write.mode("append").parquet(topic)
     scoring.run_scoring(ingest.file_message_stream(spark, folder, "payment_messages", 1), forest, scaler, out)
     streamed = scoring.alerts(spark, out)
     batch = scoring.alert_documents(scoring.score_messages(decoded, forest, scaler))
@@ -69,6 +65,11 @@ def test_stream_alerts_equal_batch_scoring(spark, landed, tmp_path):
     assert got.count() == want.count() and got.exceptAll(want).count() == 0
     progress = scoring.progress(spark, out)
     assert progress.agg(F.sum("input_rows")).first()[0] == m.count()
+    # Replaying everything into the same store adds no alert.
+    store = AlertStore(os.path.join(out, "alerts"), spark)
+    before = store.raw().count()
+    store.upsert(batch.withColumn("detection_time", F.lit("2099-01-01T00:00:00Z")))
+    assert store.raw().count() == before
 
 
 def test_progress_recorder_counts_every_row(spark, sf001, tmp_path):
