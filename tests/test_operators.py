@@ -169,3 +169,15 @@ def test_vocabulary_code_point_order(spark):
     df = spark.createDataFrame([("b",), ("B",), ("a",), (None,), ("a ",)], "type string")
     vocab = [r["value"] for r in fe.fit_vocabulary(df, "type").orderBy("code").collect()]
     assert vocab == ["B", "a", "a ", "b"]
+
+
+def test_csv_round_trip(spark, tmp_path):
+    from payrisk.schema import TRANSACTION_SCHEMA
+    from payrisk.sources.tables import read_csv, write_table
+    df = payments(spark, [row(1), row(2, amount=None, type_=" TRANSFER")]).drop("seq")
+    path = str(tmp_path / "tx.csv")
+    write_table(df, path, "csv")
+    back = read_csv(spark, path, TRANSACTION_SCHEMA)
+    assert back.exceptAll(df).count() == 0 and df.exceptAll(back).count() == 0
+    with pytest.raises(Exception):
+        read_csv(spark, str(tmp_path / "missing.csv"), TRANSACTION_SCHEMA).count()
