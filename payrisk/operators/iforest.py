@@ -95,30 +95,47 @@ def grow_tree(X: np.ndarray, rng: np.random.Generator, max_depth: int, features:
     depth_of = np.zeros(cap, dtype=np.int32)
     size[0] = n
     Xf = np.ascontiguousarray(X[:, features])
+    flat_x = Xf.ravel()
     rows = np.arange(n)
     active = np.array([0]) if (n > 1 and max_depth > 0) else np.array([], dtype=np.int64)
     seg_size = np.array([n]) if active.size else np.array([], dtype=np.int64)
     next_id = 1
     depth = 0
+    k_feats = len(features)
     while active.size:
         starts = np.r_[0, np.cumsum(seg_size)[:-1]]
         seg = np.repeat(np.arange(active.size), seg_size)
-        block = Xf[rows]
-        mins = np.minimum.reduceat(block, starts, axis=0)
-        maxs = np.maximum.reduceat(block, starts, axis=0)
-        varying = maxs > mins
-        counts = varying.sum(axis=1)
-        r_feat = rng.random(active.size)
+        r_first = rng.random(active.size)
+        r_again = rng.random(active.size)
         r_cut = rng.random(active.size)
-        split = counts > 0
+        # A first feature per node, uniform over the tree's features; its range decides most nodes.
+        chosen = np.minimum((r_first * k_feats).astype(np.int64), k_feats - 1)
+        col = flat_x[rows * len(features) + chosen[seg]]
+        lo = np.minimum.reduceat(col, starts)
+        hi = np.maximum.reduceat(col, starts)
+        flat = hi <= lo
+        if flat.any():
+            # Where the first feature is constant, choose uniformly among the features that vary there
+            # (none: the rows are identical and the node stays a leaf). Overall each varying feature is
+            # equally likely, as when features are drawn until one varies.
+            redo = np.flatnonzero(flat)
+            sub_rows = rows[flat[seg]]
+            sub_starts = np.r_[0, np.cumsum(seg_size[redo])[:-1]]
+            block = Xf[sub_rows]
+            mins = np.minimum.reduceat(block, sub_starts, axis=0)
+            maxs = np.maximum.reduceat(block, sub_starts, axis=0)
+            varying = maxs > mins
+            counts = varying.sum(axis=1)
+            pick = np.minimum((r_again[redo] * counts).astype(np.int64), np.maximum(counts - 1, 0)) + 1
+            second = np.argmax(np.cumsum(varying, axis=1) >= pick[:, None], axis=1)
+            ok = counts > 0
+            chosen[redo] = np.where(ok, second, chosen[redo])
+            lo[redo] = np.where(ok, mins[np.arange(redo.size), second], lo[redo])
+            hi[redo] = np.where(ok, maxs[np.arange(redo.size), second], hi[redo])
+        split = hi > lo
         n_split = int(split.sum())
         if n_split == 0:
             break
-        # The k-th varying feature of each node, k uniform among them.
-        target = np.minimum((r_feat * counts).astype(np.int64), np.maximum(counts - 1, 0)) + 1
-        chosen = np.argmax(np.cumsum(varying, axis=1) >= target[:, None], axis=1)
-        idx = np.arange(active.size)
-        lo, hi = mins[idx, chosen], maxs[idx, chosen]
         cuts = lo + r_cut * (hi - lo)
         cuts = np.where(cuts >= hi, lo, cuts)
         rank = np.cumsum(split) - 1
@@ -129,7 +146,7 @@ def grow_tree(X: np.ndarray, rng: np.random.Generator, max_depth: int, features:
         # Stable partition of each splitting group: left rows first, then right rows.
         keep = split[seg]
         rows, seg = rows[keep], seg[keep]
-        goes_left = block[keep, chosen[seg]] <= cuts[seg]
+        goes_left = flat_x[rows * len(features) + chosen[seg]] <= cuts[seg]
         sizes = seg_size[split]
         n_left = np.bincount(rank[seg], weights=goes_left, minlength=n_split).astype(np.int64)
         new_start = np.r_[0, np.cumsum(sizes)[:-1]]
