@@ -3,9 +3,13 @@
 The store keeps every alert document once per ``alert_id`` and presents one
 alert per transaction: the earliest detection, with the number of documents
 merged into it. Upserting a batch appends only documents whose ``alert_id`` is
-new, so replaying a batch after a restart adds nothing. The check reads only
-the stored ids that occur in the batch (a semi join against the batch's ids),
-never the whole store into one task.
+new, so replaying a batch after a restart adds nothing.
+
+Documents are partitioned by a hash bucket of ``alert_id``. The check for new
+ids lists the batch's buckets (at most ``buckets`` numbers) and reads only
+those partitions of the store, then joins on (bucket, alert_id). Choose more
+buckets for larger stores so that a micro-batch touches a small share of them,
+and keep the same number for the life of a store.
 """
 
 from __future__ import annotations
@@ -19,8 +23,13 @@ from payrisk.operators.monitoring import merge_alerts
 from payrisk.schema import ALERT_SCHEMA
 
 
+def bucket_of(buckets: int, alert_id: str = "alert_id"):
+    return F.pmod(F.xxhash64(F.col(alert_id)), F.lit(buckets)).cast("int")
+
+
 class AlertStore:
-    def __init__(self, path: str, spark: SparkSession | None = None):
+    def __init__(self, path: str, spark: SparkSession | None = None, buckets: int = 64):
+        self.buckets = buckets
         self.path = path
         self.documents = os.path.join(path, "documents")
         self.spark = spark or SparkSession.getActiveSession()
@@ -33,18 +42,24 @@ class AlertStore:
 
     def raw(self) -> DataFrame:
         """Every stored document, once per alert_id."""
+        return self._bucketed().select(*ALERT_SCHEMA.fieldNames())
+
+    def _bucketed(self) -> DataFrame:
         if not self._exists():
-            return self.spark.createDataFrame([], ALERT_SCHEMA)
-        return self.spark.read.schema(ALERT_SCHEMA).parquet(self.documents)
+            return self.spark.createDataFrame([], ALERT_SCHEMA).withColumn("bucket", bucket_of(self.buckets))
+        return self.spark.read.parquet(self.documents)
 
     def upsert(self, batch: DataFrame) -> None:
         """Adds the batch's documents whose alert_id the store does not hold yet."""
-        docs = batch.select(*ALERT_SCHEMA.fieldNames()).dropDuplicates(["alert_id"])
+        docs = (batch.select(*ALERT_SCHEMA.fieldNames()).dropDuplicates(["alert_id"])
+                .withColumn("bucket", bucket_of(self.buckets)))
         if self._exists():
-            ids = docs.select("alert_id")
-            held = self.raw().select("alert_id").join(ids, "alert_id", "left_semi")
-            docs = docs.join(held, "alert_id", "left_anti")
-        docs.write.mode("append").parquet(self.documents)
+            touched = [r[0] for r in docs.select("bucket").distinct().collect()]
+            ids = docs.select("bucket", "alert_id")
+            held = (self._bucketed().filter(F.col("bucket").isin(touched)).select("bucket", "alert_id")
+                    .join(ids, ["bucket", "alert_id"], "left_semi"))
+            docs = docs.join(held, ["bucket", "alert_id"], "left_anti")
+        docs.write.mode("append").partitionBy("bucket").parquet(self.documents)
 
     def read(self) -> DataFrame:
         """One alert per transaction with its copies; ids 'unknown' stand alone."""
