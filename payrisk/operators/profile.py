@@ -125,8 +125,11 @@ def histogram(df: DataFrame, column: str, bins: int) -> DataFrame:
 def kernel_density(df: DataFrame, column: str, points: int = 200) -> DataFrame:
     """Gaussian kernel density on an even grid, Scott's bandwidth s x n^(-1/5).
 
-    The grid spans min - 3h to max + 3h. All grid points are summed in one
-    aggregate pass over the values, so no row is repeated or shuffled.
+    The grid spans min - 3h to max + 3h. Each value is paired with every grid
+    point by a generator and the kernel sums are a hash aggregate keyed by the
+    point (a few hundred keys, combined map-side). One wide aggregate with a
+    column per point would exceed the field limit of whole-stage code
+    generation and run interpreted.
     """
     spark = df.sparkSession
     vals = spread(df.select(F.col(column).cast("double").alias("v")).filter(is_number("v")))
@@ -139,14 +142,11 @@ def kernel_density(df: DataFrame, column: str, points: int = 200) -> DataFrame:
     h = s * n ** (-0.2)
     lo, hi = st["mn"] - 3 * h, st["mx"] + 3 * h
     xs = [lo + (hi - lo) * i / (points - 1) for i in range(points)]
-    norm = 1.0 / (h * math.sqrt(2 * math.pi))
-    sums = vals.agg(*[
-        F.sum(F.exp(-F.pow((F.lit(x) - F.col("v")) / F.lit(h), 2) / 2)).alias(f"p{i}")
-        for i, x in enumerate(xs)])
-    return sums.select(F.explode(F.array(*[
-        F.struct(F.lit(i).alias("point"), F.lit(x).alias("x"),
-                 (F.col(f"p{i}") * F.lit(norm) / F.lit(float(n))).alias("density"))
-        for i, x in enumerate(xs)])).alias("_p")).select("_p.*")
+    norm = 1.0 / (h * math.sqrt(2 * math.pi) * n)
+    pairs = vals.select(F.posexplode(F.array(*[F.lit(x) for x in xs])).alias("point", "x"), "v")
+    kernel = F.exp(-F.pow((F.col("x") - F.col("v")) / F.lit(h), 2) / 2)
+    return (pairs.groupBy("point", "x").agg(F.sum(kernel).alias("_s"))
+                 .select(F.col("point").cast("int").alias("point"), "x", (F.col("_s") * F.lit(norm)).alias("density")))
 
 
 def box_stats(df: DataFrame, column: str, by: str, accuracy: int = 100_000) -> DataFrame:
@@ -159,14 +159,13 @@ def box_stats(df: DataFrame, column: str, by: str, accuracy: int = 100_000) -> D
     hi_fence = F.col("q3") + 1.5 * F.col("iqr")
     # One row per class: a broadcast of bounded size.
     joined = vals.join(F.broadcast(wide), by)
-    agg = joined.groupBy(by).agg(
+    # A value lies outside the whiskers exactly when it lies outside the fences, since each whisker is the
+    # most extreme value inside its fence; so one pass gives both.
+    return joined.groupBy(by).agg(
         F.first("q1").alias("q1"), F.first("median").alias("median"), F.first("q3").alias("q3"),
         F.min(F.when(F.col("v") >= lo_fence, F.col("v"))).alias("lower_whisker"),
-        F.max(F.when(F.col("v") <= hi_fence, F.col("v"))).alias("upper_whisker"))
-    outl = joined.join(F.broadcast(agg.select(by, "lower_whisker", "upper_whisker")), by).groupBy(by).agg(
-        F.count_if((F.col("v") < F.col("lower_whisker")) | (F.col("v") > F.col("upper_whisker")))
-        .alias("outliers"))
-    return agg.join(outl, by)
+        F.max(F.when(F.col("v") <= hi_fence, F.col("v"))).alias("upper_whisker"),
+        F.count_if((F.col("v") < lo_fence) | (F.col("v") > hi_fence)).alias("outliers"))
 
 
 def correlation_long(df: DataFrame, columns: list[str]) -> DataFrame:
