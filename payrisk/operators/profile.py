@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from payrisk.functions.columns import is_number, nan_to_null, ratio
 from payrisk.operators.partitioning import spread
-from payrisk.operators.quantiles import quantiles
+from payrisk.operators.quantiles import quantiles, quantiles_long, to_long
 
 
 def dataset_profile(df: DataFrame) -> DataFrame:
@@ -72,21 +72,24 @@ def rate_by(df: DataFrame, key: str, label: str = "isFraud") -> DataFrame:
 
 
 def describe(df: DataFrame, columns: list[str], accuracy: int = 100_000) -> DataFrame:
-    """count, mean, sample std, min, quartiles (linear) and max per column, over numbers only."""
-    spark = df.sparkSession
-    moments = df.agg(*[
-        F.struct(F.count(nan_to_null(c)).alias("count"), F.avg(nan_to_null(c)).alias("mean"),
-                 F.stddev_samp(nan_to_null(c)).alias("std"), F.min(nan_to_null(c)).alias("min"),
-                 F.max(nan_to_null(c)).alias("max")).alias(c)
-        for c in columns])
-    long = moments.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column"), F.col(c + ".*")) for c in columns])).alias("_m")).select("_m.*")
-    q = quantiles(df, columns, [0.25, 0.5, 0.75], accuracy=accuracy)
-    wide_q = q.groupBy("column").pivot("q", [0.25, 0.5, 0.75]).agg(F.first("value"))
-    wide_q = wide_q.toDF("column", "p25", "p50", "p75")
-    out = long.join(F.broadcast(wide_q), "column", "left")
+    """count, mean, sample std, min, quartiles (linear) and max per column, over numbers only.
+
+    The moments ride along in the pass that brackets the quartiles, so the
+    table is read twice in all: once for the brackets, once to resolve them.
+    """
+    v = F.col("v")
+    extra = {"mean": F.avg(v), "std": F.stddev_samp(v), "min": F.min(v), "max": F.max(v)}
+    q = quantiles_long(to_long(df, columns), [0.25, 0.5, 0.75], accuracy=accuracy, extra=extra)
+    wide = q.groupBy("column").agg(
+        F.first("n").alias("count"), F.first("mean").alias("mean"), F.first("std").alias("std"),
+        F.first("min").alias("min"), F.first("max").alias("max"),
+        *[F.max(F.when(F.col("q") == p, F.col("value"))).alias(name)
+          for p, name in ((0.25, "p25"), (0.5, "p50"), (0.75, "p75"))])
+    # Columns without a single number still get a row, with count 0.
+    names = df.sparkSession.createDataFrame([(c,) for c in columns], "column string")
+    out = names.join(F.broadcast(wide), "column", "left")
     return out.select(
-        "column", F.col("count").cast("bigint").alias("count"),
+        "column", F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count"),
         F.col("mean").cast("double"), F.when(F.col("count") >= 2, F.col("std")).cast("double").alias("std"),
         F.col("min").cast("double"), "p25", "p50", "p75", F.col("max").cast("double"))
 

@@ -32,28 +32,33 @@ def to_long(df: DataFrame, columns: list[str], by: list[str] | None = None) -> D
 
 
 def quantiles_long(long: DataFrame, qs: list[float], by: list[str] | None = None,
-                   accuracy: int = 100_000) -> DataFrame:
+                   accuracy: int = 100_000, extra: dict | None = None) -> DataFrame:
     """Exact quantiles of ``v`` per (by..., column) of a long table.
 
-    Returns (by..., column, q, n, value); value is null when n = 0.
+    Returns (by..., column, q, n, value, extra...); value is null when n = 0.
+    ``extra`` maps names to further aggregates of the group (over ``v``),
+    computed in the same pass as the brackets and repeated on each q row.
     """
+    extra = extra or {}
     by = by or []
     keys = by + ["column"]
     delta = 4.0 / accuracy
     probes = sorted({min(1.0, max(0.0, q + d)) for q in qs for d in (-delta, delta)})
     stats = long.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"),
-        F.percentile_approx("v", [float(p) for p in probes], accuracy).alias("_approx"))
-    brackets = stats.select(*keys, "n", F.explode(F.array(*[
+        F.percentile_approx("v", [float(p) for p in probes], accuracy).alias("_approx"),
+        *[agg.alias(name) for name, agg in extra.items()])
+    brackets = stats.select(*keys, "n", *extra, F.explode(F.array(*[
         F.struct(F.lit(float(q)).alias("q"),
                  F.col("_approx")[probes.index(min(1.0, max(0.0, q - delta)))].alias("lo"),
                  F.col("_approx")[probes.index(min(1.0, max(0.0, q + delta)))].alias("hi"))
-        for q in qs])).alias("_b")).select(*keys, "n", "_b.*")
+        for q in qs])).alias("_b")).select(*keys, "n", *extra, "_b.*")
     # One row per (key, quantile): its size is bounded by groups x columns x quantiles.
     joined = long.join(F.broadcast(brackets), keys)
     lo, hi, v = F.col("lo"), F.col("hi"), F.col("v")
     agg = joined.groupBy(*keys, "q").agg(
         F.first("n").alias("n"), F.first("lo").alias("lo"), F.first("hi").alias("hi"),
+        *[F.first(name).alias(name) for name in extra],
         F.count_if(v < lo).alias("c_lt"),
         F.count_if(v == lo).alias("e_lo"),
         F.count_if((v == hi) & (hi > lo)).alias("e_hi"),
@@ -74,26 +79,25 @@ def quantiles_long(long: DataFrame, qs: list[float], by: list[str] | None = None
     frac = pos - k0
     low, high = order_stat(k0), order_stat(k1)
     value = F.when(frac == 0, low).otherwise(low + frac * (high - low))
-    out = agg.select(*keys, "q", "n", value.alias("value"),
+    out = agg.select(*keys, "q", "n", value.alias("value"), *extra,
                      (low.isNull() | high.isNull()).alias("_miss"))
     rows = out.collect()
     if any(r["_miss"] for r in rows):
-        return _exact_fallback(long, qs, by)
+        return _exact_fallback(long, qs, by, extra)
     spark = long.sparkSession
-    schema = T.StructType(long.select(*keys).schema.fields + [
-        T.StructField("q", T.DoubleType()), T.StructField("n", T.LongType()), T.StructField("value", T.DoubleType())])
-    result = spark.createDataFrame([tuple(r[k] for k in keys) + (r["q"], r["n"], r["value"]) for r in rows],
-                                   schema)
-    return result
+    schema = T.StructType(out.drop("_miss").schema.fields)
+    return spark.createDataFrame([tuple(r[f.name] for f in schema.fields) for r in rows], schema)
 
 
-def _exact_fallback(long: DataFrame, qs: list[float], by: list[str]) -> DataFrame:
+def _exact_fallback(long: DataFrame, qs: list[float], by: list[str], extra: dict | None = None) -> DataFrame:
+    extra = extra or {}
     keys = by + ["column"]
     agg = long.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"),
-                                  F.percentile("v", [float(q) for q in qs]).alias("_p"))
-    return agg.select(*keys, "n", F.explode(F.arrays_zip(
+                                  F.percentile("v", [float(q) for q in qs]).alias("_p"),
+                                  *[a.alias(name) for name, a in extra.items()])
+    return agg.select(*keys, "n", *extra, F.explode(F.arrays_zip(
         F.array(*[F.lit(float(q)) for q in qs]).alias("q"), F.col("_p").alias("value"))).alias("_z")) \
-        .select(*keys, F.col("_z.q").alias("q"), "n", F.col("_z.value").alias("value"))
+        .select(*keys, F.col("_z.q").alias("q"), "n", F.col("_z.value").alias("value"), *extra)
 
 
 def quantiles(df: DataFrame, columns: list[str], qs: list[float], by: list[str] | None = None,
