@@ -22,7 +22,7 @@ from payrisk.operators import iforest as ifo
 from payrisk.operators import quality as qa
 from payrisk.operators import sampling as sa
 from payrisk.operators.quantiles import low_quantiles
-from payrisk.plans.common import cached_table, input_identity, load, payments
+from payrisk.plans.common import cached_table, input_identity, payments
 from payrisk.schema import ANOMALY_FEATURES
 from payrisk.session import run_dir
 from payrisk.sinks.models import ModelRegistry

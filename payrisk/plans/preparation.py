@@ -10,9 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from payrisk.functions import columns as fc
 from payrisk.operators import features as fe
 from payrisk.operators import quality as qa
 from payrisk.operators import sampling as sa

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from payrisk.functions.columns import derived_features
 from payrisk.operators import profile as pr
