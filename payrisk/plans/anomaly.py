@@ -237,10 +237,20 @@ def _refit_from_nodes(prepared: DataFrame, nodes: DataFrame, params: ifo.ForestP
     return f
 
 
+def _code_digest() -> str:
+    """A digest of the code that computes the experiment table, so a changed algorithm is recomputed."""
+    import hashlib
+    import inspect
+    from payrisk.operators import quantiles as qmod, sampling
+    parts = [inspect.getsource(m) for m in (ifo, fe, qa, sampling, qmod)] + [inspect.getsource(tuning_experiments),
+                                                                           inspect.getsource(prepare)]
+    return hashlib.sha1("".join(parts).encode()).hexdigest()
+
+
 def _experiments(spark: SparkSession, base: str) -> DataFrame:
-    """The experiment table, computed once per input and search and kept in the shared folder."""
+    """The experiment table, computed once per input, search and code version and kept in the shared folder."""
     key = "|".join([input_identity(spark, base, ["payments"]), repr(BASELINE), repr(PASS1_CONTAMINATION),
-                    repr(PASS1_TREES), repr(PASS2_SAMPLES), repr(PASS2_FEATURES)])
+                    repr(PASS1_TREES), repr(PASS2_SAMPLES), repr(PASS2_FEATURES), _code_digest()])
     return cached_table(spark, "tuning_experiments", key, lambda d: tuning_experiments(spark, base, d)[0])
 
 

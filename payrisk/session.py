@@ -48,7 +48,7 @@ def shared_dir(spark: SparkSession) -> str:
     setting gets a folder of its own, made once per session.
     """
     sc = spark.sparkContext
-    path = sc.getConf().get("spark.checkpoint.dir", None)
+    path = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not path:
         if not sc.master.startswith("local"):
             raise RuntimeError(
