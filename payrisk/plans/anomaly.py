@@ -24,7 +24,7 @@ from payrisk.operators import sampling as sa
 from payrisk.operators.quantiles import low_quantiles
 from payrisk.plans.common import cached_table, input_identity, payments
 from payrisk.schema import ANOMALY_FEATURES
-from payrisk.session import run_dir
+from payrisk.session import run_dir, shared_dir
 from payrisk.sinks.models import ModelRegistry
 from payrisk.streaming import ingest, scoring
 
@@ -63,12 +63,18 @@ def prepare(spark: SparkSession, base: str, out_dir: str, seed: int = 42,
     path = os.path.join(out_dir, "prepared")
     split.write.mode("overwrite").partitionBy("split").parquet(path)
     prepared = spark.read.parquet(path).select(*PREPARED_COLUMNS)
-    for part in ("train", "test") if write_splits else ():
+    if write_splits:
+        write_split_tables(prepared, out_dir)
+    fe.scaler_table(spark, scaler).coalesce(1).write.mode("overwrite").parquet(os.path.join(out_dir, "scaler"))
+    return prepared, scaler
+
+
+def write_split_tables(prepared: DataFrame, out_dir: str) -> None:
+    """Train and test features and labels as four tables keyed by seq."""
+    for part in ("train", "test"):
         rows = prepared.filter(F.col("split") == part)
         rows.select("seq", *SCALED).write.mode("overwrite").parquet(os.path.join(out_dir, f"{part}_features"))
         rows.select("seq", "isFraud").write.mode("overwrite").parquet(os.path.join(out_dir, f"{part}_labels"))
-    fe.scaler_table(spark, scaler).coalesce(1).write.mode("overwrite").parquet(os.path.join(out_dir, "scaler"))
-    return prepared, scaler
 
 
 def prepare_anomaly_training(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
@@ -106,13 +112,17 @@ def metrics_dict(preds: DataFrame, prediction: str = "prediction") -> dict:
 def isolation_forest_training(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Fits the baseline forest on the training split and scores the test split.
 
-    Saves the model (parameters, feature order, scaler, test metrics) to the
+    The split and the fit come from the shared folder when these inputs were
+    prepared and fitted before (they are deterministic). Writes the split
+    tables and the scaler, saves the model (parameters, feature order, scaler, test metrics) to the
     registry, reloads it and checks that the reloaded model scores a sample of
     test rows identically, and writes the predictions table.
     """
     out_dir = out_dir or run_dir(spark, "isolation_forest_training")
-    prepared, scaler = prepare(spark, base, out_dir, write_splits=True)
-    forest, nodes = fit(prepared, BASELINE, out_dir, "baseline")
+    prepared, scaler = shared_prepared(spark, base)
+    write_split_tables(prepared, out_dir)
+    fe.scaler_table(spark, scaler).coalesce(1).write.mode("overwrite").parquet(os.path.join(out_dir, "scaler"))
+    forest, nodes = shared_forest(spark, base, BASELINE)
     path = os.path.join(out_dir, "predictions")
     test_predictions(prepared, forest).write.mode("overwrite").parquet(path)
     preds = spark.read.parquet(path)
@@ -278,9 +288,9 @@ def recall_by_contamination(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _compare(spark: SparkSession, base: str, out_dir: str):
-    prepared, scaler = prepare(spark, base, out_dir)
-    fb, nb = fit(prepared, BASELINE, out_dir, "baseline")
-    fc, nc = fit(prepared, CHALLENGER, out_dir, "challenger")
+    prepared, scaler = shared_prepared(spark, base)
+    fb, nb = shared_forest(spark, base, BASELINE)
+    fc, nc = shared_forest(spark, base, CHALLENGER)
     test = prepared.filter(F.col("split") == "test")
     both = ifo.score(ifo.score(test, fb).select("seq", "isFraud", *SCALED, F.col("prediction").alias("baseline")),
                      fc).select("seq", "isFraud", "baseline", F.col("prediction").alias("challenger"))
@@ -341,11 +351,11 @@ def model_registry(spark: SparkSession, base: str, out_dir: str | None = None) -
     """Saves the baseline and production forests as versions of the registry, reloads each and checks
     that it scores the test rows as saved, and describes every version."""
     out_dir = out_dir or run_dir(spark, "model_registry")
-    prepared, scaler = prepare(spark, base, out_dir)
+    prepared, scaler = shared_prepared(spark, base)
     registry = ModelRegistry(spark, os.path.join(out_dir, "models"))
     test = prepared.filter(F.col("split") == "test")
     for params, tag in ((BASELINE, "baseline"), (CHALLENGER, "challenger")):
-        forest, nodes = fit(prepared, params, out_dir, tag)
+        forest, nodes = shared_forest(spark, base, params)
         preds = ifo.score(test, forest).select("seq", "anomaly_score", "prediction", "isFraud")
         version = registry.save_forest("isolation_forest", forest, nodes, scaler, metrics_dict(preds))
         reloaded, _, _ = registry.load_forest("isolation_forest", version)
@@ -369,8 +379,57 @@ def stream_scoring(spark: SparkSession, base: str, out_dir: str | None = None) -
     ``out_dir`` with the stream's checkpoint.
     """
     out_dir = out_dir or run_dir(spark, "stream_scoring")
-    prepared, scaler = prepare(spark, base, out_dir)
-    forest, _ = fit(prepared, CHALLENGER, out_dir, "production")
+    _, scaler = shared_prepared(spark, base)
+    forest, _ = shared_forest(spark, base, CHALLENGER)
     source = ingest.file_message_stream(spark, base, "payment_messages")
     scoring.run_scoring(source, forest, scaler, out_dir)
     return scoring.alerts(spark, out_dir).select(*ALERT_COLUMNS)
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hp = jvm.org.apache.hadoop.fs.Path(path)
+    return hp.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hp)
+
+
+def _result_folder(spark: SparkSession, kind: str, key: str) -> str:
+    import hashlib
+    return os.path.join(shared_dir(spark), "results", kind, hashlib.sha1(key.encode()).hexdigest())
+
+
+def shared_prepared(spark: SparkSession, base: str) -> tuple[DataFrame, fe.Scaler]:
+    """The prepared split and scaler for these inputs, prepared once and kept in the shared folder.
+
+    Keyed on the payments files, the seed and a digest of the preparing code,
+    so every model job over the same inputs trains on the same split.
+    """
+    key = "|".join([input_identity(spark, base, ["payments"]), _code_digest()])
+    folder = _result_folder(spark, "prepared", key)
+    if not _exists(spark, os.path.join(folder, "scaler", "_SUCCESS")):
+        prepare(spark, base, folder)
+    prepared = spark.read.parquet(os.path.join(folder, "prepared")).select(*PREPARED_COLUMNS)
+    scaler = fe.Scaler.from_rows([tuple(r) for r in spark.read.parquet(os.path.join(folder, "scaler")).collect()])
+    return prepared, scaler
+
+
+def shared_forest(spark: SparkSession, base: str, params: ifo.ForestParams) -> tuple[ifo.Forest, DataFrame]:
+    """A forest fitted on the shared prepared split, fitted once per inputs, parameters and code.
+
+    Fits are deterministic, so a stored fit is the fit a new one would give;
+    jobs that serve a model (scoring streams and requests) read it instead of
+    training their own.
+    """
+    import json
+    key = "|".join([input_identity(spark, base, ["payments"]), repr(params), _code_digest()])
+    folder = _result_folder(spark, "forest", key)
+    meta = os.path.join(folder, "meta")
+    nodes_path = os.path.join(folder, "nodes", "forest")
+    if not _exists(spark, os.path.join(meta, "_SUCCESS")):
+        prepared, _ = shared_prepared(spark, base)
+        forest, _ = fit(prepared, params, folder, "forest")
+        doc = json.dumps({"psi": forest.psi, "max_depth": forest.max_depth, "offset": forest.offset})
+        spark.createDataFrame([(doc,)], "value string").coalesce(1).write.mode("overwrite").text(meta)
+    m = json.loads(spark.read.text(meta).first()["value"])
+    nodes = spark.read.parquet(nodes_path)
+    forest = ifo.Forest.from_nodes(nodes.toArrow().to_pandas(), params, SCALED, m["psi"], m["max_depth"], m["offset"])
+    return forest, nodes

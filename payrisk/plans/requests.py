@@ -89,8 +89,8 @@ def request_scoring(spark: SparkSession, base: str, out_dir: str | None = None)
     prediction) under ``out_dir``.
     """
     out_dir = out_dir or run_dir(spark, "request_scoring")
-    prepared, scaler = anomaly.prepare(spark, base, out_dir)
-    forest, _ = anomaly.fit(prepared, anomaly.BASELINE, out_dir, "baseline")
+    _, scaler = anomaly.shared_prepared(spark, base)
+    forest, _ = anomaly.shared_forest(spark, base, anomaly.BASELINE)
     path = os.path.join(out_dir, "verdicts")
     score_requests(load(spark, base, "score_requests"), forest, scaler).write.mode("overwrite").parquet(path)
     verdicts = spark.read.parquet(path)
