@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payrisk.llm import exact_dedup, fingerprints, language, mixing, near_dedup, packing, quality, secret_scan
+from payrisk.llm import exact_dedup, fingerprints, language, mixing, near_dedup, packing, passages, quality, secret_scan
 from payrisk.llm.common import id_fold, read_documents
 
 GOOD_FROM = 0.3
@@ -63,6 +63,11 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
                          (F.col("quality_score") >= GOOD_FROM).cast("int").alias("predicted"))
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document repeat a passage of an earlier one, and what is left."""
+    return passages.remove_repeats(read_documents(spark, folder), keep_text=False)
+
+
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose sets of word pairs overlap by four fifths."""
     return near_dedup.near_duplicates(read_documents(spark, folder), shingle_words=2)
