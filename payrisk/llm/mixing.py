@@ -79,3 +79,15 @@ def mix_sources(docs: DataFrame, share: float = 1.5, weights: tuple[float, ...]
     rest = budget - epochs * F.col("source_size") - F.col("before") - F.col("within")
     taken = epochs * F.col("size") + F.greatest(F.lit(0).cast("long"), F.least(rest, F.col("size")))
     return placed.select("doc_id", "source", "size", "source_size", "target", taken.alias("taken"))
+
+
+def repeat_by_weight(docs: DataFrame, extra: float = 0.5, weights: tuple[float, ...] = (5.0, 2.0, 1.0),
+                     id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
+    """``docs`` once, and ``extra`` times their words again, shared among the sources by weight.
+
+    Columns stay as they are; a document of the second epoch is a second row. The document at a source's cut
+    is repeated whole. Rows without an id and texts without words are not repeated.
+    """
+    taken = mix_sources(docs, extra, weights, 1, id_col, text_col, source_col).where("taken > 0").select(
+        F.col("doc_id").alias(id_col)).distinct()
+    return docs.unionByName(docs.join(taken, id_col, "left_semi").select(*[F.col(f"`{c}`") for c in docs.columns]))

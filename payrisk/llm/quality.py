@@ -138,13 +138,12 @@ def fit_quality_model(labelled: DataFrame, rows_per_class: int = 4000) -> Qualit
                         fitted["shift"])
 
 
-def score_quality(docs: DataFrame, model: QualityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """All columns of ``docs`` and ``quality_score``, from 0 to 1.
+def score_quality(docs: DataFrame, model: QualityModel, text_col: str = "text", name: str = "quality_score") -> DataFrame:
+    """All columns of ``docs`` and ``name``, a score from 0 to 1; a column already called that is replaced.
 
     The text alone decides; its whole length counts. Null and empty texts are scored like any other, by the
     model's intercept and the n-gram of their frame.
     """
-    name = "quality_score"
     schema = T.StructType([*(f for f in docs.schema.fields if f.name != name), T.StructField(name, T.DoubleType())])
     kept = [f.name for f in schema.fields[:-1]]
     place = kept.index(text_col)
@@ -155,3 +154,10 @@ def score_quality(docs: DataFrame, model: QualityModel, id_col: str = "doc_id",
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores, pa.float64())], names=[*kept, name])
 
     return docs.select(*[F.col(f"`{c}`") for c in kept]).mapInArrow(predict, schema)
+
+
+def drop_poor(docs: DataFrame, model: QualityModel, least: float, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` that score ``least`` or more, columns unchanged."""
+    name = "__quality_score"
+    return score_quality(docs, model, text_col, name).where(F.col(name) >= least).select(
+        *[F.col(f"`{c}`") for c in docs.columns])
