@@ -33,13 +33,18 @@ def edges_and_anchors(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     edges = run_hashes(words, WINDOW_WORDS)
     if not len(edges):
         return edges, edges
-    runs = np.lib.stride_tricks.sliding_window_view(
-        run_hashes(words, ANCHOR_WORDS), WINDOW_WORDS - ANCHOR_WORDS + 1)
-    return edges, runs.min(axis=1)
+    smallest, reach, wanted = run_hashes(words, ANCHOR_WORDS), 1, WINDOW_WORDS - ANCHOR_WORDS + 1
+    while reach < wanted:  # the minimum over 2, 4, 8, ... neighbours, then over all that an edge holds
+        step = min(reach, wanted - reach)
+        smallest, reach = np.minimum(smallest[:-step], smallest[step:]), reach + step
+    return edges, smallest
 
 
 def first_in_document(edges: np.ndarray) -> np.ndarray:
     """Whether each edge is the first of its kind in the document."""
+    ordered = np.sort(edges)
+    if not (ordered[1:] == ordered[:-1]).any():
+        return np.ones(len(edges), bool)
     first = np.zeros(len(edges), bool)
     first[np.unique(edges, return_index=True)[1]] = True
     return first
@@ -81,7 +86,8 @@ def shared_anchors(docs: DataFrame) -> DataFrame:
                 [batch.column(0).take(pa.array(rows)), pa.array(signed(np.concatenate(found)), pa.int64())],
                 names=["doc_id", "anchor"])
 
-    each = docs.where("doc_id IS NOT NULL").select("doc_id", "text").mapInArrow(anchors, "doc_id long, anchor long")
+    each = written(docs.where("doc_id IS NOT NULL").select("doc_id", "text").mapInArrow(
+        anchors, "doc_id long, anchor long"), "anchors")
     several = each.groupBy("anchor").agg(F.min("doc_id").alias("lo"), F.max("doc_id").alias("hi")).where("lo < hi")
     return each.join(several.select("anchor"), "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
 
