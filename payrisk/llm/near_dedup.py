@@ -16,7 +16,7 @@ size, and no link between components is lost.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +29,7 @@ from payrisk.llm.shingles import shingle_signatures
 
 TREES = 8
 LEVELS = 8
-NODE_ROWS = 256
+NODE_ROWS = 512
 SKETCH_SLACK = 0.17  # a sketch of 64 minima underrates a pair's similarity by more once in several thousand pairs
 
 
@@ -57,73 +57,109 @@ def tree_leaves(classes: DataFrame) -> DataFrame:
         large = placed.where(F.col("size") > NODE_ROWS)
         if large.isEmpty():
             break
-        second = F.when(F.pmod("node", F.lit(4)) == 0, child(
-            F.col("node"), F.lit(-1), F.get("steps", F.lit((level + LEVELS // 2) % LEVELS))))
-        rows = large.select("doc_id", "steps", F.explode(F.array_compact(F.array(
-            child(F.col("node"), F.get("steps", F.lit(level))), second))).alias("node"))
+        rows = large.select("doc_id", "steps", child(F.col("node"), F.get("steps", F.lit(level))).alias("node")).unionByName(
+            large.where(F.pmod("node", F.lit(4)) == 0).select("doc_id", "steps", child(
+                F.col("node"), F.lit(-1), F.get("steps", F.lit((level + LEVELS // 2) % LEVELS))).alias("node")))
     found = leaves[0]
     for more in leaves[1:]:
         found = found.unionByName(more)
     return found
 
 
-def similar_in_nodes(members: DataFrame, threshold: float, best_only: bool) -> DataFrame:
-    """Pairs (``a``, ``b``) of one ``node`` whose sketches look similar and whose ``component`` differs.
+def look_alikes(table: pa.Table, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Row pairs of one node whose components differ and whose sketches look similar, and how many minima agree.
 
-    ``members``: ``node``, ``doc_id``, ``component``, ``n_shingles``, ``sketch``. With ``best_only``, each
-    document keeps one partner: the first that looks nearly equal, else the most similar.
+    ``table`` is sorted by node: ``node``, ``doc_id``, ``component``, ``n_shingles``, ``sketch``. Pairs come by
+    growing distance between their rows, so no more than one distance is held at a time.
     """
-    def pairs(nodes: np.ndarray, ids: np.ndarray, groups: np.ndarray, sizes: np.ndarray,
-              sketches: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        best, partner = np.zeros(len(ids), np.int64), np.full(len(ids), -1)
-        left, right = [], []
-        at, step = np.arange(len(ids) - 1), 1
-        while len(at := at[at + step < len(ids)]):
-            at = at[nodes[at] == nodes[at + step]]  # rows whose node reaches this far
-            low, high = np.minimum(sizes[at], sizes[at + step]), np.maximum(sizes[at], sizes[at + step])
-            open_ = at[(low >= threshold * high) & (groups[at] != groups[at + step])]
-            for some in np.array_split(open_, len(open_) // 100_000 + 1):
-                same = (sketches[some] == sketches[some + step]).sum(axis=1)
-                near = same >= (threshold - SKETCH_SLACK) * sketches.shape[1]
-                some, same = some[near], same[near]
-                if best_only:
-                    grade = np.minimum(same, int(0.9 * sketches.shape[1]))
-                    better = grade >= best[some + step]
-                    best[some[better] + step], partner[some[better] + step] = grade[better], some[better]
-                else:
-                    left.append(ids[some])
-                    right.append(ids[some + step])
-            step += 1
-        if best_only:
-            linked = np.flatnonzero(partner >= 0)
-            return ids[partner[linked]], ids[linked]
-        return np.concatenate([*left, ids[:0]]), np.concatenate([*right, ids[:0]])
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    nodes, groups, sizes = (table.column(name).to_numpy() for name in ("node", "component", "n_shingles"))
+    sketches = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint8).reshape(len(nodes), -1)
+    at, step = np.arange(len(nodes) - 1), 1
+    while len(at := at[at + step < len(nodes)]):
+        at = at[nodes[at] == nodes[at + step]]  # rows whose node reaches this far
+        low, high = np.minimum(sizes[at], sizes[at + step]), np.maximum(sizes[at], sizes[at + step])
+        apart = at[(low >= threshold * high) & (groups[at] != groups[at + step])]
+        for some in np.array_split(apart, len(apart) // 100_000 + 1):
+            same = (sketches[some] == sketches[some + step]).sum(axis=1)
+            near = same >= (threshold - SKETCH_SLACK) * sketches.shape[1]
+            yield some[near], some[near] + step, same[near]
+        step += 1
+
+
+def by_node(members: DataFrame, visit: Callable[[pa.Table], pa.RecordBatch], schema: str) -> DataFrame:
+    """Apply ``visit`` to tables of whole nodes, sorted by node and document."""
+    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept: list[pa.RecordBatch] = []
-
-        def compared(table: pa.Table) -> pa.RecordBatch:
-            numbers = [table.column(i).to_numpy() for i in range(4)]
-            sketches = np.frombuffer(b"".join(table.column(4).to_pylist()), np.uint8).reshape(table.num_rows, -1)
-            return pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in pairs(*numbers, sketches)], ["a", "b"])
-
-        for batch in batches:  # sorted by node; the last node of a batch may go on in the next
-            nodes = batch.column(0).to_numpy()
-            if not len(nodes):
+        for batch in batches:  # the last node of a batch may go on in the next
+            if not batch.num_rows:
                 continue
+            nodes = batch.column(0).to_numpy()
             begin = int(np.searchsorted(nodes, nodes[-1]))
             if begin:
-                yield compared(pa.Table.from_batches([*kept, batch.slice(0, begin)]))
+                yield visit(pa.Table.from_batches([*kept, batch.slice(0, begin)]))
                 kept = []
             elif kept and kept[-1].column(0)[-1].as_py() != nodes[0]:
-                yield compared(pa.Table.from_batches(kept))
+                yield visit(pa.Table.from_batches(kept))
                 kept = []
             kept.append(batch.slice(begin))
         if kept:
-            yield compared(pa.Table.from_batches(kept))
+            yield visit(pa.Table.from_batches(kept))
+
+    return members.select("node", *[c for c in members.columns if c != "node"]).repartition(
+        "node").sortWithinPartitions("node", "doc_id").mapInArrow(whole, schema)
+
+
+def best_partners(members: DataFrame, threshold: float) -> DataFrame:
+    """For each document of a node one look-alike: the first that is nearly equal, else the most similar."""
+    def visit(table: pa.Table) -> pa.RecordBatch:
+        ids = table.column("doc_id").to_numpy()
+        best, partner = np.zeros(len(ids), np.int64), np.full(len(ids), -1)
+        for left, right, same in look_alikes(table, threshold):
+            grade = np.minimum(same, int(0.9 * TREES * LEVELS))
+            better = grade >= best[right]
+            best[right[better]], partner[right[better]] = grade[better], left[better]
+        linked = np.flatnonzero(partner >= 0)
+        return pa.RecordBatch.from_arrays([pa.array(ids[partner[linked]]), pa.array(ids[linked])], ["a", "b"])
+
+    return by_node(members, visit, "a long, b long")
+
+
+def with_look_alikes(members: DataFrame, threshold: float) -> DataFrame:
+    """``node``, ``doc_id``, ``component`` of the documents that look similar to one of another component."""
+    def visit(table: pa.Table) -> pa.RecordBatch:
+        found = np.zeros(table.num_rows, bool)
+        for left, right, _ in look_alikes(table, threshold):
+            found[left] = found[right] = True
+        names = ["node", "doc_id", "component"]
+        return pa.RecordBatch.from_arrays([pa.array(table.column(name).to_numpy()[found]) for name in names], names)
+
+    return by_node(members, visit, "node long, doc_id long, component long")
+
+
+def linked_components(members: DataFrame, threshold: float) -> DataFrame:
+    """Pairs of components that a confirmed link joins; ``members`` also have their full ``shingles``."""
+    percent = round(100 * threshold)
+
+    def visit(table: pa.Table) -> pa.RecordBatch:
+        groups, sizes = table.column("component").to_numpy(), table.column("n_shingles").to_numpy()
+        sets = [np.frombuffer(x, "<u4") for x in table.column("shingles").to_pylist()]
+        links: set[tuple[int, int]] = set()
+        for left, right, _ in look_alikes(table, threshold):
+            for i, j in zip(left.tolist(), right.tolist(), strict=True):
+                pair = (int(groups[i]), int(groups[j]))
+                if pair not in links and similar(sets[i], sets[j], int(sizes[i] + sizes[j]), percent):
+                    links.add(pair)
+        return pa.RecordBatch.from_arrays([pa.array([pair[side] for pair in links], pa.int64()) for side in (0, 1)], ["a", "b"])
+
+    return by_node(members, visit, "a long, b long")
+
 
-    return members.select("node", "doc_id", "component", "n_shingles", "sketch").repartition(
-        "node").sortWithinPartitions("node", "doc_id").mapInArrow(compare, "a long, b long")
+def similar(a: np.ndarray, b: np.ndarray, sizes: int, percent: int) -> bool:
+    """Whether two ascending sets share at least ``percent`` of their union; ``sizes`` is the sum of their sizes."""
+    merged = np.concatenate((a, b))
+    merged.sort(kind="stable")
+    both = int(np.count_nonzero(merged[1:] == merged[:-1]))
+    return 100 * both >= percent * (sizes - both)
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
@@ -132,11 +168,9 @@ def confirmed(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes = batch.column(2).to_numpy() + batch.column(3).to_numpy()
-            both = np.array([len(np.intersect1d(np.frombuffer(x.as_buffer(), "<u4"), np.frombuffer(y.as_buffer(), "<u4"),
-                                                assume_unique=True))
-                             for x, y in zip(batch.column(4), batch.column(5), strict=True)], np.int64)
-            linked = pa.array(100 * both >= percent * (sizes - both), pa.bool_())
+            sizes = (batch.column(2).to_numpy() + batch.column(3).to_numpy()).tolist()
+            linked = pa.array([similar(np.frombuffer(x, "<u4"), np.frombuffer(y, "<u4"), total, percent) for x, y, total in zip(
+                batch.column(4).to_pylist(), batch.column(5).to_pylist(), sizes, strict=True)], pa.bool_())
             yield pa.RecordBatch.from_arrays([batch.column(0).filter(linked), batch.column(1).filter(linked)], ["a", "b"])
 
     distinct = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
@@ -194,14 +228,15 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float =
     members = written(tree_leaves(narrow).join(narrow.select("doc_id", "n_shingles", "sketch"), "doc_id"), "members")
     sets = signed.select("doc_id", "n_shingles", "shingles")
 
-    alone = in_blocks(members.withColumn("component", F.col("doc_id")))
-    links = written(confirmed(similar_in_nodes(alone, threshold, best_only=True), sets, threshold), "first_links")
+    alone = in_blocks(members.withColumn("component", F.col("doc_id"))).drop("size")
+    links = written(confirmed(best_partners(alone, threshold), sets, threshold), "first_links")
     tied = connected_components(links)
     grouped = members.join(
         tied.select(F.col("node").alias("doc_id"), "root"), "doc_id", "left").withColumn(
         "component", F.coalesce("root", "doc_id"))
-    rest = written(confirmed(similar_in_nodes(still_apart(grouped), threshold, best_only=False), sets, threshold),
-                   "other_links")
+    near = with_look_alikes(still_apart(grouped), threshold)
+    rest = written(linked_components(near.join(signed.select("doc_id", "n_shingles", "sketch", "shingles"), "doc_id"),
+                                     threshold), "other_links")
     roots = connected_components(rest.unionByName(tied.select(F.col("node").alias("a"), F.col("root").alias("b"))))
     named = firsts.join(roots.withColumnRenamed("node", "first_id"), "first_id", "left").select(
         "class", F.coalesce("root", "first_id").alias("component"))

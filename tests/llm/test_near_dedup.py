@@ -42,7 +42,7 @@ def texts():
     return found
 
 
-@pytest.mark.parametrize("node_rows", [256, 8])
+@pytest.mark.parametrize("node_rows", [512, 8])
 def test_groups_equal_those_of_all_pairs(spark, texts, node_rows, monkeypatch):
     monkeypatch.setattr(near_dedup, "NODE_ROWS", node_rows)
     docs = spark.createDataFrame([(i, t, "x", 1) for i, t in enumerate(texts)], "doc_id long, text string, node string, size int")
