@@ -1,11 +1,10 @@
 """Isolation Forest on Spark (Liu, Ting and Zhou, ICDM 2008).
 
 Fitting
-    Each tree draws ``psi`` training rows without replacement: the rows with
-    the smallest hash of (seed, tree, key). Rows are first thinned to a shared
-    pool and then, per tree, to a little more than ``psi`` candidates, so the
-    number of hash evaluations and shuffled rows is bounded by trees x psi and
-    not by the table size. Each tree is grown in its own group
+    Each tree draws ``psi`` training rows without replacement. Every row draws
+    the trees it joins from (seed, key), a little more than ``psi`` candidates
+    per tree, so the rows shuffled are about trees x psi whatever the table
+    size. Each tree is grown in its own group
     (``groupBy("tree").applyInPandas``) one level at a time with NumPy, and
     becomes rows of a node table. Every random draw comes from (seed, tree), so
     the forest does not depend on partitioning, and a forest of k trees is the
@@ -29,11 +28,11 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from payrisk.functions.columns import unit_hash
 from payrisk.operators.quantiles import low_quantiles
 
 EULER_GAMMA = 0.5772156649015329
@@ -189,14 +188,6 @@ def tree_rng(seed: int, tree: int) -> np.random.Generator:
     return np.random.default_rng([int(seed), int(tree)])
 
 
-
-# Trees' samples are drawn from a shared pool of about this many samples' worth of rows, whatever the
-# number of trees, so a forest's first k trees are the forest of k trees.
-POOL_TREES = 512
-# A tree needing at least this share of the pool is grown from the whole pool shipped once per block of
-# trees (dense mode); below it each tree is sent only its own candidates (sparse mode).
-DENSE_SHARE = 0.02
-
 _MASK = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
@@ -234,37 +225,49 @@ def _grow_one(X: np.ndarray, tree: int, seed: int, max_depth: int, max_features:
     return _node_frame(tree, grow_tree(X, rng, max_depth, feats))
 
 
-def grow_sparse(features: list[str], psi: int, max_depth: int, seed: int, max_features: float):
-    """Per tree: its candidate rows in, node rows out. The psi smallest hashes form the sample."""
+def draw_trees(keys: np.ndarray, seed: int, trees: int, share: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(row, tree) pairs in which each row joins each tree with chance ``share``, fixed by (seed, key).
 
-    def grow(pdf: pd.DataFrame) -> pd.DataFrame:
-        tree = int(pdf["tree"].iloc[0])
-        pdf = pdf.sort_values(["_u", "_k"], kind="mergesort").head(psi)
-        return _grow_one(pdf[features].to_numpy(dtype=np.float64), tree, seed, max_depth, max_features)
+    Every row jumps from one tree it joins to the next by geometric gaps, so the cost is that of the pairs drawn,
+    not of rows x trees, and the first trees' draws do not depend on how many trees follow.
+    """
+    rows, places, draw = np.arange(len(keys)), np.full(len(keys), -1, dtype=np.int64), 0
+    while len(rows):
+        if share < 1.0:
+            gaps = np.log1p(-tree_hash(seed, draw, keys[rows])) / math.log1p(-share)
+            places = places + 1 + np.minimum(gaps, trees).astype(np.int64)
+        else:
+            places = places + 1
+        inside = places < trees
+        rows, places, draw = rows[inside], places[inside], draw + 1
+        yield rows, places
 
-    return grow
 
+def candidate_rows(keyed: DataFrame, seed: int, trees: int, share: float) -> DataFrame:
+    """``keyed`` once for each tree that a row joins, with the column ``tree``."""
+    per_slice = max(1, int(200_000 / (trees * share + 1)))
+
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, per_slice):
+                part = batch.slice(start, per_slice)
+                for rows, joined in draw_trees(part.column(0).to_numpy(), seed, trees, share):
+                    if len(rows):
+                        taken = part.take(pa.array(rows))
+                        yield pa.RecordBatch.from_arrays([*taken.columns, pa.array(joined, pa.int32())],
+                                                         names=[*part.schema.names, "tree"])
 
-def grow_dense(features: list[str], psi: int, max_depth: int, seed: int, max_features: float, trees: int,
-               per_block: int):
-    """Per block of trees: the whole pool in, node rows of every tree of the block out."""
+    return keyed.mapInArrow(draw, T.StructType([*keyed.schema.fields, T.StructField("tree", T.IntegerType())]))
+
+
+def grow_sample(features: list[str], psi: int, max_depth: int, seed: int, max_features: float):
+    """Per tree: its candidate rows in, node rows out. The psi smallest hashes form the sample."""
 
     def grow(pdf: pd.DataFrame) -> pd.DataFrame:
-        block = int(pdf["_block"].iloc[0])
+        tree = int(pdf["tree"].iloc[0])
         keys = pdf["_k"].to_numpy(dtype=np.int64)
-        X = pdf[features].to_numpy(dtype=np.float64)
-        out = []
-        for tree in range(block * per_block, min(trees, (block + 1) * per_block)):
-            u = tree_hash(seed, tree, keys)
-            if psi < len(u):
-                # The psi smallest hashes (ties at the edge broken by key), without sorting the pool.
-                edge = np.partition(u, psi - 1)[psi - 1]
-                cand = np.flatnonzero(u <= edge)
-                take = cand[np.lexsort((keys[cand], u[cand]))][:psi]
-            else:
-                take = np.lexsort((keys, u))
-            out.append(_grow_one(X[take], tree, seed, max_depth, max_features))
-        return pd.concat(out, ignore_index=True)
+        take = np.lexsort((keys, tree_hash(seed, -1 - tree, keys)))[:psi]
+        return _grow_one(pdf[features].to_numpy(dtype=np.float64)[take], tree, seed, max_depth, max_features)
 
     return grow
 
@@ -273,15 +276,13 @@ def fit_nodes(train: DataFrame, features: list[str], params: ForestParams, key:
               n: int | None = None, path: str | None = None) -> tuple[pd.DataFrame, int, int]:
     """Grows the forest; returns (node table on the driver, psi, max depth).
 
-    Rows first pass a shared pool (a hash of (seed, key) below a share that
-    depends only on n and psi). Each tree's sample is then the psi pool rows
-    with the smallest hash of (seed, tree, key). In sparse mode Spark keeps
-    per tree only rows under a threshold expecting several standard
-    deviations more than psi candidates; should a tree still fall short, the
-    forest is redrawn with wider thresholds, so the sample is always exact.
-    In dense mode the pool is shipped once to each block of trees. The node
-    table has at most trees x (2 psi - 1) rows, whatever the table size. With
-    ``path`` the executors write it there as Parquet before it is read back.
+    Every row draws the trees it joins, with a chance that gives each tree
+    several standard deviations more than psi candidates; the psi with the
+    smallest hashes are its sample. Any row can be drawn, each tree is a group
+    of its own at every table size, and the rows shuffled are about
+    trees x psi. Should a tree fall short, the forest is redrawn with a larger
+    chance. The node table has at most trees x (2 psi - 1) rows. With ``path``
+    the executors write it there as Parquet before it is read back.
     """
     n = n if n is not None else train.count()
     if n == 0:
@@ -290,31 +291,17 @@ def fit_nodes(train: DataFrame, features: list[str], params: ForestParams, key:
     max_depth = int(math.ceil(math.log2(max(psi, 2))))
     trees = params.n_estimators
     keyed = train.select(F.xxhash64(F.lit(str(params.seed)), F.col(key)).alias("_k"), *features)
+    grow = grow_sample(features, psi, max_depth, params.seed, params.max_features)
     slack = 8.0
     while True:
-        want = psi + slack * math.sqrt(psi) + 16
-        pool_share = min(1.0, POOL_TREES * want / n)
-        pool = keyed.filter(unit_hash(f"{params.seed}:pool", "_k") < F.lit(pool_share)) if pool_share < 1.0 else keyed
-        p = min(1.0, want / max(n * pool_share, 1.0))
-        if p >= DENSE_SHARE:
-            parallel = train.sparkSession.sparkContext.defaultParallelism
-            blocks = max(1, min(trees, 2 * parallel, int(trees * p / 2) or 1))
-            per_block = -(-trees // blocks)
-            blocks = -(-trees // per_block)
-            shipped = pool.select("_k", *features, F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("_block"))
-            grow = grow_dense(features, psi, max_depth, params.seed, params.max_features, trees, per_block)
-            grown = shipped.groupBy("_block").applyInPandas(grow, NODE_SCHEMA)
-        else:
-            cand = pool.select("_k", *features, F.explode(F.sequence(F.lit(0), F.lit(trees - 1))).alias("tree"))
-            cand = cand.withColumn("_u", unit_hash(params.seed, F.col("tree"), F.col("_k"))).filter(F.col("_u") < F.lit(p))
-            grow = grow_sparse(features, psi, max_depth, params.seed, params.max_features)
-            grown = cand.groupBy("tree").applyInPandas(grow, NODE_SCHEMA)
+        share = min(1.0, (psi + slack * math.sqrt(psi) + 16) / n)
+        grown = candidate_rows(keyed, params.seed, trees, share).groupBy("tree").applyInPandas(grow, NODE_SCHEMA)
         if path:
             grown.write.mode("overwrite").parquet(path)
             grown = train.sparkSession.read.schema(NODE_SCHEMA).parquet(path)
         nodes = grown.toArrow().to_pandas()
         roots = nodes[nodes["node"] == 0]
-        if (len(roots) == trees and (roots["size"] == psi).all()) or pool_share >= 1.0 and p >= 1.0:
+        if (len(roots) == trees and (roots["size"] == psi).all()) or share >= 1.0:
             return nodes, psi, max_depth
         slack *= 8
 

@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from payrisk.functions.columns import is_number, known_type
 from payrisk.schema import BALANCE_COLUMNS, DATA_COLUMNS, REQUIRED_NUMBERS, TRANSACTION_SCHEMA
 from payrisk.session import allow_duplicate_json_keys
+from payrisk.sources.messages import parse_json_object
 
 
 def valid_transactions(df: DataFrame) -> DataFrame:
@@ -193,9 +194,8 @@ def validate_json_features(df: DataFrame, body: str, required: list[str],
     """
     allow_duplicate_json_keys(df.sparkSession)
     dummies = [k for k in required if k.startswith("type_")]
-    v = F.try_parse_json(F.col(body))
-    out = df.withColumn("_v", v)
-    parsed = F.coalesce(F.schema_of_variant(F.col("_v")).startswith("OBJECT"), F.lit(False))
+    out = df.withColumn("_v", parse_json_object(F.col(body)))
+    parsed = F.col("_v").isNotNull()
     keys = F.array_distinct(F.json_object_keys(F.col(body)))
     has_type = F.array_contains(keys, "type") if expand_type else F.lit(False)
     without_type = F.array_remove(keys, "type")
@@ -228,11 +228,11 @@ def request_features(df: DataFrame, required: list[str]) -> DataFrame:
     for k in required:
         if k.startswith("type_"):
             name = k[len("type_"):]
-            given = F.variant_get(F.col("_v"), f"$.{k}", "double")
+            given = F.try_variant_get(F.col("_v"), f"$.{k}", "double")
             cols[k] = F.when(F.col("_v_type").isNotNull() | F.col("_has_type"),
                              F.when(F.col("_v_type") == name, 1.0).otherwise(0.0)).otherwise(given)
         else:
-            cols[k] = F.variant_get(F.col("_v"), f"$.{k}", "double")
+            cols[k] = F.try_variant_get(F.col("_v"), f"$.{k}", "double")
     return (df.withColumn("_has_type", F.array_contains(F.json_object_keys(F.col("body")), "type"))
               .withColumn("_v_type", F.try_variant_get(F.col("_v"), "$.type", "string"))
               .withColumns(cols))

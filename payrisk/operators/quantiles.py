@@ -109,12 +109,6 @@ def quantiles(df: DataFrame, columns: list[str], qs: list[float], by: list[str]
     return quantiles_long(to_long(df, columns, by), qs, by, accuracy)
 
 
-def quantile_value(df: DataFrame, column: str, q: float, accuracy: int = 100_000) -> float | None:
-    """One exact quantile of one column, as a number on the driver."""
-    rows = quantiles(df, [column], [q], accuracy=accuracy).collect()
-    return rows[0]["value"] if rows else None
-
-
 # Below this many order statistics a low quantile is read from a distributed top-k.
 TOP_K_LIMIT = 100_000
 

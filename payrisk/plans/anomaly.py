@@ -9,7 +9,6 @@ training rows are computed once per job and survive a lost executor.
 from __future__ import annotations
 
 import os
-from collections import Counter
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -112,17 +111,13 @@ def metrics_dict(preds: DataFrame, prediction: str = "prediction") -> dict:
 def isolation_forest_training(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Fits the baseline forest on the training split and scores the test split.
 
-    The split and the fit come from the shared folder when these inputs were
-    prepared and fitted before (they are deterministic). Writes the split
-    tables and the scaler, saves the model (parameters, feature order, scaler, test metrics) to the
+    Writes the split tables and the scaler, saves the model (parameters, feature order, scaler, test metrics) to the
     registry, reloads it and checks that the reloaded model scores a sample of
     test rows identically, and writes the predictions table.
     """
     out_dir = out_dir or run_dir(spark, "isolation_forest_training")
-    prepared, scaler = shared_prepared(spark, base)
-    write_split_tables(prepared, out_dir)
-    fe.scaler_table(spark, scaler).coalesce(1).write.mode("overwrite").parquet(os.path.join(out_dir, "scaler"))
-    forest, nodes = shared_forest(spark, base, BASELINE)
+    prepared, scaler = prepare(spark, base, out_dir, write_splits=True)
+    forest, nodes = fit(prepared, BASELINE, out_dir, "baseline")
     path = os.path.join(out_dir, "predictions")
     test_predictions(prepared, forest).write.mode("overwrite").parquet(path)
     preds = spark.read.parquet(path)
@@ -288,9 +283,9 @@ def recall_by_contamination(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _compare(spark: SparkSession, base: str, out_dir: str):
-    prepared, scaler = shared_prepared(spark, base)
-    fb, nb = shared_forest(spark, base, BASELINE)
-    fc, nc = shared_forest(spark, base, CHALLENGER)
+    prepared, scaler = prepare(spark, base, out_dir)
+    fb, nb = fit(prepared, BASELINE, out_dir, "baseline")
+    fc, nc = fit(prepared, CHALLENGER, out_dir, "challenger")
     test = prepared.filter(F.col("split") == "test")
     both = ifo.score(ifo.score(test, fb).select("seq", "isFraud", *SCALED, F.col("prediction").alias("baseline")),
                      fc).select("seq", "isFraud", "baseline", F.col("prediction").alias("challenger"))
@@ -306,7 +301,7 @@ def model_promotion(spark: SparkSession, base: str, out_dir: str | None = None)
     rows = metrics.collect()
     by = {r["predictor"]: r for r in rows}
     promote = by["challenger"]["recall"] >= by["baseline"]["recall"]
-    stability = _stability(prepared, CHALLENGER, [42, 42, 42], out_dir, known={CHALLENGER.seed: fc})
+    stability = _stability(prepared, CHALLENGER, [42, 42, 42], out_dir)
     winner, nodes, name = (fc, nc, "challenger") if promote else (fb, nb, "baseline")
     m = {k: by[name][k] for k in ("accuracy", "precision", "recall", "f1", "tp", "fp", "fn", "tn")}
     m["stable"] = bool(stability.filter(F.col("metric") == "recall").first()["stable"])
@@ -316,20 +311,14 @@ def model_promotion(spark: SparkSession, base: str, out_dir: str | None = None)
         ((F.col("predictor") == "challenger") == F.lit(promote)).alias("promoted"))
 
 
-def _stability(prepared: DataFrame, params: ifo.ForestParams, seeds: list[int], out_dir: str,
-               known: dict | None = None) -> DataFrame:
-    """mean and population std of recall, precision and f1 over refits with the given seeds.
-
-    A fit is a pure function of (data, parameters, seed), so each distinct
-    seed is fitted once (or taken from ``known`` fits with those parameters)
-    and weighted by how often it occurs in ``seeds``.
-    """
+def _stability(prepared: DataFrame, params: ifo.ForestParams, seeds: list[int], out_dir: str) -> DataFrame:
+    """mean and population std of recall, precision and f1 over one new fit for each of ``seeds``."""
     spark = prepared.sparkSession
     runs = []
-    for seed, times in Counter(seeds).items():
-        f = (known or {}).get(seed) or fit(prepared, replace(params, seed=seed), out_dir, f"stability_{seed}")[0]
+    for run, seed in enumerate(seeds):
+        f = fit(prepared, replace(params, seed=seed), out_dir, f"stability_{run}")[0]
         m = metrics_dict(test_predictions(prepared, f))
-        runs += [(m["recall"], m["precision"], m["f1"])] * times
+        runs.append((m["recall"], m["precision"], m["f1"]))
     df = spark.createDataFrame(runs, "recall double, precision double, f1 double")
     agg = df.agg(*[F.struct(F.avg(c).alias("mean"), F.stddev_pop(c).alias("std")).alias(c)
                    for c in ("recall", "precision", "f1")])

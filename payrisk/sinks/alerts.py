@@ -18,6 +18,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from payrisk.operators.monitoring import merge_alerts
 from payrisk.schema import ALERT_SCHEMA
@@ -47,10 +48,14 @@ class AlertStore:
     def _bucketed(self) -> DataFrame:
         if not self._exists():
             return self.spark.createDataFrame([], ALERT_SCHEMA).withColumn("bucket", bucket_of(self.buckets))
-        return self.spark.read.parquet(self.documents)
+        return self.spark.read.schema(T.StructType([*ALERT_SCHEMA.fields, T.StructField("bucket", T.IntegerType())])).parquet(
+            self.documents)
 
-    def upsert(self, batch: DataFrame) -> None:
-        """Adds the batch's documents whose alert_id the store does not hold yet."""
+    def upsert(self, batch: DataFrame) -> int:
+        """Adds the batch's documents whose alert_id the store does not hold yet; returns how many.
+
+        A batch without new documents writes nothing.
+        """
         docs = (batch.select(*ALERT_SCHEMA.fieldNames()).dropDuplicates(["alert_id"])
                 .withColumn("bucket", bucket_of(self.buckets)))
         if self._exists():
@@ -59,7 +64,14 @@ class AlertStore:
             held = (self._bucketed().filter(F.col("bucket").isin(touched)).select("bucket", "alert_id")
                     .join(ids, ["bucket", "alert_id"], "left_semi"))
             docs = docs.join(held, ["bucket", "alert_id"], "left_anti")
-        docs.write.mode("append").partitionBy("bucket").parquet(self.documents)
+        docs = docs.persist()
+        try:
+            written = docs.count()
+            if written:
+                docs.write.mode("append").partitionBy("bucket").parquet(self.documents)
+            return written
+        finally:
+            docs.unpersist()
 
     def read(self) -> DataFrame:
         """One alert per transaction with its copies; ids 'unknown' stand alone."""

@@ -41,11 +41,23 @@ def parse_event_time(ts: str | Column = "timestamp") -> Column:
     return F.when(c.rlike(ISO_INSTANT), F.try_to_timestamp(c))
 
 
+def parse_json_object(text: Column) -> Column:
+    """The one JSON object that ``text`` holds, as a variant; null for anything else.
+
+    The parser stops after a first value, so the text is parsed as the only
+    element of a list: words or a second object behind the first make it null.
+    """
+    held = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    alone = text.rlike(r"\}\s*$") & F.variant_get(held, "$[1]", "variant").isNull()
+    first = F.variant_get(held, "$[0]", "variant")
+    return F.when(alone & F.schema_of_variant(first).startswith("OBJECT"), first)
+
+
 def decode_payload(text: Column, prefix: str = "") -> dict[str, Column]:
     """parse_ok and the thirteen typed event fields from a JSON payload, as named columns."""
-    v = F.try_parse_json(text)
-    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
-    typed = F.from_json(text, STREAM_EVENT_SCHEMA)
+    v = parse_json_object(text)
+    is_object = v.isNotNull()
+    typed = F.from_json(text, STREAM_EVENT_SCHEMA, {"allowNonNumericNumbers": "false"})
     out = {f"{prefix}parse_ok": is_object}
     for f in STREAM_EVENT_SCHEMA.fields:
         if f.name in TEXT_FIELDS:

@@ -26,11 +26,20 @@ INGESTED_COLUMNS = ["partition", "offset"] + msg.EVENT_FIELDS + ["event_time"]
 QUARANTINE_COLUMNS = ["partition", "offset", "payload"]
 
 
-def file_message_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """The Parquet table ``<folder>/<name>.parquet`` (or a folder of such files) as a message stream."""
+def file_message_stream(spark: SparkSession, folder: str, name: str,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
+    """The Parquet table ``<folder>/<name>.parquet`` (or a folder of such files) as a message stream.
+
+    ``folder`` may be a path or a URI of any file system that Spark reads.
+    Without ``max_files_per_trigger`` a batch takes all files that are new.
+    """
     path = os.path.join(folder, f"{name}.parquet")
-    reader = spark.readStream.schema(MESSAGE_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isdir(path):
+    reader = spark.readStream.schema(MESSAGE_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    table = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = table.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.exists(table) and files.getFileStatus(table).isDirectory():
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
 
@@ -39,8 +48,7 @@ def kafka_message_stream(spark: SparkSession, servers: str, topic: str, starting
                          max_offsets_per_trigger: int | None = None, **options: str) -> DataFrame:
     """A Kafka topic as a message stream with the columns of :data:`payrisk.schema.MESSAGE_SCHEMA`."""
     reader = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
-              .option("subscribe", topic).option("startingOffsets", starting_offsets)
-              .option("failOnDataLoss", "false"))
+              .option("subscribe", topic).option("startingOffsets", starting_offsets))
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
     for k, v in options.items():
@@ -95,17 +103,6 @@ def arrival_counts(decoded: DataFrame, carry: list[str] | None = None) -> DataFr
                            *[f"_first.{c}" for c in carry], "copies"))
 
 
-def first_arrivals(decoded_stream: DataFrame, replay_horizon: str = "1 hour") -> DataFrame:
-    """Live replay filter: each transaction id passes once within ``replay_horizon`` of arrival time.
-
-    State is kept per id only until the watermark on arrival time passes it,
-    so it stays bounded on an endless stream.
-    """
-    return (decoded_stream.filter(F.col("transaction_id").isNotNull())
-            .withWatermark("kafka_ts", replay_horizon)
-            .dropDuplicatesWithinWatermark(["transaction_id"]))
-
-
 def minute_counts(decoded: DataFrame) -> DataFrame:
     """Messages per one-minute event-time window (UTC-aligned), windows with events only."""
     return (decoded.filter(F.col("event_time").isNotNull())

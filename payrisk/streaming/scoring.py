@@ -81,12 +81,12 @@ class StreamScorer:
             counts = decoded.agg(F.count(F.lit(1)).alias("n")).first()["n"]
             agg = scored.agg(F.count(F.lit(1)).alias("scored"), F.count_if(F.col("prediction") == 1).alias("alerts")).first()
             alerts = alert_documents(scored)
-            AlertStore(os.path.join(self.out_dir, "alerts"), spark).upsert(alerts)
+            stored = AlertStore(os.path.join(self.out_dir, "alerts"), spark).upsert(alerts)
             scored.unpersist()
         finally:
             decoded.unpersist()
         row = (self.query_id, self.run_id, int(batch_id), None, int(counts), (time.time() - start) * 1000.0,
-               trigger_ms, int(counts - agg["scored"]), int(agg["alerts"]), int(agg["alerts"]), 0)
+               trigger_ms, int(counts - agg["scored"]), int(agg["alerts"]), stored, 0)
         progress = spark.createDataFrame([row], PROGRESS_SCHEMA).withColumn("progress_ts", F.current_timestamp())
         write_batch(progress, os.path.join(self.out_dir, "progress"), batch_id)
 

@@ -29,6 +29,17 @@ def test_planted_outliers_rank_first(points):
     assert abs(share - 0.0025) <= 1.0 / 2000
 
 
+def test_every_row_can_join_a_tree():
+    keys = np.random.default_rng(3).integers(-1 << 62, 1 << 62, 20_000)
+    joined = np.zeros(len(keys), int)
+    per_tree = np.zeros(300, int)
+    for rows, trees in ifo.draw_trees(keys, 42, 300, 0.02):
+        np.add.at(joined, rows, 1)
+        np.add.at(per_tree, trees, 1)
+    assert (joined > 0).mean() > 0.99 and abs(joined.mean() - 6) < 0.1
+    assert abs(per_tree - 400).max() < 120  # six standard deviations
+
+
 def test_results_ignore_partitioning(points):
     p = ifo.ForestParams(50, "auto", 1.0, 0.01, 3)
     a = ifo.fit_forest(points, FEATURES, p)

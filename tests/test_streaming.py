@@ -90,3 +90,28 @@ def test_progress_recorder_counts_every_row(spark, sf001, tmp_path):
     assert table.agg(F.sum("input_rows")).first()[0] == m.count()
     running = batch_progress_running(table).agg(F.max("cumulative_rows")).first()[0]
     assert running == m.count()
+
+
+def test_store_survives_a_batch_without_alerts(spark, sf001, tmp_path):
+    docs = spark.read.parquet(os.path.join(sf001, "alert_store.parquet"))
+    store = AlertStore(str(tmp_path / "alerts"), spark)
+    assert store.upsert(docs.limit(0)) == 0 and store.read().count() == 0
+    assert store.upsert(docs) == docs.count() and store.upsert(docs) == 0
+
+
+def test_folder_table_behind_a_uri_is_read(spark, sf001, tmp_path):
+    m = spark.read.parquet(os.path.join(sf001, "payment_messages.parquet"))
+    m.repartition(3).write.parquet(str(tmp_path / "payment_messages.parquet"))
+    out = str(tmp_path / "out")
+    ingest.run_ingest(ingest.file_message_stream(spark, f"file://{tmp_path}", "payment_messages"), out)
+    landed = sum(spark.read.parquet(os.path.join(out, part)).count() for part in ("decoded", "quarantine"))
+    assert landed == m.count()
+
+
+def test_only_one_whole_object_decodes(spark):
+    # Payloads made up for this test.
+    payloads = ['{"amount": 1.5}', '{"amount": "NaN"}', '{"amount": 1.5} trailing', '{"amount": 1}{"amount": 2}',
+                '{"amount": 1}, {"amount": 2}', '[{"amount": 1}]', "", ' {"amount": 2, "type": "PAYMENT"}\n']
+    frame = spark.createDataFrame([(i, text.encode()) for i, text in enumerate(payloads)], "offset long, value binary")
+    got = {r.offset: (r.parse_ok, r.amount) for r in msg.decode_messages(frame, keep=["offset"]).collect()}
+    assert got == {0: (True, 1.5), 1: (True, None), **{i: (False, None) for i in range(2, 7)}, 7: (True, 2.0)}
