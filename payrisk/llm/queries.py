@@ -13,6 +13,7 @@ from payrisk.llm import exact_dedup, fingerprints, language, mixing, near_dedup,
 from payrisk.llm.common import id_fold, read_documents
 
 GOOD_FROM = 0.3
+BROADCAST_LABELS = 4_000_000  # ids and labels of 16 bytes each
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,9 +49,13 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def labelled_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``doc_id``, ``text`` and ``label`` of the documents whose quality may be learned from."""
+    """``doc_id``, ``text`` and ``label`` of the documents whose quality may be learned from.
+
+    Up to ``BROADCAST_LABELS`` labels go to the documents; only more of them make the texts move.
+    """
     known = labels.where(id_fold(F.col("doc_id"), 5) != 0).select("doc_id", F.col("quality").alias("label"))
-    return docs.select("doc_id", "text").join(known, "doc_id")
+    small = known.count() <= BROADCAST_LABELS
+    return docs.select("doc_id", "text").join(F.broadcast(known) if small else known, "doc_id")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
