@@ -251,11 +251,11 @@ def candidate_rows(keyed: DataFrame, seed: int, trees: int, share: float) -> Dat
         for batch in batches:
             for start in range(0, batch.num_rows, per_slice):
                 part = batch.slice(start, per_slice)
-                for rows, joined in draw_trees(part.column(0).to_numpy(), seed, trees, share):
-                    if len(rows):
-                        taken = part.take(pa.array(rows))
-                        yield pa.RecordBatch.from_arrays([*taken.columns, pa.array(joined, pa.int32())],
-                                                         names=[*part.schema.names, "tree"])
+                drawn = list(draw_trees(part.column(0).to_numpy(), seed, trees, share))
+                if drawn:
+                    taken = part.take(pa.array(np.concatenate([rows for rows, _ in drawn])))
+                    joined = pa.array(np.concatenate([places for _, places in drawn]), pa.int32())
+                    yield pa.RecordBatch.from_arrays([*taken.columns, joined], names=[*part.schema.names, "tree"])
 
     return keyed.mapInArrow(draw, T.StructType([*keyed.schema.fields, T.StructField("tree", T.IntegerType())]))
 
