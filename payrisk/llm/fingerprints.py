@@ -49,7 +49,7 @@ def with_fingerprint(df: DataFrame, text: str, out: str) -> DataFrame:
 
 def hashes(fingerprint: Column) -> Column:
     """The distinct hashes of a fingerprint, without positions."""
-    return F.array_distinct(F.transform(fingerprint, lambda x: F.floor(x / _PLACES)))
+    return F.array_distinct(F.transform(fingerprint, lambda x: F.shiftright(x, 32)))
 
 
 def as_text(fingerprint: Column) -> Column:
