@@ -1,19 +1,21 @@
 """Profiling aggregates over a transaction table.
 
-All are hash aggregates with partial (map-side) and final phases; none moves
+All are aggregates with partial (map-side) and final phases; none moves
 rows to the driver. Quantiles come from :mod:`payrisk.operators.quantiles`.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from payrisk.functions.columns import is_number, nan_to_null, ratio
-from payrisk.operators.partitioning import spread
 from payrisk.operators.quantiles import quantiles, quantiles_long, to_long
 
 
@@ -128,14 +130,11 @@ def histogram(df: DataFrame, column: str, bins: int) -> DataFrame:
 def kernel_density(df: DataFrame, column: str, points: int = 200) -> DataFrame:
     """Gaussian kernel density on an even grid, Scott's bandwidth s x n^(-1/5).
 
-    The grid spans min - 3h to max + 3h. Each value is paired with every grid
-    point by a generator and the kernel sums are a hash aggregate keyed by the
-    point (a few hundred keys, combined map-side). One wide aggregate with a
-    column per point would exceed the field limit of whole-stage code
-    generation and run interpreted.
+    The grid spans min - 3h to max + 3h. Each task adds up the kernel over its
+    own values, so what is shuffled is one record per task and grid point.
     """
     spark = df.sparkSession
-    vals = spread(df.select(F.col(column).cast("double").alias("v")).filter(is_number("v")))
+    vals = df.select(F.col(column).cast("double").alias("v")).filter(is_number("v"))
     st = vals.agg(F.count(F.lit(1)).alias("n"), F.stddev_samp("v").alias("s"),
                   F.min("v").alias("mn"), F.max("v").alias("mx")).first()
     schema = "point int, x double, density double"
@@ -146,10 +145,18 @@ def kernel_density(df: DataFrame, column: str, points: int = 200) -> DataFrame:
     lo, hi = st["mn"] - 3 * h, st["mx"] + 3 * h
     xs = [lo + (hi - lo) * i / (points - 1) for i in range(points)]
     norm = 1.0 / (h * math.sqrt(2 * math.pi) * n)
-    pairs = vals.select(F.posexplode(F.array(*[F.lit(x) for x in xs])).alias("point", "x"), "v")
-    kernel = F.exp(-F.pow((F.col("x") - F.col("v")) / F.lit(h), 2) / 2)
-    return (pairs.groupBy("point", "x").agg(F.sum(kernel).alias("_s"))
-                 .select(F.col("point").cast("int").alias("point"), "x", (F.col("_s") * F.lit(norm)).alias("density")))
+
+    def kernel_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        grid, total = np.array(xs)[:, None], np.zeros(points)
+        for batch in batches:
+            values = batch.column(0).to_numpy()
+            for start in range(0, len(values), 4096):
+                total += np.exp(-((grid - values[start:start + 4096]) / h) ** 2 / 2).sum(axis=1)
+        yield pa.RecordBatch.from_arrays([pa.array(range(points), pa.int32()), pa.array(xs, pa.float64()), pa.array(total)],
+                                         names=["point", "x", "part"])
+
+    return vals.mapInArrow(kernel_sums, "point int, x double, part double").groupBy("point", "x").agg(
+        (F.sum("part") * F.lit(norm)).alias("density"))
 
 
 def box_stats(df: DataFrame, column: str, by: str, accuracy: int = 100_000) -> DataFrame:
@@ -175,29 +182,42 @@ def correlation_long(df: DataFrame, columns: list[str]) -> DataFrame:
     """Pearson correlation of every ordered pair, over rows where both are numbers.
 
     Null when fewer than two such rows or either side is constant there.
-    Values are centred on their column means (one small aggregate), then each
-    row is exploded into one record per unordered pair with both values
-    present; a hash aggregate keyed by the pair number (a few dozen keys,
-    combined map-side) sums the centred co-moments. Centring keeps the sums
-    of squares well conditioned; min and max decide constancy exactly.
+    Values are centred on their column means (one small aggregate), which keeps
+    the sums of squares well conditioned. Each task then adds up masked matrix
+    products of its batches, so what is shuffled is one record per task and
+    pair. Minima and maxima decide constancy exactly.
     """
-    clean = spread(df.select(*[nan_to_null(F.col(c).cast("double")).alias(c) for c in columns]))
-    means = clean.agg(*[F.avg(c).alias(c) for c in columns]).first().asDict()
-    pairs = [(a, b) for i, a in enumerate(columns) for b in columns[i:]]
-    xs = F.array(*[F.col(a) for a, _ in pairs])
-    ys = F.array(*[F.col(b) for _, b in pairs])
-    # Plain column arrays keep the generator in generated code; centring happens per record.
-    mx = F.array(*[F.lit(float(means[a] or 0.0)) for a, _ in pairs])
-    my = F.array(*[F.lit(float(means[b] or 0.0)) for _, b in pairs])
-    recs = (clean.select(F.posexplode(F.arrays_zip(xs.alias("x"), ys.alias("y"))).alias("pair", "xy"))
-                 .select("pair", "xy.x", "xy.y").filter(F.col("x").isNotNull() & F.col("y").isNotNull())
-                 .select("pair", (F.col("x") - F.element_at(mx, F.col("pair") + 1)).alias("x"),
-                         (F.col("y") - F.element_at(my, F.col("pair") + 1)).alias("y")))
-    x, y = F.col("x"), F.col("y")
-    m = recs.groupBy("pair").agg(
-        F.count(F.lit(1)).alias("n"), F.sum(x).alias("sx"), F.sum(y).alias("sy"), F.sum(x * y).alias("sxy"),
-        F.sum(x * x).alias("sxx"), F.sum(y * y).alias("syy"), F.min(x).alias("x0"), F.max(x).alias("x1"),
-        F.min(y).alias("y0"), F.max(y).alias("y1"))
+    clean = df.select(*[nan_to_null(F.col(c).cast("double")).alias(c) for c in columns])
+    means = clean.agg(*[F.avg(c).alias(c) for c in columns]).first()
+    centre = np.array([mean or 0.0 for mean in means])
+    left, right = np.triu_indices(len(columns))
+    pairs = [(columns[i], columns[j]) for i, j in zip(left, right, strict=True)]
+    sums, lows, highs = ["n", "sx", "sy", "sxy", "sxx", "syy"], ["x0", "y0"], ["x1", "y1"]
+
+    def co_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        size = len(columns)
+        total = np.zeros((4, size, size))  # by (a, b), over rows with both: rows, sum a, sum a x a, sum a x b
+        low, high = np.full((size, size), np.inf), np.full((size, size), -np.inf)
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            raw = np.column_stack([c.to_numpy(zero_copy_only=False) for c in batch.columns]).astype(float) - centre
+            present = np.column_stack([c.is_valid().to_numpy(zero_copy_only=False) for c in batch.columns])
+            x, there = np.where(present, raw, 0.0), present.astype(float)
+            total += np.stack([there.T @ there, x.T @ there, (x * x).T @ there, x.T @ x])
+            for other in range(size):
+                both = present & present[:, other:other + 1]
+                low[:, other] = np.minimum(low[:, other], np.where(both, raw, np.inf).min(axis=0))
+                high[:, other] = np.maximum(high[:, other], np.where(both, raw, -np.inf).max(axis=0))
+        rows, plain, squares, products = total
+        values = [rows[left, right], plain[left, right], plain[right, left], products[left, right], squares[left, right],
+                  squares[right, left], low[left, right], low[right, left], high[left, right], high[right, left]]
+        yield pa.RecordBatch.from_arrays([pa.array(range(len(left)), pa.int32()), *map(pa.array, values)],
+                                         names=["pair", *sums, *lows, *highs])
+
+    parts = clean.mapInArrow(co_moments, ", ".join(["pair int", *(f"{c} double" for c in (*sums, *lows, *highs))]))
+    m = parts.groupBy("pair").agg(*[F.sum(c).alias(c) for c in sums], *[F.min(c).alias(c) for c in lows],
+                                  *[F.max(c).alias(c) for c in highs]).where("n > 0")
     n = F.col("n")
     cov = F.col("sxy") - F.col("sx") * F.col("sy") / n
     vx = F.col("sxx") - F.col("sx") * F.col("sx") / n

@@ -125,8 +125,9 @@ def run_watermarked_counts(messages_stream: DataFrame, out_dir: str, lateness: s
     """Per-minute event-time counts of a live message stream into a Parquet table under ``out_dir``.
 
     Append mode: a minute is written once the watermark (latest event time
-    seen minus ``lateness``) has passed its end, and events behind the
-    watermark are dropped. The checkpoint sits beside the table.
+    seen minus ``lateness``) has passed its end, and events of minutes that
+    the watermark had passed when the batch before began are dropped. The
+    latest minute stays open. The checkpoint sits beside the table.
     """
     decoded = msg.decode_messages(messages_stream, keep=["partition", "offset"])
     counts = watermarked_minute_counts(decoded, lateness)

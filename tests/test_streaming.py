@@ -5,6 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from payrisk.operators import iforest as ifo
+from payrisk.schema import MESSAGE_SCHEMA
 from payrisk.sinks.alerts import AlertStore
 from payrisk.sources import messages as msg
 from payrisk.streaming import ingest, scoring
@@ -115,3 +116,21 @@ def test_only_one_whole_object_decodes(spark):
     frame = spark.createDataFrame([(i, text.encode()) for i, text in enumerate(payloads)], "offset long, value binary")
     got = {r.offset: (r.parse_ok, r.amount) for r in msg.decode_messages(frame, keep=["offset"]).collect()}
     assert got == {0: (True, 1.5), 1: (True, None), **{i: (False, None) for i in range(2, 7)}, 7: (True, 2.0)}
+
+
+def test_watermark_drops_late_events(spark, tmp_path):
+    folder = str(tmp_path / "topic")
+    # Made-up events: the third batch brings one for a minute that the second has closed. Spark judges lateness
+    # by the watermark that the batch before started with, so an event in the second batch would still count.
+    batches = [["12:00:05", "12:06:00"], ["12:06:10"], ["12:00:10", "12:09:00"]]
+    for number, times in enumerate(batches):
+        rows = [("payments", 0, 10 * number + place, None, bytearray(f'{{"timestamp": "2026-01-05T{time}Z"}}', "utf-8"))
+                for place, time in enumerate(times)]
+        spark.createDataFrame(rows, MESSAGE_SCHEMA).coalesce(1).write.mode("append").parquet(
+            os.path.join(folder, "payment_messages.parquet"))
+    out = str(tmp_path / "counts")
+    ingest.run_watermarked_counts(ingest.file_message_stream(spark, folder, "payment_messages", 1), out)
+    got = spark.read.parquet(os.path.join(out, "minute_counts")).select(
+        F.date_format("window_start", "HH:mm").alias("minute"), "rows").collect()
+    # The minute of the latest event stays open until the watermark passes its end.
+    assert {(r["minute"], r["rows"]) for r in got} == {("12:00", 1), ("12:06", 2)}
