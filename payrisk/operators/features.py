@@ -107,9 +107,9 @@ def one_hot_long(df: DataFrame, vocab: DataFrame, column: str, key: str) -> Data
     )).filter(F.col("category").isNotNull())
 
 
-def quantile_flag(df: DataFrame, column: str, q: float, out: str, accuracy: int = 100_000) -> DataFrame:
+def quantile_flag(df: DataFrame, column: str, q: float, out: str) -> DataFrame:
     """Adds ``threshold`` (exact interpolated quantile of the column's numbers) and a 0/1 flag above it."""
-    rows = quantiles(df, [column], [q], accuracy=accuracy).collect()
+    rows = quantiles(df, [column], [q]).collect()
     t = rows[0]["value"] if rows else None
     thr = F.lit(t).cast("double")
     flag = F.when(is_number(column) & thr.isNotNull() & (F.col(column) > thr), 1).otherwise(0)

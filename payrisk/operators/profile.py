@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from payrisk.functions.columns import is_number, nan_to_null, ratio
-from payrisk.operators.quantiles import quantiles, quantiles_long, to_long
+from payrisk.operators.quantiles import quantiles
 
 
 def dataset_profile(df: DataFrame) -> DataFrame:
@@ -73,15 +73,13 @@ def rate_by(df: DataFrame, key: str, label: str = "isFraud") -> DataFrame:
               .withColumn("fraud_rate", ratio(F.col("frauds"), F.col("total"))))
 
 
-def describe(df: DataFrame, columns: list[str], accuracy: int = 100_000) -> DataFrame:
+def describe(df: DataFrame, columns: list[str]) -> DataFrame:
     """count, mean, sample std, min, quartiles (linear) and max per column, over numbers only.
 
-    The moments ride along in the pass that brackets the quartiles, so the
-    table is read twice in all: once for the brackets, once to resolve them.
+    The moments ride along in the pass that brackets the quartiles.
     """
-    v = F.col("v")
-    extra = {"mean": F.avg(v), "std": F.stddev_samp(v), "min": F.min(v), "max": F.max(v)}
-    q = quantiles_long(to_long(df, columns), [0.25, 0.5, 0.75], accuracy=accuracy, extra=extra)
+    moments = {"mean": F.avg, "std": F.stddev_samp, "min": F.min, "max": F.max}
+    q = quantiles(df, columns, [0.25, 0.5, 0.75], extra=moments)
     wide = q.groupBy("column").agg(
         F.first("n").alias("count"), F.first("mean").alias("mean"), F.first("std").alias("std"),
         F.first("min").alias("min"), F.first("max").alias("max"),
@@ -159,9 +157,9 @@ def kernel_density(df: DataFrame, column: str, points: int = 200) -> DataFrame:
         (F.sum("part") * F.lit(norm)).alias("density"))
 
 
-def box_stats(df: DataFrame, column: str, by: str, accuracy: int = 100_000) -> DataFrame:
+def box_stats(df: DataFrame, column: str, by: str) -> DataFrame:
     """Quartiles, 1.5 x IQR whiskers and the outlier count of ``column`` per ``by`` value."""
-    q = quantiles(df, [column], [0.25, 0.5, 0.75], by=[by], accuracy=accuracy)
+    q = quantiles(df, [column], [0.25, 0.5, 0.75], by=[by])
     wide = q.groupBy(by).pivot("q", [0.25, 0.5, 0.75]).agg(F.first("value")).toDF(by, "q1", "median", "q3")
     wide = wide.withColumn("iqr", F.col("q3") - F.col("q1"))
     vals = df.select(by, F.col(column).cast("double").alias("v")).filter(is_number("v"))

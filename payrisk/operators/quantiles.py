@@ -1,137 +1,153 @@
 """Exact interpolated quantiles without holding a whole column in one task.
 
 Spark's exact ``percentile`` keeps every distinct value of a group in one
-buffer, which does not survive large inputs. Here each requested quantile is
-first bracketed with ``percentile_approx`` (rank error about n / accuracy),
-then one aggregate counts the values below the bracket and on its two ends and
-sorts only the values strictly inside it. Heavy ties at a bracket end are
-counted, never collected. The result equals linear interpolation at position
-q x (n - 1) over the sorted values (the usual "linear" / ``quantile_cont``
-definition). Should a bracket miss its rank, the affected rows are redone with
-exact ``percentile``.
+buffer, which does not survive large inputs. Here one pass over all columns
+brackets each quantile with ``percentile_approx``. Further passes count the
+values below, at the ends of and inside each bracket, and narrow it until at
+most ``SORTED_VALUES`` lie inside; only those are sorted. Ties at a bracket's
+ends are counted, never collected. The result equals linear interpolation at
+position q x (n - 1) over the sorted values (the usual "linear" /
+``quantile_cont`` definition).
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from payrisk.functions.columns import is_number
+from payrisk.functions.columns import nan_to_null
 
+# Rank error of the sketches is one in this many values.
+ACCURACY = 10_000
+# At most about this many values are sorted for one quantile.
+SORTED_VALUES = 10_000
+# A bracket with more values inside is narrowed to a few of these equal shares.
+SHARES = 200
 
-def to_long(df: DataFrame, columns: list[str], by: list[str] | None = None) -> DataFrame:
-    """(by..., column, v) with one row per non-null, non-NaN value."""
-    by = by or []
-    stacked = df.select(*by, F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("v")) for c in columns
-    ])).alias("_kv"))
-    return stacked.select(*by, "_kv.column", "_kv.v").filter(is_number("v"))
 
+@dataclass
+class Bracket:
+    """Two values with the wanted ranks between them, ends included, and about how many values lie inside."""
 
-def quantiles_long(long: DataFrame, qs: list[float], by: list[str] | None = None,
-                   accuracy: int = 100_000, extra: dict | None = None) -> DataFrame:
-    """Exact quantiles of ``v`` per (by..., column) of a long table.
+    low: float
+    high: float
+    inside: float
 
-    Returns (by..., column, q, n, value, extra...); value is null when n = 0.
-    ``extra`` maps names to further aggregates of the group (over ``v``),
-    computed in the same pass as the brackets and repeated on each q row.
-    """
-    extra = extra or {}
-    by = by or []
-    keys = by + ["column"]
-    delta = 4.0 / accuracy
-    probes = sorted({min(1.0, max(0.0, q + d)) for q in qs for d in (-delta, delta)})
-    stats = long.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx("v", [float(p) for p in probes], accuracy).alias("_approx"),
-        *[agg.alias(name) for name, agg in extra.items()])
-    brackets = stats.select(*keys, "n", *extra, F.explode(F.array(*[
-        F.struct(F.lit(float(q)).alias("q"),
-                 F.col("_approx")[probes.index(min(1.0, max(0.0, q - delta)))].alias("lo"),
-                 F.col("_approx")[probes.index(min(1.0, max(0.0, q + delta)))].alias("hi"))
-        for q in qs])).alias("_b")).select(*keys, "n", *extra, "_b.*")
-    # One row per (key, quantile): its size is bounded by groups x columns x quantiles.
-    joined = long.join(F.broadcast(brackets), keys)
-    lo, hi, v = F.col("lo"), F.col("hi"), F.col("v")
-    agg = joined.groupBy(*keys, "q").agg(
-        F.first("n").alias("n"), F.first("lo").alias("lo"), F.first("hi").alias("hi"),
-        *[F.first(name).alias(name) for name in extra],
-        F.count_if(v < lo).alias("c_lt"),
-        F.count_if(v == lo).alias("e_lo"),
-        F.count_if((v == hi) & (hi > lo)).alias("e_hi"),
-        F.sort_array(F.collect_list(F.when((v > lo) & (v < hi), v))).alias("inside"))
-
-    def order_stat(k):
-        a = F.col("c_lt")
-        b = a + F.col("e_lo")
-        c = b + F.size("inside")
-        d = c + F.col("e_hi")
-        return (F.when(k < a, F.lit(None))
-                 .when(k < b, lo)
-                 .when(k < c, F.element_at("inside", (k - b + 1).cast("int")))
-                 .when(k < d, hi))
-
-    pos = F.col("q") * (F.col("n") - 1)
-    k0, k1 = F.floor(pos), F.ceil(pos)
-    frac = pos - k0
-    low, high = order_stat(k0), order_stat(k1)
-    value = F.when(frac == 0, low).otherwise(low + frac * (high - low))
-    out = agg.select(*keys, "q", "n", value.alias("value"), *extra,
-                     (low.isNull() | high.isNull()).alias("_miss"))
-    rows = out.collect()
-    if any(r["_miss"] for r in rows):
-        return _exact_fallback(long, qs, by, extra)
-    spark = long.sparkSession
-    schema = T.StructType(out.drop("_miss").schema.fields)
-    return spark.createDataFrame([tuple(r[f.name] for f in schema.fields) for r in rows], schema)
-
-
-def _exact_fallback(long: DataFrame, qs: list[float], by: list[str], extra: dict | None = None) -> DataFrame:
-    extra = extra or {}
-    keys = by + ["column"]
-    agg = long.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"),
-                                  F.percentile("v", [float(q) for q in qs]).alias("_p"),
-                                  *[a.alias(name) for name, a in extra.items()])
-    return agg.select(*keys, "n", *extra, F.explode(F.arrays_zip(
-        F.array(*[F.lit(float(q)) for q in qs]).alias("q"), F.col("_p").alias("value"))).alias("_z")) \
-        .select(*keys, F.col("_z.q").alias("q"), "n", F.col("_z.value").alias("value"), *extra)
+    @property
+    def small(self) -> bool:
+        return self.inside <= SORTED_VALUES
 
 
 def quantiles(df: DataFrame, columns: list[str], qs: list[float], by: list[str] | None = None,
-              accuracy: int = 100_000) -> DataFrame:
-    """Exact quantiles of each column (non-null, non-NaN values) per ``by`` group.
-
-    Returns (by..., column, q, n, value). Groups without values are absent.
-    """
-    return quantiles_long(to_long(df, columns, by), qs, by, accuracy)
-
-
-# Below this many order statistics a low quantile is read from a distributed top-k.
-TOP_K_LIMIT = 100_000
-
-
-def low_quantiles(df: DataFrame, column: str, qs: list[float], n: int | None = None) -> dict[float, float | None]:
-    """Exact linear-interpolated quantiles for small q, in one pass when q x n is small.
-
-    The ceil(max(q) x (n - 1)) + 1 smallest values are taken with a top-k
-    (each task keeps k rows, the final merge holds k), so no task sorts the
-    column. When k is large the bracketed method of :func:`quantiles` is used.
+              extra: dict[str, Callable[[Column], Column]] | None = None) -> DataFrame:
+    """Exact quantiles of each column's numbers (non-null, non-NaN) per ``by`` group.
+
+    Returns (by..., column, q, n, value, extra...), without rows for columns
+    that hold no number. ``extra`` maps names to further aggregates of a
+    column, worked out in the first pass. Rows with a null ``by`` are left out.
+    The brackets of all groups are kept on the driver, so ``by`` is for
+    classes and types, not for ids.
     """
-    vals = df.select(F.col(column).cast("double").alias("v")).filter(is_number("v"))
-    n = vals.count() if n is None else n
-    if n == 0:
-        return {q: None for q in qs}
-    k = int(math.ceil(max(qs) * (n - 1))) + 1
-    if k > TOP_K_LIMIT:
-        rows = quantiles(vals, ["v"], qs).collect()
-        return {r["q"]: r["value"] for r in rows}
-    smallest = [r["v"] for r in vals.orderBy("v").limit(k).collect()]
-    out = {}
-    for q in qs:
-        pos = q * (n - 1)
-        lo, hi = int(math.floor(pos)), int(math.ceil(pos))
-        out[q] = smallest[lo] + (pos - lo) * (smallest[hi] - smallest[lo])
-    return out
+    by, extra = by or [], extra or {}
+    values = df.select(*by, *[nan_to_null(F.col(c).cast("double")).alias(f"_v{j}") for j, c in enumerate(columns)])
+    values = values.dropna(subset=by) if by else values
+    margin = 2 / ACCURACY
+    probes = [min(max(q + side, 0.0), 1.0) for q in qs for side in (-margin, margin)]
+    firsts = values.groupBy(*by).agg(*[
+        F.struct(F.count(f"_v{j}").alias("n"), F.percentile_approx(f"_v{j}", probes, ACCURACY).alias("ends"),
+                 *[make(F.col(f"_v{j}")).cast("double").alias(name) for name, make in extra.items()]).alias(f"_s{j}")
+        for j in range(len(columns))]).collect()
+    stats = {(tuple(row[:len(by)]), j): row[f"_s{j}"] for row in firsts for j in range(len(columns)) if row[f"_s{j}"].n}
+    todo = {(group, j * len(qs) + i): Bracket(s.ends[2 * i], s.ends[2 * i + 1], s.n * 3 * margin)
+            for (group, j), s in stats.items() for i in range(len(qs))}
+    found = {}
+    while todo:
+        counted = _count(values, by, len(columns), len(qs), todo)
+        for key, bracket in list(todo.items()):
+            group, place = key
+            n = stats[group, place // len(qs)].n
+            answer = _resolve(bracket, counted[key], qs[place % len(qs)] * (n - 1), n)
+            if isinstance(answer, Bracket):
+                todo[key] = answer
+            else:
+                found[key] = answer
+                del todo[key]
+    rows = [(*group, columns[j], float(q), s.n, found[group, j * len(qs) + i], *[s[name] for name in extra])
+            for (group, j), s in stats.items() for i, q in enumerate(qs)]
+    schema = T.StructType([*[df.schema[b] for b in by], T.StructField("column", T.StringType()),
+                           T.StructField("q", T.DoubleType()), T.StructField("n", T.LongType()),
+                           *[T.StructField(name, T.DoubleType()) for name in ["value", *extra]]])
+    return df.sparkSession.createDataFrame(rows, schema)
+
+
+def _count(values: DataFrame, by: list[str], columns: int, per_column: int, todo: dict) -> dict:
+    """(values below, row of counts and values from the bracket) for each bracket."""
+    places = range(columns * per_column)
+    ends = T.StructType([T.StructField("low", T.DoubleType()), T.StructField("high", T.DoubleType()),
+                         T.StructField("small", T.BooleanType())])
+
+    def ends_of(group: tuple) -> list:
+        found = [todo.get((group, place)) for place in places]
+        return [(b.low, b.high, b.small) if b else None for b in found]
+
+    groups = sorted({group for group, _ in todo}, key=str)
+    if by:
+        schema = T.StructType([*[values.schema[b] for b in by],
+                               T.StructField("_b", T.ArrayType(ends))])
+        bracketed = values.join(values.sparkSession.createDataFrame([(*g, ends_of(g)) for g in groups], schema), by)
+    else:
+        bracketed = values.withColumn("_b", F.array(*[
+            F.struct(*[F.lit(x) for x in b]).cast(ends) if b else F.lit(None).cast(ends) for b in ends_of(())]))
+
+    def value(place: int) -> Column:
+        return F.col(f"_v{place // per_column}")
+
+    below = {tuple(row[:len(by)]): row[len(by):] for row in bracketed.groupBy(*by).agg(*[
+        F.count_if(value(p) < F.col("_b")[p].low).alias(f"_n{p}") for p in places]).collect()}
+    near = bracketed.select(*by, F.inline(F.filter(
+        F.array(*[F.struct(F.lit(p).alias("place"), value(p).alias("v"), F.col("_b")[p].alias("b")) for p in places]),
+        lambda x: x.v.between(x.b.low, x.b.high))))
+    v, low, high = F.col("v"), F.col("b.low"), F.col("b.high")
+    inside = (v > low) & (v < high)
+    rows = near.groupBy(*by, "place").agg(
+        F.count_if(v == low).alias("at_low"), F.count_if((v == high) & (high > low)).alias("at_high"),
+        F.count_if(inside).alias("inside"),
+        F.sort_array(F.collect_list(F.when(inside & F.col("b.small"), v))).alias("values"),
+        F.percentile_approx(F.when(inside & ~F.col("b.small"), v), [i / SHARES for i in range(SHARES + 1)], ACCURACY)
+         .alias("shares")).collect()
+    counts = {(tuple(row[:len(by)]), row.place): row for row in rows}
+    return {(group, place): (below[group][place], counts.get((group, place))) for group, place in todo}
+
+
+def _resolve(bracket: Bracket, counted: tuple, position: float, n: int) -> float | Bracket:
+    """The value at ``position`` of the sorted values, or a bracket that is closer to it."""
+    below, row = counted
+    first, last = math.floor(position), math.ceil(position)
+    upto = below + (row.at_low + row.inside + row.at_high if row else 0)
+    # A sketch may miss its rank: then everything on the side that was missed is searched.
+    if first < below:
+        return Bracket(-math.inf, bracket.high, float(upto))
+    if last >= upto:
+        return Bracket(bracket.low, math.inf, float(n - below))
+    start = below + row.at_low
+
+    def at(rank: int) -> float | None:
+        if rank < start:
+            return bracket.low
+        if rank >= start + row.inside:
+            return bracket.high
+        return row["values"][rank - start] if row["values"] else None
+
+    a, b = at(first), at(last)
+    if a is not None and b is not None:
+        return a if first == last else a + (position - first) * (b - a)
+    left = math.floor((first - start) / row.inside * SHARES) - 1
+    right = math.ceil((last - start) / row.inside * SHARES) + 1
+    return Bracket(row.shares[left] if left >= 0 else bracket.low,
+                   row.shares[right] if right <= SHARES else bracket.high,
+                   row.inside * ((right - left) / SHARES + 2 / ACCURACY))
