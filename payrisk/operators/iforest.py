@@ -29,11 +29,12 @@ from dataclasses import dataclass, field
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from payrisk.operators.quantiles import low_quantiles
+from payrisk.operators.quantiles import quantiles
 
 EULER_GAMMA = 0.5772156649015329
 
@@ -386,12 +387,15 @@ def raw_score(mean_path: Column, psi: int) -> Column:
     return -F.pow(F.lit(2.0), -mean_path / F.lit(c))
 
 
-def forest_offset(train: DataFrame, forest: "Forest", contamination: float, n: int | None = None) -> float:
-    """The contamination quantile of the training rows' raw scores."""
+def forest_offset(train: DataFrame, forest: "Forest", contamination: float) -> float:
+    """The contamination quantile of the training rows' raw scores; each row walks the forest once."""
     k = forest.params.n_estimators
     h = path_length_columns(train.sparkSession, forest, forest.features, [k])[f"h{k}"]
-    raw = train.select(raw_score(h, forest.psi).alias("raw"))
-    return float(low_quantiles(raw, "raw", [contamination], n)[contamination])
+    raw = train.select(raw_score(h, forest.psi).alias("raw")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return quantiles(raw, ["raw"], [contamination]).first()["value"]
+    finally:
+        raw.unpersist()
 
 
 def fit_forest(train: DataFrame, features: list[str], params: ForestParams, key: str = "seq") -> "Forest":
@@ -399,7 +403,7 @@ def fit_forest(train: DataFrame, features: list[str], params: ForestParams, key:
     n = train.count()
     nodes, psi, depth = fit_nodes(train, features, params, key, n)
     forest = Forest.from_nodes(nodes, params, features, psi, depth)
-    forest.offset = forest_offset(train, forest, params.contamination, n)
+    forest.offset = forest_offset(train, forest, params.contamination)
     return forest
 
 

@@ -97,7 +97,13 @@ def consumer_lag(snapshots: DataFrame, bucket_s: int = 10) -> DataFrame:
                      .agg(F.count(F.lit(1)).alias("partitions"), F.sum(lag).cast("bigint").alias("lag")))
 
 
-def merge_alerts(alerts: DataFrame, unknown: str = "unknown") -> DataFrame:
+def alert_key() -> Column:
+    """What makes alerts one: the transaction id or, where it is null or ``unknown``, the document's own id."""
+    missing = F.col("transaction_id").isNull() | (F.col("transaction_id") == "unknown")
+    return F.when(missing, F.concat(F.lit("\u0000"), F.col("alert_id"))).otherwise(F.col("transaction_id"))
+
+
+def merge_alerts(alerts: DataFrame) -> DataFrame:
     """One document per transaction: the earliest detection (ties: smallest alert_id), with copies.
 
     Documents without a real transaction id stand alone. Each alert is one
@@ -105,10 +111,8 @@ def merge_alerts(alerts: DataFrame, unknown: str = "unknown") -> DataFrame:
     the catch-all id is keyed by document instead, so it cannot become a hot key.
     """
     cols = alerts.columns
-    key = F.when(F.col("transaction_id") == unknown, F.concat(F.lit("\u0000"), F.col("alert_id"))) \
-           .otherwise(F.col("transaction_id"))
     first = F.min(F.struct("detection_time", "alert_id", *[c for c in cols if c not in ("detection_time", "alert_id")]))
-    return (alerts.groupBy(key.alias("_k")).agg(first.alias("_d"), F.count(F.lit(1)).alias("copies"))
+    return (alerts.groupBy(alert_key().alias("_k")).agg(first.alias("_d"), F.count(F.lit(1)).alias("copies"))
                   .select(*[F.col(f"_d.{c}").alias(c) for c in cols], "copies"))
 
 

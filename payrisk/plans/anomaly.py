@@ -20,10 +20,10 @@ from payrisk.operators import features as fe
 from payrisk.operators import iforest as ifo
 from payrisk.operators import quality as qa
 from payrisk.operators import sampling as sa
-from payrisk.operators.quantiles import low_quantiles
-from payrisk.plans.common import cached_table, input_identity, payments
+from payrisk.operators.quantiles import quantiles
+from payrisk.plans.common import payments
 from payrisk.schema import ANOMALY_FEATURES
-from payrisk.session import run_dir, shared_dir
+from payrisk.session import run_dir
 from payrisk.sinks.models import ModelRegistry
 from payrisk.streaming import ingest, scoring
 
@@ -92,7 +92,7 @@ def fit(prepared: DataFrame, params: ifo.ForestParams, out_dir: str, name: str,
     nodes, psi, depth = ifo.fit_nodes(train, SCALED, params, "seq", n, path)
     forest = ifo.Forest.from_nodes(nodes, params, SCALED, psi, depth)
     if with_offset:
-        forest.offset = ifo.forest_offset(train, forest, params.contamination, n)
+        forest.offset = ifo.forest_offset(train, forest, params.contamination)
     return forest, spark.read.parquet(path)
 
 
@@ -152,8 +152,8 @@ def _pick_best(rows: list) -> object:
     return sorted(rows, key=lambda r: (-r["recall"], -r["f1_score"], r["model_id"]))[0]
 
 
-def tuning_experiments(spark: SparkSession, base: str, out_dir: str) -> tuple[DataFrame, dict]:
-    """The twenty-configuration search; returns the experiment table and the fitted forests by id.
+def tuning_experiments(spark: SparkSession, prepared: DataFrame, out_dir: str, second_pass: bool = True) -> DataFrame:
+    """The twenty-configuration search on prepared rows; without ``second_pass``, its first twelve.
 
     Pass 1 needs one fit: forests of 100 and 200 trees are the first trees of
     the 300-tree forest (all draws come from seed and tree number), and the
@@ -161,7 +161,6 @@ def tuning_experiments(spark: SparkSession, base: str, out_dir: str) -> tuple[Da
     and its path lengths after 100, 200 and 300 trees give all twelve models.
     Pass 2 fits each remaining configuration.
     """
-    prepared, _ = prepare(spark, base, out_dir)
     top = max(PASS1_TREES)
     forest, _ = fit(prepared, replace(BASELINE, n_estimators=top), out_dir, "pass1", with_offset=False)
     h = ifo.path_length_columns(spark, forest, SCALED, PASS1_TREES)
@@ -171,11 +170,8 @@ def tuning_experiments(spark: SparkSession, base: str, out_dir: str) -> tuple[Da
     walked.write.mode("overwrite").parquet(path)
     walked = spark.read.parquet(path)
     train = walked.filter(F.col("split") == "train")
-    n_train = train.count()
-    offsets = {}
-    for k in PASS1_TREES:
-        for q, v in low_quantiles(train, f"raw{k}", PASS1_CONTAMINATION, n_train).items():
-            offsets[(f"raw{k}", q)] = v
+    offsets = {(r["column"], r["q"]): r["value"]
+               for r in quantiles(train, [f"raw{k}" for k in PASS1_TREES], PASS1_CONTAMINATION).collect()}
     configs, predictors, i = [], {}, 1
     for c in PASS1_CONTAMINATION:
         for k in PASS1_TREES:
@@ -188,11 +184,10 @@ def tuning_experiments(spark: SparkSession, base: str, out_dir: str) -> tuple[Da
     best1 = _pick_best([{**r.asDict(), "model_id": r["predictor"]} for r in pass1])
     c_best = dict((m[0], m[1]) for m in configs)[best1["model_id"]]
     k_best = dict((m[0], m[2]) for m in configs)[best1["model_id"]]
-    forests = {m[0]: (forest, m[2], m[1]) for m in configs}
     rows = [(r["predictor"],) + tuple(r[c] for c in EXPERIMENT_COLUMNS[5:]) for r in pass1]
     for ms in PASS2_SAMPLES:
         for mf in PASS2_FEATURES:
-            if ms == "auto" and mf == 1.0:
+            if (ms == "auto" and mf == 1.0) or not second_pass:
                 continue
             mid = f"M{i:02d}"
             params = ifo.ForestParams(k_best, ms, mf, c_best, BASELINE.seed)
@@ -200,7 +195,6 @@ def tuning_experiments(spark: SparkSession, base: str, out_dir: str) -> tuple[Da
             configs.append((mid, c_best, k_best, ms, mf))
             r = _experiment_metrics(ev.confusion_counts(test_predictions(prepared, f2), {mid: "prediction"})).first()
             rows.append((mid,) + tuple(r[c] for c in EXPERIMENT_COLUMNS[5:]))
-            forests[mid] = (f2, k_best, c_best)
             i += 1
     cfg = spark.createDataFrame(configs, EXPERIMENT_SCHEMA)
     res = spark.createDataFrame(rows, "model_id string, accuracy double, precision double, recall double, "
@@ -209,75 +203,54 @@ def tuning_experiments(spark: SparkSession, base: str, out_dir: str) -> tuple[Da
     table = cfg.join(res, "model_id").select(*EXPERIMENT_COLUMNS)
     path = os.path.join(out_dir, "experiments")
     table.coalesce(1).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path), forests
+    return spark.read.parquet(path)
 
 
 def isolation_forest_tuning(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
-    """The twenty-model search with each configuration's test metrics; saves the best model.
+    """The twenty-model search with each configuration's test metrics.
 
-    The best configuration (highest recall, then F1, then lowest id) is saved
-    to the registry. Fits are deterministic, so the saved forest is exactly
-    what a refit of that configuration gives.
+    The best configuration (highest recall, then F1, then lowest id) is fitted
+    again and saved to the registry with its scaler.
     """
     out_dir = out_dir or run_dir(spark, "isolation_forest_tuning")
-    table, forests = tuning_experiments(spark, base, out_dir)
+    prepared, scaler = prepare(spark, base, out_dir)
+    table = tuning_experiments(spark, prepared, out_dir)
     best = _pick_best([r.asDict() for r in table.collect()])
-    forest, trees, contamination = forests[best["model_id"]]
-    folder = "pass1" if best["model_id"] <= "M12" else best["model_id"]
-    nodes = spark.read.parquet(os.path.join(out_dir, "nodes", folder)).filter(F.col("tree") < trees)
-    if forest.params.n_estimators != trees or forest.params.contamination != contamination or forest.offset is None:
-        # A pass-1 model: the first ``trees`` trees of the shared forest, with its own offset.
-        prepared = spark.read.parquet(os.path.join(out_dir, "prepared")).select(*PREPARED_COLUMNS)
-        params = ifo.ForestParams(trees, best["max_samples"], best["max_features"], contamination, BASELINE.seed)
-        forest = _refit_from_nodes(prepared, nodes, params, forest)
+    params = ifo.ForestParams(best["n_estimators"], best["max_samples"], best["max_features"], best["contamination"],
+                              BASELINE.seed)
+    forest, nodes = fit(prepared, params, out_dir, "best")
     ModelRegistry(spark, os.path.join(out_dir, "models")).save_forest(
-        "isolation_forest", forest, nodes, None, {k: best[k] for k in ("accuracy", "precision", "recall", "f1_score")})
+        "isolation_forest", forest, nodes, scaler, {k: best[k] for k in ("accuracy", "precision", "recall", "f1_score")})
     return table
 
 
-def _refit_from_nodes(prepared: DataFrame, nodes: DataFrame, params: ifo.ForestParams, forest: ifo.Forest) -> ifo.Forest:
-    """The forest of the first ``params.n_estimators`` trees with its own offset."""
-    f = ifo.Forest.from_nodes(nodes.toArrow().to_pandas(), params, SCALED, forest.psi, forest.max_depth)
-    f.offset = ifo.forest_offset(prepared.filter(F.col("split") == "train"), f, params.contamination)
-    return f
-
+def _experiments(spark: SparkSession, base: str, second_pass: bool = True) -> DataFrame:
+    out_dir = run_dir(spark, "tuning_experiments")
+    return tuning_experiments(spark, prepare(spark, base, out_dir)[0], out_dir, second_pass)
 
-def _code_digest() -> str:
-    """A digest of the code that computes the experiment table, so a changed algorithm is recomputed."""
-    import hashlib
-    import inspect
-    from payrisk.operators import quantiles as qmod, sampling
-    parts = [inspect.getsource(m) for m in (ifo, fe, qa, sampling, qmod)] + [inspect.getsource(tuning_experiments),
-                                                                           inspect.getsource(prepare)]
-    return hashlib.sha1("".join(parts).encode()).hexdigest()
 
+def best_experiment(spark: SparkSession, base: str, experiments: DataFrame | None = None) -> DataFrame:
+    """The experiment with the highest recall, then the highest F1, then the smallest id.
 
-def _experiments(spark: SparkSession, base: str) -> DataFrame:
-    """The experiment table, computed once per input, search and code version and kept in the shared folder."""
-    key = "|".join([input_identity(spark, base, ["payments"]), repr(BASELINE), repr(PASS1_CONTAMINATION),
-                    repr(PASS1_TREES), repr(PASS2_SAMPLES), repr(PASS2_FEATURES), _code_digest()])
-    return cached_table(spark, "tuning_experiments", key, lambda d: tuning_experiments(spark, base, d)[0])
-
-
-def best_experiment(spark: SparkSession, base: str) -> DataFrame:
-    """The experiment with the highest recall, then the highest F1, then the smallest id."""
-    return (_experiments(spark, base)
+    This job and the next two take a table that the tuning job returned; without one they run the search.
+    """
+    return ((experiments or _experiments(spark, base))
             .orderBy(F.desc("recall"), F.desc("f1_score"), "model_id").limit(1)
             .select("model_id", "contamination", "n_estimators", "max_samples", "max_features", "recall",
                     "f1_score"))
 
 
-def rank_experiments(spark: SparkSession, base: str) -> DataFrame:
+def rank_experiments(spark: SparkSession, base: str, experiments: DataFrame | None = None) -> DataFrame:
     """Every experiment ranked by recall, ties by model id."""
     # Twenty rows: a window over one partition is fine here.
     w = Window.orderBy(F.desc("recall"), "model_id")
-    return _experiments(spark, base).select("model_id", "recall", "f1_score",
-                                            F.row_number().over(w).cast("int").alias("rank"))
+    return (experiments or _experiments(spark, base)).select(
+        "model_id", "recall", "f1_score", F.row_number().over(w).cast("int").alias("rank"))
 
 
-def recall_by_contamination(spark: SparkSession, base: str) -> DataFrame:
+def recall_by_contamination(spark: SparkSession, base: str, experiments: DataFrame | None = None) -> DataFrame:
     """Recall of each pass-1 contamination for 100, 200 and 300 trees."""
-    t = _experiments(spark, base).filter(F.col("model_id") <= "M12")
+    t = (experiments or _experiments(spark, base, second_pass=False)).filter(F.col("model_id") <= "M12")
     return (t.groupBy("contamination").pivot("n_estimators", PASS1_TREES).agg(F.first("recall"))
              .toDF("contamination", *[f"trees_{k}" for k in PASS1_TREES]))
 
@@ -340,11 +313,11 @@ def model_registry(spark: SparkSession, base: str, out_dir: str | None = None) -
     """Saves the baseline and production forests as versions of the registry, reloads each and checks
     that it scores the test rows as saved, and describes every version."""
     out_dir = out_dir or run_dir(spark, "model_registry")
-    prepared, scaler = shared_prepared(spark, base)
+    prepared, scaler = prepare(spark, base, out_dir)
     registry = ModelRegistry(spark, os.path.join(out_dir, "models"))
     test = prepared.filter(F.col("split") == "test")
     for params, tag in ((BASELINE, "baseline"), (CHALLENGER, "challenger")):
-        forest, nodes = shared_forest(spark, base, params)
+        forest, nodes = fit(prepared, params, out_dir, tag)
         preds = ifo.score(test, forest).select("seq", "anomaly_score", "prediction", "isFraud")
         version = registry.save_forest("isolation_forest", forest, nodes, scaler, metrics_dict(preds))
         reloaded, _, _ = registry.load_forest("isolation_forest", version)
@@ -358,67 +331,28 @@ ALERT_COLUMNS = ["transaction_id", "event_time", "detection_time", "type", "amou
                  "newbalanceOrig", "oldbalanceDest", "newbalanceDest", "prediction", "anomaly_score", "severity"]
 
 
-def stream_scoring(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+def train_and_save(spark: SparkSession, base: str, params: ifo.ForestParams, out_dir: str, name: str) -> ModelRegistry:
+    """Fits a forest on the payments and saves it with its scaler as ``name``; returns the registry."""
+    prepared, scaler = prepare(spark, base, out_dir)
+    forest, nodes = fit(prepared, params, out_dir, name)
+    registry = ModelRegistry(spark, os.path.join(out_dir, "models"))
+    registry.save_forest(name, forest, nodes, scaler)
+    return registry
+
+
+def stream_scoring(spark: SparkSession, base: str, out_dir: str | None = None, registry: ModelRegistry | None = None,
+                   model: str = "production") -> DataFrame:
     """Scores the message topic as a stream with the production forest; returns the alert store.
 
-    The forest (300 trees, 50,000 samples, contamination 0.005) is fitted on
-    the prepared payments. The topic is read as a stream with a declared
+    Serves the newest version of ``model`` in ``registry``. Without a registry,
+    a forest (300 trees, 50,000 samples, contamination 0.005) is first fitted
+    on the prepared payments. The topic is read as a stream with a declared
     schema and processed until caught up; alerts are upserted into the store
     and each batch's counters are written to the progress table, all under
     ``out_dir`` with the stream's checkpoint.
     """
     out_dir = out_dir or run_dir(spark, "stream_scoring")
-    _, scaler = shared_prepared(spark, base)
-    forest, _ = shared_forest(spark, base, CHALLENGER)
+    forest, scaler, _ = (registry or train_and_save(spark, base, CHALLENGER, out_dir, model)).load_forest(model)
     source = ingest.file_message_stream(spark, base, "payment_messages")
     scoring.run_scoring(source, forest, scaler, out_dir)
     return scoring.alerts(spark, out_dir).select(*ALERT_COLUMNS)
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hp = jvm.org.apache.hadoop.fs.Path(path)
-    return hp.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hp)
-
-
-def _result_folder(spark: SparkSession, kind: str, key: str) -> str:
-    import hashlib
-    return os.path.join(shared_dir(spark), "results", kind, hashlib.sha1(key.encode()).hexdigest())
-
-
-def shared_prepared(spark: SparkSession, base: str) -> tuple[DataFrame, fe.Scaler]:
-    """The prepared split and scaler for these inputs, prepared once and kept in the shared folder.
-
-    Keyed on the payments files, the seed and a digest of the preparing code,
-    so every model job over the same inputs trains on the same split.
-    """
-    key = "|".join([input_identity(spark, base, ["payments"]), _code_digest()])
-    folder = _result_folder(spark, "prepared", key)
-    if not _exists(spark, os.path.join(folder, "scaler", "_SUCCESS")):
-        prepare(spark, base, folder)
-    prepared = spark.read.parquet(os.path.join(folder, "prepared")).select(*PREPARED_COLUMNS)
-    scaler = fe.Scaler.from_rows([tuple(r) for r in spark.read.parquet(os.path.join(folder, "scaler")).collect()])
-    return prepared, scaler
-
-
-def shared_forest(spark: SparkSession, base: str, params: ifo.ForestParams) -> tuple[ifo.Forest, DataFrame]:
-    """A forest fitted on the shared prepared split, fitted once per inputs, parameters and code.
-
-    Fits are deterministic, so a stored fit is the fit a new one would give;
-    jobs that serve a model (scoring streams and requests) read it instead of
-    training their own.
-    """
-    import json
-    key = "|".join([input_identity(spark, base, ["payments"]), repr(params), _code_digest()])
-    folder = _result_folder(spark, "forest", key)
-    meta = os.path.join(folder, "meta")
-    nodes_path = os.path.join(folder, "nodes", "forest")
-    if not _exists(spark, os.path.join(meta, "_SUCCESS")):
-        prepared, _ = shared_prepared(spark, base)
-        forest, _ = fit(prepared, params, folder, "forest")
-        doc = json.dumps({"psi": forest.psi, "max_depth": forest.max_depth, "offset": forest.offset})
-        spark.createDataFrame([(doc,)], "value string").coalesce(1).write.mode("overwrite").text(meta)
-    m = json.loads(spark.read.text(meta).first()["value"])
-    nodes = spark.read.parquet(nodes_path)
-    forest = ifo.Forest.from_nodes(nodes.toArrow().to_pandas(), params, SCALED, m["psi"], m["max_depth"], m["offset"])
-    return forest, nodes

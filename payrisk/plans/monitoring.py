@@ -102,7 +102,7 @@ def merged_alerts(spark: SparkSession, base: str) -> DataFrame:
 def alert_store_upsert(spark: SparkSession, base: str, store_dir: str | None = None) -> DataFrame:
     """Merges the stored alert documents into a store keyed on transaction id; returns the store.
 
-    The store is a versioned Parquet folder under ``store_dir`` (by default
+    The store is a Parquet folder under ``store_dir`` (by default
     a new folder in the shared folder). Upserting the same documents again
     leaves it unchanged.
     """
@@ -117,7 +117,7 @@ _ALERT_COLS = ["alert_id", "transaction_id", "event_time", "detection_time", "ty
 MERGED_ALERTS_SQL = f"""
 SELECT {", ".join(_ALERT_COLS)}, copies FROM (
   SELECT *, row_number() OVER (PARTITION BY k ORDER BY detection_time, alert_id) AS rn, count(*) OVER (PARTITION BY k) AS copies
-  FROM (SELECT *, CASE WHEN transaction_id = 'unknown' THEN '#' || alert_id ELSE transaction_id END AS k FROM alert_store))
+  FROM (SELECT *, CASE WHEN coalesce(transaction_id, 'unknown') = 'unknown' THEN '#' || alert_id ELSE transaction_id END AS k FROM alert_store))
 WHERE rn = 1
 """
 

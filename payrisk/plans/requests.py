@@ -18,6 +18,8 @@ from payrisk.plans import anomaly
 from payrisk.plans.common import load
 from payrisk.schema import ANOMALY_FEATURES
 from payrisk.session import run_dir
+from payrisk.sinks.models import ModelRegistry
+from payrisk.sinks.predictions import append_predictions, prediction_log_path
 
 
 def validate_requests(spark: SparkSession, base: str) -> DataFrame:
@@ -63,37 +65,33 @@ def score_requests(requests: DataFrame, forest: ifo.Forest, scaler, body: str =
 
     The verdict is decided on the unrounded score; the score is rounded for output.
     """
-    checked = qa.validate_json_features(requests, body, ANOMALY_FEATURES)
-    feats = qa.request_features(checked, ANOMALY_FEATURES)
+    feats = qa.request_features(qa.validate_json_features(requests, body, ANOMALY_FEATURES), ANOMALY_FEATURES)
     scaled = feats.withColumns({f"scaled_{f}": F.when(F.col("valid"), (F.col(f) - F.lit(m)) / F.lit(s))
                                 for f, m, s in zip(scaler.features, scaler.means, scaler.scales)})
-    valid_rows = ifo.score(scaled.filter("valid"), forest).select(key, "anomaly_score", "prediction")
-    out = checked.select(key, "valid", (F.size("missing") + F.size("wrong_type")).cast("int").alias("errors"),
-                         F.try_variant_get(F.col("_v"), "$.step", "int").alias("step"),
-                         F.try_variant_get(F.col("_v"), "$.type", "string").alias("type"),
-                         F.try_variant_get(F.col("_v"), "$.amount", "double").alias("amount"))
-    joined = out.join(valid_rows, key, "left")
-    return joined.select(
-        key, "valid", F.when(F.col("valid"), F.lit(0)).otherwise(F.col("errors")).alias("errors"),
-        "prediction", F.round("anomaly_score", 6).alias("anomaly_score"),
-        (F.col("prediction") == 1).alias("is_fraud"),
-        F.when(F.col("prediction") == 1, "FRAUD").when(F.col("prediction") == 0, "NORMAL").alias("label"),
-        "step", "type", "amount")
-
-
-def request_scoring(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
-    """Validates and scores every scoring request with the baseline forest; logs served predictions.
-
-    The forest and scaler are fitted as in the training job. Served (valid)
-    predictions are appended to a prediction log (time, step, type, amount,
-    prediction) under ``out_dir``.
+    scored = ifo.score(scaled, forest)
+    verdict = F.when(F.col("valid"), F.col("prediction"))
+    return scored.select(
+        key, "valid", (F.size("missing") + F.size("wrong_type")).cast("int").alias("errors"),
+        verdict.alias("prediction"), F.when(F.col("valid"), F.round("anomaly_score", 6)).alias("anomaly_score"),
+        (verdict == 1).alias("is_fraud"), F.when(verdict == 1, "FRAUD").when(verdict == 0, "NORMAL").alias("label"),
+        F.try_variant_get(F.col("_v"), "$.step", "int").alias("step"),
+        F.try_variant_get(F.col("_v"), "$.type", "string").alias("type"),
+        F.try_variant_get(F.col("_v"), "$.amount", "double").alias("amount"))
+
+
+def request_scoring(spark: SparkSession, base: str, out_dir: str | None = None, registry: ModelRegistry | None = None,
+                    model: str = "isolation_forest", log: str | None = None) -> DataFrame:
+    """Validates and scores every scoring request with an isolation forest; logs served predictions.
+
+    Serves the newest version of ``model`` in ``registry``; without a registry,
+    the baseline forest is trained first. Predictions for valid requests are
+    appended to the prediction log, by default the one in the shared folder.
     """
     out_dir = out_dir or run_dir(spark, "request_scoring")
-    _, scaler = anomaly.shared_prepared(spark, base)
-    forest, _ = anomaly.shared_forest(spark, base, anomaly.BASELINE)
+    registry = registry or anomaly.train_and_save(spark, base, anomaly.BASELINE, out_dir, model)
+    forest, scaler, _ = registry.load_forest(model)
     path = os.path.join(out_dir, "verdicts")
     score_requests(load(spark, base, "score_requests"), forest, scaler).write.mode("overwrite").parquet(path)
     verdicts = spark.read.parquet(path)
-    (verdicts.filter("valid").select(F.current_timestamp().alias("timestamp"), "step", "type", "amount", "prediction")
-             .write.mode("append").parquet(os.path.join(out_dir, "prediction_log")))
+    append_predictions(verdicts.filter("valid"), log or prediction_log_path(spark))
     return verdicts.select("request_id", "valid", "errors", "prediction", "anomaly_score", "is_fraud", "label")

@@ -16,6 +16,8 @@ from payrisk.operators.partitioning import spread
 from payrisk.plans.common import payments
 from payrisk.plans.messages import messages
 from payrisk.session import run_dir
+from payrisk.sinks.models import ModelRegistry
+from payrisk.sinks.predictions import append_predictions, prediction_log_path
 from payrisk.sources import messages as msg
 
 
@@ -40,24 +42,35 @@ def _report(scored: DataFrame) -> DataFrame:
     return rep.select("class", "precision", "recall", "f1", "support")
 
 
-def fit_forest(spark: SparkSession, base: str, out_dir: str) -> tuple[RandomForestClassificationModel, DataFrame, DataFrame]:
-    rows, vocab = _prepare(spark, base, out_dir)
+def fit_forest(spark: SparkSession, base: str, out_dir: str) -> tuple[RandomForestClassificationModel, DataFrame]:
+    """Fits the random forest and saves it under ``out_dir``; returns the model and the split rows."""
+    rows, _ = _prepare(spark, base, out_dir)
     model = su.random_forest().fit(spread(rows.filter(F.col("split") == "train")))
     model.write().overwrite().save(os.path.join(out_dir, "random_forest"))
-    return model, rows, vocab
+    return model, rows
+
+
+def _register(registry: ModelRegistry, out_dir: str, metrics: dict) -> None:
+    """Names the forest and type vocabulary below ``out_dir`` as the next version of ``random_forest``."""
+    registry.save_manifest("random_forest", {
+        "kind": "random_forest", "path": os.path.join(out_dir, "random_forest"), "features": su.SUPERVISED_FEATURES,
+        "vocabulary": os.path.join(out_dir, "type_vocabulary"), "metrics": metrics})
 
 
 def supervised_training(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Trains the 50-tree random forest and reports per-class quality on the held-out fifth.
 
-    Saves the model (MLlib format) and the type vocabulary, and writes the report.
+    Saves the model (MLlib format) and the type vocabulary, names both in the registry, and writes the report.
     """
     out_dir = out_dir or run_dir(spark, "supervised_training")
-    model, rows, _ = fit_forest(spark, base, out_dir)
+    model, rows = fit_forest(spark, base, out_dir)
     report = _report(model.transform(rows.filter(F.col("split") == "test")))
     path = os.path.join(out_dir, "classification_report")
     report.coalesce(1).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    report = spark.read.parquet(path)
+    _register(ModelRegistry(spark, os.path.join(out_dir, "models")), out_dir,
+              {f"f1_{r['class']}": r["f1"] for r in report.collect()})
+    return report
 
 
 def logistic_regression_baseline(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
@@ -70,15 +83,22 @@ def logistic_regression_baseline(spark: SparkSession, base: str, out_dir: str |
     return _report(model.transform(rows.filter(F.col("split") == "test")))
 
 
-def classify_with_confidence(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+def classify_with_confidence(spark: SparkSession, base: str, out_dir: str | None = None,
+                             registry: ModelRegistry | None = None, log: str | None = None) -> DataFrame:
     """Scores decoded stream transactions with the forest and attaches the confidence of each verdict.
 
     Messages missing one of the eight features, or with a type the model has
-    not seen, are left out. Served predictions are appended to a prediction
-    log under ``out_dir``.
+    not seen, are left out. Serves the newest random forest in ``registry``;
+    without a registry, one is trained first. Predictions are appended to the
+    prediction log, by default the one in the shared folder.
     """
     out_dir = out_dir or run_dir(spark, "classify_with_confidence")
-    model, _, vocab = fit_forest(spark, base, out_dir)
+    if registry is None:
+        registry = ModelRegistry(spark, os.path.join(out_dir, "models"))
+        fit_forest(spark, base, out_dir)
+        _register(registry, out_dir, {})
+    saved = registry.manifest("random_forest")
+    model, vocab = RandomForestClassificationModel.load(saved["path"]), spark.read.parquet(saved["vocabulary"])
     decoded = msg.decode_messages(messages(spark, base), keep=["partition", "offset"])
     coded = fe.label_encode(decoded, vocab, "type", "type_code")
     feats = coded.select("partition", "offset", "transaction_id", "step", "type", "amount",
@@ -93,7 +113,5 @@ def classify_with_confidence(spark: SparkSession, base: str, out_dir: str | None
     path = os.path.join(out_dir, "verdicts")
     out.write.mode("overwrite").parquet(path)
     verdicts = spark.read.parquet(path)
-    (verdicts.select(F.current_timestamp().alias("timestamp"), F.col("step").cast("int").alias("step"), "type",
-                     "amount", "prediction", "confidence")
-             .write.mode("append").parquet(os.path.join(out_dir, "prediction_log")))
+    append_predictions(verdicts, log or prediction_log_path(spark))
     return verdicts.select("partition", "offset", "transaction_id", "prediction", "label", "confidence")

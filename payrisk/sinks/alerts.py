@@ -1,15 +1,15 @@
-"""An idempotent alert store on Parquet files.
-
-The store keeps every alert document once per ``alert_id`` and presents one
-alert per transaction: the earliest detection, with the number of documents
-merged into it. Upserting a batch appends only documents whose ``alert_id`` is
-new, so replaying a batch after a restart adds nothing.
-
-Documents are partitioned by a hash bucket of ``alert_id``. The check for new
-ids lists the batch's buckets (at most ``buckets`` numbers) and reads only
-those partitions of the store, then joins on (bucket, alert_id). Choose more
-buckets for larger stores so that a micro-batch touches a small share of them,
-and keep the same number for the life of a store.
+"""An idempotent alert store on Parquet files: one alert per transaction.
+
+Within a batch, documents of one transaction are merged into the earliest
+detection. A transaction that the store already holds gets no second alert, so
+replaying a batch after a restart adds nothing and reads need no merging.
+Alerts without a transaction id are keyed on their own ``alert_id``.
+
+Alerts are partitioned by a hash bucket of that key. The check for new keys
+lists the batch's buckets (at most ``buckets`` numbers) and reads only those
+partitions of the store. Choose more buckets for larger stores so that a
+micro-batch touches a small share of them, and keep the same number for the
+life of a store.
 """
 
 from __future__ import annotations
@@ -20,59 +20,50 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from payrisk.operators.monitoring import merge_alerts
+from payrisk.operators.monitoring import alert_key, merge_alerts
 from payrisk.schema import ALERT_SCHEMA
 
-
-def bucket_of(buckets: int, alert_id: str = "alert_id"):
-    return F.pmod(F.xxhash64(F.col(alert_id)), F.lit(buckets)).cast("int")
+STORE_SCHEMA = T.StructType([*ALERT_SCHEMA.fields, T.StructField("copies", T.LongType())])
 
 
 class AlertStore:
     def __init__(self, path: str, spark: SparkSession | None = None, buckets: int = 64):
         self.buckets = buckets
-        self.path = path
-        self.documents = os.path.join(path, "documents")
+        self.alerts = os.path.join(path, "alerts")
         self.spark = spark or SparkSession.getActiveSession()
 
     def _exists(self) -> bool:
         jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(self.documents)
+        hpath = jvm.org.apache.hadoop.fs.Path(self.alerts)
         fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         return fs.exists(hpath)
 
-    def raw(self) -> DataFrame:
-        """Every stored document, once per alert_id."""
-        return self._bucketed().select(*ALERT_SCHEMA.fieldNames())
-
     def _bucketed(self) -> DataFrame:
+        schema = T.StructType([*STORE_SCHEMA.fields, T.StructField("bucket", T.IntegerType())])
         if not self._exists():
-            return self.spark.createDataFrame([], ALERT_SCHEMA).withColumn("bucket", bucket_of(self.buckets))
-        return self.spark.read.schema(T.StructType([*ALERT_SCHEMA.fields, T.StructField("bucket", T.IntegerType())])).parquet(
-            self.documents)
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(self.alerts)
 
     def upsert(self, batch: DataFrame) -> int:
-        """Adds the batch's documents whose alert_id the store does not hold yet; returns how many.
+        """Adds an alert for each of the batch's transactions that the store does not hold yet; returns how many.
 
-        A batch without new documents writes nothing.
+        A batch without new transactions writes nothing.
         """
-        docs = (batch.select(*ALERT_SCHEMA.fieldNames()).dropDuplicates(["alert_id"])
-                .withColumn("bucket", bucket_of(self.buckets)))
+        new = merge_alerts(batch.select(*ALERT_SCHEMA.fieldNames())).withColumn("_key", alert_key())
+        new = new.withColumn("bucket", F.pmod(F.xxhash64("_key"), F.lit(self.buckets)).cast("int"))
         if self._exists():
-            touched = [r[0] for r in docs.select("bucket").distinct().collect()]
-            ids = docs.select("bucket", "alert_id")
-            held = (self._bucketed().filter(F.col("bucket").isin(touched)).select("bucket", "alert_id")
-                    .join(ids, ["bucket", "alert_id"], "left_semi"))
-            docs = docs.join(held, ["bucket", "alert_id"], "left_anti")
-        docs = docs.persist()
+            touched = [r[0] for r in new.select("bucket").distinct().collect()]
+            held = self._bucketed().filter(F.col("bucket").isin(touched)).select("bucket", alert_key().alias("_key"))
+            new = new.join(held, ["bucket", "_key"], "left_anti")
+        new = new.select(*STORE_SCHEMA.fieldNames(), "bucket").persist()
         try:
-            written = docs.count()
+            written = new.count()
             if written:
-                docs.write.mode("append").partitionBy("bucket").parquet(self.documents)
+                new.write.mode("append").partitionBy("bucket").parquet(self.alerts)
             return written
         finally:
-            docs.unpersist()
+            new.unpersist()
 
     def read(self) -> DataFrame:
-        """One alert per transaction with its copies; ids 'unknown' stand alone."""
-        return merge_alerts(self.raw())
+        """Every stored alert with ``copies``, the documents merged into it when it was stored."""
+        return self._bucketed().select(*STORE_SCHEMA.fieldNames())

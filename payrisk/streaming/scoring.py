@@ -49,12 +49,11 @@ def score_messages(decoded: DataFrame, forest: ifo.Forest, scaler: fe.Scaler) ->
 def alert_documents(scored: DataFrame, high: float = -0.8, medium: float = -0.4) -> DataFrame:
     """One alert document per flagged row, in the store's schema."""
     flagged = scored.filter(F.col("prediction") == 1)
-    tx = F.coalesce(F.col("transaction_id"), F.lit("unknown"))
     ident = F.when(F.col("transaction_id").isNotNull(), F.concat(F.lit("tx:"), F.col("transaction_id"))) \
              .otherwise(F.concat_ws(":", F.lit("msg"), F.col("partition").cast("string"), F.col("offset").cast("string")))
     return flagged.select(
-        F.substring(F.sha2(ident, 256), 1, 24).alias("alert_id"), tx.alias("transaction_id"),
-        F.coalesce(F.col("timestamp"), F.lit("")).alias("event_time"), utc_now_text().alias("detection_time"),
+        F.substring(F.sha2(ident, 256), 1, 24).alias("alert_id"), "transaction_id",
+        F.col("timestamp").alias("event_time"), utc_now_text().alias("detection_time"),
         "type", "amount", "oldbalanceOrg", "newbalanceOrig", "oldbalanceDest", "newbalanceDest",
         F.col("prediction").cast("int").alias("prediction"), "anomaly_score",
         severity("anomaly_score", high, medium).alias("severity")).select(*ALERT_SCHEMA.fieldNames())

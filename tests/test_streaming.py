@@ -5,7 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from payrisk.operators import iforest as ifo
-from payrisk.schema import MESSAGE_SCHEMA
+from payrisk.schema import ALERT_SCHEMA, MESSAGE_SCHEMA
 from payrisk.sinks.alerts import AlertStore
 from payrisk.sources import messages as msg
 from payrisk.streaming import ingest, scoring
@@ -68,9 +68,9 @@ def test_stream_alerts_equal_batch_scoring_across_restart(spark, sf001, tmp_path
     assert progress.agg(F.sum("input_rows")).first()[0] == m.count()
     # Replaying everything into the same store adds no alert.
     store = AlertStore(os.path.join(out, "alerts"), spark)
-    before = store.raw().count()
+    before = store.read().count()
     store.upsert(batch.withColumn("detection_time", F.lit("2099-01-01T00:00:00Z")))
-    assert store.raw().count() == before
+    assert store.read().count() == before
 
 
 def test_progress_recorder_counts_every_row(spark, sf001, tmp_path):
@@ -97,7 +97,21 @@ def test_store_survives_a_batch_without_alerts(spark, sf001, tmp_path):
     docs = spark.read.parquet(os.path.join(sf001, "alert_store.parquet"))
     store = AlertStore(str(tmp_path / "alerts"), spark)
     assert store.upsert(docs.limit(0)) == 0 and store.read().count() == 0
-    assert store.upsert(docs) == docs.count() and store.upsert(docs) == 0
+    assert store.upsert(docs) == store.read().count() > 0 and store.upsert(docs) == 0
+
+
+def test_store_holds_one_alert_per_transaction(spark, tmp_path):
+    store = AlertStore(str(tmp_path / "alerts"), spark)
+
+    def documents(*rows):  # made-up alerts: (alert_id, transaction_id, detection_time)
+        return spark.createDataFrame([(a, t, None, d, "TRANSFER", 1.0, 1.0, 0.0, 0.0, 1.0, 1, -0.5, "MEDIUM")
+                                      for a, t, d in rows], ALERT_SCHEMA)
+
+    assert store.upsert(documents(("a", "t1", "10:02"), ("b", "t1", "10:01"), ("c", None, "10:01"), ("d", None, "10:01"),
+                                  ("e", "unknown", "10:01"))) == 4
+    assert store.upsert(documents(("f", "t1", "10:03"), ("g", "t2", "10:03"), ("c", None, "10:04"), ("h", None, "10:04"))) == 2
+    assert {(r["alert_id"], r["transaction_id"], r["copies"]) for r in store.read().collect()} == {
+        ("b", "t1", 2), ("c", None, 1), ("d", None, 1), ("e", "unknown", 1), ("g", "t2", 1), ("h", None, 1)}
 
 
 def test_folder_table_behind_a_uri_is_read(spark, sf001, tmp_path):
