@@ -15,6 +15,8 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -95,23 +97,24 @@ def _count(values: DataFrame, by: list[str], columns: int, per_column: int, todo
         found = [todo.get((group, place)) for place in places]
         return [(b.low, b.high, b.small) if b else None for b in found]
 
-    groups = sorted({group for group, _ in todo}, key=str)
     if by:
-        schema = T.StructType([*[values.schema[b] for b in by],
-                               T.StructField("_b", T.ArrayType(ends))])
+        schema = T.StructType([*[values.schema[b] for b in by], T.StructField("_b", T.ArrayType(ends))])
+        groups = {group for group, _ in todo}
         bracketed = values.join(values.sparkSession.createDataFrame([(*g, ends_of(g)) for g in groups], schema), by)
+        brackets = [F.col("_b")[p] for p in places]
     else:
-        bracketed = values.withColumn("_b", F.array(*[
-            F.struct(*[F.lit(x) for x in b]).cast(ends) if b else F.lit(None).cast(ends) for b in ends_of(())]))
+        bracketed = values
+        brackets = [F.struct(*[F.lit(x) for x in b or (None, None, None)]).cast(ends) for b in ends_of(())]
 
     def value(place: int) -> Column:
         return F.col(f"_v{place // per_column}")
 
     below = {tuple(row[:len(by)]): row[len(by):] for row in bracketed.groupBy(*by).agg(*[
-        F.count_if(value(p) < F.col("_b")[p].low).alias(f"_n{p}") for p in places]).collect()}
-    near = bracketed.select(*by, F.inline(F.filter(
-        F.array(*[F.struct(F.lit(p).alias("place"), value(p).alias("v"), F.col("_b")[p].alias("b")) for p in places]),
-        lambda x: x.v.between(x.b.low, x.b.high))))
+        F.count_if(value(p) < brackets[p].low).alias(f"_n{p}") for p in places]).collect()}
+    # Most rows lie in no bracket; they go before any record is built.
+    hits = [value(p).between(brackets[p].low, brackets[p].high) for p in places]
+    near = bracketed.filter(reduce(or_, hits)).select(*by, F.inline(F.array_compact(F.array(*[
+        F.when(hits[p], F.struct(F.lit(p).alias("place"), value(p).alias("v"), brackets[p].alias("b"))) for p in places]))))
     v, low, high = F.col("v"), F.col("b.low"), F.col("b.high")
     inside = (v > low) & (v < high)
     rows = near.groupBy(*by, "place").agg(
