@@ -2,9 +2,9 @@
 
 Every run of ``WINDOW_WORDS`` words is an edge of a De Bruijn graph over word
 runs. An edge that occurs in several documents belongs to the first of them; in
-the others, neighbouring edges with the same owner form a path without branches
-and are compacted into one span. A span's words are then compared with those at
-its coordinates in the owner before anything is removed.
+the others, neighbouring edges whose first places in the owner are neighbours too
+form a path without branches and are compacted into one span. A span's words are
+then compared with those at its place in the owner before anything is removed.
 
 Only edges that can repeat are shuffled: each edge contains a shorter run that
 its own words single out (the one with the smallest hash), and an edge whose
@@ -75,6 +75,14 @@ def signed(hashes: np.ndarray) -> np.ndarray:
     return hashes.view(np.int64)
 
 
+def first_place(edges: np.ndarray) -> int:
+    """The place of a text's first edge; the next edges count on from it.
+
+    The upper half is a digest of the text, so places in different texts under one id are never neighbours.
+    """
+    return int(edges @ np.arange(1, len(edges) + 1, dtype=np.uint64)) >> 33 << 32
+
+
 def shared_anchors(docs: DataFrame) -> DataFrame:
     """``doc_id`` and its anchors that other documents have too."""
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -93,57 +101,59 @@ def shared_anchors(docs: DataFrame) -> DataFrame:
 
 
 def repeated_paths(shared: DataFrame) -> DataFrame:
-    """Spans of later documents that repeat an earlier one: ``doc_id``, ``start``, ``edges``, ``edge``, ``owner``.
+    """Spans of later documents that repeat an earlier one: ``doc_id``, ``start``, ``edges``, ``owner``, ``owner_place``.
 
-    ``start`` counts words, ``edges`` the windows of the path, ``edge`` is the hash of its first.
+    ``start`` counts words, ``edges`` the windows of the path, ``owner_place`` is where its first lies in the owner.
     """
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             hashes, counts = word_hashes(batch.column(1).to_pylist(), lower=False)
-            ids, starts, found = [], [], []
+            ids, places, found = [], [], []
             for row, words in enumerate(np.split(hashes, np.cumsum(counts)[:-1])):
                 edges, anchors = edges_and_anchors(words)
                 wanted = batch.column(2)[row].values.to_numpy(zero_copy_only=False)
-                places = np.flatnonzero(np.isin(signed(anchors), wanted) & first_in_document(edges))
-                ids.append(np.full(len(places), row))
-                starts.append(places)
-                found.append(signed(edges[places]))
+                starts = np.flatnonzero(np.isin(signed(anchors), wanted) & first_in_document(edges))
+                ids.append(np.full(len(starts), row))
+                places.append(first_place(edges) + starts)
+                found.append(signed(edges[starts]))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(np.concatenate(ids))), pa.array(np.concatenate(starts), pa.int32()),
-                 pa.array(np.concatenate(found), pa.int64())], names=["doc_id", "start", "edge"])
-
-    edges = shared.select("doc_id", "text", "anchors").mapInArrow(candidates, "doc_id long, start int, edge long")
-    owners = edges.groupBy("edge").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last")).where(
-        "owner < last").drop("last")
-    later = edges.join(owners, "edge").where("doc_id > owner")
-    along = Window.partitionBy("doc_id").orderBy("start")
-    follows = (F.lag("start").over(along) == F.col("start") - 1) & (F.lag("owner").over(along) == F.col("owner"))
+                [batch.column(0).take(pa.array(np.concatenate(ids))), pa.array(np.concatenate(places), pa.int64()),
+                 pa.array(np.concatenate(found), pa.int64())], names=["doc_id", "place", "edge"])
+
+    edges = shared.select("doc_id", "text", "anchors").mapInArrow(candidates, "doc_id long, place long, edge long")
+    owners = edges.groupBy("edge").agg(
+        F.min("doc_id").alias("owner"), F.min_by("place", "doc_id").alias("owner_place"),
+        F.count(F.lit(1)).alias("documents")).where("documents > 1").drop("documents")
+    later = edges.join(owners, "edge").where("doc_id > owner").drop("edge")
+    along = Window.partitionBy("doc_id").orderBy("place")
+    follows = (F.lag("place").over(along) == F.col("place") - 1) & (F.lag("owner").over(along) == F.col("owner")) & (
+        F.lag("owner_place").over(along) == F.col("owner_place") - 1)
     numbered = later.withColumn("opens", F.coalesce((~follows).cast("int"), F.lit(1))).withColumn(
         "path", F.sum("opens").over(along))
     return numbered.groupBy("doc_id", "path").agg(
-        F.min("start").alias("start"), F.count(F.lit(1)).cast("int").alias("edges"),
-        F.max(F.when(F.col("opens") == 1, F.col("edge"))).alias("edge"), F.min("owner").alias("owner")).drop("path")
+        F.min("place").bitwiseAND(F.lit((1 << 32) - 1)).cast("int").alias("start"),
+        F.count(F.lit(1)).cast("int").alias("edges"), F.min("owner").alias("owner"),
+        F.min("owner_place").alias("owner_place")).drop("path")
 
 
 def owner_words(paths: DataFrame, shared: DataFrame) -> DataFrame:
-    """Where each path lies in its owner, and the digest of the words there."""
+    """The digest of the words at each path's place in its owner."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def describe(row: dict, hashes: np.ndarray) -> Iterator[tuple]:
-            words, edges = (row["text"] or "").encode("utf-8", "surrogatepass").split(), signed(run_hashes(hashes, WINDOW_WORDS))
-            order = np.argsort(edges, kind="stable")
+            words, edges = (row["text"] or "").encode("utf-8", "surrogatepass").split(), run_hashes(hashes, WINDOW_WORDS)
+            first = first_place(edges)
             for path in row["paths"]:
-                place = np.searchsorted(edges, path["edge"], sorter=order)
-                if place < len(edges) and edges[start := int(order[place])] == path["edge"]:
-                    yield row["doc_id"], path["edge"], path["edges"], start, span_digest(words, start, path["edges"])
+                if 0 <= (start := path["owner_place"] - first) < len(edges):
+                    yield row["doc_id"], path["owner_place"], path["edges"], span_digest(words, start, path["edges"])
 
-        return _per_document(batches, ["owner", "edge", "edges", "owner_start", "digest"], describe,
-                             [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary()])
+        return _per_document(batches, ["owner", "owner_place", "edges", "digest"], describe,
+                             [pa.int64(), pa.int64(), pa.int32(), pa.binary()])
 
-    asked = paths.select("owner", "edge", "edges").distinct().groupBy("owner").agg(
-        F.collect_list(F.struct("edge", "edges")).alias("paths"))
+    asked = paths.select("owner", "owner_place", "edges").distinct().groupBy("owner").agg(
+        F.collect_list(F.struct("owner_place", "edges")).alias("paths"))
     return shared.select(F.col("doc_id").alias("owner"), "text").join(asked, "owner").select(
         F.col("owner").alias("doc_id"), "text", "paths").mapInArrow(
-        read, "owner long, edge long, edges int, owner_start int, digest binary")
+        read, "owner long, owner_place long, edges int, digest binary")
 
 
 def span_digest(words: list[bytes], start: int, edges: int) -> bytes:
@@ -195,8 +205,8 @@ def remove_repeats(docs: DataFrame, keep_text: bool = True, id_col: str = "doc_i
         first_pass, f"{schema}, text string, anchors array<long>"), "sorted_out")
     shared = sorted_out.where("anchors IS NOT NULL")
     paths = written(repeated_paths(shared), "paths")
-    spans = paths.join(owner_words(paths, shared), ["owner", "edge", "edges"]).groupBy("doc_id").agg(
-        F.collect_list(F.struct("start", "edges", "digest", "owner", "owner_start")).alias("spans"))
+    spans = paths.join(owner_words(paths, shared), ["owner", "owner_place", "edges"]).groupBy("doc_id").agg(
+        F.collect_list(F.struct("start", "edges", "digest")).alias("spans"))
     rest = shared.select("doc_id", "text").join(spans, "doc_id", "left").select("doc_id", "text", "spans").mapInArrow(
         last_pass, schema)
     out = sorted_out.where("anchors IS NULL").select(*names).unionByName(rest)

@@ -44,3 +44,22 @@ def test_odd_rows_and_empty_tables(spark):
     got = sorted((r.doc_id or 0, r.n_removed) for r in passages.remove_repeats(docs, keep_text=False).collect())
     assert got == [(0, 0), (0, 0), (1, 0), (1, 0), (2, 30)]
     assert passages.remove_repeats(docs.limit(0)).count() == 0
+
+
+def test_passages_that_stand_apart_in_the_owner_all_go(spark):
+    def run(name, n=30):
+        return " ".join(f"{name}{i}" for i in range(n))
+
+    p, q, r = run("p"), run("q"), run("r", 200)
+    texts = [" ".join((p, q, p, r)), " ".join((p, r)), " ".join((r, p, q))]
+    got = passages.remove_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert [(x.n_words, x.n_removed, x.kept_text) for x in sorted(got)] == brute_force(texts)
+    assert sorted(got)[1].n_removed == 230
+
+
+def test_texts_under_one_id_are_separate_owners(spark):
+    words = [f"w{i}" for i in range(60)]
+    halves = [" ".join(words[:40]), " ".join(["x"] * 21 + words[21:])]  # both at their own places in the whole
+    docs = spark.createDataFrame([(1, halves[0]), (1, halves[1]), (2, " ".join(words))], "doc_id long, text string")
+    got = {r.doc_id: r.n_removed for r in passages.remove_repeats(docs).collect()}
+    assert got[2] == 60
