@@ -28,7 +28,11 @@ _ASSIGN = re.compile(
     r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.A | re.I)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{32,}")
-_ENCODED = re.compile(r"[A-Za-z0-9+/]{40,}(?:\r?\n[A-Za-z0-9+/]+)*={0,2}")
+# Between two lines of a value: a break, as such or escaped as in a JSON string, and the next line's indent.
+_BREAK = r"(?:\r?\n|(?:\\+r)?\\+n)(?:[\x20\t]|\\+t)*"
+_JOINT = re.compile(_BREAK)
+# The letter of an escaped break or tab just before a value is not part of it.
+_ENCODED = re.compile(rf"[A-Za-z0-9+/](?<!\\[nrt])[A-Za-z0-9+/]{{39,}}(?:{_BREAK}[A-Za-z0-9+/]+)*={{0,2}}")
 _HEX_BYTES = re.compile(r"[0-9A-Fa-f]{64,}")
 _TOKEN = re.compile(r"(eyJ[A-Za-z0-9_-]+)\.([A-Za-z0-9_-]+)\.([A-Za-z0-9_-]*)")
 
@@ -82,12 +86,26 @@ def key_kind(data: bytes) -> str | None:
 
 
 def _decoded(encoded: str) -> bytes:
-    """Base64 without its line breaks and padding, as bytes; a lone last character is left out."""
-    body = re.sub(r"[\r\n=]", "", encoded)
+    """Base64 without its line breaks, indents and padding, as bytes; a lone last character is left out."""
+    body = _JOINT.sub("", encoded).rstrip("=")
     body = body[:-1] if len(body) % 4 == 1 else body
     return binascii.a2b_base64(body + "=" * (-len(body) % 4))
 
 
+def _stated_lines(encoded: str) -> str:
+    """The first lines of ``encoded``, as many as the length at the start of a DER value asks for."""
+    head = _decoded(encoded[:12])
+    size = head[1] & 0x7F if head[1] & 0x80 else 0
+    wanted = 2 + size + (int.from_bytes(head[2:2 + size], "big") if size else head[1])
+    held = start = 0
+    for joint in _JOINT.finditer(encoded):
+        held += joint.start() - start
+        if held * 3 // 4 >= wanted:
+            return encoded[:joint.start()]
+        start = joint.end()
+    return encoded
+
+
 def _is_token_header(part: str) -> bool:
     try:
         header = json.loads(base64.urlsafe_b64decode(part + "=" * (-len(part) % 4)))
@@ -110,8 +128,8 @@ def confirmed_spans(text: str) -> list[tuple[int, int, str]]:
     """(start, end, kind) of encoded values that parse as keys or signed tokens."""
     found = []
     for match in _ENCODED.finditer(text):
-        # Wrapped keys span lines; a key on one line may be followed by a line of ordinary words.
-        for candidate in dict.fromkeys((match[0], re.split(r"[\r\n]", match[0], maxsplit=1)[0])):
+        # Wrapped keys span lines; a key may be followed by lines of ordinary words.
+        for candidate in dict.fromkeys((match[0], _JOINT.split(match[0], maxsplit=1)[0], _stated_lines(match[0]))):
             if kind := key_kind(_decoded(candidate)):
                 found.append((match.start(), match.start() + len(candidate), kind))
                 break

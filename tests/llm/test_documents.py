@@ -154,6 +154,21 @@ def test_secrets_are_found_and_confirmed(spark):
     assert got[5] == got[6] == got[7] == got[8] == got[9] == []
 
 
+@pytest.mark.parametrize("filler", [100, 101, 102])  # with and without padding at the end
+def test_keys_in_strings_and_indented_blocks_are_found(filler):
+    # The key is made up for this test.
+    private = b"\x30\x82" + (filler + 7).to_bytes(2, "big") + b"\x02\x01\x00\x30\x00\x04" + bytes([filler]) + b"\x07" * filler
+    lines = re.findall(".{1,64}", base64.b64encode(private).decode())
+    pem = "\n".join(["-----BEGIN PRIVATE KEY-----", *lines, "-----END PRIVATE KEY-----", ""])
+    string = json.dumps({"private_key": pem})
+    for text, joint in ((string, r"\n"), (json.dumps(string), r"\\n"), (json.dumps(pem.replace("\n", "\r\n")), r"\r\n"),
+                        ("key: |\n" + re.sub("^", "    ", pem, flags=re.M), "\n    "),
+                        ("key:\r\n\t" + "\r\n\t".join(lines) + "\r\nother: value", "\r\n\t"),
+                        (r"key\n" + r"\n".join(lines) + r"\nThe end", r"\n")):
+        found = [(kind, text[start:end]) for start, end, kind in secret_scan.confirmed_spans(text)]
+        assert found == [("private_key", joint.join(lines))]
+
+
 def made_up_corpus(spark, n=400):
     """Two languages of invented syllables; every fourth text repeats or shouts."""
     random = np.random.default_rng(3)
