@@ -2,10 +2,10 @@
 
 Several random trees branch the documents by minwise tokens: at each node a
 document goes to the child named by the smallest of its shingles under the
-node's hash function, and in every fourth node also to a child of a second
-function. Similar documents mostly choose the same path. A node small enough is
-compared exhaustively on sketches of the sets, and what looks similar is
-confirmed on the full sets.
+node's hash function, and in many nodes also to children of further functions.
+Similar documents mostly choose the same path. A node small enough is compared
+exhaustively on sketches of the sets, and what looks similar is confirmed on the
+full sets.
 
 Documents with equal sets are one class throughout. Links are looked for twice:
 first each document's best partner per node, which ties dense groups together
@@ -29,8 +29,13 @@ from payrisk.llm.shingles import shingle_signatures
 
 TREES = 8
 LEVELS = 8
+FUNCTIONS = 16  # hash functions of each level, used on no other
+# Mean children of a document in a large node, from the first level on. They keep 99.5 % of the pairs with
+# similarity 0.8 together in some node however deep the trees get; more similar pairs are lost less often.
+CHILDREN = (1.25, 2.0, 2.0, 1.25, 1.25, 1.25, 1.25)
 NODE_ROWS = 512
-SKETCH_SLACK = 0.17  # a sketch of 64 minima underrates a pair's similarity by more once in several thousand pairs
+SKETCH_MINIMA = 64
+SKETCH_SLACK = 0.17  # a sketch of 64 minima underrates a pair at 0.8 by more once in about 1200 pairs
 
 
 def tree_leaves(classes: DataFrame) -> DataFrame:
@@ -38,13 +43,15 @@ def tree_leaves(classes: DataFrame) -> DataFrame:
 
     Nodes still larger than ``NODE_ROWS`` on the last level hold documents that are alike throughout.
     """
-    def child(*path: Column) -> Column:
-        return F.xxhash64(*path)
-
-    trees = F.posexplode(F.transform(F.sequence(F.lit(0), F.lit(TREES - 1)),
-                                     lambda tree: F.slice("lowest", tree * LEVELS + 1, LEVELS)))
-    rows = classes.select("doc_id", trees.alias("tree", "steps")).select(
-        "doc_id", "steps", child(F.col("tree"), F.get("steps", F.lit(0))).alias("node"))
+    def children(level: int) -> Column:
+        whole, part = divmod(CHILDREN[level - 1], 1)
+        count = F.lit(int(whole)) + (F.pmod("node", F.lit(100)) < round(100 * part)).cast("int")
+        first = F.pmod(F.xxhash64("node", F.lit(level)), F.lit(FUNCTIONS)).cast("int")
+        return F.transform(F.sequence(F.lit(0), count - 1), lambda i: F.xxhash64(
+            "node", (first + i) % FUNCTIONS, F.get("minima", (first + i) % FUNCTIONS)))
+
+    rows = classes.select("doc_id", F.explode(F.transform(
+        F.sequence(F.lit(0), F.lit(TREES - 1)), lambda tree: F.xxhash64(tree, F.get("lowest", tree)))).alias("node"))
     leaves = []
     for level in range(1, LEVELS + 1):
         sizes = rows.groupBy("node").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
@@ -57,9 +64,8 @@ def tree_leaves(classes: DataFrame) -> DataFrame:
         large = placed.where(F.col("size") > NODE_ROWS)
         if large.isEmpty():
             break
-        rows = large.select("doc_id", "steps", child(F.col("node"), F.get("steps", F.lit(level))).alias("node")).unionByName(
-            large.where(F.pmod("node", F.lit(4)) == 0).select("doc_id", "steps", child(
-                F.col("node"), F.lit(-1), F.get("steps", F.lit((level + LEVELS // 2) % LEVELS))).alias("node")))
+        minima = classes.select("doc_id", F.slice("lowest", level * FUNCTIONS + 1, FUNCTIONS).alias("minima"))
+        rows = large.select("doc_id", "node").join(minima, "doc_id").select("doc_id", F.explode(children(level)).alias("node"))
     found = leaves[0]
     for more in leaves[1:]:
         found = found.unionByName(more)
@@ -115,7 +121,7 @@ def best_partners(members: DataFrame, threshold: float) -> DataFrame:
         ids = table.column("doc_id").to_numpy()
         best, partner = np.zeros(len(ids), np.int64), np.full(len(ids), -1)
         for left, right, same in look_alikes(table, threshold):
-            grade = np.minimum(same, int(0.9 * TREES * LEVELS))
+            grade = np.minimum(same, int(0.9 * SKETCH_MINIMA))
             better = grade >= best[right]
             best[right[better]], partner[right[better]] = grade[better], left[better]
         linked = np.flatnonzero(partner >= 0)
@@ -219,7 +225,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float =
     texts are linked, and a row without an id stays by itself. An empty table gives no rows.
     """
     source = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    signed = written(shingle_signatures(source, shingle_words, TREES * LEVELS), "signatures")
+    signed = written(shingle_signatures(source, shingle_words, LEVELS * FUNCTIONS).withColumn(
+        "sketch", F.substring("sketch", 1, SKETCH_MINIMA)), "signatures")
     firsts = written(signed.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("class").agg(
         F.min("doc_id").alias("first_id")), "classes")
     classes = signed.join(firsts.select("class", F.col("first_id").alias("doc_id")), ["class", "doc_id"]).dropDuplicates(

@@ -52,6 +52,18 @@ def test_groups_equal_those_of_all_pairs(spark, texts, node_rows, monkeypatch):
     assert all(r.kept == (r.doc_id == r.component_id) for r in got.values())
 
 
+def test_pairs_in_large_nodes_stay_together(spark, monkeypatch):
+    """Pairs of similarity 0.8 that share a template with many others still meet on the last level."""
+    monkeypatch.setattr(near_dedup, "NODE_ROWS", 1)  # no node is small enough before the last level
+    random, pairs = np.random.default_rng(6), 4000
+    first = random.integers(0, 1 << 31, (pairs, 128))
+    second = np.where(random.random(first.shape) < 0.8, first, random.integers(0, 1 << 31, first.shape))
+    rows = [(2 * i + side, lowest[i].tolist()) for side, lowest in enumerate((first, second)) for i in range(pairs)]
+    leaves = near_dedup.tree_leaves(spark.createDataFrame(rows, "doc_id long, lowest array<int>"))
+    met = leaves.where("size > 1").selectExpr("node", "doc_id div 2 AS pair").groupBy("node", "pair").count().where("count = 2")
+    assert met.select("pair").distinct().count() >= 0.99 * pairs
+
+
 def test_one_document_of_each_group_stays(spark):
     text = " ".join(f"w{i}" for i in range(50))
     docs = spark.createDataFrame([(1, text, "a"), (1, text, "a"), (2, text + " more", "b"), (None, text, "c"), (3, None, None)],
