@@ -1,4 +1,4 @@
-"""Jobs of ``(spark, folder)`` over the tables ``documents`` and ``labels``.
+"""Jobs of ``(spark, folder)`` over the tables ``documents``, ``labels`` and ``pages``.
 
 Each runs one operator with its production settings on the whole table and
 returns ids, counts and digests of what the operator made.
@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payrisk.llm import exact_dedup, fingerprints, language, mixing, near_dedup, packing, passages, quality, secret_scan
+from payrisk.llm import (exact_dedup, fingerprints, language, main_text, mixing, near_dedup, packing, passages, quality,
+                         secret_scan)
 from payrisk.llm.common import id_fold, read_documents
 
 GOOD_FROM = 0.3
@@ -91,3 +92,11 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     base = found.withColumn("base", F.filter("found", lambda s: s["base"]))
     return base.select("doc_id", *map(count, ("assign", "access", "hex")), F.sha2(listed("base").cast("binary"), 256).alias("base_sha256"),
                        listed("found").alias("spans"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page, learned from pages that mark their article themselves."""
+    pages = spark.read.parquet(f"{folder}/pages.parquet")
+    model = main_text.fit_main_text(main_text.marked_articles(main_text.sampled_pages(pages)))
+    return main_text.extract_main_text(pages, model).select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
