@@ -10,8 +10,9 @@ full sets.
 Documents with equal sets are one class throughout. Links are looked for twice:
 first each document's best partner per node, which ties dense groups together
 with few links; then every pair of a node whose documents are still in
-different components. So a large group of near copies costs no more than its
-size, and no link between components is lost.
+different components. A large node that is nearly one component branches no
+further. So a large group of near copies costs no more than its size, and no
+link between components is lost.
 """
 
 from __future__ import annotations
@@ -38,10 +39,13 @@ SKETCH_MINIMA = 64
 SKETCH_SLACK = 0.17  # a sketch of 64 minima underrates a pair at 0.8 by more once in about 1200 pairs
 
 
-def tree_leaves(classes: DataFrame) -> DataFrame:
+def tree_leaves(classes: DataFrame, link: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, DataFrame | None]:
     """``node``, ``doc_id`` and ``size`` of every node where a tree ends with more than one document.
 
-    Nodes still larger than ``NODE_ROWS`` on the last level hold documents that are alike throughout.
+    A large node also ends when all but ``NODE_ROWS`` of its documents are one component: a pair inside a component
+    needs no further look. ``link`` finds the components (``doc_id``, ``component``) from the large nodes of the first
+    level; they are returned too, or None if there is no large node. Nodes that are large on the last level hold
+    documents that are alike throughout.
     """
     def children(level: int) -> Column:
         whole, part = divmod(CHILDREN[level - 1], 1)
@@ -52,24 +56,36 @@ def tree_leaves(classes: DataFrame) -> DataFrame:
 
     rows = classes.select("doc_id", F.explode(F.transform(
         F.sequence(F.lit(0), F.lit(TREES - 1)), lambda tree: F.xxhash64(tree, F.get("lowest", tree)))).alias("node"))
-    leaves = []
+    found, components = None, None
     for level in range(1, LEVELS + 1):
         sizes = rows.groupBy("node").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-        placed = rows.join(sizes, "node")
-        if level == LEVELS:
-            leaves.append(placed.select("node", "doc_id", "size"))
-            break
-        placed = written(placed, f"level{level}")
-        leaves.append(placed.where(F.col("size") <= NODE_ROWS).select("node", "doc_id", "size"))
+        placed = written(rows.join(sizes, "node"), f"level{level}")
         large = placed.where(F.col("size") > NODE_ROWS)
-        if large.isEmpty():
+        done = level == LEVELS or large.isEmpty()
+        if not done:
+            if components is None:
+                components = link(large)
+            outside = with_components(large, components).groupBy("node", "size", "component").agg(
+                F.count(F.lit(1)).alias("documents")).groupBy("node").agg(
+                (F.max("size") - F.max("documents")).alias("others"))
+            mixed = written(large.join(outside.where(F.col("others") > NODE_ROWS), "node", "left_semi"), f"mixed{level}")
+            placed = placed.join(mixed.select("node").distinct(), "node", "left_anti")
+            done = mixed.isEmpty()
+        ended = placed.select("node", "doc_id", "size")
+        found = ended if found is None else found.unionByName(ended)
+        if done:
             break
         minima = classes.select("doc_id", F.slice("lowest", level * FUNCTIONS + 1, FUNCTIONS).alias("minima"))
-        rows = large.select("doc_id", "node").join(minima, "doc_id").select("doc_id", F.explode(children(level)).alias("node"))
-    found = leaves[0]
-    for more in leaves[1:]:
-        found = found.unionByName(more)
-    return found
+        rows = mixed.select("doc_id", "node").join(minima, "doc_id").select("doc_id", F.explode(children(level)).alias("node"))
+    return found, components
+
+
+def with_components(members: DataFrame, components: DataFrame | None) -> DataFrame:
+    """``members`` and the ``component`` of each document, itself if it has no link."""
+    if components is None:
+        return members.withColumn("component", F.col("doc_id"))
+    return members.join(components.withColumnRenamed("component", "root"), "doc_id", "left").withColumn(
+        "component", F.coalesce("root", "doc_id")).drop("root")
 
 
 def look_alikes(table: pa.Table, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -196,11 +212,12 @@ def in_blocks(members: DataFrame) -> DataFrame:
 def still_apart(members: DataFrame) -> DataFrame:
     """Nodes with several components, laid out so that every pair across components meets in one block.
 
-    Documents outside a node's first component are set against all of its documents, block by block.
+    Documents outside a node's largest component are set against all of its documents, block by block.
     """
-    nodes = members.groupBy("node").agg(F.min("component").alias("first"), F.max("component").alias("last")).where(
-        "first <> last").drop("last")
-    rows = members.join(nodes, "node").withColumn("outside", F.col("component") != F.col("first"))
+    nodes = members.groupBy("node", "component").agg(F.count(F.lit(1)).alias("documents")).groupBy("node").agg(
+        F.max(F.struct("documents", "component")).alias("largest"), F.count(F.lit(1)).alias("components")).where(
+        "components > 1").select("node", F.col("largest.component").alias("largest"))
+    rows = members.join(nodes, "node").withColumn("outside", F.col("component") != F.col("largest"))
     outside = rows.where("outside").groupBy("node").agg(F.count(F.lit(1)).alias("others"))
     rows = rows.join(outside, "node").withColumn("across", F.ceil(F.col("size") / NODE_ROWS)).withColumn(
         "down", F.when(F.col("size") <= NODE_ROWS, F.lit(1)).otherwise(F.ceil(F.col("others") / NODE_ROWS)))
@@ -232,19 +249,25 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float =
     classes = signed.join(firsts.select("class", F.col("first_id").alias("doc_id")), ["class", "doc_id"]).dropDuplicates(
         ["doc_id"])
     narrow = written(classes.select("doc_id", "n_shingles", "sketch", "lowest"), "narrow")
-    members = written(tree_leaves(narrow).join(narrow.select("doc_id", "n_shingles", "sketch"), "doc_id"), "members")
+    sketches = narrow.select("doc_id", "n_shingles", "sketch")
     sets = signed.select("doc_id", "n_shingles", "shingles")
 
-    alone = in_blocks(members.withColumn("component", F.col("doc_id"))).drop("size")
-    links = written(confirmed(best_partners(alone, threshold), sets, threshold), "first_links")
-    tied = connected_components(links)
-    grouped = members.join(
-        tied.select(F.col("node").alias("doc_id"), "root"), "doc_id", "left").withColumn(
-        "component", F.coalesce("root", "doc_id"))
+    def link(members: DataFrame, known: DataFrame | None = None) -> DataFrame:
+        """``known`` components, grown by each document's best partner among ``members``."""
+        seen = in_blocks(with_components(members, known)).drop("size")
+        links = confirmed(best_partners(seen, threshold), sets, threshold)
+        if known is not None:
+            links = links.unionByName(known.select(F.col("doc_id").alias("a"), F.col("component").alias("b")))
+        return connected_components(links).withColumnsRenamed({"node": "doc_id", "root": "component"})
+
+    leaves, first = tree_leaves(narrow, lambda large: link(large.join(sketches, "doc_id")))
+    members = written(leaves.join(sketches, "doc_id"), "members")
+    tied = link(members, first)
+    grouped = with_components(members, tied)
     near = with_look_alikes(still_apart(grouped), threshold)
     rest = written(linked_components(near.join(signed.select("doc_id", "n_shingles", "sketch", "shingles"), "doc_id"),
                                      threshold), "other_links")
-    roots = connected_components(rest.unionByName(tied.select(F.col("node").alias("a"), F.col("root").alias("b"))))
+    roots = connected_components(rest.unionByName(tied.select(F.col("doc_id").alias("a"), F.col("component").alias("b"))))
     named = firsts.join(roots.withColumnRenamed("node", "first_id"), "first_id", "left").select(
         "class", F.coalesce("root", "first_id").alias("component"))
     return signed.select("doc_id", "n_shingles", "class").join(named, "class", "left").select(

@@ -59,11 +59,27 @@ def test_pairs_in_large_nodes_stay_together(spark, monkeypatch):
     first = random.integers(0, 1 << 31, (pairs, 128))
     second = np.where(random.random(first.shape) < 0.8, first, random.integers(0, 1 << 31, first.shape))
     rows = [(2 * i + side, lowest[i].tolist()) for side, lowest in enumerate((first, second)) for i in range(pairs)]
-    leaves = near_dedup.tree_leaves(spark.createDataFrame(rows, "doc_id long, lowest array<int>"))
+    unlinked = spark.createDataFrame([], "doc_id long, component long")
+    leaves, _ = near_dedup.tree_leaves(spark.createDataFrame(rows, "doc_id long, lowest array<int>"), lambda large: unlinked)
     met = leaves.where("size > 1").selectExpr("node", "doc_id div 2 AS pair").groupBy("node", "pair").count().where("count = 2")
     assert met.select("pair").distinct().count() >= 0.99 * pairs
 
 
+def test_large_groups_of_copies_do_not_multiply(spark, monkeypatch):
+    random = np.random.default_rng(9)
+    base, rows, members = [f"w{i}" for i in range(120)], [], []
+    for i in range(3000):
+        copy = list(base)
+        for place in random.choice(120, 3, replace=False):
+            copy[place] = f"v{random.integers(1 << 30)}"
+        rows.append((i, " ".join(copy)))
+    leaves = near_dedup.tree_leaves
+    monkeypatch.setattr(near_dedup, "tree_leaves", lambda *given: members.append(leaves(*given)) or members[-1])
+    got = near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), shingle_words=2)
+    assert [r.component_id for r in got.select("component_id").distinct().collect()] == [0]
+    assert members[0][0].count() < 20 * len(rows)
+
+
 def test_one_document_of_each_group_stays(spark):
     text = " ".join(f"w{i}" for i in range(50))
     docs = spark.createDataFrame([(1, text, "a"), (1, text, "a"), (2, text + " more", "b"), (None, text, "c"), (3, None, None)],
