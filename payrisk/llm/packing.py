@@ -68,6 +68,7 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, limit: int
         "*", F.monotonically_increasing_id().alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
 
 
-def write_buckets(sequences: DataFrame, path: str) -> None:
-    """Write sequences with one folder per length, the layout a batch loader reads."""
+def bucketed(sequences: DataFrame, path: str) -> DataFrame:
+    """``sequences`` written to ``path`` with one folder per length, the layout a batch loader reads, and read back."""
     sequences.write.partitionBy("length").parquet(path)
+    return sequences.sparkSession.read.schema(sequences.schema).parquet(path).select(*sequences.columns)

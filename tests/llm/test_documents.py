@@ -9,7 +9,7 @@ import zlib
 import numpy as np
 import pytest
 
-from payrisk.llm import exact_dedup, fingerprints, language, mixing, packing, quality, secret_scan
+from payrisk.llm import exact_dedup, fingerprints, language, mixing, packing, quality, secret_scan, tokens
 from payrisk.llm.tokens import ChunkEncoder, read_vocabulary
 
 SCHEMA = "doc_id long, text string, source string, size string, label string, block int"
@@ -56,12 +56,16 @@ def test_one_row_of_each_text_stays_with_all_columns(docs, odd):
     assert exact_dedup.drop_copies(odd.limit(0)).count() == exact_dedup.label_copies(odd.limit(0)).count() == 0
 
 
-def test_ids_equal_those_of_the_tokenizer():
-    vocabulary = read_vocabulary()
-    encoder = ChunkEncoder(vocabulary)
+@pytest.mark.parametrize("cached", [tokens.CACHED, 5])
+def test_ids_equal_those_of_the_tokenizer(monkeypatch, cached):
+    monkeypatch.setattr(tokens, "CACHED", cached)
+    encoder = ChunkEncoder(read_vocabulary())
     whole = encoder._tokenizer
-    for text, ids in zip(TEXTS, encoder.encode(TEXTS), strict=True):
-        assert np.frombuffer(ids, "<u4").tolist() == whole.encode(text or "", add_special_tokens=False).ids
+    random = np.random.default_rng(7)
+    signs = [*"ab'sSreΣσςİıßÉéñ½²٣7_-!\"\t\n\r\v\x00\x1c\x1d\x85\xa0\u2028\u200b\u0301\u0345中文🙂\ufffd  ", "e\u0301", "'LL", "'re", "</w>", "<|", "endoftext|>"]
+    for texts in [TEXTS, *(["".join(random.choice(signs, random.integers(1, 30))) for _ in range(40)] for _ in range(50))]:
+        for text, ids in zip(texts, encoder.encode(texts), strict=True):
+            assert np.frombuffer(ids, "<u4").tolist() == whole.encode(text or "", add_special_tokens=False).ids, repr(text)
 
 
 def test_pieces_rebuild_every_document(docs):
@@ -77,6 +81,15 @@ def test_pieces_rebuild_every_document(docs):
         assert [p.start for p in mine] == [sum(q.length for q in mine[:i]) for i in range(len(mine))]
 
 
+def test_sequences_lie_in_folders_of_one_length(docs, tmp_path):
+    sequences = packing.pack_documents(docs, limit=64)
+    back = packing.bucketed(sequences, str(tmp_path / "packed"))
+    assert back.columns == sequences.columns
+    assert sorted(back.drop("sequence_id").collect()) == sorted(sequences.drop("sequence_id").collect())
+    lengths = {row.length for row in back.select("length").distinct().collect()}
+    assert {f"length={n}" for n in lengths} == {path.name for path in (tmp_path / "packed").glob("length=*")}
+
+
 def test_edited_texts_and_likeness(docs, odd):
     rows = sorted(docs.collect(), key=lambda r: r.doc_id)
     got = {r.doc_id: r for r in fingerprints.fingerprint_edits(docs).collect()}
