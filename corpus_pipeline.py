@@ -2,20 +2,24 @@
 
 Poor documents go, then exact copies, then all but one of each group of near
 copies; the rest is mixed to source weights and packed. Each stage's result is
-written below the shared folder and read back as the next one's input.
+written below the shared folder and read back as the next one's input; the
+sequences are written by length.
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from payrisk.llm.common import read_documents, written
 from payrisk.llm.exact_dedup import drop_copies
 from payrisk.llm.mixing import repeat_by_weight
 from payrisk.llm.near_dedup import drop_near_duplicates
-from payrisk.llm.packing import pack_documents
+from payrisk.llm.packing import bucketed, pack_documents
 from payrisk.llm.quality import drop_poor, fit_quality_model
 from payrisk.llm.queries import GOOD_FROM, labelled_quality
+from payrisk.session import run_dir
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -50,6 +54,6 @@ STAGES = [("quality", keep_good), ("exact copies", keep_distinct), ("near copies
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_documents(spark, folder)
-    for name, stage in STAGES:
+    for name, stage in STAGES[:-1]:
         docs = written(stage(spark, docs, folder), name.replace(" ", "_"))
-    return docs
+    return bucketed(STAGES[-1][1](spark, docs, folder), os.path.join(run_dir(spark, "corpus"), "sequences"))
