@@ -8,11 +8,14 @@ pass.
 
 from __future__ import annotations
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from payrisk.functions.columns import ratio
 from payrisk.functions.metrics import metric_columns
+from payrisk.operators.profile import histogram
+from payrisk.operators.quantiles import quantiles
 
 
 def confusion_counts(df: DataFrame, predictors: dict[str, Column | str], label: str = "isFraud",
@@ -149,3 +152,42 @@ def feature_gaps(df: DataFrame, features: list[str], label: str = "isFraud", dig
         "feature", F.round("fm", digits).alias("fraud_mean"), F.round("nm", digits).alias("normal_mean"),
         F.round("_gap", digits).alias("gap"), F.round("fs", digits).alias("fraud_std"),
         F.row_number().over(w).cast("int").alias("rank"))
+
+
+def threshold_curve(scored: DataFrame, score: str = "anomaly_score", label: str = "isFraud", range_rows: int = 1 << 20) -> DataFrame:
+    """What flagging every row at or below each distinct ``score`` would catch: counts, recall, precision and F1.
+
+    Equal scores are summed first, so they enter together. The scores are cut into ranges of about ``range_rows``; counts run
+    inside each range and start from the totals of the ranges below. Rows without a score are left out.
+    """
+    steps = scored.where(F.col(score).isNotNull()).groupBy(F.col(score).alias("threshold")).agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(F.col(label) == 1).alias("frauds"))
+    total = steps.agg(F.count(F.lit(1)).alias("steps"), F.sum("rows").alias("rows"), F.sum("frauds").alias("frauds")).first()
+    ranges = max(1, -(-total["steps"] // range_rows))
+    cuts = sorted(set(steps.approxQuantile("threshold", [i / ranges for i in range(1, ranges)], 0.25 / ranges))) if ranges > 1 else []
+    placed = Bucketizer(splits=[float("-inf"), *cuts, float("inf")], inputCol="threshold", outputCol="range",
+                        handleInvalid="keep").transform(steps) if cuts else steps.withColumn("range", F.lit(0.0))
+    below = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)  # one row per range
+    starts = placed.groupBy("range").agg(F.sum("rows").alias("r"), F.sum("frauds").alias("f")).select(
+        "range", F.coalesce(F.sum("r").over(below), F.lit(0)).alias("r"), F.coalesce(F.sum("f").over(below), F.lit(0)).alias("f"))
+    within = Window.partitionBy("range").orderBy("threshold")
+    counts = placed.withColumns({"rows": F.sum("rows").over(within), "frauds": F.sum("frauds").over(within)}).join(starts, "range").select(
+        "threshold", (F.col("rows") + F.col("r")).alias("flagged"), (F.col("frauds") + F.col("f")).alias("tp")).withColumn(
+        "fp", F.col("flagged") - F.col("tp"))
+
+    def share(part: Column, whole: Column) -> Column:
+        return F.coalesce(F.try_divide(part, whole), F.lit(0.0))
+
+    frauds, normal = F.lit(total["frauds"] or 0), F.lit((total["rows"] or 0) - (total["frauds"] or 0))
+    return counts.withColumns({
+        "recall": share(F.col("tp"), frauds), "false_positive_rate": share(F.col("fp"), normal),
+        "precision": share(F.col("tp"), F.col("flagged"))}).withColumn(
+        "f1", share(2 * F.col("precision") * F.col("recall"), F.col("precision") + F.col("recall")))
+
+
+def missed_score_spread(scored: DataFrame, bins: int = 20, label: str = "isFraud") -> DataFrame:
+    """The scores of frauds that were not flagged, in equal bins, with their quartiles on every row; no row without any."""
+    missed = scored.where((F.col(label) == 1) & (F.col("prediction") == 0)).select("anomaly_score")
+    parts = {r["q"]: r["value"] for r in quantiles(missed, ["anomaly_score"], [0.25, 0.5, 0.75]).collect()}
+    return histogram(missed, "anomaly_score", bins).where("lo IS NOT NULL").withColumns(
+        {name: F.lit(parts.get(q)).cast("double") for name, q in (("q1", 0.25), ("median", 0.5), ("q3", 0.75))})

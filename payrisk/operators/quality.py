@@ -17,8 +17,8 @@ from payrisk.session import allow_duplicate_json_keys
 from payrisk.sources.messages import parse_json_object
 
 
-def valid_transactions(df: DataFrame) -> DataFrame:
-    """Rows with a non-null amount >= 0, all four balances and a known type.
+def is_valid_transaction() -> Column:
+    """True for a non-null amount >= 0, all four balances and a known type.
 
     NaN amounts pass (NaN >= 0 holds in Spark), as do zero amounts, negative
     balances and a null step; the stream scorer drops those later.
@@ -26,7 +26,12 @@ def valid_transactions(df: DataFrame) -> DataFrame:
     cond = F.col("amount").isNotNull() & (F.col("amount") >= 0) & known_type("type")
     for c in BALANCE_COLUMNS:
         cond = cond & F.col(c).isNotNull()
-    return df.filter(cond)
+    return cond
+
+
+def valid_transactions(df: DataFrame) -> DataFrame:
+    """The rows that are valid transactions."""
+    return df.filter(is_valid_transaction())
 
 
 def complete_numbers() -> Column:

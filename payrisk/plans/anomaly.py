@@ -14,6 +14,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from payrisk.functions.columns import severity, type_dummies
 from payrisk.functions.metrics import metric_columns
 from payrisk.operators import evaluate as ev
 from payrisk.operators import features as fe
@@ -132,6 +133,19 @@ def isolation_forest_training(spark: SparkSession, base: str, out_dir: str | Non
     return preds
 
 
+def score_threshold_curve(spark: SparkSession, base: str, scored: DataFrame | None = None) -> DataFrame:
+    """Recall, precision and false alarms at every cut of the anomaly score.
+
+    This job and the next take the rows that the training job returned; without them they train first.
+    """
+    return ev.threshold_curve(scored or isolation_forest_training(spark, base))
+
+
+def missed_fraud_scores(spark: SparkSession, base: str, scored: DataFrame | None = None) -> DataFrame:
+    """How far above the decision boundary the missed frauds score."""
+    return ev.missed_score_spread(scored or isolation_forest_training(spark, base))
+
+
 def _experiment_metrics(counts: DataFrame) -> DataFrame:
     m = metric_columns()
     return counts.select(
@@ -266,6 +280,9 @@ def _compare(spark: SparkSession, base: str, out_dir: str):
     return prepared, scaler, (fb, nb), (fc, nc), ev.binary_metrics(counts)
 
 
+PROMOTED = "production"  # the registry name whose newest version is the promoted model
+
+
 def model_promotion(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Baseline against challenger on the test rows; the challenger is promoted when its recall is at least
     the baseline's. Checks the challenger's stability over three refits and saves the promoted model."""
@@ -278,7 +295,7 @@ def model_promotion(spark: SparkSession, base: str, out_dir: str | None = None)
     winner, nodes, name = (fc, nc, "challenger") if promote else (fb, nb, "baseline")
     m = {k: by[name][k] for k in ("accuracy", "precision", "recall", "f1", "tp", "fp", "fn", "tn")}
     m["stable"] = bool(stability.filter(F.col("metric") == "recall").first()["stable"])
-    ModelRegistry(spark, os.path.join(out_dir, "models")).save_forest("production", winner, nodes, scaler, m)
+    ModelRegistry(spark, os.path.join(out_dir, "models")).save_forest(PROMOTED, winner, nodes, scaler, m)
     return metrics.select(
         F.col("predictor").alias("model"), "accuracy", "precision", "recall", "f1", "tp", "fp", "fn", "tn",
         ((F.col("predictor") == "challenger") == F.lit(promote)).alias("promoted"))
@@ -341,7 +358,7 @@ def train_and_save(spark: SparkSession, base: str, params: ifo.ForestParams, out
 
 
 def stream_scoring(spark: SparkSession, base: str, out_dir: str | None = None, registry: ModelRegistry | None = None,
-                   model: str = "production") -> DataFrame:
+                   model: str = PROMOTED) -> DataFrame:
     """Scores the message topic as a stream with the production forest; returns the alert store.
 
     Serves the newest version of ``model`` in ``registry``. Without a registry,
@@ -356,3 +373,32 @@ def stream_scoring(spark: SparkSession, base: str, out_dir: str | None = None, r
     source = ingest.file_message_stream(spark, base, "payment_messages")
     scoring.run_scoring(source, forest, scaler, out_dir)
     return scoring.alerts(spark, out_dir).select(*ALERT_COLUMNS)
+
+
+def score_history(rows: DataFrame, forest: ifo.Forest, scaler: fe.Scaler) -> DataFrame:
+    """``seq``, ``scored``, ``anomaly_score``, ``prediction`` and ``severity``; null where a row cannot be scored."""
+    usable = rows.withColumn("scored", F.coalesce(qa.is_valid_transaction() & qa.complete_numbers(), F.lit(False)))
+    dummies = type_dummies("type")
+    scaled = usable.withColumns({f"scaled_{f}": F.when(F.col("scored"), (dummies.get(f, F.col(f)).cast("double") - F.lit(m)) / F.lit(s))
+                                 for f, m, s in zip(scaler.features, scaler.means, scaler.scales)})
+    done = ifo.score(scaled, forest)
+    flagged = F.when(F.col("scored"), F.col("prediction"))
+    return done.select("seq", "scored", F.when(F.col("scored"), F.col("anomaly_score")).alias("anomaly_score"),
+                       flagged.cast("int").alias("prediction"), F.when(flagged == 1, severity("anomaly_score", -0.8, -0.4)).alias("severity"))
+
+
+def score_payment_history(spark: SparkSession, base: str, registry: ModelRegistry | None = None, model: str = PROMOTED,
+                          version: int | None = None) -> DataFrame:
+    """Scores every payment with the promoted forest and grades those it flags; fits nothing.
+
+    Serves ``version`` of ``model`` in ``registry``, by default the newest. Without a registry, the promotion job runs first.
+    """
+    if registry is None:
+        out_dir = run_dir(spark, "model_promotion")
+        model_promotion(spark, base, out_dir)
+        registry = ModelRegistry(spark, os.path.join(out_dir, "models"))
+    forest, scaler, manifest = registry.load_forest(model, version)
+    if forest.features != SCALED or scaler is None or scaler.features != ANOMALY_FEATURES:
+        raise ValueError(f"{model} was saved with other features or another order: {forest.features}")
+    return score_history(payments(spark, base), forest, scaler).withColumns(
+        {"model": F.lit(manifest["name"]), "version": F.lit(str(manifest["version"]))})

@@ -59,6 +59,13 @@ FROM e
 VALIDATE_REQUESTS_SQL = _validate_sql()
 
 
+def zero_filled_features(spark: SparkSession, base: str) -> DataFrame:
+    """The ten model features of every request without a mistyped one; absent features are 0 and listed in ``filled``."""
+    checked = qa.validate_json_features(load(spark, base, "score_requests"), "body", ANOMALY_FEATURES)
+    rows = qa.request_features(checked.filter(F.col("parsed") & (F.size("wrong_type") == 0)), ANOMALY_FEATURES)
+    return rows.select("request_id", *[F.coalesce(f, F.lit(0.0)).alias(f) for f in ANOMALY_FEATURES], F.col("missing").alias("filled"))
+
+
 def score_requests(requests: DataFrame, forest: ifo.Forest, scaler, body: str = "body",
                    key: str = "request_id") -> DataFrame:
     """key, valid, errors and, for valid bodies, prediction, anomaly_score (6 places), is_fraud and label.

@@ -8,13 +8,16 @@ from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from payrisk.functions.columns import is_number
 from payrisk.operators import evaluate as ev
 from payrisk.operators import features as fe
+from payrisk.operators import quality as qa
 from payrisk.operators import sampling as sa
 from payrisk.operators import supervised as su
 from payrisk.operators.partitioning import spread
 from payrisk.plans.common import payments
 from payrisk.plans.messages import messages
+from payrisk.schema import DATA_COLUMNS
 from payrisk.session import run_dir
 from payrisk.sinks.models import ModelRegistry
 from payrisk.sinks.predictions import append_predictions, prediction_log_path
@@ -35,6 +38,27 @@ def _prepare(spark: SparkSession, base: str, out_dir: str, seed: int = 42) -> tu
     return spark.read.parquet(rpath), vocab
 
 
+def prepare_supervised_training(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """The supervised training table: repeats removed, gaps filled from earlier rows, type encoded, account names dropped.
+
+    Writes the table, the type vocabulary and a report of the raw rows (count, missing values, repeats) under ``out_dir``.
+    """
+    out_dir = out_dir or run_dir(spark, "prepare_supervised_training")
+    raw = payments(spark, base)
+    missing = raw.agg(F.count(F.lit(1)).alias("rows"), *[F.count_if(~is_number(c) if t == "double" else F.col(c).isNull()).alias(f"missing_{c}")
+                                                         for c, t in raw.dtypes])
+    distinct = qa.dedupe_records(raw).count()
+    missing.withColumn("repeats", F.col("rows") - distinct).write.parquet(os.path.join(out_dir, "report"))
+    fpath, vpath, tpath = (os.path.join(out_dir, name) for name in ("filled", "type_vocabulary", "training"))
+    su.filled_rows(raw).write.parquet(fpath)
+    filled = spark.read.parquet(fpath)
+    fe.fit_vocabulary(filled, "type").coalesce(1).write.parquet(vpath)
+    fe.label_encode(filled, spark.read.parquet(vpath), "type", "type_code").select(
+        "seq", "step", F.col("type_code").cast("int").alias("type_code"), "amount", "oldbalanceOrg", "newbalanceOrig",
+        "oldbalanceDest", "newbalanceDest", "isFraud", "isFlaggedFraud").write.parquet(tpath)
+    return spark.read.parquet(tpath)
+
+
 def _report(scored: DataFrame) -> DataFrame:
     counts = ev.confusion_counts(scored.withColumn("y", F.col("label").cast("int")),
                                  {"model": F.col("prediction").cast("int")}, label="y")
@@ -115,3 +139,20 @@ def classify_with_confidence(spark: SparkSession, base: str, out_dir: str | None
     verdicts = spark.read.parquet(path)
     append_predictions(verdicts, log or prediction_log_path(spark))
     return verdicts.select("partition", "offset", "transaction_id", "prediction", "label", "confidence")
+
+
+def _prepare_sql() -> str:
+    """DuckDB SQL of :func:`prepare_supervised_training`."""
+    columns = ", ".join(DATA_COLUMNS)
+    filled = ", ".join(f"last_value(CASE WHEN CAST({c} AS VARCHAR) <> 'nan' THEN {c} END IGNORE NULLS) OVER (ORDER BY seq) AS {c}"
+                       for c in DATA_COLUMNS)
+    whole = " AND ".join(f"{c} IS NOT NULL" for c in DATA_COLUMNS)
+    return f"""
+WITH d AS (SELECT * FROM payments QUALIFY row_number() OVER (PARTITION BY {columns} ORDER BY seq) = 1),
+f AS (SELECT * FROM (SELECT seq, {filled} FROM d) WHERE {whole})
+SELECT seq, step, CAST(dense_rank() OVER (ORDER BY type) - 1 AS INTEGER) AS type_code, amount, oldbalanceOrg, newbalanceOrig,
+       oldbalanceDest, newbalanceDest, isFraud, isFlaggedFraud FROM f
+"""
+
+
+PREPARE_SUPERVISED_TRAINING_SQL = _prepare_sql()

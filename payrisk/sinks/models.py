@@ -3,7 +3,8 @@
 Each saved model is a folder ``<root>/<name>/v<version>`` holding a one-line
 JSON manifest (kind, parameters, feature order, scaler, metrics, creation
 time) and, for an isolation forest, its node table as Parquet. Versions only
-ever grow; nothing is overwritten.
+ever grow; nothing is overwritten. The manifest is written last: a version
+exists for readers once its manifest is complete.
 """
 
 from __future__ import annotations
@@ -38,10 +39,19 @@ class ModelRegistry:
         self.spark = spark
         self.root = root
 
-    def versions(self, name: str) -> list[int]:
+    def _numbers(self, name: str) -> list[int]:
         return sorted(int(d[1:]) for d in list_dir(self.spark, os.path.join(self.root, name))
                       if d.startswith("v") and d[1:].isdigit())
 
+    def versions(self, name: str) -> list[int]:
+        """The versions that are completely written."""
+        return [v for v in self._numbers(name)
+                if "_SUCCESS" in list_dir(self.spark, os.path.join(self.root, name, f"v{v}", "manifest"))]
+
+    def _next(self, name: str) -> int:
+        """A number that no version has, not even one whose writing was cut off."""
+        return (self._numbers(name) or [0])[-1] + 1
+
     def _manifest(self, path: str, manifest: dict) -> None:
         self.spark.createDataFrame([(json.dumps(manifest, sort_keys=True),)], "value string") \
             .coalesce(1).write.text(os.path.join(path, "manifest"))
@@ -49,7 +59,7 @@ class ModelRegistry:
     def save_forest(self, name: str, forest: Forest, nodes: DataFrame, scaler: Scaler | None = None,
                     metrics: dict | None = None) -> int:
         """Saves a forest's node table and manifest as the next version; returns the version."""
-        version = (self.versions(name) or [0])[-1] + 1
+        version = self._next(name)
         path = os.path.join(self.root, name, f"v{version}")
         nodes.write.parquet(os.path.join(path, "nodes"))
         self._manifest(path, {
@@ -77,7 +87,7 @@ class ModelRegistry:
 
     def save_manifest(self, name: str, manifest: dict) -> int:
         """Saves a model described by its manifest only (for models stored elsewhere, such as MLlib's)."""
-        version = (self.versions(name) or [0])[-1] + 1
+        version = self._next(name)
         self._manifest(os.path.join(self.root, name, f"v{version}"),
                        {**manifest, "name": name, "version": version, "created": time.time()})
         return version

@@ -44,42 +44,37 @@ def parse_event_time(ts: str | Column = "timestamp") -> Column:
 def parse_json_object(text: Column) -> Column:
     """The one JSON object that ``text`` holds, as a variant; null for anything else.
 
-    The parser stops after a first value, so the text is parsed as the only
-    element of a list: words or a second object behind the first make it null.
+    The parser stops after a first value, so the text is parsed as the first element of a list whose second is the
+    text's own digest. Nothing but one whole value leaves the digest in second place.
     """
-    held = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    alone = text.rlike(r"\}\s*$") & F.variant_get(held, "$[1]", "variant").isNull()
+    digest = F.md5(text.cast("binary"))
+    held = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), digest, F.lit('"]')))
     first = F.variant_get(held, "$[0]", "variant")
-    return F.when(alone & F.schema_of_variant(first).startswith("OBJECT"), first)
-
-
-def decode_payload(text: Column, prefix: str = "") -> dict[str, Column]:
-    """parse_ok and the thirteen typed event fields from a JSON payload, as named columns."""
-    v = parse_json_object(text)
-    is_object = v.isNotNull()
-    typed = F.from_json(text, STREAM_EVENT_SCHEMA, {"allowNonNumericNumbers": "false"})
-    out = {f"{prefix}parse_ok": is_object}
-    for f in STREAM_EVENT_SCHEMA.fields:
-        if f.name in TEXT_FIELDS:
-            kind = F.schema_of_variant(F.variant_get(v, f"$.{f.name}", "variant"))
-            out[prefix + f.name] = F.when(is_object & (kind == "STRING"),
-                                          F.variant_get(v, f"$.{f.name}", "string"))
-        else:
-            out[prefix + f.name] = F.when(is_object, typed[f.name])
-    return out
+    return F.when((F.try_variant_get(held, "$[1]", "string") == digest) & F.schema_of_variant(first).startswith("OBJECT"), first)
 
 
 def decode_messages(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """``keep`` columns, parse_ok, the thirteen event fields and event_time, one row per message."""
+    """``keep`` columns, parse_ok, the thirteen event fields and event_time, one row per message.
+
+    The payload is parsed into columns of its own first, so that every field is taken from one parse.
+    """
     keep = ["partition", "offset"] if keep is None else keep
     allow_duplicate_json_keys(messages.sparkSession)
-    fields = decode_payload(F.col("_text"))
     decoded = messages.select(*keep, payload_text("value").alias("_text"))
     if not messages.isStreaming:
         decoded = spread(decoded)
-    decoded = decoded.select(
-        *keep, *[c.alias(k) for k, c in fields.items()])
-    return decoded.withColumn("event_time", parse_event_time("timestamp"))
+    parsed = decoded.select(*keep, parse_json_object(F.col("_text")).alias("_object"),
+                            F.from_json("_text", STREAM_EVENT_SCHEMA, {"allowNonNumericNumbers": "false"}).alias("_typed"))
+    is_object = F.col("_object").isNotNull()
+
+    def field(name: str) -> Column:
+        if name not in TEXT_FIELDS:
+            return F.when(is_object, F.col(f"_typed.{name}"))
+        kind = F.schema_of_variant(F.variant_get("_object", f"$.{name}", "variant"))
+        return F.when(kind == "STRING", F.variant_get("_object", f"$.{name}", "string"))
+
+    return parsed.select(*keep, is_object.alias("parse_ok"), *[field(name).alias(name) for name in EVENT_FIELDS]).withColumn(
+        "event_time", parse_event_time("timestamp"))
 
 
 def encode_transactions(df: DataFrame, id_seed: str, key: str = "seq") -> DataFrame:
