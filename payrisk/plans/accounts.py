@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from payrisk.operators import histories
-from payrisk.plans.common import payments
+from payrisk.plans.common import nn_sql, payments
 
 
 def receiver_history_features(spark: SparkSession, base: str) -> DataFrame:
@@ -13,8 +13,8 @@ def receiver_history_features(spark: SparkSession, base: str) -> DataFrame:
     return histories.receiver_history(payments(spark, base))
 
 
-RECEIVER_HISTORY_FEATURES_SQL = """
-WITH p AS (SELECT seq, step, nameDest, CASE WHEN NOT isnan(amount) THEN amount END AS amount
+RECEIVER_HISTORY_FEATURES_SQL = f"""
+WITH p AS (SELECT seq, step, nameDest, {nn_sql('amount')} AS amount
            FROM payments WHERE step IS NOT NULL AND nameDest IS NOT NULL),
 h AS (SELECT seq, amount, CAST(step - lag(step) OVER (PARTITION BY nameDest ORDER BY step, seq) AS INTEGER) AS time_delta,
              avg(amount) OVER (PARTITION BY nameDest ORDER BY step, seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS mean
@@ -28,8 +28,8 @@ def mule_accounts(spark: SparkSession, base: str) -> DataFrame:
     return histories.cash_out_after_transfer(payments(spark, base))
 
 
-MULE_ACCOUNTS_SQL = """
-WITH p AS (SELECT *, CASE WHEN NOT isnan(amount) THEN amount END AS a FROM payments WHERE step IS NOT NULL),
+MULE_ACCOUNTS_SQL = f"""
+WITH p AS (SELECT *, {nn_sql('amount')} AS a FROM payments WHERE step IS NOT NULL),
 t AS (SELECT nameDest AS account, seq, step, a, isFraud FROM p WHERE type = 'TRANSFER' AND nameDest IS NOT NULL),
 c AS (SELECT nameOrig AS account, seq, step, a FROM p WHERE type = 'CASH_OUT'),
 o AS (SELECT c.account, c.seq, any_value(c.a) AS a, min(c.step - t.step) AS gap

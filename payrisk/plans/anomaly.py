@@ -375,6 +375,14 @@ def stream_scoring(spark: SparkSession, base: str, out_dir: str | None = None, r
     return scoring.alerts(spark, out_dir).select(*ALERT_COLUMNS)
 
 
+def stream_scoring_progress(spark: SparkSession, base: str, out_dir: str | None = None, registry: ModelRegistry | None = None,
+                            model: str = PROMOTED) -> DataFrame:
+    """What the stream scorer did in each of its batches; the table under ``out_dir`` is one that the stream reports read."""
+    out_dir = out_dir or run_dir(spark, "stream_scoring")
+    stream_scoring(spark, base, out_dir, registry, model)
+    return scoring.progress(spark, out_dir)
+
+
 def score_history(rows: DataFrame, forest: ifo.Forest, scaler: fe.Scaler) -> DataFrame:
     """``seq``, ``scored``, ``anomaly_score``, ``prediction`` and ``severity``; null where a row cannot be scored."""
     usable = rows.withColumn("scored", F.coalesce(qa.is_valid_transaction() & qa.complete_numbers(), F.lit(False)))

@@ -5,6 +5,9 @@ detection. A transaction that the store already holds gets no second alert, so
 replaying a batch after a restart adds nothing and reads need no merging.
 Alerts without a transaction id are keyed on their own ``alert_id``.
 
+A batch may carry a name of its own, kept with the alerts it stored. So a batch
+that runs again still finds how many alerts are its own.
+
 Alerts are partitioned by a hash bucket of that key. The check for new keys
 lists the batch's buckets (at most ``buckets`` numbers) and reads only those
 partitions of the store. Choose more buckets for larger stores so that a
@@ -15,6 +18,7 @@ life of a store.
 from __future__ import annotations
 
 import os
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +30,13 @@ from payrisk.schema import ALERT_SCHEMA
 STORE_SCHEMA = T.StructType([*ALERT_SCHEMA.fields, T.StructField("copies", T.LongType())])
 
 
+class Stored(NamedTuple):
+    """``raised``: alerts of the batch that no other batch stored before; ``written``: alerts the store holds for the batch."""
+
+    raised: int
+    written: int
+
+
 class AlertStore:
     def __init__(self, path: str, spark: SparkSession | None = None, buckets: int = 64):
         self.buckets = buckets
@@ -39,28 +50,35 @@ class AlertStore:
         return fs.exists(hpath)
 
     def _bucketed(self) -> DataFrame:
-        schema = T.StructType([*STORE_SCHEMA.fields, T.StructField("bucket", T.IntegerType())])
+        schema = T.StructType([*STORE_SCHEMA.fields, T.StructField("batch", T.StringType()), T.StructField("bucket", T.IntegerType())])
         if not self._exists():
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(self.alerts)
 
     def upsert(self, batch: DataFrame) -> int:
-        """Adds an alert for each of the batch's transactions that the store does not hold yet; returns how many.
+        """Adds an alert for each of the batch's transactions that the store does not hold yet; returns how many."""
+        return self.merge(batch).written
+
+    def merge(self, batch: DataFrame, name: str | None = None) -> Stored:
+        """Adds an alert for each of the batch's transactions that the store does not hold yet.
 
-        A batch without new transactions writes nothing.
+        A batch without new transactions writes nothing. Without a ``name``, alerts from earlier runs of the batch count as others'.
         """
         new = merge_alerts(batch.select(*ALERT_SCHEMA.fieldNames())).withColumn("_key", alert_key())
         new = new.withColumn("bucket", F.pmod(F.xxhash64("_key"), F.lit(self.buckets)).cast("int"))
+        touched = [r[0] for r in new.select("bucket").distinct().collect()]
+        own = (F.col("batch") == name) & F.col("bucket").isin(touched)
+        before = 0
         if self._exists():
-            touched = [r[0] for r in new.select("bucket").distinct().collect()]
             held = self._bucketed().filter(F.col("bucket").isin(touched)).select("bucket", alert_key().alias("_key"))
             new = new.join(held, ["bucket", "_key"], "left_anti")
-        new = new.select(*STORE_SCHEMA.fieldNames(), "bucket").persist()
+            before = self._bucketed().filter(own).count() if name else 0
+        new = new.select(*STORE_SCHEMA.fieldNames(), F.lit(name).cast("string").alias("batch"), "bucket").persist()
         try:
-            written = new.count()
-            if written:
+            found = new.count()
+            if found:
                 new.write.mode("append").partitionBy("bucket").parquet(self.alerts)
-            return written
+            return Stored(before + found, self._bucketed().filter(own).count() if name else found)
         finally:
             new.unpersist()
 

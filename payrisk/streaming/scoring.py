@@ -5,8 +5,10 @@ score with the forest, and upsert one alert per flagged transaction into the
 alert store. Alert ids are digests of the transaction id, so a replayed
 message, a replayed batch or a restart maps to the same document and the
 store keeps it once: the alert set does not depend on batch boundaries.
-Each batch also appends one progress row (rows in, rejected, alerts,
-processing time) to a progress table, written idempotently per batch id.
+Each batch also has one row in a progress table (rows in, rejected, alerts,
+processing time). A batch that runs again replaces its row, whose alerts are
+counted from the store, so no sum changes. A failed attempt is noted and counts
+as an error of the attempt that succeeds.
 """
 
 from __future__ import annotations
@@ -25,12 +27,15 @@ from payrisk.operators import iforest as ifo
 from payrisk.operators import quality as qa
 from payrisk.schema import ALERT_SCHEMA
 from payrisk.sinks.alerts import AlertStore
+from payrisk.sinks.models import list_dir
 from payrisk.sources import messages as msg
 from payrisk.streaming.ingest import write_batch
 
 PROGRESS_SCHEMA = ("query_id string, run_id string, batch_id bigint, progress_ts timestamp, input_rows bigint, "
                    "process_ms double, trigger_ms double, rejected_rows bigint, alert_rows bigint, "
                    "alerts_written bigint, error_count bigint")
+PROGRESS_TABLE = "batch_progress.parquet"  # named as the stream reports read it
+FAILURE_SCHEMA = "failed_batch bigint, run_id string, message string"
 
 
 def utc_now_text(fmt: str = "yyyy-MM-dd'T'HH:mm:ss'Z'"):
@@ -66,28 +71,43 @@ class StreamScorer:
         self.forest, self.scaler, self.out_dir = forest, scaler, out_dir
         self.query_id = query_id or "stream_scoring"
         self.run_id = uuid.uuid4().hex
-        self.last = None
+        self.last = time.time()
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        try:
+            self._score(batch, batch_id)
+        except Exception as failure:
+            note = batch.sparkSession.createDataFrame([(int(batch_id), self.run_id, str(failure)[:1000])], FAILURE_SCHEMA)
+            note.write.mode("append").parquet(os.path.join(self.out_dir, "failures"))
+            raise
+
+    def _score(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         start = time.time()
-        trigger_ms = None if self.last is None else (start - self.last) * 1000.0
+        trigger_ms = (start - self.last) * 1000.0
         self.last = start
         decoded = msg.decode_messages(batch, keep=["partition", "offset", "kafka_ts"]) \
             .persist(StorageLevel.MEMORY_AND_DISK)
+        scored = score_messages(decoded, self.forest, self.scaler).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            scored = score_messages(decoded, self.forest, self.scaler).persist(StorageLevel.MEMORY_AND_DISK)
-            counts = decoded.agg(F.count(F.lit(1)).alias("n")).first()["n"]
-            agg = scored.agg(F.count(F.lit(1)).alias("scored"), F.count_if(F.col("prediction") == 1).alias("alerts")).first()
-            alerts = alert_documents(scored)
-            stored = AlertStore(os.path.join(self.out_dir, "alerts"), spark).upsert(alerts)
-            scored.unpersist()
+            read, kept = decoded.count(), scored.count()
+            stored = AlertStore(os.path.join(self.out_dir, "alerts"), spark).merge(
+                alert_documents(scored), f"{self.query_id}:{batch_id}")
         finally:
+            scored.unpersist()
             decoded.unpersist()
-        row = (self.query_id, self.run_id, int(batch_id), None, int(counts), (time.time() - start) * 1000.0,
-               trigger_ms, int(counts - agg["scored"]), int(agg["alerts"]), stored, 0)
+        row = (self.query_id, self.run_id, int(batch_id), None, read, (time.time() - start) * 1000.0,
+               trigger_ms, read - kept, stored.raised, stored.written, failures(spark, self.out_dir, batch_id))
         progress = spark.createDataFrame([row], PROGRESS_SCHEMA).withColumn("progress_ts", F.current_timestamp())
-        write_batch(progress, os.path.join(self.out_dir, "progress"), batch_id)
+        write_batch(progress, os.path.join(self.out_dir, PROGRESS_TABLE), batch_id)
+
+
+def failures(spark: SparkSession, out_dir: str, batch_id: int) -> int:
+    """How many attempts at a batch have failed."""
+    if "failures" not in list_dir(spark, out_dir):
+        return 0
+    noted = spark.read.schema(FAILURE_SCHEMA).parquet(os.path.join(out_dir, "failures"))
+    return noted.filter(F.col("failed_batch") == batch_id).count()
 
 
 def run_scoring(source: DataFrame, forest: ifo.Forest, scaler: fe.Scaler, out_dir: str,
@@ -108,4 +128,5 @@ def alerts(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def progress(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(out_dir, "progress"))
+    """One row for each micro-batch of a scorer's runs."""
+    return spark.read.schema(PROGRESS_SCHEMA).parquet(os.path.join(out_dir, PROGRESS_TABLE))

@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from payrisk.operators import iforest as ifo
@@ -73,6 +74,40 @@ def test_stream_alerts_equal_batch_scoring_across_restart(spark, sf001, tmp_path
     assert store.read().count() == before
 
 
+def test_batch_counters_survive_replays_and_failures(spark, sf001, tmp_path, monkeypatch):
+    from payrisk.operators.features import Scaler
+    from payrisk.plans import monitoring
+    m = spark.read.parquet(os.path.join(sf001, "payment_messages.parquet")).limit(600)
+    decoded = msg.decode_messages(m)
+    train = decoded.filter(F.col("amount").isNotNull()).select(
+        F.monotonically_increasing_id().alias("seq"), F.col("amount").alias("scaled_amount"))
+    forest = ifo.fit_forest(train, ["scaled_amount"], ifo.ForestParams(10, "auto", 1.0, 0.1, 1))
+    out = str(tmp_path / "scoring")
+    scorer = scoring.StreamScorer(forest, Scaler(["amount"], [0.0], [1.0]), out)
+    halves = [m.filter(F.col("offset") % 2 == half) for half in range(2)]
+    merge = AlertStore.merge
+    monkeypatch.setattr(AlertStore, "merge", lambda *given: (_ for _ in ()).throw(OSError("the disk is full")))
+    with pytest.raises(OSError):
+        scorer(halves[0], 0)
+    monkeypatch.setattr(AlertStore, "merge", merge)
+    for half, rows in enumerate(halves):
+        scorer(rows, half)
+
+    def counted():
+        return sorted(scoring.progress(spark, out).select(
+            "batch_id", "input_rows", "rejected_rows", "alert_rows", "alerts_written", "error_count").collect())
+
+    first = counted()
+    scorer(halves[1], 1)  # the last batch again, as after a restart
+    scorer(halves[0], 2)  # replayed messages in a batch of their own
+    again = counted()
+    assert again[:2] == first and again[2].alert_rows == 0
+    assert [r.error_count for r in again] == [1, 0, 0]
+    assert sum(r.input_rows for r in first) == m.count()
+    assert sum(r.alerts_written for r in again) == sum(r.alert_rows for r in again) == scoring.alerts(spark, out).count() > 0
+    assert monitoring.stream_kpis(spark, out).count() == 1
+
+
 def test_progress_recorder_counts_every_row(spark, sf001, tmp_path):
     from payrisk.operators.monitoring import batch_progress_running
     from payrisk.streaming.progress import record_progress
