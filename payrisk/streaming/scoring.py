@@ -129,4 +129,5 @@ def alerts(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def progress(spark: SparkSession, out_dir: str) -> DataFrame:
     """One row for each micro-batch of a scorer's runs."""
-    return spark.read.schema(PROGRESS_SCHEMA).parquet(os.path.join(out_dir, PROGRESS_TABLE))
+    columns = [field.split()[0] for field in PROGRESS_SCHEMA.split(", ")]
+    return spark.read.schema(PROGRESS_SCHEMA).parquet(os.path.join(out_dir, PROGRESS_TABLE)).select(*columns)
