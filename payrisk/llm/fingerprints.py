@@ -75,8 +75,9 @@ def next_to_each_other(docs: DataFrame) -> DataFrame:
     span = docs.agg(F.min("doc_id").alias("lo"), F.max("doc_id").alias("hi"), F.count(F.lit(1)).alias("n")).first()
     lo, hi = int(span["lo"] or 0), int(span["hi"] or 0)
     width = max(1, -(-(hi - lo + 1) // max(1, 4 * math.isqrt(span["n"]))))
+    # A division of doubles cannot overflow and keeps the order of ids; rows without an id come first.
     blocks = docs.withColumn("block", F.coalesce(
-        F.floor((F.col("doc_id") - lo) / F.lit(width)), F.lit(-1)).cast("long"))
+        F.floor(F.col("doc_id") / F.lit(width)), F.lit(-(1 << 63))).cast("long"))
     firsts = blocks.groupBy("block").agg(F.min("doc_id").alias("first_id"))
     before = F.coalesce(F.lag("block").over(Window.orderBy("block")), F.max("block").over(Window.partitionBy()))
     lent = F.broadcast(firsts.select("first_id", before.alias("to_block")))

@@ -106,6 +106,13 @@ def test_edited_texts_and_likeness(docs, odd):
     assert fingerprints.fingerprint_edits(odd.limit(0)).count() == 0
 
 
+def test_identifiers_may_lie_far_apart(spark):
+    ids = [None, -(1 << 63), -5, 0, 7, (1 << 63) - 1]
+    frame = spark.createDataFrame([(i, "abcd"[n % 4] * 8) for n, i in enumerate(ids)], "doc_id long, text string")
+    got = {r.doc_id: r.edited for r in fingerprints.fingerprint_edits(frame).collect()}
+    assert got == {i: "abcd"[n % 4] * 6 + "abcd"[(n + 1) % len(ids) % 4] * 2 for n, i in enumerate(ids)}
+
+
 def test_every_window_keeps_its_rightmost_smallest_hash(spark):
     text = "a b a b a b c d e a b a b x y z a b a b a b c d e"
     frame = spark.createDataFrame([(text,)], "text string")
