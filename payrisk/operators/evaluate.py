@@ -8,7 +8,6 @@ pass.
 
 from __future__ import annotations
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +15,7 @@ from payrisk.functions.columns import ratio
 from payrisk.functions.metrics import metric_columns
 from payrisk.operators.profile import histogram
 from payrisk.operators.quantiles import quantiles
+from payrisk.operators.running import running_totals
 
 
 def confusion_counts(df: DataFrame, predictors: dict[str, Column | str], label: str = "isFraud",
@@ -154,26 +154,35 @@ def feature_gaps(df: DataFrame, features: list[str], label: str = "isFraud", dig
         F.row_number().over(w).cast("int").alias("rank"))
 
 
-def threshold_curve(scored: DataFrame, score: str = "anomaly_score", label: str = "isFraud", range_rows: int = 1 << 20) -> DataFrame:
-    """What flagging every row at or below each distinct ``score`` would catch: counts, recall, precision and F1.
+def threshold_counts(scored: DataFrame, score: str = "anomaly_score", label: str = "isFraud", range_rows: int = 1 << 20) -> DataFrame:
+    """``threshold``, each distinct score, with its own ``rows`` and ``frauds`` and those up to it, ``flagged`` and ``tp``.
 
-    Equal scores are summed first, so they enter together. The scores are cut into ranges of about ``range_rows``; counts run
-    inside each range and start from the totals of the ranges below. Rows without a score are left out.
+    Equal scores are summed first, so they enter together. Rows without a score are left out.
     """
     steps = scored.where(F.col(score).isNotNull()).groupBy(F.col(score).alias("threshold")).agg(
         F.count(F.lit(1)).alias("rows"), F.count_if(F.col(label) == 1).alias("frauds"))
-    total = steps.agg(F.count(F.lit(1)).alias("steps"), F.sum("rows").alias("rows"), F.sum("frauds").alias("frauds")).first()
-    ranges = max(1, -(-total["steps"] // range_rows))
-    cuts = sorted(set(steps.approxQuantile("threshold", [i / ranges for i in range(1, ranges)], 0.25 / ranges))) if ranges > 1 else []
-    placed = Bucketizer(splits=[float("-inf"), *cuts, float("inf")], inputCol="threshold", outputCol="range",
-                        handleInvalid="keep").transform(steps) if cuts else steps.withColumn("range", F.lit(0.0))
-    below = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)  # one row per range
-    starts = placed.groupBy("range").agg(F.sum("rows").alias("r"), F.sum("frauds").alias("f")).select(
-        "range", F.coalesce(F.sum("r").over(below), F.lit(0)).alias("r"), F.coalesce(F.sum("f").over(below), F.lit(0)).alias("f"))
-    within = Window.partitionBy("range").orderBy("threshold")
-    counts = placed.withColumns({"rows": F.sum("rows").over(within), "frauds": F.sum("frauds").over(within)}).join(starts, "range").select(
-        "threshold", (F.col("rows") + F.col("r")).alias("flagged"), (F.col("frauds") + F.col("f")).alias("tp")).withColumn(
-        "fp", F.col("flagged") - F.col("tp"))
+    return running_totals(steps, "threshold", {"flagged": "rows", "tp": "frauds"}, range_rows=range_rows)
+
+
+def roc_area(scored: DataFrame, score: str = "anomaly_score", label: str = "isFraud", range_rows: int = 1 << 20) -> float | None:
+    """The chance that a random fraud scores below a random normal row, ties counting half; None without one of the classes."""
+    counts = threshold_counts(scored, score, label, range_rows).select(
+        "frauds", (F.col("rows") - F.col("frauds")).alias("normal"), (F.col("flagged") - F.col("tp")).alias("fp"))
+    # Pairs of a fraud with the normal rows that score no higher, half of those that tie taken off.
+    sums = counts.agg(F.sum("frauds").alias("frauds"), F.sum("normal").alias("normal"),
+                      F.sum(F.col("frauds") * (F.col("fp") - F.col("normal") / 2)).alias("lost")).first()
+    pairs = (sums["frauds"] or 0) * (sums["normal"] or 0)
+    return 1 - sums["lost"] / pairs if pairs else None
+
+
+def threshold_curve(scored: DataFrame, score: str = "anomaly_score", label: str = "isFraud", range_rows: int = 1 << 20) -> DataFrame:
+    """What flagging every row at or below each distinct ``score`` would catch: counts, recall, precision and F1.
+
+    Rows without a score are left out.
+    """
+    counts = threshold_counts(scored, score, label, range_rows)
+    total = counts.agg(F.sum("rows").alias("rows"), F.sum("frauds").alias("frauds")).first()
+    counts = counts.select("threshold", "flagged", "tp", (F.col("flagged") - F.col("tp")).alias("fp"))
 
     def share(part: Column, whole: Column) -> Column:
         return F.coalesce(F.try_divide(part, whole), F.lit(0.0))

@@ -181,8 +181,8 @@ def stream_kpis(progress: DataFrame) -> DataFrame:
         ratio(F.col("transactions"), F.col("elapsed_s")).alias("rows_per_sec"))
 
 
-# 'YYYY-MM-DD HH:MM:SS' with an optional fraction of up to six digits.
-LOG_TIME = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
+# 'YYYY-MM-DD HH:MM:SS' with an optional fraction; digits past the sixth are dropped.
+LOG_TIME = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d+)?$"
 # A plain decimal number, optionally signed, with an optional exponent.
 DECIMAL_TEXT = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
 
@@ -194,9 +194,7 @@ def strip_space(c: Column) -> Column:
 def clean_prediction_log(log: DataFrame) -> DataFrame:
     """row_no, logged_at (wall clock, no zone), step, type, amount, is_fraud and numeric confidence."""
     t = F.col("logged_at")
-    # Parse in the session zone and drop the zone again: the wall clock is kept as written.
-    logged = F.when(t.rlike(LOG_TIME), F.try_to_timestamp(t, F.lit("yyyy-MM-dd HH:mm:ss[.SSSSSS]"))
-                    .cast("timestamp_ntz"))
+    logged = F.when(t.rlike(LOG_TIME), t.try_cast("timestamp_ntz"))
     conf = strip_space(F.col("confidence"))
     return log.select(
         F.monotonically_increasing_id().alias("row_no"), logged.alias("logged_at"), "step", "type", "amount",

@@ -14,7 +14,7 @@ from payrisk.operators import features as fe
 from payrisk.operators import quality as qa
 from payrisk.operators import sampling as sa
 from payrisk.operators import supervised as su
-from payrisk.operators.partitioning import spread
+from payrisk.operators.partitioning import dealt_for_training
 from payrisk.plans.common import payments
 from payrisk.plans.messages import messages
 from payrisk.schema import DATA_COLUMNS
@@ -69,7 +69,7 @@ def _report(scored: DataFrame) -> DataFrame:
 def fit_forest(spark: SparkSession, base: str, out_dir: str) -> tuple[RandomForestClassificationModel, DataFrame]:
     """Fits the random forest and saves it under ``out_dir``; returns the model and the split rows."""
     rows, _ = _prepare(spark, base, out_dir)
-    model = su.random_forest().fit(spread(rows.filter(F.col("split") == "train")))
+    model = su.random_forest().fit(dealt_for_training(rows.filter(F.col("split") == "train")))
     model.write().overwrite().save(os.path.join(out_dir, "random_forest"))
     return model, rows
 
@@ -101,7 +101,7 @@ def logistic_regression_baseline(spark: SparkSession, base: str, out_dir: str |
     """The L2 logistic baseline (C = 1) on unscaled features, reported like the forest."""
     out_dir = out_dir or run_dir(spark, "logistic_regression_baseline")
     rows, _ = _prepare(spark, base, out_dir)
-    train = spread(rows.filter(F.col("split") == "train"))
+    train = dealt_for_training(rows.filter(F.col("split") == "train"))
     model = su.logistic_regression(train.count()).fit(train)
     model.write().overwrite().save(os.path.join(out_dir, "logistic_regression"))
     return _report(model.transform(rows.filter(F.col("split") == "test")))

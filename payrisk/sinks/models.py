@@ -14,12 +14,16 @@ import os
 import time
 from dataclasses import asdict
 
+from pyspark.ml import Model
+from pyspark.ml.classification import LogisticRegressionModel, RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payrisk.operators.features import Scaler
 from payrisk.operators.iforest import Forest, ForestParams
 
+CLASSIFIERS = {c.__name__: c for c in (RandomForestClassificationModel, LogisticRegressionModel)}
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -85,6 +89,23 @@ class ModelRegistry:
         scaler = Scaler(sc["features"], sc["means"], sc["scales"]) if sc else None
         return forest, scaler, m
 
+    def save_classifier(self, name: str, model: Model, vocabulary: DataFrame, features: list[str], metrics: dict | None = None) -> int:
+        """Saves an MLlib classifier with the type vocabulary that encodes its input as the next version; returns the version."""
+        version = self._next(name)
+        path = os.path.join(self.root, name, f"v{version}")
+        model.write().save(os.path.join(path, "model"))
+        vocabulary.coalesce(1).write.parquet(os.path.join(path, "vocabulary"))
+        params = {p.name: str(model.getOrDefault(p)) for p in model.params if model.isDefined(p)}
+        self._manifest(path, {"kind": type(model).__name__, "name": name, "version": version, "created": time.time(), "params": params,
+                              "features": features, "path": os.path.join(path, "model"), "vocabulary": os.path.join(path, "vocabulary"),
+                              "metrics": metrics or {}})
+        return version
+
+    def load_classifier(self, name: str, version: int | None = None) -> tuple[Model, DataFrame, dict]:
+        """The model, its type vocabulary and its manifest."""
+        m = self.manifest(name, version)
+        return CLASSIFIERS[m["kind"]].load(m["path"]), self.spark.read.parquet(m["vocabulary"]), m
+
     def save_manifest(self, name: str, manifest: dict) -> int:
         """Saves a model described by its manifest only (for models stored elsewhere, such as MLlib's)."""
         version = self._next(name)

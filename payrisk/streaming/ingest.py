@@ -24,6 +24,7 @@ from payrisk.sources import messages as msg
 
 INGESTED_COLUMNS = ["partition", "offset"] + msg.EVENT_FIELDS + ["event_time"]
 QUARANTINE_COLUMNS = ["partition", "offset", "payload"]
+CHAINED_STATE = "spark.sql.streaming.statefulOperator.allowMultiple"
 
 
 def file_message_stream(spark: SparkSession, folder: str, name: str,
@@ -120,6 +121,22 @@ def watermarked_minute_counts(decoded_stream: DataFrame, lateness: str = "10 sec
             .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "rows"))
 
 
+def replay_by_arrival(messages: DataFrame, folder: str, name: str, slices: int, files: int = 1) -> None:
+    """Lands ``messages`` as the file topic ``<folder>/<name>.parquet``: ``slices`` spans of arrival time, ``files`` files each, oldest first.
+
+    A stream that takes ``files`` files a batch then meets the messages in the order in which they arrived.
+    """
+    arrival = F.unix_micros("kafka_ts")
+    staged = os.path.join(folder, "staged")
+    messages.withColumn("arrival", arrival).repartitionByRange("arrival").sortWithinPartitions("arrival").write.parquet(staged)
+    rows = messages.sparkSession.read.parquet(staged)
+    cuts = sorted({int(c) for c in rows.approxQuantile("arrival", [i / slices for i in range(1, slices)], 0.1 / slices)}) if slices > 1 else []
+    for start, end in zip([None, *cuts], [*cuts, None], strict=True):
+        part = rows if start is None else rows.filter(F.col("arrival") >= start)  # sorted files: each slice reads its own row groups
+        part = part if end is None else part.filter(F.col("arrival") < end)
+        part.drop("arrival").repartition(files).write.mode("append").parquet(os.path.join(folder, f"{name}.parquet"))
+
+
 def run_watermarked_counts(messages_stream: DataFrame, out_dir: str, lateness: str = "10 seconds",
                            available_now: bool = True, trigger: str = "5 seconds"):
     """Per-minute event-time counts of a live message stream into a Parquet table under ``out_dir``.
@@ -134,8 +151,15 @@ def run_watermarked_counts(messages_stream: DataFrame, out_dir: str, lateness: s
     writer = (counts.writeStream.format("parquet").outputMode("append")
               .option("path", os.path.join(out_dir, "minute_counts"))
               .option("checkpointLocation", os.path.join(out_dir, "_checkpoint")))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)
+    # Queries that may chain stateful steps judge lateness by the watermark of one batch earlier; this one has a single step.
+    spark = messages_stream.sparkSession
+    before = spark.conf.get(CHAINED_STATE)
+    spark.conf.set(CHAINED_STATE, "false")
+    try:
+        q = writer.start()
+    finally:
+        spark.conf.set(CHAINED_STATE, before)
     if available_now:
-        q = writer.trigger(availableNow=True).start()
         q.awaitTermination()
-        return q
-    return writer.trigger(processingTime=trigger).start()
+    return q
