@@ -87,12 +87,12 @@ def score_requests(requests: DataFrame, forest: ifo.Forest, scaler, body: str =
 
 
 def request_scoring(spark: SparkSession, base: str, out_dir: str | None = None, registry: ModelRegistry | None = None,
-                    model: str = "isolation_forest", log: str | None = None) -> DataFrame:
+                    model: str = "isolation_forest", log: str | None = None, run: str | None = None) -> DataFrame:
     """Validates and scores every scoring request with an isolation forest; logs served predictions.
 
     Serves the newest version of ``model`` in ``registry``; without a registry,
     the baseline forest is trained first. Predictions for valid requests are
-    appended to the prediction log, by default the one in the shared folder.
+    appended to the prediction log, by default the one in the shared folder, once for each ``run``.
     """
     out_dir = out_dir or run_dir(spark, "request_scoring")
     registry = registry or anomaly.train_and_save(spark, base, anomaly.BASELINE, out_dir, model)
@@ -100,5 +100,5 @@ def request_scoring(spark: SparkSession, base: str, out_dir: str | None = None,
     path = os.path.join(out_dir, "verdicts")
     score_requests(load(spark, base, "score_requests"), forest, scaler).write.mode("overwrite").parquet(path)
     verdicts = spark.read.parquet(path)
-    append_predictions(verdicts.filter("valid"), log or prediction_log_path(spark))
+    append_predictions(verdicts.filter("valid"), log or prediction_log_path(spark), "requests", run)
     return verdicts.select("request_id", "valid", "errors", "prediction", "anomaly_score", "is_fraud", "label")

@@ -108,13 +108,13 @@ def logistic_regression_baseline(spark: SparkSession, base: str, out_dir: str |
 
 
 def classify_with_confidence(spark: SparkSession, base: str, out_dir: str | None = None,
-                             registry: ModelRegistry | None = None, log: str | None = None) -> DataFrame:
+                             registry: ModelRegistry | None = None, log: str | None = None, run: str | None = None) -> DataFrame:
     """Scores decoded stream transactions with the forest and attaches the confidence of each verdict.
 
     Messages missing one of the eight features, or with a type the model has
     not seen, are left out. Serves the newest random forest in ``registry``;
     without a registry, one is trained first. Predictions are appended to the
-    prediction log, by default the one in the shared folder.
+    prediction log, by default the one in the shared folder, once for each ``run``.
     """
     out_dir = out_dir or run_dir(spark, "classify_with_confidence")
     if registry is None:
@@ -137,7 +137,7 @@ def classify_with_confidence(spark: SparkSession, base: str, out_dir: str | None
     path = os.path.join(out_dir, "verdicts")
     out.write.mode("overwrite").parquet(path)
     verdicts = spark.read.parquet(path)
-    append_predictions(verdicts, log or prediction_log_path(spark))
+    append_predictions(verdicts, log or prediction_log_path(spark), "stream", run)
     return verdicts.select("partition", "offset", "transaction_id", "prediction", "label", "confidence")
 
 

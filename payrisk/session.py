@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC wall clock, adaptive execution, Arrow transfer.
 DEFAULT_CONF = {
@@ -67,6 +67,13 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return os.path.join(shared_dir(spark), job, uuid.uuid4().hex)
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once below the shared folder and read back, so that later steps survive a lost executor and know its size."""
+    path = os.path.join(run_dir(df.sparkSession, "steps"), name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def allow_duplicate_json_keys(spark: SparkSession) -> None:
     """JSON objects with a repeated key parse with the last value winning, as common JSON readers do.
 

@@ -51,10 +51,10 @@ def test_exact_quantile_matches_numpy(spark, sf001):
 def test_request_verdicts(spark):
     # Made-up request bodies, some deliberately malformed.
     bodies = [
-        '{"step": 1, "type": "PAYMENT", "amount": 9839.64, "oldbalanceOrg": 170136, "newbalanceOrig": 160296.36,'
-        ' "oldbalanceDest": 0, "newbalanceDest": 0, "isFlaggedFraud": 0}',
-        '{"step": 1, "type": "PAYMENT", "amount": 9839.64, "oldbalanceOrg": 170136, "newbalanceOrig": 160296.36,'
-        ' "oldbalanceDest": 0, "newbalanceDest": 0, "isFlaggedFraud": 0}',
+        '{"step": 7, "type": "CASH_OUT", "amount": 512.25, "oldbalanceOrg": 2048.5, "newbalanceOrig": 1536.25,'
+        ' "oldbalanceDest": 10, "newbalanceDest": 522.25, "note": "x"}',
+        '{"step": 7, "type": "CASH_OUT", "amount": 512.25, "oldbalanceOrg": 2048.5, "newbalanceOrig": 1536.25,'
+        ' "oldbalanceDest": 10, "newbalanceDest": 522.25, "note": "x"}',
         '{"step": 1, "type": "PAYMENT", "oldbalanceOrg": 1, "newbalanceOrig": 1, "oldbalanceDest": 0, "newbalanceDest": 0}',
         '{"step": 1, "type": "PAYMENT", "amount": "lots", "oldbalanceOrg": 1, "newbalanceOrig": 1,'
         ' "oldbalanceDest": 0, "newbalanceDest": 0}',
