@@ -92,9 +92,8 @@ def fit_curve(margins: np.ndarray, good: np.ndarray) -> tuple[float, float]:
     return float(max(curve[0], 1e-3)), float(curve[1])
 
 
-def fit_rows(texts: list[str | None], good: np.ndarray, ratios: np.ndarray) -> QualityModel:
-    """Fit the margin on four fifths of the rows and the curve on the rest."""
-    rows = [scaled(text, ratios) for text in texts]
+def fit_rows(rows: list[tuple[np.ndarray, np.ndarray]], good: np.ndarray, ratios: np.ndarray) -> QualityModel:
+    """Fit the margin on four fifths of the rows (features and their values) and the curve on the rest."""
     kept = np.arange(len(rows)) % 5 == 4
     signs = np.where(good, 1.0, -1.0)
     weights, intercept = train_hinge([r for r, k in zip(rows, kept, strict=True) if not k], signs[~kept], FEATURES)
@@ -106,11 +105,19 @@ def log_count_ratios(good: np.ndarray, poor: np.ndarray) -> np.ndarray:
     return np.log((good + 1) / (good + 1).sum()) - np.log((poor + 1) / (poor + 1).sum())
 
 
+def thinning(counts: dict[str, int], rows_per_class: int) -> float:
+    """By how much sampling lowered the log odds of a good document; 0 if both classes kept the same share."""
+    good, poor = (min(1.0, rows_per_class / max(counts.get(label, 0), 1)) for label in (GOOD, POOR))
+    return float(np.log(poor / good))
+
+
 def fit_quality_model(labelled: DataFrame, rows_per_class: int = 4000) -> QualityModel:
     """Fit on a table of ``doc_id``, ``text`` and ``label`` (1 good, 0 poor); other labels are ignored.
 
     Log-count ratios cover all rows. The hinge-loss weights are fitted in one task on about
-    ``rows_per_class`` documents of each class. Without labels every text scores 0.5.
+    ``rows_per_class`` documents of each class, held as features, not texts. A class that was thinned out more
+    gets its weight back in the curve, so a score means the same chance for tables of any size. Without labels
+    every text scores 0.5.
     """
     known = labelled.where(F.col("label").cast("int").isin(0, 1)).withColumn(
         "label", F.col("label").cast("int").cast("string"))
@@ -121,11 +128,11 @@ def fit_quality_model(labelled: DataFrame, rows_per_class: int = 4000) -> Qualit
     ratios = log_count_ratios(shown[GOOD], shown[POOR])
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        texts, labels = [], []
-        for batch in batches:
-            texts += batch.column(0).to_pylist()
+        rows, labels = [], []
+        for batch in slices(batches, 64):
+            rows += [scaled(text, ratios) for text in batch.column(0).to_pylist()]
             labels += batch.column(1).to_pylist()
-        model = fit_rows(texts, np.array([label == GOOD for label in labels], bool), ratios)
+        model = fit_rows(rows, np.array([label == GOOD for label in labels], bool), ratios)
         yield pa.RecordBatch.from_arrays(
             [pa.array([model.weights.astype("<f8").tobytes()], pa.binary()),
              *(pa.array([x], pa.float64()) for x in (model.intercept, model.slope, model.shift))],
@@ -135,7 +142,7 @@ def fit_quality_model(labelled: DataFrame, rows_per_class: int = 4000) -> Qualit
         F.xxhash64(F.col("doc_id").cast("string")), "label").mapInArrow(
         fit, "weights binary, intercept double, slope double, shift double").first()
     return QualityModel(ratios, np.frombuffer(fitted["weights"], "<f8"), fitted["intercept"], fitted["slope"],
-                        fitted["shift"])
+                        fitted["shift"] + thinning(counts, rows_per_class))
 
 
 def score_quality(docs: DataFrame, model: QualityModel, text_col: str = "text", name: str = "quality_score") -> DataFrame:
