@@ -1,6 +1,6 @@
 """Token counts that follow edits.
 
-A document's text is cut at spaces into leaves of some hundred characters; a
+A document's text is cut at white space into leaves of some hundred characters; a
 segment tree over their token counts holds the total at its root. An edit
 re-encodes only the leaves it touches, and the leaf before when the edit starts
 at a leaf's first character, where words could grow together. Then only the sums
@@ -9,6 +9,7 @@ above these leaves change.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,18 +22,16 @@ from payrisk.llm.common import slices
 from payrisk.llm.tokens import ChunkEncoder, read_vocabulary
 
 LEAF_CHARS = 400
+_SPACE = re.compile(r"[\x20\t\r\n]")
 TREE_COLUMNS = [("leaf_chars", pa.list_(pa.int32())), ("sums", pa.list_(pa.int64()))]
 
 
-def cut_leaves(text: str, most: int | None = None) -> list[str]:
-    """``text`` in leaves that start at a space and reach ``LEAF_CHARS``; with ``most``, the last takes the rest."""
+def cut_leaves(text: str) -> list[str]:
+    """``text`` in leaves that start at white space and reach ``LEAF_CHARS``; text without any is one leaf."""
     leaves, start = [], 0
-    while start < len(text) and (most is None or len(leaves) < most - 1):
-        end = text.find(" ", start + LEAF_CHARS)
-        if end < 0:
-            break
-        leaves.append(text[start:end])
-        start = end
+    while space := _SPACE.search(text, start + LEAF_CHARS):
+        leaves.append(text[start:space.start()])
+        start = space.start()
     return [*leaves, text[start:]]
 
 
@@ -55,8 +54,11 @@ def set_leaf(sums: np.ndarray, leaf: int, count: int) -> None:
 
 
 def edit_text(text: str, leaf_chars: np.ndarray, sums: np.ndarray, start: int, removed: int, inserted: str,
-              encoder: ChunkEncoder) -> tuple[str, int]:
-    """Apply one edit in place to the tree; returns the new text and how many characters were encoded again."""
+              encoder: ChunkEncoder) -> tuple[str, np.ndarray, np.ndarray, int]:
+    """The text, leaves and tree after one edit, and how many characters were encoded again.
+
+    A region that outgrows its leaves gets more of them, and the tree is built anew from the known counts.
+    """
     start = min(max(start, 0), len(text))
     end = min(start + max(removed, 0), len(text))
     ends = np.cumsum(leaf_chars)
@@ -66,12 +68,18 @@ def edit_text(text: str, leaf_chars: np.ndarray, sums: np.ndarray, start: int, r
         first -= 1
     begin = int(ends[first - 1]) if first else 0
     region = text[begin:start] + inserted + text[end:int(ends[last])]
-    leaves = cut_leaves(region, last - first + 1)
+    leaves = cut_leaves(region)
     leaves += [""] * (last - first + 1 - len(leaves))
-    for leaf, (part, ids) in enumerate(zip(leaves, encoder.encode(leaves), strict=True), first):
-        leaf_chars[leaf] = len(part)
-        set_leaf(sums, leaf, len(ids) // 4)
-    return text[:start] + inserted + text[end:], len(region)
+    counts = [len(ids) // 4 for ids in encoder.encode(leaves)]
+    if len(leaves) == last - first + 1:
+        for leaf, (part, count) in enumerate(zip(leaves, counts, strict=True), first):
+            leaf_chars[leaf] = len(part)
+            set_leaf(sums, leaf, count)
+    else:
+        known = sums[len(sums) // 2:][:len(leaf_chars)]
+        sums = build_tree([*known[:first], *counts, *known[last + 1:]])
+        leaf_chars = np.array([*leaf_chars[:first], *map(len, leaves), *leaf_chars[last + 1:]], np.int32)
+    return text[:start] + inserted + text[end:], leaf_chars, sums, len(region)
 
 
 def count_tokens(docs: DataFrame, tokenizer_dir: str | None = None, text_col: str = "text") -> DataFrame:
@@ -123,8 +131,8 @@ def apply_edits(counted: DataFrame, tokenizer_dir: str | None = None, text_col:
                 if asked:
                     leaf_chars, tree = np.array(chars[row], np.int32), np.array(sums[row], np.int64)
                     for edit in asked:
-                        texts[row], size = edit_text(texts[row] or "", leaf_chars, tree, edit["start"], edit["removed"],
-                                                     edit["inserted"] or "", encoder)
+                        texts[row], leaf_chars, tree, size = edit_text(
+                            texts[row] or "", leaf_chars, tree, edit["start"], edit["removed"], edit["inserted"] or "", encoder)
                         total += size
                     chars[row], sums[row] = leaf_chars, tree
                 encoded.append(total)

@@ -44,3 +44,14 @@ def test_small_edits_encode_little(spark):
     got = apply_edits(count_tokens(docs)).first()
     assert got.sums[1] == 20_000 and 0 < got.encoded_chars < 1500
     assert count_tokens(docs.limit(0)).count() == 0
+
+
+def test_texts_that_grow_get_more_leaves(spark):
+    # Made-up edits: one word grows to 100,000 characters, then single letters change.
+    edits = "array(named_struct('start', {}, 'removed', 0, 'inserted', {})) AS edits"
+    for joint in (" ", "\n", "\t"):
+        docs = spark.createDataFrame([(1, "word")], "doc_id long, text string")
+        grown = apply_edits(count_tokens(docs).selectExpr("*", edits.format(4, f"repeat('{joint}word', 20000)")))
+        got = apply_edits(grown.drop("edits").selectExpr("*", edits.format(50_000, "' '"))).first()
+        assert got.encoded_chars < 1500 and len(got.leaf_chars) > 200 and sum(got.leaf_chars) == len(got.text) == 100_005
+        assert got.sums[1] == sum(got.sums[len(got.sums) // 2:]) == len(ChunkEncoder(read_vocabulary()).encode([got.text])[0]) // 4
