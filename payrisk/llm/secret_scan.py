@@ -34,7 +34,11 @@ _JOINT = re.compile(_BREAK)
 # The letter of an escaped break or tab just before a value is not part of it.
 _ENCODED = re.compile(rf"[A-Za-z0-9+/](?<!\\[nrt])[A-Za-z0-9+/]{{39,}}(?:{_BREAK}[A-Za-z0-9+/]+)*={{0,2}}")
 _HEX_BYTES = re.compile(r"[0-9A-Fa-f]{64,}")
-_TOKEN = re.compile(r"(eyJ[A-Za-z0-9_-]+)\.([A-Za-z0-9_-]+)\.([A-Za-z0-9_-]*)")
+# Whole runs only, and only those that two more follow: time stays in proportion to the text.
+_TOKEN = re.compile(r"(?<![A-Za-z0-9_-])([A-Za-z0-9_-]++)(?=\.[A-Za-z0-9_-]++\.([A-Za-z0-9_-]*+))")
+# How the encoding of a key begins: a DER sequence, an OpenSSH private key, an OpenSSH public key.
+_KEY_START = re.compile(r"M[A-P]|b3BlbnNzaC1rZXktdjEA|AAAAB3NzaC")
+_FULL_LINE = 40
 
 
 def der_children(data: bytes, start: int, end: int) -> list[tuple[int, int, int]] | None:
@@ -92,18 +96,18 @@ def _decoded(encoded: str) -> bytes:
     return binascii.a2b_base64(body + "=" * (-len(body) % 4))
 
 
-def _stated_lines(encoded: str) -> str:
-    """The first lines of ``encoded``, as many as the length at the start of a DER value asks for."""
-    head = _decoded(encoded[:12])
+def _stated_lines(run: str, start: int) -> str:
+    """The lines of ``run`` from ``start`` on, as many as the length at the start of their DER value asks for."""
+    head = _decoded(run[start:start + 12])
     size = head[1] & 0x7F if head[1] & 0x80 else 0
     wanted = 2 + size + (int.from_bytes(head[2:2 + size], "big") if size else head[1])
-    held = start = 0
-    for joint in _JOINT.finditer(encoded):
-        held += joint.start() - start
+    held, line = 0, start
+    for joint in _JOINT.finditer(run, start):
+        held += joint.start() - line
         if held * 3 // 4 >= wanted:
-            return encoded[:joint.start()]
-        start = joint.end()
-    return encoded
+            return run[start:joint.start()]
+        line = joint.end()
+    return run[start:]
 
 
 def _is_token_header(part: str) -> bool:
@@ -124,21 +128,51 @@ def base_spans(text: str) -> list[tuple[int, int, str]]:
     return found
 
 
-def confirmed_spans(text: str) -> list[tuple[int, int, str]]:
-    """(start, end, kind) of encoded values that parse as keys or signed tokens."""
-    found = []
-    for match in _ENCODED.finditer(text):
-        # Wrapped keys span lines; a key may be followed by lines of ordinary words.
-        for candidate in dict.fromkeys((match[0], _JOINT.split(match[0], maxsplit=1)[0], _stated_lines(match[0]))):
+def key_candidates(run: str, start: int, end: int) -> Iterator[str]:
+    """The parts of ``run`` that may be one key with the first line ``run[start:end]``."""
+    if start == 0:
+        yield run
+    elif end - start < _FULL_LINE or not _KEY_START.match(run, start):
+        return
+    elif run[start] == "b":  # such a key does not state its length
+        yield run[start:]
+    yield run[start:end]
+    # Below the first line, only lengths that a key can have (two bytes) are followed.
+    if start == 0 or run[start] == "M" and _decoded(run[start:start + 4])[1] <= 0x82:
+        yield _stated_lines(run, start)
+
+
+def keys_in_run(run: str) -> Iterator[tuple[int, int, str]]:
+    """(start, end, kind) of the keys in lines of base64; any line may be a key's first, and ordinary lines may follow it."""
+    joints = [joint.span() for joint in _JOINT.finditer(run)]
+    done = 0
+    for start, end in zip([0, *(after for _, after in joints)], [*(before for before, _ in joints), len(run)], strict=True):
+        if start < done:
+            continue
+        for candidate in key_candidates(run, start, end):
             if kind := key_kind(_decoded(candidate)):
-                found.append((match.start(), match.start() + len(candidate), kind))
+                done = start + len(candidate)
+                yield start, done, kind
                 break
+
+
+def token_spans(text: str) -> Iterator[tuple[int, int, str]]:
+    """(start, end, kind) of signed tokens; a header may follow other characters of its run."""
+    done = 0
+    for match in _TOKEN.finditer(text):
+        start = text.find("eyJ", match.start(), match.end())
+        if start >= done and _is_token_header(text[start:match.end()]):
+            done = match.end(2)
+            yield start, done, "signed_token"
+
+
+def confirmed_spans(text: str) -> list[tuple[int, int, str]]:
+    """(start, end, kind) of encoded values that parse as keys or signed tokens."""
+    found = [(match.start() + start, match.start() + end, kind) for match in _ENCODED.finditer(text) for start, end, kind in keys_in_run(match[0])]
     for match in _HEX_BYTES.finditer(text):
         if kind := key_kind(bytes.fromhex(match[0][:len(match[0]) // 2 * 2])):
             found.append((match.start(), match.end(), kind))
-    if "eyJ" in text:
-        found += [(m.start(), m.end(), "signed_token") for m in _TOKEN.finditer(text) if _is_token_header(m[1])]
-    return found
+    return found + list(token_spans(text)) if "eyJ" in text else found
 
 
 def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

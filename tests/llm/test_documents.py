@@ -4,6 +4,7 @@ import base64
 import hashlib
 import json
 import re
+import time
 import zlib
 
 import numpy as np
@@ -189,6 +190,43 @@ def test_keys_in_strings_and_indented_blocks_are_found(filler):
         assert found == [("private_key", joint.join(lines))]
 
 
+def test_every_line_may_begin_a_key():
+    # Keys and tokens are made up for this test.
+    def key(filler):
+        return base64.b64encode(b"\x30" + bytes([filler + 7]) + b"\x02\x01\x00\x30\x00\x04" + bytes([filler]) + b"\x07" * filler).decode()
+
+    keys = [key(filler) for filler in (39, 51, 90)]
+    assert not any(k.endswith("=") for k in keys)
+    wrapped = "\n".join(re.findall(".{1,64}", keys[2]))
+    for lines in (keys, ["a1" * 20, *keys[:2]], ["word", "b2" * 30, keys[0], wrapped, "The end"]):
+        text = "\n".join(lines)
+        found = [text[start:end] for start, end, kind in secret_scan.confirmed_spans(text) if kind == "private_key"]
+        assert found == [line for line in lines if line in (*keys, wrapped)]
+    header = base64.urlsafe_b64encode(json.dumps({"alg": "x"}).encode()).decode().rstrip("=")
+    text = f"www.site.{header}.body.sig and x{header}.body. end"
+    assert [text[start:end] for start, end, _ in secret_scan.confirmed_spans(text)] == [f"{header}.body.sig", f"{header}.body."]
+
+
+@pytest.mark.parametrize("part", ["eyJ", "eyJ.", "MIIB" + "A" * 60 + "\n", "M" * 64 + "\n", "b3BlbnNz" * 8 + "\n"])
+def test_long_runs_take_time_in_proportion(part):
+    def seconds(repeats):
+        start = time.process_time()
+        secret_scan.confirmed_spans(part * repeats)
+        return time.process_time() - start
+
+    assert seconds(80_000) < 40 * max(seconds(8_000), 0.01)
+
+
+def test_sampling_a_class_leaves_the_meaning_of_a_score(spark):
+    random = np.random.default_rng(4)
+    # Made-up texts that say nothing about their label: the best score is the share of good ones.
+    rows = [(i, " ".join(random.choice(["ab", "cd", "ef"], 8)), "1" if random.random() < 0.85 else "0") for i in range(3000)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, label string")
+    for most in (200, 4000):
+        model = quality.fit_quality_model(table, rows_per_class=most)
+        assert 0.75 < np.mean([model.score(text) for _, text, _ in rows]) < 0.93
+
+
 def made_up_corpus(spark, n=400):
     """Two languages of invented syllables; every fourth text repeats or shouts."""
     random = np.random.default_rng(3)
