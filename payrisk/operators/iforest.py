@@ -12,12 +12,20 @@ Fitting
 
 Scoring
     The node table has at most trees x (2 psi - 1) rows whatever the data size;
-    it is collected once, broadcast as flat arrays, and walked for all trees at
-    once by an Arrow-batched pandas UDF. The path length of a row in a tree is
+    it is collected once, broadcast as flat arrays, and walked tree by tree for
+    many rows at once by a pandas UDF. The path length of a row in a tree is
     its leaf depth plus c(leaf size); the raw score is -2^(-mean length / c(psi))
     and the anomaly score is raw minus the offset, the ``contamination``
     quantile of the training rows' raw scores. Lower is stranger; a row is
     predicted anomalous (1) when its anomaly score is below 0.
+
+Strange rows only
+    The offset and the predictions depend on the few rows with short paths.
+    Rows that lie close together are therefore put into boxes, and a whole box
+    walks the trees as far as all of it goes the same way. The shortest path
+    below that point bounds the paths of its rows from below. Only rows whose
+    bound does not exceed the limit walk alone, so every path up to the limit
+    is exact, and no row is left out of the offset's ranks.
 """
 
 from __future__ import annotations
@@ -38,6 +46,15 @@ from payrisk.operators.quantiles import quantiles
 
 EULER_GAMMA = 0.5772156649015329
 
+# Rows that are walked together where only short paths count; the more there are, the closer they lie in their boxes.
+ROWS_TOGETHER = 200_000
+# Rows of a box, for each try to rule it out.
+BOX_ROWS = (128, 32, 8)
+# Rows that walk one tree at a time: few enough for the processor's cache.
+ROWS_A_WALK = 16_384
+# Training rows that the limit for short paths is estimated from.
+LIMIT_ROWS = 40_000
+
 NODE_SCHEMA = T.StructType([
     T.StructField("tree", T.IntegerType()), T.StructField("node", T.IntegerType()),
     T.StructField("feature", T.IntegerType()), T.StructField("cut", T.DoubleType()),
@@ -342,27 +359,103 @@ class Forest:
             "value": nodes["value"].to_numpy().astype(np.float64),
         }
         arrays["left"] = arrays["left"].astype(np.int64)
+        # The shortest path that ends below each node.
+        least, children = arrays["value"].copy(), arrays["left"][~leaf]
+        for _ in range(max_depth):
+            least[~leaf] = np.minimum(least[children], least[children + 1])
+        arrays["least"] = least
+        # Some of each feature's cuts, evenly spaced: between two of them lie equally many cuts of the forest.
+        bits = max(1, min(6, 63 // len(features)))
+        cuts = [np.sort(arrays["cut"][~leaf & (feat == j)]) for j in range(len(features))]
+        arrays["marks"] = [c[np.linspace(0, len(c) - 1, 2 ** bits - 1).astype(int)] if len(c) else c for c in cuts]
         return cls(params, list(features), psi, max_depth, arrays, offset)
 
+    def _trees(self) -> Iterator[tuple[np.ndarray, ...]]:
+        """Feature, cut, left, value and least of each tree's nodes, numbered from its root."""
+        a = self.arrays
+        for start, end in zip(a["roots"], [*a["roots"][1:], len(a["cut"])], strict=True):
+            yield (a["feature"][start:end].astype(np.int64), a["cut"][start:end], a["left"][start:end] - start,
+                   a["value"][start:end], a["least"][start:end])
+
     def path_lengths(self, X: np.ndarray, checkpoints: list[int]) -> np.ndarray:
         """Sum of path lengths over the first k trees for each k in ``checkpoints`` (rows x checkpoints)."""
-        a = self.arrays
-        m = X.shape[0]
-        node = np.broadcast_to(a["roots"], (m, len(a["roots"]))).copy()
-        rows = np.arange(m)[:, None]
-        for _ in range(self.max_depth):
-            x = X[rows, a["feature"][node]]
-            node = a["left"][node] + (x > a["cut"][node])
-        csum = np.cumsum(a["value"][node], axis=1)
-        return np.stack([csum[:, k - 1] for k in checkpoints], axis=1)
+        out = np.empty((len(X), len(checkpoints)))
+        trees = list(self._trees())[:max(checkpoints)]
+        for start in range(0, len(X), ROWS_A_WALK):
+            part = X[start:start + ROWS_A_WALK]
+            flat, first, total = part.ravel(), np.arange(len(part)) * X.shape[1], np.zeros(len(part))
+            for done, (feature, cut, left, value, _) in enumerate(trees, 1):
+                node = np.zeros(len(part), dtype=np.int64)
+                for _ in range(self.max_depth):
+                    place = feature.take(node)
+                    place += first
+                    right = flat.take(place) > cut.take(node)
+                    node = left.take(node)
+                    node += right
+                total += value.take(node)
+                for column, k in enumerate(checkpoints):
+                    if k == done:
+                        out[start:start + len(part), column] = total
+        return out
+
+    def least_path_lengths(self, low: np.ndarray, high: np.ndarray, checkpoints: list[int]) -> np.ndarray:
+        """What ``path_lengths`` returns at least for any row between ``low`` and ``high`` (boxes x checkpoints)."""
+        out = np.empty((len(low), len(checkpoints)))
+        first, total = np.arange(len(low)) * low.shape[1], np.zeros(len(low))
+        low, high = low.ravel(), high.ravel()
+        for done, (feature, cut, left, _, least) in enumerate(self._trees(), 1):
+            found = np.empty(len(total))
+            box, node = np.arange(len(total)), np.zeros(len(total), dtype=np.int64)
+            while len(box):
+                place, at = feature.take(node) + first.take(box), cut.take(node)
+                right = low.take(place) > at
+                below = left.take(node) + right
+                whole = (right | (high.take(place) <= at)) & (below != node)  # a leaf leads to itself
+                ends, on = np.flatnonzero(~whole), np.flatnonzero(whole)
+                found[box.take(ends)] = least.take(node.take(ends))
+                box, node = box.take(on), below.take(on)
+            total += found
+            for column, k in enumerate(checkpoints):
+                if k == done:
+                    out[:, column] = total
+            if done == max(checkpoints):
+                return out
+        return out
+
+    def neighbours(self, X: np.ndarray) -> np.ndarray:
+        """The rows of X in an order that keeps rows together which few cuts of the forest part."""
+        marks = self.arrays["marks"]
+        places = [np.searchsorted(m, X[:, j]).astype(np.uint64) for j, m in enumerate(marks)]
+        key = np.zeros(len(X), dtype=np.uint64)
+        for bit in reversed(range(max(len(m) for m in marks).bit_length())):
+            for place in places:
+                key = (key << np.uint64(1)) | ((place >> np.uint64(bit)) & np.uint64(1))
+        return np.argsort(key, kind="stable")
+
+    def short_path_lengths(self, X: np.ndarray, checkpoints: list[int], limits: np.ndarray) -> np.ndarray:
+        """``path_lengths`` up to the limit of each checkpoint, and infinity above it."""
+        X = np.where(np.isnan(X), -np.inf, X)  # both go left at every cut
+        rows = self.neighbours(X)
+        for size in BOX_ROWS:
+            if not len(rows):
+                break
+            starts = np.arange(0, len(rows), size)
+            near = X[rows]
+            least = self.least_path_lengths(np.minimum.reduceat(near, starts), np.maximum.reduceat(near, starts), checkpoints)
+            rows = rows[np.repeat((least <= limits).any(axis=1), size)[:len(rows)]]
+        out = np.full((len(X), len(checkpoints)), np.inf)
+        found = self.path_lengths(X[rows], checkpoints)
+        out[rows] = np.where(found <= limits, found, np.inf)
+        return out
 
 
 def path_length_columns(spark: SparkSession, forest: Forest, cols: list[Column | str],
-                        checkpoints: list[int]) -> Column:
+                        checkpoints: list[int], limits: list[float] | None = None) -> Column:
     """A struct column ``h<k>`` = mean path length over the first k trees, for each k.
 
-    The forest's arrays travel once per executor as a broadcast variable; the
-    UDF walks every tree for a whole Arrow batch at a time.
+    The forest's arrays travel once per executor as a broadcast variable. With
+    ``limits``, one for each k, longer means are given as infinity, which
+    spares most rows the walk.
     """
     bc = spark.sparkContext.broadcast((forest.arrays, forest.max_depth))
     names = [f"h{k}" for k in checkpoints]
@@ -373,29 +466,75 @@ def path_length_columns(spark: SparkSession, forest: Forest, cols: list[Column |
     def walk(it: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         arrays, depth = bc.value
         f = Forest(ForestParams(), [], 0, depth, arrays)
-        for batch in it:
-            X = batch.to_numpy(dtype=np.float64)
-            sums = f.path_lengths(X, ks) / np.asarray(ks, dtype=np.float64)
-            yield pd.DataFrame(sums, columns=names)
+        trees = np.asarray(ks, dtype=np.float64)
+        for X in _gathered(it, ROWS_TOGETHER if limits else 1):
+            sums = f.short_path_lengths(X, ks, np.asarray(limits) * trees) if limits else f.path_lengths(X, ks)
+            yield pd.DataFrame(sums / trees, columns=names)
 
     return walk(F.struct(*[F.col(c) if isinstance(c, str) else c for c in cols]))
 
 
+def _gathered(batches: Iterator[pd.DataFrame], rows: int) -> Iterator[np.ndarray]:
+    """The batches' values, joined until they hold at least ``rows`` rows."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch.to_numpy(dtype=np.float64))
+        size += len(batch)
+        if size >= rows:
+            yield np.concatenate(held)
+            held, size = [], 0
+    if held:
+        yield np.concatenate(held)
+
+
 def raw_score(mean_path: Column, psi: int) -> Column:
     """-2^(-mean path / c(psi)): in (-1, 0), lower is stranger."""
     c = float(average_path_length(np.array([psi]))[0]) or 1.0
     return -F.pow(F.lit(2.0), -mean_path / F.lit(c))
 
 
+def path_limit(raw: float, psi: int) -> float:
+    """The mean path length of a raw score, a trifle longer so that rounding loses no row."""
+    c = float(average_path_length(np.array([psi]))[0]) or 1.0
+    return -c * math.log2(-raw) * (1 + 1e-9) if raw < 0 else math.inf
+
+
+def short_path_limits(train: DataFrame, forest: "Forest", checkpoints: list[int], share: float) -> list[float] | None:
+    """For each k, a mean path length that a little more than ``share`` of the training rows do not exceed.
+
+    It is an estimate from some rows, so :func:`score_offsets` checks that it was long enough. None for small tables.
+    """
+    n = train.count()
+    if n <= 2 * LIMIT_ROWS:
+        return None
+    h = path_length_columns(train.sparkSession, forest, forest.features, checkpoints)
+    wide = min(1.0, share + 5 * math.sqrt(share / LIMIT_ROWS) + 5 / LIMIT_ROWS)
+    some = train.sample(LIMIT_ROWS / n, seed=forest.params.seed).select(h.alias("h"))
+    found = some.agg(*[F.percentile(f"h.h{k}", F.lit(wide)) for k in checkpoints]).first()
+    return None if None in found else list(found)
+
+
+def score_offsets(raw: DataFrame, columns: list[str], shares: list[float]) -> dict[tuple[str, float], float] | None:
+    """The quantiles of raw scores by (column, share); None if a rank is wanted among paths above their limit, which score 0."""
+    found = quantiles(raw, columns, shares, extra={"known": lambda v: F.count_if(v < 0)}).collect()
+    if any(r["known"] < min(r["n"], math.ceil(r["q"] * (r["n"] - 1)) + 1) for r in found):
+        return None
+    return {(r["column"], r["q"]): r["value"] for r in found}
+
+
 def forest_offset(train: DataFrame, forest: "Forest", contamination: float) -> float:
-    """The contamination quantile of the training rows' raw scores; each row walks the forest once."""
+    """The contamination quantile of the training rows' raw scores."""
     k = forest.params.n_estimators
-    h = path_length_columns(train.sparkSession, forest, forest.features, [k])[f"h{k}"]
-    raw = train.select(raw_score(h, forest.psi).alias("raw")).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return quantiles(raw, ["raw"], [contamination]).first()["value"]
-    finally:
-        raw.unpersist()
+    for limits in (short_path_limits(train, forest, [k], contamination), None):
+        h = path_length_columns(train.sparkSession, forest, forest.features, [k], limits)[f"h{k}"]
+        raw = train.select(raw_score(h, forest.psi).alias("raw")).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            offsets = score_offsets(raw, ["raw"], [contamination])
+        finally:
+            raw.unpersist()
+        if offsets:
+            break
+    return offsets["raw", contamination]
 
 
 def fit_forest(train: DataFrame, features: list[str], params: ForestParams, key: str = "seq") -> "Forest":
@@ -418,6 +557,15 @@ def score(df: DataFrame, forest: Forest) -> DataFrame:
         "prediction": F.when(F.col("raw_score") - F.lit(forest.offset) < 0, 1).otherwise(0)})
 
 
+def score_flagged(df: DataFrame, forest: Forest) -> DataFrame:
+    """Adds prediction as :func:`score` does, and anomaly_score where it is 1; rows with long paths are spared the walk."""
+    k = forest.params.n_estimators
+    h = path_length_columns(df.sparkSession, forest, forest.features, [k], [path_limit(forest.offset, forest.psi)])[f"h{k}"]
+    anomaly = F.col("raw_score") - F.lit(forest.offset)
+    return df.withColumn("raw_score", raw_score(h, forest.psi)).withColumns({
+        "anomaly_score": F.when(anomaly < 0, anomaly), "prediction": F.when(anomaly < 0, 1).otherwise(0)}).drop("raw_score")
+
+
 def register_sql_function(spark: SparkSession, forest: Forest, name: str = "anomaly_score"):
     """Registers ``name(f1, ..., fd)`` for SQL: the forest's anomaly score (raw score minus offset).
 

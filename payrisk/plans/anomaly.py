@@ -21,7 +21,6 @@ from payrisk.operators import features as fe
 from payrisk.operators import iforest as ifo
 from payrisk.operators import quality as qa
 from payrisk.operators import sampling as sa
-from payrisk.operators.quantiles import quantiles
 from payrisk.plans.common import payments
 from payrisk.schema import ANOMALY_FEATURES
 from payrisk.session import run_dir
@@ -103,6 +102,12 @@ def test_predictions(prepared: DataFrame, forest: ifo.Forest) -> DataFrame:
     return ifo.score(test, forest).select("seq", "anomaly_score", "prediction", "isFraud")
 
 
+def test_flags(prepared: DataFrame, forest: ifo.Forest) -> DataFrame:
+    """seq, prediction and isFraud for the test rows, for metrics that need no scores."""
+    test = prepared.filter(F.col("split") == "test")
+    return ifo.score_flagged(test, forest).select("seq", "prediction", "isFraud")
+
+
 def metrics_dict(preds: DataFrame, prediction: str = "prediction") -> dict:
     m = ev.binary_metrics(ev.confusion_counts(preds, {"model": prediction})).first().asDict()
     m.pop("predictor")
@@ -177,15 +182,19 @@ def tuning_experiments(spark: SparkSession, prepared: DataFrame, out_dir: str, s
     """
     top = max(PASS1_TREES)
     forest, _ = fit(prepared, replace(BASELINE, n_estimators=top), out_dir, "pass1", with_offset=False)
-    h = ifo.path_length_columns(spark, forest, SCALED, PASS1_TREES)
-    walked = prepared.select("split", "isFraud", h.alias("_h")).select(
-        "split", "isFraud", *[ifo.raw_score(F.col(f"_h.h{k}"), forest.psi).alias(f"raw{k}") for k in PASS1_TREES])
-    path = os.path.join(out_dir, "pass1_scores")
-    walked.write.mode("overwrite").parquet(path)
-    walked = spark.read.parquet(path)
-    train = walked.filter(F.col("split") == "train")
-    offsets = {(r["column"], r["q"]): r["value"]
-               for r in quantiles(train, [f"raw{k}" for k in PASS1_TREES], PASS1_CONTAMINATION).collect()}
+    raws = [f"raw{k}" for k in PASS1_TREES]
+    # Rows that no contamination can flag need no exact score; should the limits be too low, all rows get one.
+    limits = ifo.short_path_limits(prepared.filter(F.col("split") == "train"), forest, PASS1_TREES, max(PASS1_CONTAMINATION))
+    for name, limit in (("pass1_scores", limits), ("pass1_all_scores", None)):
+        h = ifo.path_length_columns(spark, forest, SCALED, PASS1_TREES, limit)
+        path = os.path.join(out_dir, name)
+        prepared.select("split", "isFraud", h.alias("_h")).select(
+            "split", "isFraud", *[ifo.raw_score(F.col(f"_h.h{k}"), forest.psi).alias(f"raw{k}") for k in PASS1_TREES]
+        ).write.mode("overwrite").parquet(path)
+        walked = spark.read.parquet(path)
+        offsets = ifo.score_offsets(walked.filter(F.col("split") == "train"), raws, PASS1_CONTAMINATION)
+        if offsets:
+            break
     configs, predictors, i = [], {}, 1
     for c in PASS1_CONTAMINATION:
         for k in PASS1_TREES:
@@ -207,7 +216,7 @@ def tuning_experiments(spark: SparkSession, prepared: DataFrame, out_dir: str, s
             params = ifo.ForestParams(k_best, ms, mf, c_best, BASELINE.seed)
             f2, _ = fit(prepared, params, out_dir, mid)
             configs.append((mid, c_best, k_best, ms, mf))
-            r = _experiment_metrics(ev.confusion_counts(test_predictions(prepared, f2), {mid: "prediction"})).first()
+            r = _experiment_metrics(ev.confusion_counts(test_flags(prepared, f2), {mid: "prediction"})).first()
             rows.append((mid,) + tuple(r[c] for c in EXPERIMENT_COLUMNS[5:]))
             i += 1
     cfg = spark.createDataFrame(configs, EXPERIMENT_SCHEMA)

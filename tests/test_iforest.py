@@ -112,3 +112,33 @@ def test_sql_function_matches_score(spark, points):
     direct = ifo.score(points, forest).select("seq", "anomaly_score")
     diff = via_sql.join(direct, "seq").select(F.max(F.abs(F.col("s") - F.col("anomaly_score")))).first()[0]
     assert diff < 1e-12
+
+
+def test_bounded_walk_is_exact_up_to_its_limit(points):
+    params = ifo.ForestParams(30, "auto", 1.0, 0.01, 4)
+    nodes, psi, depth = ifo.fit_nodes(points, FEATURES, params)
+    forest = ifo.Forest.from_nodes(nodes, params, FEATURES, psi, depth)
+    X = np.random.default_rng(1).normal(size=(60_000, 3))
+    X[7, 1] = np.nan
+    every = forest.path_lengths(X, [10, 30])
+    limits = np.quantile(every, 0.05, axis=0)
+    np.testing.assert_array_equal(forest.short_path_lengths(X, [10, 30], limits), np.where(every <= limits, every, np.inf))
+    walked = []
+    forest.path_lengths = lambda rows, ks: walked.append(len(rows)) or ifo.Forest.path_lengths(forest, rows, ks)
+    forest.short_path_lengths(X, [10, 30], limits)
+    assert sum(walked) < len(X) / 2
+
+
+@pytest.mark.parametrize("share", [0.01, 0.0001])
+def test_offset_and_flags_equal_those_of_all_scores(points, monkeypatch, share):
+    params = ifo.ForestParams(30, "auto", 1.0, 0.02, 4)
+    every = ifo.fit_forest(points, FEATURES, params)
+    monkeypatch.setattr(ifo, "LIMIT_ROWS", 500)
+    if share < params.contamination / 10:  # limits that turn out too short: all rows are walked
+        monkeypatch.setattr(ifo, "short_path_limits", lambda *_: [1.0])
+    assert ifo.forest_offset(points, every, params.contamination) == every.offset
+    flags = ifo.score_flagged(points, every).select("seq", "prediction", "anomaly_score").orderBy("seq").collect()
+    wanted = ifo.score(points, every).orderBy("seq").collect()
+    assert [(r.seq, r.prediction, r.anomaly_score) for r in flags] == [
+        (r.seq, r.prediction, r.anomaly_score if r.prediction else None) for r in wanted]
+    assert sum(r.prediction for r in flags) > 10
