@@ -87,6 +87,11 @@ def quantiles(df: DataFrame, columns: list[str], qs: list[float], by: list[str]
     return df.sparkSession.createDataFrame(rows, schema)
 
 
+def _with_brackets(values: DataFrame, brackets: DataFrame, by: list[str]) -> DataFrame:
+    """Each value with its group's brackets, broadcast: a shuffle by class would bring most of the table into one task."""
+    return values.join(F.broadcast(brackets), by)
+
+
 def _count(values: DataFrame, by: list[str], columns: int, per_column: int, todo: dict) -> dict:
     """(values below, row of counts and values from the bracket) for each bracket."""
     places = range(columns * per_column)
@@ -100,7 +105,7 @@ def _count(values: DataFrame, by: list[str], columns: int, per_column: int, todo
     if by:
         schema = T.StructType([*[values.schema[b] for b in by], T.StructField("_b", T.ArrayType(ends))])
         groups = {group for group, _ in todo}
-        bracketed = values.join(values.sparkSession.createDataFrame([(*g, ends_of(g)) for g in groups], schema), by)
+        bracketed = _with_brackets(values, values.sparkSession.createDataFrame([(*g, ends_of(g)) for g in groups], schema), by)
         brackets = [F.col("_b")[p] for p in places]
     else:
         bracketed = values

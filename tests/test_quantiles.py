@@ -47,3 +47,10 @@ def test_quantiles_by_group(spark):
 def test_missed_rank_is_searched_again():
     assert qu._resolve(qu.Bracket(5.0, 6.0, 1), (10, None), 4.0, 20) == qu.Bracket(-math.inf, 6.0, 10.0)
     assert qu._resolve(qu.Bracket(5.0, 6.0, 1), (10, None), 12.0, 20) == qu.Bracket(5.0, math.inf, 10.0)
+
+
+def test_values_stay_in_their_tasks(spark):
+    values = spark.createDataFrame([("a", 1.0), ("b", 2.0)], "g string, v double")
+    brackets = spark.createDataFrame([("a", 0.5), ("b", 1.5)], "g string, low double")
+    plan = qu._with_brackets(values, brackets, ["g"])._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
