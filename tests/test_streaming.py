@@ -1,11 +1,13 @@
 """Streams equal batches, restarts lose and repeat nothing, and alert upserts are idempotent."""
 
+import datetime
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from payrisk.operators import iforest as ifo
+from payrisk.plans import messages as plans
 from payrisk.schema import ALERT_SCHEMA, MESSAGE_SCHEMA
 from payrisk.sinks.alerts import AlertStore
 from payrisk.sources import messages as msg
@@ -183,3 +185,15 @@ def test_watermark_drops_late_events(spark, tmp_path):
         F.date_format("window_start", "HH:mm").alias("minute"), "rows").collect()
     # The minute of the latest event stays open until the watermark passes its end.
     assert {(r["minute"], r["rows"]) for r in got} == {("12:00", 1), ("12:06", 2)}
+
+
+def test_replay_in_more_files_counts_alike(spark, tmp_path, monkeypatch):
+    # Made-up messages, one every 20 seconds; every ninth tells of an event five minutes before.
+    rows = [("payments", 0, n, datetime.datetime(2026, 1, 5, 12) + datetime.timedelta(seconds=20 * n), bytearray(
+        f'{{"timestamp": "2026-01-05T12:{n // 3 - (5 if n % 9 == 0 and n > 20 else 0):02d}:{n % 3 * 20:02d}Z"}}', "utf-8")) for n in range(60)]
+    spark.createDataFrame(rows, MESSAGE_SCHEMA).write.parquet(str(tmp_path / "payment_messages.parquet"))
+    one = plans.event_time_watermark_counts(spark, str(tmp_path), str(tmp_path / "one"), slices=4, files=1)
+    monkeypatch.setattr(plans, "MESSAGES_A_FILE", 5)
+    more = plans.event_time_watermark_counts(spark, str(tmp_path), str(tmp_path / "more"), slices=4)
+    assert len(list((tmp_path / "more" / "topic" / "payment_messages.parquet").glob("*.parquet"))) == 4 * 3
+    assert 0 < one.count() and sorted(one.collect()) == sorted(more.collect())
