@@ -316,7 +316,7 @@ def _stability(prepared: DataFrame, params: ifo.ForestParams, seeds: list[int],
     runs = []
     for run, seed in enumerate(seeds):
         f = fit(prepared, replace(params, seed=seed), out_dir, f"stability_{run}")[0]
-        m = metrics_dict(test_predictions(prepared, f))
+        m = metrics_dict(test_flags(prepared, f))
         runs.append((m["recall"], m["precision"], m["f1"]))
     df = spark.createDataFrame(runs, "recall double, precision double, f1 double")
     agg = df.agg(*[F.struct(F.avg(c).alias("mean"), F.stddev_pop(c).alias("std")).alias(c)
