@@ -283,8 +283,8 @@ def _compare(spark: SparkSession, base: str, out_dir: str):
     fb, nb = fit(prepared, BASELINE, out_dir, "baseline")
     fc, nc = fit(prepared, CHALLENGER, out_dir, "challenger")
     test = prepared.filter(F.col("split") == "test")
-    both = ifo.score(ifo.score(test, fb).select("seq", "isFraud", *SCALED, F.col("prediction").alias("baseline")),
-                     fc).select("seq", "isFraud", "baseline", F.col("prediction").alias("challenger"))
+    both = ifo.score_flagged(ifo.score_flagged(test, fb).select("seq", "isFraud", *SCALED, F.col("prediction").alias("baseline")),
+                             fc).select("seq", "isFraud", "baseline", F.col("prediction").alias("challenger"))
     counts = ev.confusion_counts(both, {"baseline": "baseline", "challenger": "challenger"})
     return prepared, scaler, (fb, nb), (fc, nc), ev.binary_metrics(counts)
 
