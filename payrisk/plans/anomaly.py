@@ -344,7 +344,9 @@ def model_registry(spark: SparkSession, base: str, out_dir: str | None = None) -
     test = prepared.filter(F.col("split") == "test")
     for params, tag in ((BASELINE, "baseline"), (CHALLENGER, "challenger")):
         forest, nodes = fit(prepared, params, out_dir, tag)
-        preds = ifo.score(test, forest).select("seq", "anomaly_score", "prediction", "isFraud")
+        path = os.path.join(out_dir, "predictions", tag)  # written once: the metrics and the check both read them
+        test_predictions(prepared, forest).write.parquet(path)
+        preds = spark.read.parquet(path)
         version = registry.save_forest("isolation_forest", forest, nodes, scaler, metrics_dict(preds))
         reloaded, _, _ = registry.load_forest("isolation_forest", version)
         again = ifo.score(test, reloaded).select("seq", F.col("anomaly_score").alias("again"))
