@@ -43,12 +43,12 @@ def utc_now_text(fmt: str = "yyyy-MM-dd'T'HH:mm:ss'Z'"):
 
 
 def score_messages(decoded: DataFrame, forest: ifo.Forest, scaler: fe.Scaler) -> DataFrame:
-    """Scorable decoded messages with anomaly_score and prediction; unscorable rows are dropped."""
+    """Scorable decoded messages with prediction, and anomaly_score where it is 1; unscorable rows are dropped."""
     ok = qa.scorable(decoded)
     dummies = {k: v for k, v in type_dummies("type").items() if k in scaler.features}
     scaled = ok.withColumns({f"scaled_{f}": (dummies.get(f, F.col(f).cast("double")) - F.lit(m)) / F.lit(s)
                              for f, m, s in zip(scaler.features, scaler.means, scaler.scales)})
-    return ifo.score(scaled, forest)
+    return ifo.score_flagged(scaled, forest)
 
 
 def alert_documents(scored: DataFrame, high: float = -0.8, medium: float = -0.4) -> DataFrame:
