@@ -49,7 +49,7 @@ EULER_GAMMA = 0.5772156649015329
 # Rows that are walked together where only short paths count; the more there are, the closer they lie in their boxes.
 ROWS_TOGETHER = 200_000
 # Rows of a box, for each try to rule it out.
-BOX_ROWS = (128, 32, 8)
+BOX_ROWS = (2048, 256, 32, 8)
 # Rows that walk one tree at a time: few enough for the processor's cache.
 ROWS_A_WALK = 16_384
 # Training rows that the limit for short paths is estimated from.
@@ -324,6 +324,46 @@ def fit_nodes(train: DataFrame, features: list[str], params: ForestParams, key:
         slack *= 8
 
 
+def bits_a_feature(features: int) -> int:
+    """How many bits of a 63-bit key each feature gets."""
+    return max(1, min(6, 63 // features))
+
+
+def position_keys(X: np.ndarray, marks: list[np.ndarray]) -> np.ndarray:
+    """Numbers that are close for rows which few of the features' ``marks`` part (their bits take turns)."""
+    places = [np.searchsorted(m, X[:, j]).astype(np.uint64) for j, m in enumerate(marks)]
+    key = np.zeros(len(X), dtype=np.uint64)
+    for bit in reversed(range(max(len(m) for m in marks).bit_length())):
+        for place in places:
+            key = (key << np.uint64(1)) | ((place >> np.uint64(bit)) & np.uint64(1))
+    return key
+
+
+def dealt_by_position(df: DataFrame, source: DataFrame, features: list[str], key: str = "seq", seed: int = 42) -> DataFrame:
+    """``df`` in parts of about ``ROWS_TOGETHER`` rows that lie close together, so that their boxes are small.
+
+    The parts' borders come from a sample of ``source``, the same rows before costlier steps; every row is dealt.
+    Rows at the same place fill all the parts that it spans.
+    """
+    n = source.count()
+    parts = -(-n // ROWS_TOGETHER)
+    if parts < 2:
+        return df
+    some = source.select(*features).sample(min(1.0, LIMIT_ROWS / n), seed=seed).toArrow()
+    some = np.column_stack([some[f].to_numpy().astype(np.float64) for f in features])
+    marks = list(np.quantile(some, np.linspace(0, 1, 2 ** bits_a_feature(len(features)) + 1)[1:-1], axis=0, method="lower").T)
+    keys = np.sort(position_keys(some, marks))
+    borders = keys[np.arange(1, parts) * len(keys) // parts]
+
+    @F.pandas_udf(T.IntegerType())
+    def part(values: pd.DataFrame, spread: pd.Series) -> pd.Series:
+        at = position_keys(values.to_numpy(dtype=np.float64), marks)
+        first, last = np.searchsorted(borders, at, "left"), np.searchsorted(borders, at, "right")
+        return pd.Series(first + spread.to_numpy() % (last - first + 1))
+
+    return df.withColumn("_part", part(F.struct(*features), F.hash(key))).repartitionById(parts, "_part").drop("_part")
+
+
 @dataclass
 class Forest:
     """A fitted forest: parameters, feature order, sample size, node arrays and the offset."""
@@ -365,7 +405,7 @@ class Forest:
             least[~leaf] = np.minimum(least[children], least[children + 1])
         arrays["least"] = least
         # Some of each feature's cuts, evenly spaced: between two of them lie equally many cuts of the forest.
-        bits = max(1, min(6, 63 // len(features)))
+        bits = bits_a_feature(len(features))
         cuts = [np.sort(arrays["cut"][~leaf & (feat == j)]) for j in range(len(features))]
         arrays["marks"] = [c[np.linspace(0, len(c) - 1, 2 ** bits - 1).astype(int)] if len(c) else c for c in cuts]
         return cls(params, list(features), psi, max_depth, arrays, offset)
@@ -424,13 +464,7 @@ class Forest:
 
     def neighbours(self, X: np.ndarray) -> np.ndarray:
         """The rows of X in an order that keeps rows together which few cuts of the forest part."""
-        marks = self.arrays["marks"]
-        places = [np.searchsorted(m, X[:, j]).astype(np.uint64) for j, m in enumerate(marks)]
-        key = np.zeros(len(X), dtype=np.uint64)
-        for bit in reversed(range(max(len(m) for m in marks).bit_length())):
-            for place in places:
-                key = (key << np.uint64(1)) | ((place >> np.uint64(bit)) & np.uint64(1))
-        return np.argsort(key, kind="stable")
+        return np.argsort(position_keys(X, self.arrays["marks"]), kind="stable")
 
     def short_path_lengths(self, X: np.ndarray, checkpoints: list[int], limits: np.ndarray) -> np.ndarray:
         """``path_lengths`` up to the limit of each checkpoint, and infinity above it."""
@@ -493,6 +527,44 @@ def raw_score(mean_path: Column, psi: int) -> Column:
     return -F.pow(F.lit(2.0), -mean_path / F.lit(c))
 
 
+def raw_scores(df: DataFrame, forest: Forest, checkpoints: list[int], limits: list[float] | None = None,
+               keep: list[str] | None = None, short_only: bool = False) -> DataFrame:
+    """The columns ``keep`` and ``raw<k>``, the raw score of the first k trees for each k; paths above their limit score 0.
+
+    With ``short_only``, rows whose paths are all above their limits are left out.
+    """
+    bc = df.sparkSession.sparkContext.broadcast((forest.arrays, forest.max_depth))
+    keep, ks, width = keep or [], list(checkpoints), len(forest.features)
+    rows = df.select(*keep, *[F.col(f).cast("double") for f in forest.features])
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        arrays, depth = bc.value
+        f = Forest(ForestParams(), [], 0, depth, arrays)
+        trees = np.asarray(ks, dtype=np.float64)
+        for held in _joined(batches, ROWS_TOGETHER if limits else ROWS_A_WALK):
+            X = np.column_stack([c.to_numpy() for c in held.columns[-width:]])
+            sums = f.short_path_lengths(X, ks, np.asarray(limits) * trees) if limits else f.path_lengths(X, ks)
+            out = pa.Table.from_arrays([*held.columns[:-width], *[pa.array(h) for h in (sums / trees).T]], names)
+            yield from (out.filter(pa.array(np.isfinite(sums).any(axis=1))) if short_only else out).to_batches()
+
+    names = [*keep, *[f"h{k}" for k in ks]]
+    schema = T.StructType([*rows.schema.fields[:len(keep)], *[T.StructField(f"h{k}", T.DoubleType()) for k in ks]])
+    return rows.mapInArrow(walk, schema).select(*keep, *[raw_score(F.col(f"h{k}"), forest.psi).alias(f"raw{k}") for k in ks])
+
+
+def _joined(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+    """The batches, joined until they hold at least ``rows`` rows."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.num_rows
+        if size >= rows:
+            yield pa.Table.from_batches(held)
+            held, size = [], 0
+    if size:
+        yield pa.Table.from_batches(held)
+
+
 def path_limit(raw: float, psi: int) -> float:
     """The mean path length of a raw score, a trifle longer so that rounding loses no row."""
     c = float(average_path_length(np.array([psi]))[0]) or 1.0
@@ -514,27 +586,29 @@ def short_path_limits(train: DataFrame, forest: "Forest", checkpoints: list[int]
     return None if None in found else list(found)
 
 
-def score_offsets(raw: DataFrame, columns: list[str], shares: list[float]) -> dict[tuple[str, float], float] | None:
-    """The quantiles of raw scores by (column, share); None if a rank is wanted among paths above their limit, which score 0."""
-    found = quantiles(raw, columns, shares, extra={"known": lambda v: F.count_if(v < 0)}).collect()
-    if any(r["known"] < min(r["n"], math.ceil(r["q"] * (r["n"] - 1)) + 1) for r in found):
+def score_offsets(short: DataFrame, columns: list[str], shares: list[float], n: int) -> dict[tuple[str, float], float] | None:
+    """The quantiles of n rows' raw scores by (column, share), from the rows with a path up to its limit.
+
+    Longer paths score 0. None if a rank is wanted among them.
+    """
+    found = quantiles(short, columns, shares, extra={"known": lambda v: F.count_if(v < 0)}, total=n).collect()
+    if not found or any(r["known"] < min(n, math.ceil(r["q"] * (n - 1)) + 1) for r in found):
         return None
     return {(r["column"], r["q"]): r["value"] for r in found}
 
 
 def forest_offset(train: DataFrame, forest: "Forest", contamination: float) -> float:
     """The contamination quantile of the training rows' raw scores."""
-    k = forest.params.n_estimators
+    k, n = forest.params.n_estimators, train.count()
     for limits in (short_path_limits(train, forest, [k], contamination), None):
-        h = path_length_columns(train.sparkSession, forest, forest.features, [k], limits)[f"h{k}"]
-        raw = train.select(raw_score(h, forest.psi).alias("raw")).persist(StorageLevel.MEMORY_AND_DISK)
+        raw = raw_scores(train, forest, [k], limits, short_only=True).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            offsets = score_offsets(raw, ["raw"], [contamination])
+            offsets = score_offsets(raw, [f"raw{k}"], [contamination], n)
         finally:
             raw.unpersist()
         if offsets:
             break
-    return offsets["raw", contamination]
+    return offsets[f"raw{k}", contamination]
 
 
 def fit_forest(train: DataFrame, features: list[str], params: ForestParams, key: str = "seq") -> "Forest":

@@ -46,20 +46,23 @@ class Bracket:
 
 
 def quantiles(df: DataFrame, columns: list[str], qs: list[float], by: list[str] | None = None,
-              extra: dict[str, Callable[[Column], Column]] | None = None) -> DataFrame:
+              extra: dict[str, Callable[[Column], Column]] | None = None, total: int | None = None) -> DataFrame:
     """Exact quantiles of each column's numbers (non-null, non-NaN) per ``by`` group.
 
     Returns (by..., column, q, n, value, extra...), without rows for columns
     that hold no number. ``extra`` maps names to further aggregates of a
     column, worked out in the first pass. Rows with a null ``by`` are left out.
     The brackets of all groups are kept on the driver, so ``by`` is for
-    classes and types, not for ids.
+    classes and types, not for ids. With ``total``, ``df`` holds the smallest of
+    that many values, and the quantiles are those of all of them; one beyond
+    the values held is given as the largest held.
     """
     by, extra = by or [], extra or {}
     values = df.select(*by, *[nan_to_null(F.col(c).cast("double")).alias(f"_v{j}") for j, c in enumerate(columns)])
     values = values.dropna(subset=by) if by else values
     margin = 2 / ACCURACY
-    probes = [min(max(q + side, 0.0), 1.0) for q in qs for side in (-margin, margin)]
+    part = (total - 1) / max(values.count() - 1, 1) if total else 1.0
+    probes = [min(max(q * part + side, 0.0), 1.0) for q in qs for side in (-margin, margin)]
     firsts = values.groupBy(*by).agg(*[
         F.struct(F.count(f"_v{j}").alias("n"), F.percentile_approx(f"_v{j}", probes, ACCURACY).alias("ends"),
                  *[make(F.col(f"_v{j}")).cast("double").alias(name) for name, make in extra.items()]).alias(f"_s{j}")
@@ -73,7 +76,7 @@ def quantiles(df: DataFrame, columns: list[str], qs: list[float], by: list[str]
         for key, bracket in list(todo.items()):
             group, place = key
             n = stats[group, place // len(qs)].n
-            answer = _resolve(bracket, counted[key], qs[place % len(qs)] * (n - 1), n)
+            answer = _resolve(bracket, counted[key], min(qs[place % len(qs)] * ((total or n) - 1), n - 1), n)
             if isinstance(answer, Bracket):
                 todo[key] = answer
             else:

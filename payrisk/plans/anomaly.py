@@ -60,7 +60,8 @@ def prepare(spark: SparkSession, base: str, out_dir: str, seed: int = 42,
     scaled = scaler.apply(feats, keep=["seq", "isFraud"])
     split = sa.stratified_split(scaled, "isFraud", "seq", 0.2, seed).select(*PREPARED_COLUMNS)
     path = os.path.join(out_dir, "prepared")
-    split.write.mode("overwrite").partitionBy("split").parquet(path)
+    # Forests rule out groups of rows that lie close together, so these share a file.
+    ifo.dealt_by_position(split, scaled, SCALED, "seq", seed).write.mode("overwrite").partitionBy("split").parquet(path)
     prepared = spark.read.parquet(path).select(*PREPARED_COLUMNS)
     if write_splits:
         write_split_tables(prepared, out_dir)
@@ -105,7 +106,9 @@ def test_predictions(prepared: DataFrame, forest: ifo.Forest) -> DataFrame:
 def test_flags(prepared: DataFrame, forest: ifo.Forest) -> DataFrame:
     """seq, prediction and isFraud for the test rows, for metrics that need no scores."""
     test = prepared.filter(F.col("split") == "test")
-    return ifo.score_flagged(test, forest).select("seq", "prediction", "isFraud")
+    k = forest.params.n_estimators
+    raw = ifo.raw_scores(test, forest, [k], [ifo.path_limit(forest.offset, forest.psi)], ["seq", "isFraud"])
+    return raw.select("seq", F.when(F.col(f"raw{k}") - F.lit(forest.offset) < 0, 1).otherwise(0).alias("prediction"), "isFraud")
 
 
 def metrics_dict(preds: DataFrame, prediction: str = "prediction") -> dict:
@@ -186,13 +189,12 @@ def tuning_experiments(spark: SparkSession, prepared: DataFrame, out_dir: str, s
     # Rows that no contamination can flag need no exact score; should the limits be too low, all rows get one.
     limits = ifo.short_path_limits(prepared.filter(F.col("split") == "train"), forest, PASS1_TREES, max(PASS1_CONTAMINATION))
     for name, limit in (("pass1_scores", limits), ("pass1_all_scores", None)):
-        h = ifo.path_length_columns(spark, forest, SCALED, PASS1_TREES, limit)
         path = os.path.join(out_dir, name)
-        prepared.select("split", "isFraud", h.alias("_h")).select(
-            "split", "isFraud", *[ifo.raw_score(F.col(f"_h.h{k}"), forest.psi).alias(f"raw{k}") for k in PASS1_TREES]
-        ).write.mode("overwrite").parquet(path)
+        ifo.raw_scores(prepared, forest, PASS1_TREES, limit, ["split", "isFraud"]).write.mode("overwrite").parquet(path)
         walked = spark.read.parquet(path)
-        offsets = ifo.score_offsets(walked.filter(F.col("split") == "train"), raws, PASS1_CONTAMINATION)
+        known = walked.filter(F.col("split") == "train")
+        short = known.filter(F.least(*raws) < 0)
+        offsets = ifo.score_offsets(short, raws, PASS1_CONTAMINATION, known.count())
         if offsets:
             break
     configs, predictors, i = [], {}, 1

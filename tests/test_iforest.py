@@ -142,3 +142,25 @@ def test_offset_and_flags_equal_those_of_all_scores(points, monkeypatch, share):
     assert [(r.seq, r.prediction, r.anomaly_score) for r in flags] == [
         (r.seq, r.prediction, r.anomaly_score if r.prediction else None) for r in wanted]
     assert sum(r.prediction for r in flags) > 10
+
+
+def test_rows_close_together_share_a_part(spark, points, monkeypatch):
+    monkeypatch.setattr(ifo, "ROWS_TOGETHER", 250)
+    dealt = ifo.dealt_by_position(points, points, FEATURES)
+    rows = dealt.withColumn("part", F.spark_partition_id())
+    assert dealt.exceptAll(points).count() == 0 and dealt.count() == points.count()
+    sizes = [r["count"] for r in rows.groupBy("part").count().collect()]
+    assert len(sizes) == -(-points.count() // 250) and max(sizes) < 2 * 250
+    spread = rows.groupBy("part").agg(F.var_pop("a").alias("v")).agg(F.avg("v")).first()[0]
+    assert spread < 0.7 * points.agg(F.var_pop("a")).first()[0]
+    same = ifo.dealt_by_position(points.withColumns({f: F.lit(1.0) for f in FEATURES}), points.withColumns({f: F.lit(1.0) for f in FEATURES}), FEATURES)
+    assert same.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 2 * 250
+
+
+def test_offset_keeps_only_short_paths(points, monkeypatch):
+    forest = ifo.fit_forest(points, FEATURES, ifo.ForestParams(30, "auto", 1.0, 0.02, 4))
+    monkeypatch.setattr(ifo, "LIMIT_ROWS", 500)
+    kept, offsets = [], ifo.score_offsets
+    monkeypatch.setattr(ifo, "score_offsets", lambda short, *rest: kept.append(short.count()) or offsets(short, *rest))
+    assert ifo.forest_offset(points, forest, 0.02) == forest.offset
+    assert kept[0] < points.count() / 5

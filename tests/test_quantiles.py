@@ -54,3 +54,10 @@ def test_values_stay_in_their_tasks(spark):
     brackets = spark.createDataFrame([("a", 0.5), ("b", 1.5)], "g string, low double")
     plan = qu._with_brackets(values, brackets, ["g"])._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
+def test_quantiles_from_the_smallest_values(spark):
+    values = np.random.default_rng(5).normal(size=5000)
+    smallest = spark.createDataFrame([(float(v),) for v in np.sort(values)[:300]], "v double")
+    got = qu.quantiles(smallest, ["v"], [0.0, 0.01, 0.05], total=5000).collect()
+    assert [r["value"] for r in got] == pytest.approx(list(np.quantile(values, [0.0, 0.01, 0.05])), rel=1e-12)
