@@ -67,10 +67,18 @@ def dedupe_records(df: DataFrame, key: str = "seq", columns: list[str] = DATA_CO
     """One row per group of identical records, the one with the smallest ``key``.
 
     Records compare on ``columns``; null equals null and NaN equals NaN, as in
-    Spark's grouping. The kept row's values are returned unchanged.
+    Spark's grouping. The kept row's values are returned unchanged. Only keys
+    are aggregated, so groups are hashed, not sorted.
     """
-    first = F.min(F.struct(F.col(key), *[F.col(c) for c in columns])).alias("_first")
-    return df.groupBy(*columns).agg(first).select("_first.*")
+    doubles = [c for c in columns if isinstance(df.schema[c].dataType, (T.DoubleType, T.FloatType))]
+    # Grouping turns -0.0 into 0.0, so the first row with -0.0 is remembered; its inverse is negative.
+    negative_zero = {c: (F.col(c) == 0) & (F.pow(c, F.lit(-1.0)) < 0) for c in doubles}
+    found = df.groupBy(*columns).agg(
+        F.when(F.count_if(F.col(key).isNull()) == 0, F.min(key)).alias("_key"),
+        *[F.min(F.when(is_so, F.col(key))).alias(f"_negative_{c}") for c, is_so in negative_zero.items()])
+    return found.select(F.col("_key").alias(key), *[
+        F.when(F.col(f"_negative_{c}") == F.col("_key"), F.lit(-0.0).cast(df.schema[c].dataType)).otherwise(F.col(c)).alias(c)
+        if c in doubles else F.col(c) for c in columns])
 
 
 def duplicate_summary(df: DataFrame, columns: list[str] = DATA_COLUMNS) -> DataFrame:
@@ -135,7 +143,7 @@ def assert_schema(df: DataFrame, required: T.StructType = TRANSACTION_SCHEMA,
         raise SchemaMismatch("; ".join(problems))
 
 
-def forward_fill(df: DataFrame, order: str, columns: list[str], rows_per_range: int = 1 << 20) -> DataFrame:
+def forward_fill(df: DataFrame, order: str, columns: list[str], rows_per_range: int = 1 << 18) -> DataFrame:
     """Fill each null (and NaN) in ``columns`` from the nearest earlier row by ``order``.
 
     Nulls before the first value stay null. The table is cut into ranges of

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from payrisk.operators import features as fe
 from payrisk.operators import quality as qa
 from payrisk.schema import DATA_COLUMNS, SUPERVISED_FEATURES
+from payrisk.session import written
 
 
 def filled_rows(payments: DataFrame) -> DataFrame:
@@ -24,7 +25,8 @@ def filled_rows(payments: DataFrame) -> DataFrame:
 
     Rows still holding a gap after filling (gaps before the first value) are dropped.
     """
-    deduped = qa.dedupe_records(payments).select("seq", *DATA_COLUMNS)
+    # Written once: the filling reads these rows for its ranges, for each range's last values and to fill them.
+    deduped = written(qa.dedupe_records(payments).select("seq", *DATA_COLUMNS), "distinct_payments")
     return qa.forward_fill(deduped, "seq", list(DATA_COLUMNS)).dropna(subset=DATA_COLUMNS)
 
 

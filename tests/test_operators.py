@@ -11,6 +11,7 @@ from payrisk.operators import features as fe
 from payrisk.operators import monitoring as mo
 from payrisk.operators import quality as qa
 from payrisk.operators import sampling as sa
+from payrisk.operators import supervised as su
 from payrisk.schema import PAYMENTS_SCHEMA
 from payrisk.sources import messages as msg
 
@@ -61,6 +62,21 @@ def test_dedupe_keeps_first_and_nan_equal(spark):
     assert kept == [1, 2, 3]
 
 
+def test_dedupe_hashes_its_groups_and_keeps_negative_zero(spark):
+    df = payments(spark, [row(3, amount=0.0), row(2, amount=-0.0), row(5, dest="M7", amount=-0.0), row(4, dest="M7", amount=0.0)])
+    kept = qa.dedupe_records(df)
+    assert {r["seq"]: str(r["amount"]) for r in kept.collect()} == {2: "-0.0", 4: "0.0"}
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
+
+
+def test_filling_reads_distinct_payments_once(spark):
+    filled = su.filled_rows(payments(spark, [row(1), row(2, amount=None), row(3)]))
+    assert "Aggregate(keys=[step" not in filled._jdf.queryExecution().optimizedPlan().toString()
+    assert "distinct_payments" in "".join(filled.inputFiles())
+    assert filled.count() == 2
+
+
 def test_forward_fill_across_ranges(spark):
     rows = [row(i, amount=None if i % 3 else float(i), dest=None if i % 2 else f"M{i}") for i in range(1, 40)]
     df = payments(spark, rows)
