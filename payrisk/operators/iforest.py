@@ -12,20 +12,21 @@ Fitting
 
 Scoring
     The node table has at most trees x (2 psi - 1) rows whatever the data size;
-    it is collected once, broadcast as flat arrays, and walked tree by tree for
-    many rows at once by a pandas UDF. The path length of a row in a tree is
-    its leaf depth plus c(leaf size); the raw score is -2^(-mean length / c(psi))
-    and the anomaly score is raw minus the offset, the ``contamination``
-    quantile of the training rows' raw scores. Lower is stranger; a row is
-    predicted anomalous (1) when its anomaly score is below 0.
+    it is collected once, broadcast as flat arrays, and walked for many rows at
+    once. Rows that lie close together are put into boxes, and a whole box walks
+    each tree as far as all of it goes the same way; smaller boxes go on from
+    there. The path length of a row in a tree is its leaf depth plus c(leaf
+    size); the raw score is -2^(-mean length / c(psi)) and the anomaly score is
+    raw minus the offset, the ``contamination`` quantile of the training rows'
+    raw scores. Lower is stranger; a row is predicted anomalous (1) when its
+    anomaly score is below 0.
 
 Strange rows only
     The offset and the predictions depend on the few rows with short paths.
-    Rows that lie close together are therefore put into boxes, and a whole box
-    walks the trees as far as all of it goes the same way. The shortest path
-    below that point bounds the paths of its rows from below. Only rows whose
-    bound does not exceed the limit walk alone, so every path up to the limit
-    is exact, and no row is left out of the offset's ranks.
+    The shortest path below the point where a box was parted bounds the paths of
+    its rows from below. Only boxes whose bound does not exceed the limit go on,
+    so every path up to the limit is exact, and no row is left out of the
+    offset's ranks.
 """
 
 from __future__ import annotations
@@ -46,12 +47,12 @@ from payrisk.operators.quantiles import quantiles
 
 EULER_GAMMA = 0.5772156649015329
 
-# Rows that are walked together where only short paths count; the more there are, the closer they lie in their boxes.
+# Rows that are walked together; the more there are, the closer they lie in their boxes.
 ROWS_TOGETHER = 200_000
-# Rows of a box, for each try to rule it out.
-BOX_ROWS = (2048, 256, 32, 8)
-# Rows that walk one tree at a time: few enough for the processor's cache.
-ROWS_A_WALK = 16_384
+# Rows of a box, from the first walk to the last.
+BOX_ROWS = (2048, 256, 32, 4, 1)
+# Places (trees x boxes) that are walked at once: few enough for the processor's cache.
+PLACES_A_WALK = 1 << 18
 # Training rows that the limit for short paths is estimated from.
 LIMIT_ROWS = 40_000
 
@@ -380,8 +381,8 @@ class Forest:
                    max_depth: int, offset: float | None = None) -> "Forest":
         """Flattens a node table (tree, node, ...) into global arrays, trees in order.
 
-        A leaf points to itself with an infinite cut, so a walk needs no test
-        for leaves: each level moves every row to ``left + (x > cut)``.
+        A leaf's cut is not a number, so a walk needs no other test for leaves:
+        no row lies on either side of it.
         """
         nodes = nodes.sort_values(["tree", "node"], kind="mergesort")
         trees = nodes["tree"].to_numpy()
@@ -393,8 +394,8 @@ class Forest:
         left = nodes["left"].to_numpy().astype(np.int64)
         arrays = {
             "roots": starts.astype(np.int64),
-            "feature": np.where(leaf, 0, feat).astype(np.int32),
-            "cut": np.where(leaf, np.inf, nodes["cut"].to_numpy().astype(np.float64)),
+            "feature": np.where(leaf, 0, feat),
+            "cut": np.where(leaf, np.nan, nodes["cut"].to_numpy().astype(np.float64)),
             "left": np.where(leaf, local, left) + base,
             "value": nodes["value"].to_numpy().astype(np.float64),
         }
@@ -410,76 +411,74 @@ class Forest:
         arrays["marks"] = [c[np.linspace(0, len(c) - 1, 2 ** bits - 1).astype(int)] if len(c) else c for c in cuts]
         return cls(params, list(features), psi, max_depth, arrays, offset)
 
-    def _trees(self) -> Iterator[tuple[np.ndarray, ...]]:
-        """Feature, cut, left, value and least of each tree's nodes, numbered from its root."""
-        a = self.arrays
-        for start, end in zip(a["roots"], [*a["roots"][1:], len(a["cut"])], strict=True):
-            yield (a["feature"][start:end].astype(np.int64), a["cut"][start:end], a["left"][start:end] - start,
-                   a["value"][start:end], a["least"][start:end])
-
     def path_lengths(self, X: np.ndarray, checkpoints: list[int]) -> np.ndarray:
         """Sum of path lengths over the first k trees for each k in ``checkpoints`` (rows x checkpoints)."""
-        out = np.empty((len(X), len(checkpoints)))
-        trees = list(self._trees())[:max(checkpoints)]
-        for start in range(0, len(X), ROWS_A_WALK):
-            part = X[start:start + ROWS_A_WALK]
-            flat, first, total = part.ravel(), np.arange(len(part)) * X.shape[1], np.zeros(len(part))
-            for done, (feature, cut, left, value, _) in enumerate(trees, 1):
-                node = np.zeros(len(part), dtype=np.int64)
-                for _ in range(self.max_depth):
-                    place = feature.take(node)
-                    place += first
-                    right = flat.take(place) > cut.take(node)
-                    node = left.take(node)
-                    node += right
-                total += value.take(node)
-                for column, k in enumerate(checkpoints):
-                    if k == done:
-                        out[start:start + len(part), column] = total
-        return out
-
-    def least_path_lengths(self, low: np.ndarray, high: np.ndarray, checkpoints: list[int]) -> np.ndarray:
-        """What ``path_lengths`` returns at least for any row between ``low`` and ``high`` (boxes x checkpoints)."""
-        out = np.empty((len(low), len(checkpoints)))
-        first, total = np.arange(len(low)) * low.shape[1], np.zeros(len(low))
-        low, high = low.ravel(), high.ravel()
-        for done, (feature, cut, left, _, least) in enumerate(self._trees(), 1):
-            found = np.empty(len(total))
-            box, node = np.arange(len(total)), np.zeros(len(total), dtype=np.int64)
-            while len(box):
-                place, at = feature.take(node) + first.take(box), cut.take(node)
-                right = low.take(place) > at
-                below = left.take(node) + right
-                whole = (right | (high.take(place) <= at)) & (below != node)  # a leaf leads to itself
-                ends, on = np.flatnonzero(~whole), np.flatnonzero(whole)
-                found[box.take(ends)] = least.take(node.take(ends))
-                box, node = box.take(on), below.take(on)
-            total += found
-            for column, k in enumerate(checkpoints):
-                if k == done:
-                    out[:, column] = total
-            if done == max(checkpoints):
-                return out
-        return out
+        return self.short_path_lengths(X, checkpoints, np.full(len(checkpoints), np.inf))
 
     def neighbours(self, X: np.ndarray) -> np.ndarray:
         """The rows of X in an order that keeps rows together which few cuts of the forest part."""
         return np.argsort(position_keys(X, self.arrays["marks"]), kind="stable")
 
     def short_path_lengths(self, X: np.ndarray, checkpoints: list[int], limits: np.ndarray) -> np.ndarray:
-        """``path_lengths`` up to the limit of each checkpoint, and infinity above it."""
+        """``path_lengths`` up to the limit of each checkpoint, and infinity above it.
+
+        Boxes of close rows walk first; smaller boxes, and at last single rows, go on where a larger one was parted.
+        """
         X = np.where(np.isnan(X), -np.inf, X)  # both go left at every cut
-        rows = self.neighbours(X)
-        for size in BOX_ROWS:
-            if not len(rows):
-                break
-            starts = np.arange(0, len(rows), size)
-            near = X[rows]
-            least = self.least_path_lengths(np.minimum.reduceat(near, starts), np.maximum.reduceat(near, starts), checkpoints)
-            rows = rows[np.repeat((least <= limits).any(axis=1), size)[:len(rows)]]
-        out = np.full((len(X), len(checkpoints)), np.inf)
-        found = self.path_lengths(X[rows], checkpoints)
-        out[rows] = np.where(found <= limits, found, np.inf)
+        order = self.neighbours(X)
+        near = X[np.r_[order, np.full(-len(X) % BOX_ROWS[0], order[-1])]] if len(X) else X
+        bounds = [(near.ravel(), near.ravel()) if size == 1 else
+                  tuple(f.reduceat(near, np.arange(0, len(near), size)).ravel() for f in (np.minimum, np.maximum))
+                  for size in BOX_ROWS] if len(X) else []
+        roots, bounded = self.arrays["roots"][:max(checkpoints), None], np.isfinite(limits).any()
+        group = max(1, PLACES_A_WALK // len(roots))
+        found = np.full((len(near), len(checkpoints)), np.inf)
+        boxes = np.arange(len(near) // BOX_ROWS[0])
+        waiting = [(0, boxes[i:i + group], roots) for i in range(0, len(boxes), group)]
+        while waiting:
+            level, boxes, nodes = waiting.pop()
+            nodes = np.repeat(nodes, len(boxes) // nodes.shape[1], axis=1)
+            third = -(-len(nodes) // 3) if bounded else len(nodes)
+            for tree in range(0, len(nodes), third):
+                nodes[tree:tree + third] = self._walk_together(*bounds[level], boxes * X.shape[1], nodes[tree:tree + third])
+                if bounded:  # what the other trees add at least is known from the larger box
+                    short = (self._summed("least", nodes, checkpoints) <= limits).any(axis=1)
+                    boxes, nodes = boxes[short], nodes[:, short]
+            if BOX_ROWS[level] == 1:
+                found[boxes] = self._summed("value", nodes, checkpoints)
+                continue
+            parts = BOX_ROWS[level] // BOX_ROWS[level + 1]
+            smaller, step = boxes[:, None] * parts + np.arange(parts), max(1, group // parts)
+            waiting += [(level + 1, smaller[i:i + step].ravel(), nodes[:, i:i + step]) for i in range(0, len(boxes), step)]
+        out = np.empty((len(X), len(checkpoints)))
+        out[order] = found[:len(X)]
+        return np.where(out <= limits, out, np.inf)
+
+    def _walk_together(self, low: np.ndarray, high: np.ndarray, first: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        """The node (trees x boxes) where each box ends: a leaf, or the first cut that parts it.
+
+        ``first`` is where a box's values start in ``low`` and ``high``.
+        """
+        feature, cut, left = (self.arrays[name] for name in ("feature", "cut", "left"))
+        ends = nodes.ravel().copy()
+        going = np.flatnonzero(~np.isnan(cut.take(ends)))
+        node, first = ends.take(going), first.take(going % nodes.shape[1])
+        while len(going):
+            place, at = feature.take(node) + first, cut.take(node)
+            right = low.take(place) > at
+            on = np.flatnonzero(right | (high.take(place) <= at))  # neither holds at a leaf
+            going, first, node = going.take(on), first.take(on), left.take(node.take(on)) + right.take(on)
+            ends[going] = node
+        return ends.reshape(nodes.shape)
+
+    def _summed(self, name: str, nodes: np.ndarray, checkpoints: list[int]) -> np.ndarray:
+        """The nodes' ``value`` or ``least``, added up over the first k trees, tree by tree (boxes x checkpoints)."""
+        total, out = np.zeros(nodes.shape[1]), np.empty((nodes.shape[1], len(checkpoints)))
+        for done, lengths in enumerate(self.arrays[name].take(nodes), 1):
+            total += lengths
+            for column, k in enumerate(checkpoints):
+                if k == done:
+                    out[:, column] = total
         return out
 
 
@@ -501,7 +500,7 @@ def path_length_columns(spark: SparkSession, forest: Forest, cols: list[Column |
         arrays, depth = bc.value
         f = Forest(ForestParams(), [], 0, depth, arrays)
         trees = np.asarray(ks, dtype=np.float64)
-        for X in _gathered(it, ROWS_TOGETHER if limits else 1):
+        for X in _gathered(it, ROWS_TOGETHER):
             sums = f.short_path_lengths(X, ks, np.asarray(limits) * trees) if limits else f.path_lengths(X, ks)
             yield pd.DataFrame(sums / trees, columns=names)
 
@@ -541,7 +540,7 @@ def raw_scores(df: DataFrame, forest: Forest, checkpoints: list[int], limits: li
         arrays, depth = bc.value
         f = Forest(ForestParams(), [], 0, depth, arrays)
         trees = np.asarray(ks, dtype=np.float64)
-        for held in _joined(batches, ROWS_TOGETHER if limits else ROWS_A_WALK):
+        for held in _joined(batches, ROWS_TOGETHER):
             X = np.column_stack([c.to_numpy() for c in held.columns[-width:]])
             sums = f.short_path_lengths(X, ks, np.asarray(limits) * trees) if limits else f.path_lengths(X, ks)
             out = pa.Table.from_arrays([*held.columns[:-width], *[pa.array(h) for h in (sums / trees).T]], names)

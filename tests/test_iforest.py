@@ -164,3 +164,17 @@ def test_offset_keeps_only_short_paths(points, monkeypatch):
     monkeypatch.setattr(ifo, "score_offsets", lambda short, *rest: kept.append(short.count()) or offsets(short, *rest))
     assert ifo.forest_offset(points, forest, 0.02) == forest.offset
     assert kept[0] < points.count() / 5
+
+
+def test_close_rows_walk_together(points):
+    forest = ifo.fit_forest(points, FEATURES, ifo.ForestParams(30, "auto", 1.0, 0.02, 4))
+    rng = np.random.default_rng(2)
+    centres = rng.normal(size=(40, 3))
+    X = rng.permutation(np.repeat(centres, 500, axis=0)) + rng.normal(scale=1e-7, size=(20_000, 3))
+    alone, walk = [], forest._walk_together
+    forest._walk_together = lambda low, high, first, nodes: alone.append(
+        (~np.isnan(forest.arrays["cut"][nodes])).sum() if len(low) >= X.size else 0) or walk(low, high, first, nodes)
+    found = forest.path_lengths(X, [30])
+    assert 0 < len(alone) and sum(alone) < 0.05 * len(X) * 30
+    near = np.argmin(((X[:200, None] - centres) ** 2).sum(axis=2), axis=1)
+    assert (found[:200] == forest.path_lengths(centres, [30])[near]).mean() > 0.95
