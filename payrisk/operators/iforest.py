@@ -262,69 +262,92 @@ def draw_trees(keys: np.ndarray, seed: int, trees: int, share: float) -> Iterato
         yield rows, places
 
 
-def candidate_rows(keyed: DataFrame, seed: int, trees: int, share: float) -> DataFrame:
-    """``keyed`` once for each tree that a row joins, with the column ``tree``."""
-    per_slice = max(1, int(200_000 / (trees * share + 1)))
+def candidate_rows(keyed: DataFrame, features: list[str], draws: list[tuple[str, int, int, float]]) -> DataFrame:
+    """The rows of ``keyed`` once for each tree that they join, with the columns ``_k``, ``forest`` and ``tree``.
+
+    Each forest has a draw of its own: the column of its key hashes, its seed, its trees and the share of rows for a tree.
+    """
+    fields = [*[keyed.schema[f] for f in features], T.StructField("_k", T.LongType()), T.StructField("forest", T.IntegerType()),
+              T.StructField("tree", T.IntegerType())]
+    names = [field.name for field in fields]
 
     def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, per_slice):
-                part = batch.slice(start, per_slice)
-                drawn = list(draw_trees(part.column(0).to_numpy(), seed, trees, share))
-                if drawn:
-                    taken = part.take(pa.array(np.concatenate([rows for rows, _ in drawn])))
-                    joined = pa.array(np.concatenate([places for _, places in drawn]), pa.int32())
-                    yield pa.RecordBatch.from_arrays([*taken.columns, joined], names=[*part.schema.names, "tree"])
+            values = batch.select(features)
+            for forest, (column, seed, trees, share) in enumerate(draws):
+                keys, per_slice = batch.column(column).to_numpy(), max(1, int(200_000 / (trees * share + 1)))
+                for start in range(0, len(keys), per_slice):
+                    drawn = list(draw_trees(keys[start:start + per_slice], seed, trees, share))
+                    rows, places = (np.concatenate(found) for found in zip(*drawn))
+                    if len(rows):
+                        taken = values.take(pa.array(rows + start))
+                        yield pa.RecordBatch.from_arrays([*taken.columns, pa.array(keys[rows + start]), pa.array(np.full(len(rows), forest), pa.int32()),
+                                                          pa.array(places, pa.int32())], names=names)
 
-    return keyed.mapInArrow(draw, T.StructType([*keyed.schema.fields, T.StructField("tree", T.IntegerType())]))
+    return keyed.mapInArrow(draw, T.StructType(fields))
 
 
-def grow_sample(features: list[str], psi: int, max_depth: int, seed: int, max_features: float):
-    """Per tree: its candidate rows in, node rows out. The psi smallest hashes form the sample."""
+def grow_sample(features: list[str], psi: list[int], max_depth: list[int], params: list[ForestParams]):
+    """Per forest and tree: its candidate rows in, node rows out. The psi smallest hashes form the sample."""
 
     def grow(pdf: pd.DataFrame) -> pd.DataFrame:
-        tree = int(pdf["tree"].iloc[0])
-        keys = pdf["_k"].to_numpy(dtype=np.int64)
-        take = np.lexsort((keys, tree_hash(seed, -1 - tree, keys)))[:psi]
-        return _grow_one(pdf[features].to_numpy(dtype=np.float64)[take], tree, seed, max_depth, max_features)
+        forest, tree = int(pdf["forest"].iloc[0]), int(pdf["tree"].iloc[0])
+        p, keys = params[forest], pdf["_k"].to_numpy(dtype=np.int64)
+        take = np.lexsort((keys, tree_hash(p.seed, -1 - tree, keys)))[:psi[forest]]
+        X = pdf[features].to_numpy(dtype=np.float64)[take]
+        return _grow_one(X, tree, p.seed, max_depth[forest], p.max_features).assign(forest=np.int32(forest))
 
     return grow
 
 
-def fit_nodes(train: DataFrame, features: list[str], params: ForestParams, key: str = "seq",
-              n: int | None = None, path: str | None = None) -> tuple[pd.DataFrame, int, int]:
-    """Grows the forest; returns (node table on the driver, psi, max depth).
+def fit_nodes_of_all(train: DataFrame, features: list[str], params: list[ForestParams], key: str = "seq",
+                     n: int | None = None, path: str | None = None) -> Iterator[tuple[pd.DataFrame, int, int]]:
+    """Grows several forests in one pass over the rows; returns (node table on the driver, psi, max depth) of each, one at a time.
 
     Every row draws the trees it joins, with a chance that gives each tree
     several standard deviations more than psi candidates; the psi with the
     smallest hashes are its sample. Any row can be drawn, each tree is a group
     of its own at every table size, and the rows shuffled are about
-    trees x psi. Should a tree fall short, the forest is redrawn with a larger
-    chance. The node table has at most trees x (2 psi - 1) rows. With ``path``
-    the executors write it there as Parquet before it is read back.
+    trees x psi. Should a tree fall short, the forests are redrawn with a larger
+    chance. A node table has at most trees x (2 psi - 1) rows. With ``path``
+    the executors write them there as Parquet, parted by ``forest``, before they are read back.
     """
     n = n if n is not None else train.count()
     if n == 0:
         raise ValueError("cannot fit an isolation forest on no rows")
-    psi = params.psi(n)
-    max_depth = int(math.ceil(math.log2(max(psi, 2))))
-    trees = params.n_estimators
-    keyed = train.select(F.xxhash64(F.lit(str(params.seed)), F.col(key)).alias("_k"), *features)
-    grow = grow_sample(features, psi, max_depth, params.seed, params.max_features)
+    psi = [p.psi(n) for p in params]
+    max_depth = [int(math.ceil(math.log2(max(size, 2)))) for size in psi]
+    hashes = {seed: f"_k{i}" for i, seed in enumerate(dict.fromkeys(p.seed for p in params))}
+    keyed = train.select(*[F.xxhash64(F.lit(str(seed)), F.col(key)).alias(name) for seed, name in hashes.items()], *features)
+    schema = T.StructType([*NODE_SCHEMA.fields, T.StructField("forest", T.IntegerType())])
     slack = 8.0
     while True:
-        share = min(1.0, (psi + slack * math.sqrt(psi) + 16) / n)
-        grown = candidate_rows(keyed, params.seed, trees, share).groupBy("tree").applyInPandas(grow, NODE_SCHEMA)
+        shares = [min(1.0, (size + slack * math.sqrt(size) + 16) / n) for size in psi]
+        draws = [(hashes[p.seed], p.seed, p.n_estimators, share) for p, share in zip(params, shares)]
+        grown = candidate_rows(keyed, features, draws).groupBy("forest", "tree").applyInPandas(
+            grow_sample(features, psi, max_depth, params), schema)
         if path:
-            grown.write.mode("overwrite").parquet(path)
-            grown = train.sparkSession.read.schema(NODE_SCHEMA).parquet(path)
-        nodes = grown.toArrow().to_pandas()
-        roots = nodes[nodes["node"] == 0]
-        if (len(roots) == trees and (roots["size"] == psi).all()) or share >= 1.0:
-            return nodes, psi, max_depth
+            grown.write.mode("overwrite").partitionBy("forest").parquet(path)
+            grown = train.sparkSession.read.schema(schema).parquet(path)
+        else:
+            grown = train.sparkSession.createDataFrame(grown.toArrow(), schema)
+        sizes = grown.filter("node = 0").select("forest", "size").toPandas().groupby("forest")["size"].agg(list)
+        if all(share >= 1.0 or sizes.get(i) == [psi[i]] * params[i].n_estimators for i, share in enumerate(shares)):
+            return ((one_forest(grown, i).toArrow().to_pandas(), psi[i], max_depth[i]) for i in range(len(params)))
         slack *= 8
 
 
+def one_forest(nodes: DataFrame, forest: int = 0) -> DataFrame:
+    """The node table of one of the forests of :func:`fit_nodes_of_all`."""
+    return nodes.filter(F.col("forest") == forest).select(*NODE_SCHEMA.names)
+
+
+def fit_nodes(train: DataFrame, features: list[str], params: ForestParams, key: str = "seq",
+              n: int | None = None, path: str | None = None) -> tuple[pd.DataFrame, int, int]:
+    """Grows one forest; returns (node table on the driver, psi, max depth)."""
+    return next(fit_nodes_of_all(train, features, [params], key, n, path))
+
+
 def bits_a_feature(features: int) -> int:
     """How many bits of a 63-bit key each feature gets."""
     return max(1, min(6, 63 // features))
@@ -411,6 +434,11 @@ class Forest:
         arrays["marks"] = [c[np.linspace(0, len(c) - 1, 2 ** bits - 1).astype(int)] if len(c) else c for c in cuts]
         return cls(params, list(features), psi, max_depth, arrays, offset)
 
+    def same_trees(self, other: "Forest") -> bool:
+        """Whether both forests score every row alike, apart from their offsets."""
+        return self.features == other.features and self.psi == other.psi and all(
+            np.array_equal(self.arrays[name], other.arrays[name], equal_nan=True) for name in ("roots", "feature", "cut", "left", "value"))
+
     def path_lengths(self, X: np.ndarray, checkpoints: list[int]) -> np.ndarray:
         """Sum of path lengths over the first k trees for each k in ``checkpoints`` (rows x checkpoints)."""
         return self.short_path_lengths(X, checkpoints, np.full(len(checkpoints), np.inf))

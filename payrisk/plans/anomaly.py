@@ -9,6 +9,7 @@ training rows are computed once per job and survive a lost executor.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -86,15 +87,24 @@ def prepare_anomaly_training(spark: SparkSession, base: str, out_dir: str | None
 def fit(prepared: DataFrame, params: ifo.ForestParams, out_dir: str, name: str,
         with_offset: bool = True) -> tuple[ifo.Forest, DataFrame]:
     """Fits a forest on the prepared training rows; its node table is written under ``out_dir``."""
-    spark = prepared.sparkSession
+    forest, nodes = next(grow(prepared, [params], out_dir, name))
+    if with_offset:
+        set_offset(prepared, forest)
+    return forest, nodes
+
+
+def grow(prepared: DataFrame, params: list[ifo.ForestParams], out_dir: str, name: str) -> Iterator[tuple[ifo.Forest, DataFrame]]:
+    """Forests without an offset, grown in one pass over the prepared training rows, and their written node tables."""
     train = prepared.filter(F.col("split") == "train")
-    n = train.count()
     path = os.path.join(out_dir, "nodes", name)
-    nodes, psi, depth = ifo.fit_nodes(train, SCALED, params, "seq", n, path)
-    forest = ifo.Forest.from_nodes(nodes, params, SCALED, psi, depth)
-    if with_offset:
-        forest.offset = ifo.forest_offset(train, forest, params.contamination)
-    return forest, spark.read.parquet(path)
+    grown = ifo.fit_nodes_of_all(train, SCALED, params, "seq", train.count(), path)
+    written = prepared.sparkSession.read.parquet(path)
+    return ((ifo.Forest.from_nodes(nodes, p, SCALED, psi, depth), ifo.one_forest(written, i))
+            for i, (p, (nodes, psi, depth)) in enumerate(zip(params, grown)))
+
+
+def set_offset(prepared: DataFrame, forest: ifo.Forest) -> None:
+    forest.offset = ifo.forest_offset(prepared.filter(F.col("split") == "train"), forest, forest.params.contamination)
 
 
 def test_predictions(prepared: DataFrame, forest: ifo.Forest) -> DataFrame:
@@ -181,7 +191,7 @@ def tuning_experiments(spark: SparkSession, prepared: DataFrame, out_dir: str, s
     the 300-tree forest (all draws come from seed and tree number), and the
     contamination only moves the offset. So the 300-tree forest is walked once
     and its path lengths after 100, 200 and 300 trees give all twelve models.
-    Pass 2 fits each remaining configuration.
+    Pass 2 grows the forests of all remaining configurations in one pass over the rows.
     """
     top = max(PASS1_TREES)
     forest, _ = fit(prepared, replace(BASELINE, n_estimators=top), out_dir, "pass1", with_offset=False)
@@ -210,17 +220,15 @@ def tuning_experiments(spark: SparkSession, prepared: DataFrame, out_dir: str, s
     c_best = dict((m[0], m[1]) for m in configs)[best1["model_id"]]
     k_best = dict((m[0], m[2]) for m in configs)[best1["model_id"]]
     rows = [(r["predictor"],) + tuple(r[c] for c in EXPERIMENT_COLUMNS[5:]) for r in pass1]
-    for ms in PASS2_SAMPLES:
-        for mf in PASS2_FEATURES:
-            if (ms == "auto" and mf == 1.0) or not second_pass:
-                continue
-            mid = f"M{i:02d}"
-            params = ifo.ForestParams(k_best, ms, mf, c_best, BASELINE.seed)
-            f2, _ = fit(prepared, params, out_dir, mid)
-            configs.append((mid, c_best, k_best, ms, mf))
-            r = _experiment_metrics(ev.confusion_counts(test_flags(prepared, f2), {mid: "prediction"})).first()
-            rows.append((mid,) + tuple(r[c] for c in EXPERIMENT_COLUMNS[5:]))
-            i += 1
+    second = [(ms, mf) for ms in PASS2_SAMPLES for mf in PASS2_FEATURES if second_pass and (ms, mf) != ("auto", 1.0)]
+    grown = grow(prepared, [ifo.ForestParams(k_best, ms, mf, c_best, BASELINE.seed) for ms, mf in second], out_dir, "pass2") if second else ()
+    for (ms, mf), (f2, _) in zip(second, grown):
+        mid = f"M{i:02d}"
+        set_offset(prepared, f2)
+        configs.append((mid, c_best, k_best, ms, mf))
+        r = _experiment_metrics(ev.confusion_counts(test_flags(prepared, f2), {mid: "prediction"})).first()
+        rows.append((mid,) + tuple(r[c] for c in EXPERIMENT_COLUMNS[5:]))
+        i += 1
     cfg = spark.createDataFrame(configs, EXPERIMENT_SCHEMA)
     res = spark.createDataFrame(rows, "model_id string, accuracy double, precision double, recall double, "
                                       "f1_score double, true_positives bigint, false_negatives bigint, "

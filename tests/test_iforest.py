@@ -178,3 +178,13 @@ def test_close_rows_walk_together(points):
     assert 0 < len(alone) and sum(alone) < 0.05 * len(X) * 30
     near = np.argmin(((X[:200, None] - centres) ** 2).sum(axis=2), axis=1)
     assert (found[:200] == forest.path_lengths(centres, [30])[near]).mean() > 0.95
+
+
+def test_forests_grown_in_one_pass_equal_those_grown_alone(points, tmp_path):
+    params = [ifo.ForestParams(12, "auto", 1.0, 0.01, 9), ifo.ForestParams(7, "900", 0.7, 0.01, 9), ifo.ForestParams(12, "auto", 1.0, 0.01, 3)]
+    together = ifo.fit_nodes_of_all(points, FEATURES, params, path=str(tmp_path / "nodes"))
+    forests = [ifo.Forest.from_nodes(nodes, p, FEATURES, psi, depth) for p, (nodes, psi, depth) in zip(params, together)]
+    for p, forest in zip(params, forests):
+        nodes, psi, depth = ifo.fit_nodes(points, FEATURES, p)
+        assert forest.same_trees(ifo.Forest.from_nodes(nodes, p, FEATURES, psi, depth))
+    assert not forests[0].same_trees(forests[2])
