@@ -321,12 +321,19 @@ def model_promotion(spark: SparkSession, base: str, out_dir: str | None = None)
 
 
 def _stability(prepared: DataFrame, params: ifo.ForestParams, seeds: list[int], out_dir: str) -> DataFrame:
-    """mean and population std of recall, precision and f1 over one new fit for each of ``seeds``."""
+    """mean and population std of recall, precision and f1 over one new fit for each of ``seeds``.
+
+    Every refit draws its samples and grows its trees. Refits that end with the same trees score all rows alike, so
+    the rows are scored once for them.
+    """
     spark = prepared.sparkSession
-    runs = []
-    for run, seed in enumerate(seeds):
-        f = fit(prepared, replace(params, seed=seed), out_dir, f"stability_{run}")[0]
-        m = metrics_dict(test_flags(prepared, f))
+    runs, scored = [], []
+    for f, _ in grow(prepared, [replace(params, seed=seed) for seed in seeds], out_dir, "stability"):
+        m = next((m for other, m in scored if f.same_trees(other)), None)
+        if m is None:
+            set_offset(prepared, f)
+            m = metrics_dict(test_flags(prepared, f))
+            scored.append((f, m))
         runs.append((m["recall"], m["precision"], m["f1"]))
     df = spark.createDataFrame(runs, "recall double, precision double, f1 double")
     agg = df.agg(*[F.struct(F.avg(c).alias("mean"), F.stddev_pop(c).alias("std")).alias(c)
@@ -409,8 +416,8 @@ def score_history(rows: DataFrame, forest: ifo.Forest, scaler: fe.Scaler) -> Dat
     usable = rows.withColumn("scored", F.coalesce(qa.is_valid_transaction() & qa.complete_numbers(), F.lit(False)))
     dummies = type_dummies("type")
     scaled = usable.withColumns({f"scaled_{f}": F.when(F.col("scored"), (dummies.get(f, F.col(f)).cast("double") - F.lit(m)) / F.lit(s))
-                                 for f, m, s in zip(scaler.features, scaler.means, scaler.scales)})
-    done = ifo.score(scaled, forest)
+                                 for f, m, s in zip(scaler.features, scaler.means, scaler.scales)}).select("seq", "scored", *SCALED)
+    done = ifo.score(ifo.dealt_by_position(scaled, scaled.filter("scored"), SCALED), forest)  # similar rows walk the trees together
     flagged = F.when(F.col("scored"), F.col("prediction"))
     return done.select("seq", "scored", F.when(F.col("scored"), F.col("anomaly_score")).alias("anomaly_score"),
                        flagged.cast("int").alias("prediction"), F.when(flagged == 1, severity("anomaly_score", -0.8, -0.4)).alias("severity"))

@@ -51,3 +51,21 @@ def test_unequal_refits_are_reported_unstable(spark, sf001, tmp_path):
     same = anomaly._stability(prepared, one_tree, [1, 1], str(tmp_path / "same")).collect()
     assert not any(r["stable"] for r in moved) and next(r for r in moved if r["metric"] == "recall")["std"] > 0
     assert all(r["stable"] and r["std"] == 0 for r in same)
+
+
+def test_refits_with_the_same_trees_are_scored_once(spark, sf001, tmp_path, monkeypatch):
+    prepared, _ = anomaly.prepare(spark, sf001, str(tmp_path))
+    offsets, set_offset = [], anomaly.set_offset
+    monkeypatch.setattr(anomaly, "set_offset", lambda rows, forest: offsets.append(forest.params.seed) or set_offset(rows, forest))
+    anomaly._stability(prepared, SMALL, [1, 2, 1], str(tmp_path))
+    assert offsets == [1, 2]
+
+
+def test_history_is_scored_in_parts_of_similar_payments(spark, sf001, tmp_path, monkeypatch):
+    registry = anomaly.train_and_save(spark, sf001, SMALL, str(tmp_path), "small")
+    whole = anomaly.score_payment_history(spark, sf001, registry, "small")
+    monkeypatch.setattr(ifo, "ROWS_TOGETHER", 1000)
+    parts = anomaly.score_payment_history(spark, sf001, registry, "small")
+    rows = spark.read.parquet(f"{sf001}/payments.parquet").count()
+    assert parts.exceptAll(whole).count() == 0 and parts.count() == rows
+    assert parts.select(F.spark_partition_id()).distinct().count() == -(-parts.filter("scored").count() // 1000)
