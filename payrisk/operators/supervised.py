@@ -2,8 +2,8 @@
 
 Training rows are the payments without whole-record repeats, with gaps filled
 from earlier rows in file order, and the transaction type replaced by its
-alphabetical code. The classifiers are MLlib estimators, so fitting is
-distributed and the fitted models use MLlib's own persistence.
+alphabetical code. The classifiers are MLlib models with MLlib's own persistence;
+the random forest is grown by :func:`payrisk.operators.forests.fit_random_forest`.
 """
 
 from __future__ import annotations
@@ -42,12 +42,7 @@ def assembler() -> VectorAssembler:
 
 
 def random_forest(num_trees: int = 50, seed: int = 42, max_depth: int = 16, max_bins: int = 128):
-    """A random forest close to a fully grown one: sqrt(d) features per split, deep trees, fine bins.
-
-    Node ids are cached between levels, which deep trees need to avoid
-    re-walking every tree per level, and a larger statistics budget lets each
-    pass over the data split more nodes at once.
-    """
+    """The parameters of a random forest close to a fully grown one: sqrt(d) features per split, deep trees, fine bins."""
     return RandomForestClassifier(numTrees=num_trees, seed=seed, maxDepth=max_depth, maxBins=max_bins,
                                   featureSubsetStrategy="sqrt", cacheNodeIds=True, maxMemoryInMB=1024,
                                   labelCol="label", featuresCol="features")

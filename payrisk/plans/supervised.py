@@ -14,6 +14,7 @@ from payrisk.operators import features as fe
 from payrisk.operators import quality as qa
 from payrisk.operators import sampling as sa
 from payrisk.operators import supervised as su
+from payrisk.operators.forests import fit_random_forest
 from payrisk.operators.partitioning import dealt_for_training
 from payrisk.plans.common import payments
 from payrisk.plans.messages import messages
@@ -69,7 +70,7 @@ def _report(scored: DataFrame) -> DataFrame:
 def fit_forest(spark: SparkSession, base: str, out_dir: str) -> tuple[RandomForestClassificationModel, DataFrame]:
     """Fits the random forest and saves it under ``out_dir``; returns the model and the split rows."""
     rows, _ = _prepare(spark, base, out_dir)
-    model = su.random_forest().fit(dealt_for_training(rows.filter(F.col("split") == "train")))
+    model = fit_random_forest(rows.filter(F.col("split") == "train"), su.SUPERVISED_FEATURES, su.random_forest())
     model.write().overwrite().save(os.path.join(out_dir, "random_forest"))
     return model, rows
 
