@@ -12,6 +12,7 @@ from payrisk.operators import evaluate as ev
 from payrisk.operators import features as fe
 from payrisk.operators import iforest as ifo
 from payrisk.operators import supervised as su
+from payrisk.operators.forests import fit_random_forest
 from payrisk.operators.partitioning import dealt_for_training
 from payrisk.plans import anomaly
 from payrisk.plans.common import payments
@@ -76,9 +77,9 @@ def compare_model_families(spark: SparkSession, base: str, out_dir: str | None =
     coded = su.encoded_rows(kept, vocabulary).join(prepared.select("seq", "split"), "seq")
     rows = _written(su.assembler().transform(coded), os.path.join(out_dir, "encoded"))
     train, held_out = (rows.filter(F.col("split") == part) for part in ("train", "test"))
-    train = dealt_for_training(train)
-    for name, estimator in (("random_forest", su.random_forest()), ("logistic_regression", su.logistic_regression(train.count()))):
-        model = estimator.fit(train)
+    for name in ("random_forest", "logistic_regression"):
+        model = (fit_random_forest(train, SUPERVISED_FEATURES, su.random_forest()) if name == "random_forest"
+                 else su.logistic_regression(train.count()).fit(dealt_for_training(train)))
         test = _written(classified(model, held_out), os.path.join(out_dir, name))
         metrics = evaluate_scores(test)
         version = registry.save_classifier(name, model, vocabulary, SUPERVISED_FEATURES, metrics)
